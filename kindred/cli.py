@@ -8,14 +8,15 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kindred.jobs import loading, recall, similarity
+from kindred.jobs import loading, recall, similarity, till
 from kindred.plans.catalog import named_queries
 from kindred.session import session_builder
+from kindred.storage.outputs import Output
 from kindred.storage.scratch import scratch_scope
-from kindred.storage.tables import Output
 
 
 def query(spark: SparkSession, name: str, tables: str, output: str) -> DataFrame:
@@ -31,9 +32,12 @@ JOBS = (
     recall.slope_one_recall,
     recall.train_slope_one,
     recall.neighbour_recall,
+    recall.saved_neighbour_recall,
     loading.load_ratings,
     loading.check_ratings,
     loading.assemble_features,
+    till.derive_ratings,
+    till.derive_features,
     query,
 )
 
@@ -45,34 +49,34 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = session_builder(f"kindred {job.__name__}").getOrCreate()
     with scratch_scope():
         job(spark, **options)
-    print(Output(spark, options["output"]).current_folder())
+    print(*Output(spark, options["output"]).folders() or [options["output"]])
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kindred")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
-        description = inspect.getdoc(job)
-        name = job.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        name, text = job.__name__.replace("_", "-"), inspect.getdoc(job)
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
         _add_options(command, job)
     return parser
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    for parameter in list(inspect.signature(job).parameters.values())[1:]:
+    _, *parameters = inspect.signature(job, eval_str=True).parameters.values()
+    for parameter in parameters:
         flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
         if default is parameter.empty:
             choices = named_queries() if parameter.name == "name" else None
             command.add_argument(flag, required=True, choices=choices)
         elif default is None:
             command.add_argument(flag)
-        elif isinstance(default, bool):
-            command.add_argument(flag, action="store_true")
-        elif isinstance(default, int | float):
-            command.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
-
-
-if __name__ == "__main__":
-    main()
+        elif isinstance(default, int | float | str):
+            command.add_argument(
+                flag,
+                type=type(default),
+                default=default,
+                choices=get_args(parameter.annotation) or None,
+                help=f"default: {default}",
+            )

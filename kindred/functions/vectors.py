@@ -1,4 +1,4 @@
-"""Arithmetic on ``array<double>`` columns of a known width.
+"""Arithmetic on ``array<double>`` columns of a known width, and hand-over to Spark ML.
 
 The sums are spelled out position by position: unlike ``aggregate`` and ``zip_with``, plain
 arithmetic stays inside whole-stage code generation.
@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def double_sql(value: float) -> str:
@@ -25,3 +27,24 @@ def dot_constant(vector: str, weights: Iterable[float]) -> Column:
 def euclidean_distance(left: str, right: str, width: int) -> Column:
     """The Euclidean distance between two array columns."""
     return F.sqrt(F.expr(" + ".join(f"pow({left}[{i}] - {right}[{i}], 2)" for i in range(width))))
+
+
+def mean_vector(vector: str, width: int) -> Column:
+    """The aggregate that averages an array column position by position."""
+    return F.expr(f"array({', '.join(f'avg({vector}[{i}])' for i in range(width))})")
+
+
+def sparse_ml_vector(size: str, indices: str, values: str) -> Column:
+    """A Spark ML sparse vector, the counterpart of ``pyspark.ml.functions.array_to_vector``.
+
+    Indices must ascend and, like the size, fit 32 bits. JSON is the one way to build such a vector
+    without leaving the JVM.
+    """
+    stored_form = F.struct(
+        F.lit(0).alias("type"),
+        F.col(size).cast("int").alias("size"),
+        F.col(indices).cast("array<int>").alias("indices"),
+        F.col(values).alias("values"),
+    )
+    text = F.to_json(F.struct(stored_form.alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]

@@ -1,8 +1,8 @@
 """Connected components by repeated contraction.
 
-In each pass every task labels the components of its own share of the links, each node takes the best
-label that any task gave it, and nodes with the same label become one. Labels compete by a fresh hash
-and not by id, so even a long chain shrinks by a constant factor per pass.
+In each pass every task labels the components of its own share of the links, each node takes the
+best label that any task gave it, and nodes with the same label become one. Labels compete by a hash
+and not by id, so even a long chain of rising ids shrinks by a constant factor per pass.
 """
 
 from __future__ import annotations
@@ -30,11 +30,11 @@ def mutual_components(edges: DataFrame) -> DataFrame:
 
 
 def component_labels(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Staged:
-    """``node, label`` for the ends of ``low, high``; a label is one of its component's nodes."""
+    """``node, label`` for the ends of ``low, high``: the component's node with the least hash."""
     spark, remaining, passes = links.sparkSession, stage(links), []
+    lots = {f"{end}_lot": F.xxhash64(end) for end in LINK}
     while True:
         n_tasks = task_count(spark, remaining.n_rows, links_per_task, LEAST_LINKS_PER_TASK)
-        lots = {f"{end}_lot": F.xxhash64(F.lit(len(passes)), end) for end in LINK}
         labels = stage(
             remaining.rows.repartition(n_tasks, *LINK)
             .withColumns(lots)

@@ -5,18 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.functions.hashing import slice_of
-from kindred.graph.edges import users_of
+from kindred.functions.hashing import every_slice, slice_of
 from kindred.operators.fixed_point import fixed_point
 from kindred.operators.skew import broadcast_if_small
-from kindred.storage.scratch import materialize, stage, stage_all
+from kindred.session import task_count
+from kindred.storage.scratch import materialize, stage
 
 DAMPING = 0.85
 # A user's outgoing edges travel together, in bundles of about this many at most.
 EDGES_PER_BUNDLE = 1_000
+BUNDLES_PER_TASK = 500_000
 
 
-def page_rank(edges: DataFrame, damping: float = DAMPING, error: float = 0.001) -> DataFrame:
+def page_rank(
+    edges: DataFrame,
+    damping: float = DAMPING,
+    error: float = 0.001,
+    edges_per_bundle: int = EDGES_PER_BUNDLE,
+) -> DataFrame:
     """``user_id, influence``, each within the relative ``error`` of its limit.
 
     A walker at a dead end jumps like any other, so the ranks are proportional to the solution of
@@ -24,20 +30,36 @@ def page_rank(edges: DataFrame, damping: float = DAMPING, error: float = 0.001)
     value to be within the share e of its limit; dividing by the total at most doubles that.
     """
     edges = materialize(edges)
-    lists = edges.groupBy("user_1").agg(F.sum("sim").alias("total"), F.count("*").alias("length"))
-    bundle = slice_of(F.ceil(F.col("length") / EDGES_PER_BUNDLE), "user_2")
-    link = F.struct("user_2", (F.col("sim") / F.col("total") * damping).alias("share"))
-    bundles, start = stage_all(
-        edges.join(broadcast_if_small(stage(lists)), "user_1")
-        .groupBy(F.col("user_1").alias("id"), bundle.alias("bundle"))
-        .agg(F.collect_list(link).alias("links")),
-        users_of(edges).select(F.col("user_id").alias("id"), F.lit(1.0).alias("base")),
+    users = stage(
+        edges.selectExpr("stack(2, user_1, sim, user_2, NULL) AS (id, sim)")
+        .groupBy("id")
+        .agg(
+            F.lit(1.0).alias("base"),
+            F.sum("sim").alias("total_sim"),
+            F.ceil(F.count("sim") / edges_per_bundle).alias("n_bundles"),
+        )
     )
+    link = F.struct("user_2", (F.col("sim") / F.col("total_sim") * damping).alias("share"))
+    bundles = stage(
+        edges.withColumnRenamed("user_1", "id")
+        .join(broadcast_if_small(users), "id")
+        .groupBy("id", slice_of(F.col("n_bundles"), "user_2").alias("bundle"))
+        .agg(F.collect_list(link).alias("links"))
+    )
+    # Partitioned once and cached, the edges stay where they are and each step shuffles only ranks.
+    # A lost executor's share is read again from the written table.
+    n_tasks = task_count(edges.sparkSession, bundles.n_rows, BUNDLES_PER_TASK)
+    graph = bundles.rows.repartition(n_tasks, "id", "bundle").persist()
 
     def inflow(ranks: DataFrame) -> DataFrame:
-        links = bundles.rows.join(ranks, "id").selectExpr("value", "inline(links)")
+        copies = ranks.where("n_bundles > 0").withColumn("bundle", every_slice(F.col("n_bundles")))
+        copies = copies.repartition(n_tasks, "id", "bundle").hint("shuffle_hash")
+        links = graph.join(copies, ["id", "bundle"]).selectExpr("value", "inline(links)")
         return links.selectExpr("user_2", "value * share")
 
-    ranks = fixed_point(start.rows, inflow, tolerance=error / (2 + 2 * error))
+    try:
+        ranks = fixed_point(users.rows, inflow, tolerance=error / (2 + 2 * error))
+    finally:
+        graph.unpersist()
     total = ranks.agg(F.sum("value")).first()[0]
     return ranks.select(F.col("id").alias("user_id"), (F.col("value") / total).alias("influence"))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from kindred.operators.blending import EDGE
 from kindred.operators.ratings import PAIR
 from kindred.session import concurrently
+from kindred.sources.parsing import MAX_ID
+from kindred.storage.outputs import Output
 from kindred.storage.scratch import materialize
-from kindred.storage.tables import Output
 
 
 def export_columns(rows: DataFrame, output: str, columns: Sequence[str]) -> DataFrame:
@@ -23,8 +24,19 @@ def export_columns(rows: DataFrame, output: str, columns: Sequence[str]) -> Data
 
 
 def export_ratings(ratings: DataFrame, output: str) -> DataFrame:
-    """Publish ``user_id|item_id|rating``."""
-    return export_columns(ratings, output, [*PAIR, "rating"])
+    """Publish ``user_id|item_id|rating`` as a folder that loads without a rejected line.
+
+    Rows with an id that a line can't hold go to ``_rejects/ratings`` instead. All are returned.
+    """
+    spark, ratings = ratings.sparkSession, materialize(ratings)
+    fits = F.col("user_id").between(0, MAX_ID) & F.col("item_id").between(0, MAX_ID)
+    misfits = ratings.where(~fits).withColumn("reason", F.lit("id_out_of_range"))
+    concurrently(
+        spark,
+        lambda: Output(spark, f"{output}/_rejects/ratings").publish(misfits),
+        lambda: Output(spark, output).publish_text(ratings.where(fits).select(*PAIR, "rating")),
+    )
+    return ratings
 
 
 def export_edges(edges: DataFrame, output: str) -> DataFrame:

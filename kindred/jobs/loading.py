@@ -11,13 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kindred.operators.blending import EDGE
 from kindred.operators.features import assemble_vectors, incomplete_users, newest_blocks
 from kindred.operators.ratings import PAIR, last_ratings, sum_ratings
 from kindred.sources.blocks import ACTIVE_BLOCKS, Block
-from kindred.sources.parsing import parse_feature_lines, parse_rating_lines
-from kindred.sources.text import Lines, read_feature_lines, read_lines
+from kindred.sources.text import Lines, read_features, read_ratings, read_similarities
+from kindred.storage.outputs import Output
 from kindred.storage.scratch import materialize
-from kindred.storage.tables import Output
+
+RATING_FIELDS = [*PAIR, "rating"]
 
 
 def load_ratings(spark: SparkSession, ratings: Lines, output: str) -> DataFrame:
@@ -27,9 +29,8 @@ def load_ratings(spark: SparkSession, ratings: Lines, output: str) -> DataFrame:
 
 def check_ratings(spark: SparkSession, ratings: Lines, output: str) -> DataFrame:
     """List every rating line that can't be loaded, with its place and the reason."""
-    lines = read_lines(spark, ratings)
-    parsed = parse_rating_lines(lines).select(*lines.columns, "reason")
-    return Output(spark, output).publish(parsed.dropna(subset="reason"))
+    rejects = read_ratings(spark, ratings).dropna(subset="reason").drop(*RATING_FIELDS)
+    return Output(spark, output).publish(rejects)
 
 
 def assemble_features(
@@ -41,31 +42,35 @@ def assemble_features(
 
 def summed_ratings(spark: SparkSession, ratings: Lines, output: str) -> DataFrame:
     """The ratings as the similarity jobs read them: repeats add up, extra fields are ignored."""
-    parsed = parse_rating_lines(read_lines(spark, ratings))
-    return sum_ratings(quarantine(parsed, [*PAIR, "rating"], output, "ratings"))
+    return sum_ratings(_quarantine(read_ratings(spark, ratings), RATING_FIELDS, output, "ratings"))
 
 
 def latest_ratings(spark: SparkSession, ratings: Lines, output: str) -> DataFrame:
     """The ratings as Slope One reads them: exactly three fields, and a pair's last line wins."""
-    parsed = parse_rating_lines(read_lines(spark, ratings), extra_fields=False)
-    return last_ratings(quarantine(parsed, [*PAIR, "rating"], output, "ratings"), "line_no")
+    lines = read_ratings(spark, ratings, extra_fields=False)
+    return last_ratings(_quarantine(lines, RATING_FIELDS, output, "ratings"), "line_no")
+
+
+def saved_edges(spark: SparkSession, similarities: Lines, output: str, name: str) -> DataFrame:
+    """``user_1, user_2, sim`` for every good line. ``name`` tells the input's rejects apart."""
+    fields = [*EDGE, "sim"]
+    return _quarantine(read_similarities(spark, similarities), fields, output, name).select(fields)
 
 
 def user_vectors(
     spark: SparkSession, features: Lines, output: str, blocks: Sequence[Block] = ACTIVE_BLOCKS
 ) -> DataFrame:
     """The complete users' vectors. The others are reported under ``_incomplete_users``."""
-    parsed = parse_feature_lines(read_feature_lines(spark, features, blocks), blocks)
-    good = quarantine(parsed, ["block_no", "user_id", "vals"], output, "features")
+    lines = read_features(spark, features, blocks)
+    good = _quarantine(lines, ["block_no", "user_id", "vals"], output, "features")
     by_user = materialize(newest_blocks(good, blocks, order=["line_no"]))
     Output(spark, f"{output}/_incomplete_users").publish(incomplete_users(by_user, blocks))
     return assemble_vectors(by_user, blocks)
 
 
-def quarantine(parsed: DataFrame, fields: Sequence[str], output: str, name: str) -> DataFrame:
-    """Publish the rejected lines and return the good ones, parsing the text only once."""
+def _quarantine(lines: DataFrame, fields: Sequence[str], output: str, name: str) -> DataFrame:
+    """Publish the rejected lines, and return the fields of the good ones."""
     is_bad = F.col("reason").isNotNull()
-    parsed = materialize(parsed.withColumn("raw_line", F.when(is_bad, F.col("raw_line"))))
-    rejects = Output(parsed.sparkSession, f"{output}/_rejects/{name}")
-    rejects.publish(parsed.where(is_bad).drop(*fields))
-    return parsed.where(~is_bad).select("line_no", *fields)
+    rejects = Output(lines.sparkSession, f"{output}/_rejects/{name}")
+    rejects.publish(lines.where(is_bad).drop(*fields))
+    return lines.where(~is_bad).select("line_no", *fields)

@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.functions.hashing import slice_of
+from kindred.graph.edges import clean_edges
 from kindred.jobs.exports import export_lists
-from kindred.jobs.loading import latest_ratings, summed_ratings
+from kindred.jobs.loading import latest_ratings, saved_edges, summed_ratings
 from kindred.operators import slope_one
 from kindred.operators.ranking import LIST_LENGTH
 from kindred.operators.ratings import HOT_ITEMS, item_sets
 from kindred.operators.recommenders import from_neighbours
 from kindred.operators.set_similarity import JACCARD_THRESHOLD, similar_sets
+from kindred.session import concurrently
 from kindred.sources.text import Lines
+from kindred.storage.outputs import Output
 from kindred.storage.scratch import as_staged, materialize, scratch_scope
-from kindred.storage.tables import Output
+from kindred.storage.tables import BatchTable
 
 
 def slope_one_recall(
@@ -65,6 +68,21 @@ def neighbour_recall(
     return export_lists(from_neighbours(neighbours, totals, k).drop("n_supporters"), output)
 
 
+def saved_neighbour_recall(
+    spark: SparkSession, ratings: Lines, similarities: Lines, output: str, k: int = LIST_LENGTH
+) -> DataFrame:
+    """Write what each user's neighbours in a saved similarity folder like, as text.
+
+    The folder may come from any similarity job. A repeated pair counts with its greatest sim.
+    """
+    totals, edges = concurrently(
+        spark,
+        lambda: summed_ratings(spark, ratings, output),
+        lambda: clean_edges(saved_edges(spark, similarities, output, "similarities")),
+    )
+    return export_lists(from_neighbours(edges, totals, k), output)
+
+
 class ScoringRun:
     """Slope One lists for all users, scored in batches so that a long run survives a stop.
 
@@ -76,7 +94,7 @@ class ScoringRun:
         self._ratings = Output(spark, f"{folder}/ratings")
         self._model = Output(spark, f"{folder}/model")
         schema = "user_id bigint, item_id bigint, score double, rank int"
-        self._lists = Output(spark, f"{folder}/lists", schema)
+        self._lists = BatchTable(spark, f"{folder}/lists", schema)
 
     def begin(self, ratings: DataFrame, n_batches: int, k: int = LIST_LENGTH) -> None:
         """Fix the run's input, one rating per user and item, unless an earlier start did."""

@@ -1,22 +1,34 @@
-"""Finding each user's most similar users. All outputs are ``user_1|user_2|sim`` text."""
+"""Finding each user's most similar users. All outputs are ``user_1|user_2|sim`` text.
+
+Every similarity that comes out is exact. ``search`` only decides which pairs may be missed:
+
+* 'fast' misses a few of the least similar neighbours,
+* 'exact' misses none,
+* 'lsh' keeps just the pairs that Spark ML's MinHashLSH and BucketedRandomProjectionLSH would join
+  with five hash tables and their default seeds, for results that have to agree with those.
+"""
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.jobs.exports import export_edges
-from kindred.jobs.loading import quarantine, summed_ratings, user_vectors
+from kindred.jobs.loading import saved_edges, summed_ratings, user_vectors
 from kindred.operators.blending import EDGE, blend, merge_saved_edges
 from kindred.operators.nearest import APPROXIMATE_REACH, MAX_DISTANCE, nearest_users
 from kindred.operators.ranking import LIST_LENGTH
 from kindred.operators.ratings import HOT_ITEMS, item_sets
 from kindred.operators.set_similarity import JACCARD_THRESHOLD, similar_sets
+from kindred.operators.signatures import draw_axes, sets_sharing_minhash, with_bucket_tags
 from kindred.session import concurrently
-from kindred.sources.parsing import parse_similarity_lines
-from kindred.sources.text import Lines, read_lines
+from kindred.sources.blocks import ACTIVE_BLOCKS, Block, vector_width
+from kindred.sources.text import Lines
+
+Search = Literal["fast", "exact", "lsh"]
 
 
 def user_similarity(
@@ -28,18 +40,24 @@ def user_similarity(
     hot_n: int = HOT_ITEMS,
     threshold: float = JACCARD_THRESHOLD,
     max_distance: float = MAX_DISTANCE,
-    exact: bool = False,
+    search: Search = "fast",
+    blocks: Sequence[Block] = ACTIVE_BLOCKS,
 ) -> DataFrame:
     """Find neighbours by shared items and by shopping profile, and merge the two lists.
 
     Each side keeps k neighbours per user and is rescaled to the range 3 to 5. A pair gets the mean
     of its one or two rescaled values, and there is no second cut.
     """
-    by_ratings, by_features = concurrently(
-        spark,
-        partial(_by_ratings, spark, ratings, output, k, hot_n, threshold, exact),
-        partial(_by_features, spark, features, output, k, max_distance, exact),
-    )
+    _check(search)
+
+    def rating_side() -> DataFrame:
+        return _by_ratings(summed_ratings(spark, ratings, output), k, hot_n, threshold, search)
+
+    def feature_side() -> DataFrame:
+        vectors = user_vectors(spark, features, output, blocks)
+        return _by_features(vectors, vector_width(blocks), k, max_distance, search)
+
+    by_ratings, by_features = concurrently(spark, rating_side, feature_side)
     merged = blend({"rating": by_ratings, "feature": by_features}, EDGE, "sim")
     sides = [F.col(f"{side}_raw").alias(f"{side}_sim") for side in ("rating", "feature")]
     return export_edges(merged.select(*EDGE, *sides, "sim"), output)
@@ -52,10 +70,12 @@ def rating_similarity(
     k: int = LIST_LENGTH,
     hot_n: int = HOT_ITEMS,
     threshold: float = JACCARD_THRESHOLD,
-    exact: bool = False,
+    search: Search = "fast",
 ) -> DataFrame:
     """Find each user's most similar users by the Jaccard similarity of their less common items."""
-    return export_edges(_by_ratings(spark, ratings, output, k, hot_n, threshold, exact), output)
+    _check(search)
+    totals = summed_ratings(spark, ratings, output)
+    return export_edges(_by_ratings(totals, k, hot_n, threshold, search), output)
 
 
 def feature_similarity(
@@ -64,44 +84,48 @@ def feature_similarity(
     output: str,
     k: int = LIST_LENGTH,
     max_distance: float = MAX_DISTANCE,
-    exact: bool = False,
+    search: Search = "fast",
+    blocks: Sequence[Block] = ACTIVE_BLOCKS,
 ) -> DataFrame:
     """Find each user's nearest users by the Euclidean distance of their shopping profiles."""
-    return export_edges(_by_features(spark, features, output, k, max_distance, exact), output)
+    _check(search)
+    vectors = user_vectors(spark, features, output, blocks)
+    edges = _by_features(vectors, vector_width(blocks), k, max_distance, search)
+    return export_edges(edges, output)
 
 
 def merge_similarities(
     spark: SparkSession, by_ratings: Lines, by_features: Lines, output: str
 ) -> DataFrame:
     """Merge two saved similarity folders as they are, without rescaling or cutting."""
-
-    def load(source: Lines, name: str) -> DataFrame:
-        parsed = parse_similarity_lines(read_lines(spark, source))
-        return quarantine(parsed, [*EDGE, "sim"], output, name)
-
     sources = concurrently(
-        spark, partial(load, by_ratings, "by_ratings"), partial(load, by_features, "by_features")
+        spark,
+        lambda: saved_edges(spark, by_ratings, output, "by_ratings"),
+        lambda: saved_edges(spark, by_features, output, "by_features"),
     )
     return export_edges(merge_saved_edges(sources), output)
 
 
+def _check(search: Search) -> None:
+    if search not in get_args(Search):
+        raise ValueError(f"search must be one of {get_args(Search)}, not {search!r}")
+
+
 def _by_ratings(
-    spark: SparkSession,
-    ratings: Lines,
-    output: str,
-    k: int,
-    hot_n: int,
-    threshold: float,
-    exact: bool,
+    totals: DataFrame, k: int, hot_n: int, threshold: float, search: Search
 ) -> DataFrame:
-    sets = item_sets(summed_ratings(spark, ratings, output), hot_n)
-    found = similar_sets(sets, threshold, "exact" if exact else "minhash")
-    return found.neighbours(k).drop("n_shared")
+    sets = item_sets(totals, hot_n)
+    if search == "lsh":
+        found = sets_sharing_minhash(sets, threshold)
+    else:
+        found = similar_sets(sets, threshold, "minhash" if search == "fast" else "exact")
+    return found.neighbours(k).select(*EDGE, "sim", "rank")
 
 
 def _by_features(
-    spark: SparkSession, features: Lines, output: str, k: int, max_distance: float, exact: bool
+    vectors: DataFrame, width: int, k: int, max_distance: float, search: Search
 ) -> DataFrame:
-    vectors = user_vectors(spark, features, output)
-    reach = 1.0 if exact else APPROXIMATE_REACH
-    return nearest_users(vectors, k, max_distance, reach=reach).drop("distance")
+    if search == "lsh":
+        vectors = with_bucket_tags(vectors, draw_axes(vectors.sparkSession, width))
+    reach = APPROXIMATE_REACH if search == "fast" else 1.0
+    return nearest_users(vectors, k, max_distance, reach=reach).select(*EDGE, "sim", "rank")

@@ -47,9 +47,20 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The stable argsort of non-negative integers.
+
+    Where a key and its place fit into one integer, a plain sort of those is several times faster.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(keys, kind="stable")
+    return np.sort(keys.astype(np.int64) << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
 def groups_of(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct label with the places that hold it."""
-    order = np.argsort(labels, kind="stable")
+    """Each distinct label, a non-negative integer, with the places that hold it."""
+    order = stable_order(labels)
     for start, end in pairwise([*run_starts(labels[order]), len(order)]):
         yield labels[order[start]], order[start:end]
 
@@ -93,7 +104,7 @@ def _sum_by_cell(cell: np.ndarray, terms: list[np.ndarray]) -> tuple[np.ndarray,
     if cell.max() < 4 * len(cell):
         cells = np.flatnonzero(np.bincount(cell))
         return cells, [np.bincount(cell, term)[cells] for term in terms]
-    order = np.argsort(cell, kind="stable")
+    order = stable_order(cell)
     cell = cell[order]
     starts = run_starts(cell)
     return cell[starts], [np.add.reduceat(term[order], starts) for term in terms]

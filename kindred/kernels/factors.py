@@ -10,7 +10,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from kindred.kernels.arrays import columns_of, find, groups_of, matrix_of, rows_as_lists
+from kindred.kernels.arrays import (
+    columns_of,
+    find,
+    groups_of,
+    matrix_of,
+    rows_as_lists,
+    stable_order,
+)
 from kindred.kernels.leaders import Leaders
 from kindred.kernels.scoring import BATCH_CELLS, RESULT, rule_out
 
@@ -100,10 +107,11 @@ def _equations(
     owner: np.ndarray, other: np.ndarray, rating: np.ndarray, factors: np.ndarray, goal: Objective
 ):
     """Yield owners with equally many ratings and their equations, the right side as last column."""
-    by_owner, counts = np.argsort(owner, kind="stable"), np.bincount(owner)
+    by_owner, counts = stable_order(owner), np.bincount(owner)
     starts = np.cumsum(counts) - counts
     for length, alike in groups_of(counts):
-        for owners in np.array_split(alike, min(len(alike), 1 + len(alike) * length // BATCH_RATINGS)):
+        n_batches = min(len(alike), 1 + len(alike) * length // BATCH_RATINGS)
+        for owners in np.array_split(alike, n_batches):
             entries = by_owner[starts[owners, None] + np.arange(length)]
             known, given = factors[other[entries]], rating[entries, None]
             sides = [known * given, 1 + given] if goal.implicit else [known, given]

@@ -7,6 +7,9 @@ import numpy as np
 from kindred.functions.numeric import NINE_DECIMALS
 from kindred.kernels.arrays import run_starts
 
+# With this many stretches for each of the k places, hardly more than k scores pass the bound.
+STRETCHES_PER_PLACE = 4
+
 
 def just_below(score: np.ndarray) -> np.ndarray:
     """A value below every score that ties with the given one to nine decimals."""
@@ -16,11 +19,14 @@ def just_below(score: np.ndarray) -> np.ndarray:
 def kth_best_bound(scores: np.ndarray, k: int) -> np.ndarray:
     """For each row of a matrix, a value that its k-th greatest score reaches.
 
-    The maxima of k separate stretches are k different scores, so the least of them will do.
+    The maxima of separate stretches are different scores, so the k-th greatest of them will do.
     """
-    if scores.shape[1] < k:
+    width = scores.shape[1]
+    if width < k:
         return np.full(len(scores), -np.inf)
-    return np.maximum.reduceat(scores, np.arange(k) * scores.shape[1] // k, axis=1).min(axis=1)
+    n = min(width, STRETCHES_PER_PLACE * k)
+    maxima = np.maximum.reduceat(scores, np.arange(n) * width // n, axis=1)
+    return np.partition(maxima, n - k, axis=1)[:, n - k]
 
 
 class Leaders:
@@ -47,9 +53,11 @@ class Leaders:
         """Like ``offer``, for entries that are sorted by owner and many to an owner."""
         starts = run_starts(owner)
         lengths = np.diff(starts, append=len(owner))
-        stretches = starts[:, None] + lengths[:, None] * np.arange(self.k) // self.k
-        bound = np.maximum.reduceat(score, stretches.ravel()).reshape(-1, self.k).min(axis=1)
-        self._raise_floor(owner[starts], np.where(lengths >= self.k, bound, -np.inf))
+        n = STRETCHES_PER_PLACE * self.k
+        stretches = starts[:, None] + lengths[:, None] * np.arange(n) // n
+        maxima = np.maximum.reduceat(score, stretches.ravel()).reshape(-1, n)
+        bound = np.partition(maxima, n - self.k, axis=1)[:, n - self.k]
+        self._raise_floor(owner[starts], np.where(lengths >= n, bound, -np.inf))
         self.offer(owner, other, score)
 
     def offer_matrix(self, owners: np.ndarray, others: np.ndarray, scores: np.ndarray) -> None:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 
-from kindred.kernels.arrays import gather, sparse_product
+from kindred.kernels.arrays import gather, sparse_product, stable_order
 
 
 class Side:
@@ -45,8 +45,8 @@ def total_pairs(
     members, member = np.unique(entries["member"], return_inverse=True)
     width = len(members)
     own_key, wanted_key = _meeting_keys(entries)
-    by_member = np.argsort(member, kind="stable")
-    by_key = by_member[np.argsort(own_key[by_member], kind="stable")]
+    by_member = stable_order(member)
+    by_key = by_member[stable_order(own_key[by_member])]
 
     def meet(low: np.ndarray, high: np.ndarray) -> Iterator[pa.RecordBatch]:
         def evaluate(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:

@@ -35,7 +35,8 @@ def fit_biases(ratings: DataFrame, penalty: float = BIAS_PENALTY) -> DataFrame:
     weight = F.col("n") + penalty
 
     def user_biases(item_biases: DataFrame) -> DataFrame:
-        rests = centred.join(item_biases.toDF("item_id", "value"), "item_id").groupBy("user_id")
+        item_biases = item_biases.select(F.col("id").alias("item_id"), "value")
+        rests = centred.join(item_biases, "item_id").groupBy("user_id")
         rest = F.sum(F.col("rating") - F.col("value"))
         return rests.agg(F.count("*").alias("n"), (rest / (F.count("*") + penalty)).alias("value"))
 

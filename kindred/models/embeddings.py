@@ -7,10 +7,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.operators.ratings import PAIR, is_usable_rating
-from kindred.operators.windows import OrderedGroups
+from kindred.functions.vectors import mean_vector
+from kindred.models.factors import Factors
+from kindred.operators.ranking import LIST_LENGTH
+from kindred.operators.ratings import liked
+from kindred.operators.sequences import first_likes, histories
 from kindred.session import task_count
-from kindred.storage.scratch import stage
+from kindred.storage.scratch import materialize, stage
 
 # A longer history is cut into consecutive sequences of this length; nothing is dropped.
 SEQUENCE_LENGTH = 200
@@ -28,8 +31,7 @@ def learn_embeddings(
     A user's history lists their items by first such rating. Embeddings have length 1, so their dot
     product is a cosine; items that are taken up in the same company lie close together.
     """
-    liked = events.where(is_usable_rating() & (F.col("rating") > 0) & F.col("rated_at").isNotNull())
-    firsts = stage(liked.groupBy(*PAIR).agg(F.min(F.unix_micros("rated_at")).alias("since")))
+    firsts = stage(first_likes(events))
     items = stage(firsts.rows.groupBy("item_id").agg(F.count("*").alias("n_users")))
     if not items.n_rows:
         return items.rows.withColumn("embedding", F.array().cast("array<double>"))
@@ -47,18 +49,31 @@ def learn_embeddings(
         maxSentenceLength=SEQUENCE_LENGTH,
         stepSize=0.05,
         seed=1,
-    ).fit(stage(_sequences(firsts.rows)).rows)
+    ).fit(materialize(_sequences(firsts.rows)))
     vectors = Normalizer(inputCol="vector", outputCol="unit").transform(model.getVectors())
     vectors = vectors.select(F.col("word").cast("long"), vector_to_array("unit"))
     return items.rows.join(vectors.toDF("item_id", "embedding"), "item_id")
 
 
+def from_embeddings(embeddings: DataFrame, totals: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """``user_id, item_id, score, rank``: the unrated items closest to those that a user likes.
+
+    A score is the mean cosine with the liked items, times the logarithm of the item's number of
+    users, because the vector of an item that few have taken up says little.
+    """
+    totals = materialize(totals)
+    items = stage(embeddings, width=F.max(F.size("embedding")))
+    centre = mean_vector("embedding", items.figures["width"] or 1).alias("factors")
+    users = liked(totals).join(items.rows, "item_id").groupBy("user_id").agg(centre)
+    trusted = F.transform("embedding", lambda value: value * F.log1p("n_users")).alias("factors")
+    return Factors(users, items.rows.select("item_id", trusted)).recommend(totals, k)
+
+
 def _sequences(firsts: DataFrame) -> DataFrame:
-    histories = OrderedGroups.of(firsts, ["user_id"], ["since", "item_id"])
+    placed = histories(firsts).total_before("place", F.lit(1)).rows
     in_order = F.sort_array(F.collect_list(F.struct("place", "item_id")))
     return (
-        histories.total_before("place", F.lit(1))
-        .rows.groupBy("user_id", F.floor(F.col("place") / SEQUENCE_LENGTH))
+        placed.groupBy("user_id", F.floor(F.col("place") / SEQUENCE_LENGTH))
         .agg(in_order["item_id"].cast("array<string>").alias("words"))
         .select("words")
     )

@@ -1,8 +1,8 @@
 """Latent factors by alternating least squares.
 
 Spark ML's ALS takes 32-bit ids only and gathers all ratings of an item in one task, which the most
-popular item of a large shop doesn't survive. Here the ratings stay sharded by user. A shard fits its
-users and sends each item a summary of fixed size, from whose sum the item's factors follow.
+popular item of a large shop doesn't survive. Here the ratings stay sharded by user. A shard fits
+its users and sends each item a summary of fixed size, from whose sum the item's factors follow.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from kindred.operators.ranking import LIST_LENGTH, top_k
 from kindred.operators.ratings import PAIR
 from kindred.operators.tiles import Grid, map_tiles
 from kindred.session import task_count
+from kindred.storage.outputs import Output
 from kindred.storage.scratch import stage, stage_all
-from kindred.storage.tables import Output
 
 PREFERENCE = Objective(rank=16, penalty=1.0, implicit=True)
 # How much more than an unrated pair a rated one weighs, per unit of log(1 + rating).
@@ -51,10 +51,11 @@ class Factors:
         return cls(*Output(spark, folder).read_tables("users", "items"))
 
     def recommend(self, rated: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-        """``user_id, item_id, score, rank``: each user's best items among those not in ``rated``."""
+        """``user_id, item_id, score, rank``: each user's best items that aren't in ``rated``."""
         users, items, rated = stage_all(self.users, self.items, rated)
         rank = items.rows.agg(F.max(F.size("factors"))).first()[0] or 1
-        grid = Grid.fit(self.users.sparkSession, users.n_rows * rank + rated.n_rows, items.n_rows * rank)
+        sizes = users.n_rows * rank + rated.n_rows, items.n_rows * rank
+        grid = Grid.fit(self.users.sparkSession, *sizes)
         left = grid.shards(users.rows, "user_id").unionByName(
             grid.crossings(rated.rows.select(*PAIR), *PAIR), allowMissingColumns=True
         )

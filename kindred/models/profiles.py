@@ -9,15 +9,15 @@ import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.functions.vectors import dot_constant, euclidean_distance
+from kindred.functions.vectors import dot_constant, euclidean_distance, mean_vector
 from kindred.kernels.arrays import matrix_of
 from kindred.operators.features import Scaling
 from kindred.sources.tables import small_table
+from kindred.storage.outputs import Output
 from kindred.storage.scratch import materialize
-from kindred.storage.tables import Output
 
 N_SEGMENTS = 12
 N_COMPONENTS = 5
@@ -66,10 +66,12 @@ def fit_segments(vectors: DataFrame, k: int = N_SEGMENTS) -> tuple[ProfileModel,
         # k-means can leave a segment empty; the user farthest from any centre then founds one.
         centres = np.vstack([centres[[segment.place for segment in segments]], outlier.features])
     rows = [(segment.place, segment.segment_id, segment.centre) for segment in segments]
-    table = small_table(vectors.sparkSession, rows, "place bigint, segment_id bigint, centre array<double>")
-    distance = euclidean_distance("features", "centre", centres.shape[1])
-    members = placed.join(F.broadcast(table), "place").withColumn("distance", distance)
-    return ProfileModel(scaling, table.drop("place")), members.select("user_id", "segment_id", "distance")
+    schema = "place bigint, segment_id bigint, centre array<double>"
+    table = small_table(vectors.sparkSession, rows, schema)
+    distance = euclidean_distance("features", "centre", centres.shape[1]).alias("distance")
+    members = placed.join(F.broadcast(table), "place", "left")
+    members = members.select("user_id", "segment_id", distance)
+    return ProfileModel(scaling, table.drop("place")), members
 
 
 def assign_segments(vectors: DataFrame, model: ProfileModel) -> DataFrame:
@@ -103,7 +105,8 @@ def project(vectors: DataFrame, model: ProfileModel) -> DataFrame:
         for number, direction, share in model.table.collect()
     ]
     shape = "array<struct<component: int, coordinate: double, explained_share: double>>"
-    return model.scaling.apply(vectors).select("user_id", F.inline(F.array(*components).cast(shape)))
+    coordinates = F.inline(F.array(*components).cast(shape))
+    return model.scaling.apply(vectors).select("user_id", coordinates)
 
 
 def _for_ml(vectors: DataFrame) -> DataFrame:
@@ -123,13 +126,12 @@ def _with_nearest(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
     return vectors.withColumn("nearest", nearest("features")).select(*vectors.columns, "nearest.*")
 
 
-def _describe_segments(placed: DataFrame, width: int) -> list:
-    means = ", ".join(f"avg(features[{i}])" for i in range(width))
+def _describe_segments(placed: DataFrame, width: int) -> list[Row]:
     return (
         placed.groupBy("place")
         .agg(
             F.min("user_id").alias("segment_id"),
-            F.expr(f"array({means})").alias("centre"),
+            mean_vector("features", width).alias("centre"),
             F.max(F.struct("distance", "features")).alias("farthest"),
         )
         .collect()

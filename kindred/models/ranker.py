@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kindred.functions.times import utc_date
-from kindred.operators.activity import like_marks, with_hits
+from kindred.operators.activity import shelf
 from kindred.operators.ratings import PAIR, is_usable_rating
-from kindred.storage.scratch import materialize, stage, stage_all
+from kindred.storage.scratch import materialize, materialize_all, stage
 
 # The histories that describe an impression, by the keys they are kept under.
 HISTORIES = {"pair": PAIR, "user": ["user_id"], "item": ["item_id"]}
@@ -24,31 +24,34 @@ CHANNEL_SLOTS = 256
 
 
 def describe_impressions(impressions: DataFrame, events: DataFrame) -> DataFrame:
-    """Each signed-in impression once, with ``hit`` and the ratings known when it was shown.
+    """Each signed-in impression once, with figures about the ratings known when it was shown.
 
     Histories end with the day before the impression, by time of arrival, so nothing in them can
     give the outcome away.
     """
-    day = F.unix_date(utc_date("shown_at"))
-    shown = materialize(impressions.dropna(subset="user_id").distinct().withColumn("day", day))
-    ratings = events.where(is_usable_rating()).withColumn("day", F.unix_date(utc_date("arrived_at")))
+    shown = impressions.dropna(subset="user_id").distinct()
+    shown = materialize(shown.withColumn("day", F.unix_date(utc_date("shown_at"))))
+    ratings = events.where(is_usable_rating())
+    ratings = ratings.withColumn("day", F.unix_date(utc_date("arrived_at")))
     histories = [_history(shown, ratings, name, keys) for name, keys in HISTORIES.items()]
-    marks, *histories = stage_all(like_marks(events), *histories)
-    for keys, history in zip(HISTORIES.values(), histories, strict=True):
-        shown = shown.join(history.rows, [*keys, "day"])
-    return with_hits(shown, marks.rows)
+    for keys, history in zip(HISTORIES.values(), materialize_all(*histories), strict=True):
+        shown = shown.join(history, [*keys, "day"])
+    return materialize(shown)
 
 
 def fit_ranker(examples: DataFrame) -> PipelineModel:
-    """A logistic regression on described impressions; a constant unless they have both outcomes."""
+    """Learn ``hit`` from described impressions by logistic regression.
+
+    Unless both outcomes occur, the model is a constant.
+    """
     staged = stage(_encode(examples), n_hits=F.count_if("hit"))
     n_hits = staged.figures["n_hits"]
     if n_hits in (0, staged.n_rows):
         rate = (n_hits + 1) / (staged.n_rows + 2)
-        constant = SQLTransformer(statement=f"SELECT *, double({rate}) AS probability FROM __THIS__")
-        return PipelineModel([constant])
+        constant = f"SELECT *, double({rate}) AS probability FROM __THIS__"
+        return PipelineModel([SQLTransformer(statement=constant)])
     steps = [
-        FeatureHasher(inputCols=["shelf"], outputCol="shelves", numFeatures=CHANNEL_SLOTS),
+        FeatureHasher(inputCols=["channel"], outputCol="shelves", numFeatures=CHANNEL_SLOTS),
         VectorAssembler(inputCols=["shelves", *_signals()], outputCol="features"),
         LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4, probabilityCol="chances"),
     ]
@@ -107,6 +110,5 @@ def _signals() -> dict[str, Column]:
 
 
 def _encode(examples: DataFrame) -> DataFrame:
-    shelf = F.coalesce("channel", F.lit("unknown")).alias("shelf")
     signals = [signal.alias(name) for name, signal in _signals().items()]
-    return examples.select("impression_id", "hit", shelf, *signals)
+    return examples.select("impression_id", "hit", shelf(), *signals)

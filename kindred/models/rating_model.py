@@ -11,13 +11,13 @@ from kindred.kernels.factors import Objective
 from kindred.models.factors import Factors, fit_factors
 from kindred.operators.ratings import PAIR
 from kindred.operators.skew import broadcast_if_small
+from kindred.storage.outputs import Output
 from kindred.storage.scratch import stage
-from kindred.storage.tables import Output
 
 TASTE = Objective(rank=8, penalty=0.15, implicit=False)
 # A bias counts as if it had this many neutral ratings.
 BIAS_PENALTY = 2.0
-# For fitting, this share of the ratings at either end is clipped, so that bulk orders don't dominate.
+# For fitting, this share of the ratings at either end is clipped, or bulk orders would dominate.
 CLIPPED_SHARE = 0.02
 
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kindred.functions.times import DAY, HOUR, MINUTE, period_of
 from kindred.operators.ratings import PAIR, is_usable_rating
 from kindred.operators.windows import OrderedGroups
-from kindred.storage.scratch import materialize
 
 # A longer pause ends a visit.
 SESSION_GAP = 30 * MINUTE
@@ -17,6 +16,10 @@ HIT_WINDOW = 7 * DAY
 # An event that takes longer than this to arrive is too late for the time-based jobs.
 MAX_DELAY = 24 * HOUR
 
+# What identifies a mark of like_marks, and how two marks with the same key combine.
+MARK_KEY = [*PAIR, "period"]
+MARK_FOLDS = {"last": F.max, "next_first": F.min}
+
 
 def is_on_time() -> Column:
     """True for an event that has a time and arrived within the allowed delay, else false."""
@@ -25,33 +28,21 @@ def is_on_time() -> Column:
 
 
 def cut_sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """``user_id, started, ended, n_events, n_items`` from ``user_id, item_id, micros``.
+    """``user_id, started, ended, n_events, n_items``: each user's runs of events without a pause.
 
-    Events in one time slot as long as the gap always share a session. So only a user's slots are put
-    in order, and the calendar bounds their number however many events the user has.
+    ``events`` has ``event_id, user_id, item_id, micros``, one row per event.
     """
-    slot = ["user_id", "slot"]
-    views = materialize(
-        events.groupBy(*PAIR, period_of(F.col("micros"), gap).alias("slot")).agg(
-            F.min("micros").alias("first"), F.max("micros").alias("last"), F.count("*").alias("n")
-        )
-    )
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    continues = F.col("first") - F.lag("last").over(in_order) <= gap
-    starts = (
-        views.groupBy(*slot)
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .withColumn("opens", F.when(continues, None).otherwise(F.col("first")))
-        .select(*slot, F.max("opens").over(in_order).alias("started"))
+    continues = F.col("micros") - F.col("before") <= gap
+    opening = F.when(continues, None).otherwise(F.col("micros"))
+    marked = (
+        OrderedGroups.of(events, ["user_id"], ["micros", "event_id"])
+        .previous("before", F.col("micros"))
+        .previous("last_opening", opening)
     )
-    return (
-        views.join(starts, slot)
-        .groupBy("user_id", "started")
-        .agg(
-            F.max("last").alias("ended"),
-            F.sum("n").alias("n_events"),
-            F.count_distinct("item_id").alias("n_items"),
-        )
+    return marked.rows.groupBy("user_id", F.coalesce(opening, "last_opening").alias("started")).agg(
+        F.max("micros").alias("ended"),
+        F.count("*").alias("n_events"),
+        F.count_distinct("item_id").alias("n_items"),
     )
 
 
@@ -73,13 +64,8 @@ def like_marks(events: DataFrame) -> DataFrame:
             F.when(~is_own, micros).alias("next_first"),
         )
     )
-    return merge_like_marks(marks)
-
-
-def merge_like_marks(marks: DataFrame) -> DataFrame:
-    """Fold marks into one per user, item and period."""
-    periods = marks.groupBy(*PAIR, "period")
-    return periods.agg(F.max("last").alias("last"), F.min("next_first").alias("next_first"))
+    folds = [fold(name).alias(name) for name, fold in MARK_FOLDS.items()]
+    return marks.groupBy(MARK_KEY).agg(*folds)
 
 
 def hit_period() -> Column:
@@ -93,11 +79,26 @@ def with_hits(impressions: DataFrame, marks: DataFrame) -> DataFrame:
     hit = (F.col("last") >= shown) | (F.col("next_first") < shown + HIT_WINDOW)
     return (
         impressions.withColumn("period", hit_period())
-        .join(marks, [*PAIR, "period"], "left")
+        .join(marks, MARK_KEY, "left")
         .select(*impressions.columns, F.coalesce(hit, F.lit(False)).alias("hit"))
     )
 
 
+def shelf() -> Column:
+    """An impression's ``channel``, or 'unknown' if it has none."""
+    return F.coalesce("channel", F.lit("unknown")).alias("channel")
+
+
+def slot_hit_rates(impressions: DataFrame, events: DataFrame) -> DataFrame:
+    """``channel, slot_no, n_shown, n_hits, hit_rate`` over the signed-in impressions."""
+    shown = with_hits(impressions.dropna(subset="user_id").distinct(), like_marks(events))
+    return shown.groupBy(shelf(), "slot_no").agg(
+        F.count("*").alias("n_shown"),
+        F.count_if("hit").alias("n_hits"),
+        F.avg(F.col("hit").cast("double")).alias("hit_rate"),
+    )
+
+
 def cut_versions(readings: DataFrame) -> DataFrame:
     """``user_id, block_no, valid_from, valid_to, vals``: the spans in which a block stood still.
 

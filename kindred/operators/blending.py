@@ -41,7 +41,8 @@ def blend(
     'both'. ``<source>_raw`` and ``<source>_scaled`` keep what each source said, or are null.
     """
     spark = next(iter(sources.values())).sparkSession
-    steps = [partial(rescale, rows.select(*keys, value), value, bounds) for rows in sources.values()]
+    narrowed = [rows.select(*keys, value) for rows in sources.values()]
+    steps = [partial(rescale, rows, value, bounds) for rows in narrowed]
     tagged = [
         rows.withColumn("source", F.lit(name))
         for name, rows in zip(sources, concurrently(spark, *steps), strict=True)

@@ -10,10 +10,11 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kindred.functions.numeric import jaccard
 from kindred.operators import slope_one
+from kindred.operators.popularity import most_rated_unseen
 from kindred.operators.ranking import LIST_LENGTH
 from kindred.operators.ratings import PAIR, is_usable_rating
-from kindred.operators.recommenders import most_rated_unseen
 from kindred.sources.tables import small_table
 from kindred.storage.scratch import materialize, materialize_all, stage
 
@@ -36,13 +37,13 @@ def slope_one_errors(ratings: DataFrame, holdout: DataFrame) -> DataFrame:
     ratings = materialize(ratings)
     new_pairs = holdout_pairs(holdout).join(ratings, PAIR, "anti")
     pairs, model = materialize_all(new_pairs, slope_one.train(ratings, drop_zero=False))
-    kept = slope_one.has_deviation()
+    kept = {name: F.when(slope_one.has_deviation(), F.col(name)) for name in ("vote", "freq")}
     scores = (
         slope_one.evidence(pairs, ratings, model)
         .groupBy(*PAIR)
         .agg(
             (F.sum("vote") / F.sum("freq")).alias("keep_zero"),
-            (F.sum(F.when(kept, F.col("vote"))) / F.sum(F.when(kept, F.col("freq")))).alias("drop_zero"),
+            (F.sum(kept["vote"]) / F.sum(kept["freq"])).alias("drop_zero"),
         )
     )
     means = ratings.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
@@ -62,8 +63,22 @@ def slope_one_errors(ratings: DataFrame, holdout: DataFrame) -> DataFrame:
 
 def hits_by_method(lists: Mapping[str, DataFrame], targets: DataFrame) -> DataFrame:
     """``method, user_id, rank`` for each listed item that is a target of its user."""
-    tagged = [rows.select(F.lit(name).alias("method"), *PAIR, "rank") for name, rows in lists.items()]
-    return reduce(DataFrame.union, tagged).join(targets, PAIR, "semi").drop("item_id")
+    return _stacked(lists).join(targets, PAIR, "semi").drop("item_id")
+
+
+def list_overlap(lists: Mapping[str, DataFrame]) -> DataFrame:
+    """``user_id, n_<method>, n_both, overlap``: how far two named methods' lists coincide."""
+    listed = _stacked(lists).groupBy(*PAIR)
+    listed = listed.agg(*[F.bool_or(F.col("method") == name).alias(name) for name in lists])
+    first, second = lists
+    n_first, n_second = F.count_if(first), F.count_if(second)
+    n_both = F.count_if(F.col(first) & F.col(second))
+    return listed.groupBy("user_id").agg(
+        n_first.alias(f"n_{first}"),
+        n_second.alias(f"n_{second}"),
+        n_both.alias("n_both"),
+        jaccard(n_both, n_first, n_second).alias("overlap"),
+    )
 
 
 def hits_beside_popularity(
@@ -112,11 +127,9 @@ def ranking_metrics(
 
 def catalog_coverage(lists: DataFrame, hot: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per product class, how many items and users the lists reach and how much of that is hot."""
-    items = (
-        catalog.select("item_id", "class_id")
-        .dropna()
-        .join(F.broadcast(hot.select("item_id", F.lit(True).alias("is_hot"))), "item_id", "left")
-    )
+    classed = catalog.select("item_id", "class_id").dropna()
+    is_hot = F.broadcast(hot.select("item_id", F.lit(True).alias("is_hot")))
+    items = classed.join(is_hot, "item_id", "left")
     reached = (
         lists.select(*PAIR)
         .join(items, "item_id")
@@ -128,7 +141,7 @@ def catalog_coverage(lists: DataFrame, hot: DataFrame, catalog: DataFrame) -> Da
             F.count("is_hot").alias("n_hot"),
         )
     )
-    classes = catalog.dropna(subset="class_id").groupBy("class_id").agg(F.count("*").alias("n_items"))
+    classes = classed.groupBy("class_id").agg(F.count("*").alias("n_items"))
     return (
         classes.join(reached, "class_id", "left")
         .fillna(0)
@@ -142,3 +155,11 @@ def catalog_coverage(lists: DataFrame, hot: DataFrame, catalog: DataFrame) -> Da
             F.try_divide("n_hot", "n_slots").alias("hot_share"),
         )
     )
+
+
+def _stacked(lists: Mapping[str, DataFrame]) -> DataFrame:
+    """``method, user_id, item_id, rank`` for all of the named lists."""
+    tagged = [
+        rows.select(F.lit(name).alias("method"), *PAIR, "rank") for name, rows in lists.items()
+    ]
+    return reduce(DataFrame.union, tagged)

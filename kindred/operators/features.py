@@ -75,7 +75,7 @@ def assemble_vectors(
 
     def stand_in(block: Block) -> Column:
         if missing == "error":
-            return F.raise_error(F.concat_ws(" ", F.lit("user"), "user_id", F.lit(f"lacks {block.name}")))
+            return F.raise_error(F.format_string("user %s lacks %s", "user_id", F.lit(block.name)))
         return F.array_repeat(F.lit(0.0 if missing == "zero" else None).cast("double"), block.width)
 
     parts = block_columns(blocks)

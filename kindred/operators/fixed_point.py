@@ -23,21 +23,26 @@ def fixed_point(
 ) -> DataFrame:
     """``id, value`` after a step that changed no value by more than the tolerance.
 
-    ``start`` has ``id, base``. ``spread`` turns ``id, value`` into terms ``id, value`` that are summed
-    per id. Each step is one pass over the data, so steps are saved by Anderson acceleration: a step
-    starts from that mix of the latest results whose changes cancel best. The mix needs only a few
-    dot products, which are taken while the step's table is written.
+    ``start`` has ``id``, ``base`` and any columns that ``spread`` needs. ``spread`` gets these with
+    the current ``value``, and returns pairs of an id and a term; the terms are summed per id.
+
+    Each step is one pass over the data, so steps are saved by Anderson acceleration: a step starts
+    from that mix of the latest results whose changes cancel best. The mix needs only a few dot
+    products, which are taken while the step's table is written.
     """
     state, guess = stage(start), "base"
     products = np.zeros((MEMORY, MEMORY))
     for step in range(MAX_STEPS):
         slot, slots = step % MEMORY, range(min(step + 1, MEMORY))
         kept = [f"{name}_{n}" for n in slots if n != slot for name in ("value", "change")]
-        terms = spread(state.rows.selectExpr("id", f"{guess} AS value")).toDF("id", "term")
+        terms = spread(state.rows.selectExpr(*start.columns, f"{guess} AS value"))
+        totals = terms.toDF("id", "term").groupBy("id").agg(F.sum("term").alias("total"))
         value = "base + coalesce(total, 0)"
-        rows = state.rows.join(terms.groupBy("id").agg(F.sum("term").alias("total")), "id", "left")
-        rows = rows.selectExpr(
-            "id", "base", *kept, f"{value} AS value_{slot}", f"{value} - ({guess}) AS change_{slot}"
+        rows = state.rows.join(totals.hint("shuffle_hash"), "id", "left").selectExpr(
+            *start.columns,
+            *kept,
+            f"{value} AS value_{slot}",
+            f"{value} - ({guess}) AS change_{slot}",
         )
         dots = ", ".join(f"sum(change_{slot} * change_{n})" for n in slots)
         worst = f"coalesce(max(abs(change_{slot}) - abs(value_{slot}) * {NOISE}), 0)"

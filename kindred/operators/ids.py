@@ -13,8 +13,9 @@ def id_dictionary(events: DataFrame) -> DataFrame:
 
     Later events only add numbers, so a stored dictionary stays valid as the feed grows.
     """
+    both_ids = "stack(2, 'user', user_id, 'item', item_id) AS (kind, raw_id)"
     first_seen = (
-        events.selectExpr("event_id", "stack(2, 'user', user_id, 'item', item_id) AS (kind, raw_id)")
+        events.selectExpr("event_id", both_ids)
         .where(F.col("raw_id").isNotNull())
         .groupBy("kind", "raw_id")
         .agg(F.min("event_id").alias("first_event"))

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kindred.functions.hashing import MINHASH_COEFFICIENTS
 from kindred.functions.times import utc_date
-from kindred.operators.features import index_features
+from kindred.operators.features import UPDATE_ORDER, index_features, usable_updates
+from kindred.operators.nearest import nearest_users
 from kindred.operators.ratings import hot_items, is_usable_rating
 from kindred.operators.set_similarity import SimilarSets
-from kindred.sources.blocks import Block
+from kindred.operators.signatures import Axes, with_agreement, with_bucket_tags
+from kindred.sources.blocks import ACTIVE_BLOCKS, Block
 from kindred.sources.tables import small_table
 from kindred.storage.scratch import materialize
 
@@ -95,21 +98,59 @@ def minhash_recall(found: SimilarSets) -> DataFrame:
     n_1, n_2 = F.col("n_1"), F.col("n_2")
     within = F.shiftright(n_1 * (n_1 - 1), 1)
     n_pairs = F.when(F.col("set_1") == F.col("set_2"), within).otherwise(n_1 * n_2)
-    counts = list(range(1, len(MINHASH_COEFFICIENTS) + 1))
-    is_found = F.array_position("agrees", True).between(1, F.col("n_tables"))
-    totals = (
-        found.pairs.join(sizes.toDF("set_1", "n_1"), "set_1")
-        .join(sizes.toDF("set_2", "n_2"), "set_2")
-        .withColumn("n_tables", F.explode(F.lit(counts)))
-        .groupBy("n_tables")
-        .agg(F.sum(n_pairs).alias("n_true"), F.sum(F.when(is_found, n_pairs)).alias("n_found"))
-    )
-    wanted = small_table(sizes.sparkSession, [(n,) for n in counts], "n_tables int")
-    report = wanted.join(totals, "n_tables", "left").fillna(0)
+    pairs = found.pairs.join(sizes.toDF("set_1", "n_1"), "set_1")
+    pairs = pairs.join(sizes.toDF("set_2", "n_2"), "set_2")
+    return _recall_by_tables(pairs, n_pairs, len(MINHASH_COEFFICIENTS))
+
+
+def projection_recall(vectors: DataFrame, axes: Axes) -> DataFrame:
+    """``n_tables, n_true, n_found, recall``: the exact neighbours that the first n axes find."""
+    vectors = materialize(vectors)
+    buckets = with_bucket_tags(vectors, axes).select("user_id", "tags")
+    edges = with_agreement(nearest_users(vectors), buckets, "user_1", "user_2")
+    return _recall_by_tables(edges, F.lit(1), len(axes))
+
+
+def _recall_by_tables(pairs: DataFrame, weight: Column, most_tables: int) -> DataFrame:
+    """Pairs are tallied by the first table that agrees, 0 for none, so a few rows are collected."""
+    first_table = F.array_position("agrees", True)
+    tallies = dict(pairs.groupBy(first_table).agg(F.sum(weight)).collect())
+    n_found = accumulate(tallies.get(table, 0) for table in range(1, most_tables + 1))
+    rows = [(n, sum(tallies.values()), found) for n, found in enumerate(n_found, start=1)]
+    report = small_table(pairs.sparkSession, rows, "n_tables int, n_true bigint, n_found bigint")
     return report.withColumn("recall", F.try_divide("n_found", "n_true"))
 
 
-def feature_quantiles(vectors: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
+def feature_drift(updates: DataFrame, blocks: Sequence[Block] = ACTIVE_BLOCKS) -> DataFrame:
+    """``feature_idx, n_users, n_changed, first_mean, last_mean, shift`` from the feature feed.
+
+    It compares each user's oldest and newest version of a block. ``shift`` is the move of the mean
+    in population deviations of the oldest values, and null where those are all equal.
+    """
+    order = F.struct(*UPDATE_ORDER)
+    starts = list(accumulate((block.width for block in blocks), initial=1))
+    feature_idx = F.element_at(F.lit(starts), F.col("block_no")) + F.col("place")
+    first, last = F.col("value.first"), F.col("value.last")
+    deviation = F.when(F.min(first) < F.max(first), F.stddev_pop(first))
+    return (
+        usable_updates(updates, blocks)
+        .groupBy("user_id", "block_no")
+        .agg(F.min_by("vals", order).alias("first"), F.max_by("vals", order).alias("last"))
+        .select("block_no", F.posexplode(F.arrays_zip("first", "last")).alias("place", "value"))
+        .groupBy(feature_idx.alias("feature_idx"))
+        .agg(
+            F.count("*").alias("n_users"),
+            F.count_if(first != last).alias("n_changed"),
+            F.avg(first).alias("first_mean"),
+            F.avg(last).alias("last_mean"),
+            F.try_divide(F.avg(last - first), deviation).alias("shift"),
+        )
+    )
+
+
+def feature_quantiles(
+    vectors: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99)
+) -> DataFrame:
     """``feature_idx, pct, quantile_value``, from one mergeable summary per task and position."""
     shares = [percent / 100 for percent in percents]
     values = F.percentile_approx("feature_value", shares, QUANTILE_ACCURACY)

@@ -15,14 +15,9 @@ PAIR = ["user_id", "item_id"]
 HOT_ITEMS = 100
 
 
-def has_both_ids() -> Column:
-    """True for a row that names a user and an item."""
-    return F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
-
-
 def is_usable_rating() -> Column:
     """True for a row with both ids and a finite rating, and false for any other."""
-    return has_both_ids() & is_finite("rating")
+    return F.isnotnull("user_id") & F.isnotnull("item_id") & is_finite("rating")
 
 
 def unusable_ratings(events: DataFrame) -> DataFrame:
@@ -35,15 +30,26 @@ def unusable_ratings(events: DataFrame) -> DataFrame:
     return events.where(~is_usable_rating()).withColumn("reason", reason)
 
 
+def usable_events(events: DataFrame, *more_columns: str) -> DataFrame:
+    """The usable events, each once. Spreading them by event keeps a hot user or item apart."""
+    columns = ["event_id", *PAIR, "rating", *more_columns]
+    return events.where(is_usable_rating()).select(columns).distinct()
+
+
 def sum_ratings(ratings: DataFrame) -> DataFrame:
     """One row per user and item, whose ``rating`` is the sum of its ``n_lines`` rows."""
-    return ratings.groupBy(*PAIR).agg(F.sum("rating").alias("rating"), F.count("*").alias("n_lines"))
+    pairs = ratings.groupBy(*PAIR)
+    return pairs.agg(F.sum("rating").alias("rating"), F.count("*").alias("n_lines"))
 
 
 def summed_events(events: DataFrame) -> DataFrame:
     """``user_id, item_id, rating``: the sum of a pair's usable events, each counted once."""
-    once = events.where(is_usable_rating()).select("event_id", *PAIR, "rating").distinct()
-    return sum_ratings(once).drop("n_lines")
+    return sum_ratings(usable_events(events)).drop("n_lines")
+
+
+def liked(totals: DataFrame) -> DataFrame:
+    """The pairs whose summed rating is above zero."""
+    return totals.where(F.col("rating") > 0)
 
 
 def last_ratings(ratings: DataFrame, order: str = "event_id") -> DataFrame:
@@ -54,8 +60,8 @@ def last_ratings(ratings: DataFrame, order: str = "event_id") -> DataFrame:
 
 def last_events(events: DataFrame) -> DataFrame:
     """Each pair's last usable event, and ``n_replaced``, the number of its earlier ones."""
-    once = events.where(is_usable_rating()).select("event_id", *PAIR, "rating").distinct()
-    return once.groupBy(*PAIR).agg(
+    pairs = usable_events(events).groupBy(*PAIR)
+    return pairs.agg(
         F.max_by("rating", "event_id").alias("rating"),
         F.max("event_id").alias("event_id"),
         (F.count("*") - 1).alias("n_replaced"),
@@ -118,9 +124,7 @@ def split_by_time(events: DataFrame, test_one_in: int = 5) -> DataFrame:
     A pair dates from its earliest event, and pairs without a time count as oldest.
     """
     pairs = (
-        events.where(is_usable_rating())
-        .select("event_id", *PAIR, "rating", "rated_at")
-        .distinct()
+        usable_events(events, "rated_at")
         .groupBy(*PAIR)
         .agg(F.sum("rating").alias("rating"), F.min(F.unix_micros("rated_at")).alias("since"))
     )

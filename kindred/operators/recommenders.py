@@ -1,4 +1,4 @@
-"""Recall from neighbours, from similar items, from random walks and from popularity.
+"""Recall from neighbours, from similar items and from random walks.
 
 ``totals`` is always ``user_id, item_id, rating`` with one summed rating per pair. A user likes an
 item if that sum is above zero, and is never offered an item for which they have any sum.
@@ -6,34 +6,35 @@ item if that sum is above zero, and is never offered an item for which they have
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.functions.numeric import is_nonzero, jaccard, rank_key
+from kindred.functions.numeric import is_nonzero, jaccard
 from kindred.kernels.pair_totals import count
-from kindred.operators.blending import blend
 from kindred.operators.cooccurrence import both_directions, pair_totals
 from kindred.operators.nearest import nearest_users
 from kindred.operators.products import Matrix, best_products
 from kindred.operators.ranking import LIST_LENGTH, best_items, top_k
-from kindred.operators.ratings import HOT_ITEMS, PAIR, hot_items, without_hot_items
+from kindred.operators.ratings import HOT_ITEMS, PAIR, liked, without_hot_items
 from kindred.operators.skew import broadcast_if_small, fan_out_join
-from kindred.operators.windows import OrderedGroups
 from kindred.session import concurrently
-from kindred.storage.scratch import Staged, materialize, materialize_all, stage, stage_all
+from kindred.storage.scratch import materialize, materialize_all, stage, stage_all
 
 
 def from_neighbours(edges: DataFrame, totals: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """``user_id, item_id, score, n_supporters, rank``: what a user's neighbours like.
+    """Each user's k best ``neighbour_scores``, with their ``rank``."""
+    return best_items(neighbour_scores(edges, totals), k)
+
+
+def neighbour_scores(edges: DataFrame, totals: DataFrame) -> DataFrame:
+    """``user_id, item_id, score, n_supporters``: everything that a user's neighbours like.
 
     ``edges`` has one row per ``user_1, user_2``. A neighbour adds ``sim`` times their rating.
     """
     edges, totals = materialize_all(edges, totals)
     followers = edges.select(F.col("user_1").alias("user_id"), "user_2", "sim")
-    liked = _liked(totals).select(F.col("user_id").alias("user_2"), "item_id", "rating")
-    votes = fan_out_join(followers, liked, "user_2").select(
+    likes = liked(totals).select(F.col("user_id").alias("user_2"), "item_id", "rating")
+    votes = fan_out_join(followers, likes, "user_2").select(
         *PAIR, (F.col("sim") * F.col("rating")).alias("vote")
     )
     # A user's own ratings join the aggregation as null votes, which spares an anti-join.
@@ -46,7 +47,7 @@ def from_neighbours(edges: DataFrame, totals: DataFrame, k: int = LIST_LENGTH) -
             F.bool_or(F.col("vote").isNull()).alias("is_own"),
         )
     )
-    return best_items(scores.where(~F.col("is_own")).drop("is_own"), k)
+    return scores.where(~F.col("is_own")).drop("is_own")
 
 
 def for_new_users(vectors: DataFrame, totals: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -61,11 +62,11 @@ def for_new_users(vectors: DataFrame, totals: DataFrame, k: int = LIST_LENGTH) -
 
 def similar_items(totals: DataFrame, k: int = LIST_LENGTH, min_shared: int = 2) -> DataFrame:
     """``item_i, item_j, n_shared, sim, rank``, by the Jaccard similarity of who likes the items."""
-    liked = materialize(_liked(totals).select(*PAIR))
+    likes = materialize(liked(totals).select(*PAIR))
     sizes, overlaps = concurrently(
         totals.sparkSession,
-        lambda: broadcast_if_small(stage(liked.groupBy("item_id").count())),
-        lambda: pair_totals(liked, *PAIR, {"n_shared": count}),
+        lambda: broadcast_if_small(stage(likes.groupBy("item_id").count())),
+        lambda: pair_totals(likes, *PAIR, {"n_shared": count}),
     )
     sim = jaccard(F.col("n_shared"), F.col("size_i"), F.col("size_j"))
     pairs = (
@@ -111,70 +112,3 @@ def from_random_walks(totals: DataFrame, k: int = LIST_LENGTH, hot_n: int = HOT_
     )
     starts = Matrix(first_step.rows, first_step.n_rows)
     return best_products(starts, Matrix(onward, 2 * flows.n_rows), k).toDF(*PAIR, "score", "rank")
-
-
-def from_popularity(
-    users: DataFrame, pairs: DataFrame, k: int = LIST_LENGTH, hot_n: int = HOT_ITEMS
-) -> DataFrame:
-    """``user_id, item_id, n_raters, rank``: the hottest items that each user hasn't rated.
-
-    ``users`` may repeat ids; ``pairs`` has one row per rated user and item.
-    """
-    pairs = materialize(pairs)
-    return _first_unrated(users, pairs, stage(hot_items(pairs, hot_n)), k)
-
-
-def most_rated_unseen(totals: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Like ``from_popularity``, for the users who like something and over all liked items."""
-    items = (
-        totals.groupBy("item_id")
-        .agg(F.count("*").alias("n_raters"), F.max("rating").alias("best"))
-        .where(F.col("best") > 0)
-        .withColumn("fewer", -F.col("n_raters"))
-    )
-    ranked = OrderedGroups.of(items, [], ["fewer", "item_id"]).total_before("ahead", F.lit(1)).rows
-    ranking = stage(ranked.select("item_id", "n_raters", (F.col("ahead") + 1).alias("rank")))
-    return _first_unrated(_liked(totals), totals, ranking, k)
-
-
-def _first_unrated(users: DataFrame, pairs: DataFrame, ranking: Staged, k: int) -> DataFrame:
-    """Each user's first k items of a ranking that aren't among their pairs.
-
-    A user who rated n of its items finds them within the first n + k places.
-    """
-    places = broadcast_if_small(ranking).withColumnRenamed("rank", "place")
-    taken = pairs.join(places, "item_id").select("user_id", "place")
-    free = F.array_except(F.sequence(F.lit(1), F.count("place") + k), F.collect_list("place"))
-    return (
-        taken.union(users.select("user_id", F.lit(None)).distinct())
-        .groupBy("user_id")
-        .agg(F.slice(free, 1, k).alias("free"), F.bool_or(F.isnull("place")).alias("is_served"))
-        .where("is_served")
-        .select("user_id", F.posexplode("free").alias("before", "place"))
-        .join(places, "place")
-        .select(*PAIR, "n_raters", (F.col("before") + 1).alias("rank"))
-    )
-
-
-def blend_lists(
-    scored: Mapping[str, DataFrame], fallback: DataFrame, catalog: DataFrame, k: int = LIST_LENGTH
-) -> DataFrame:
-    """``user_id, item_id, score, origin, rank``: one list per user, of items that are on sale.
-
-    The scored sources are rescaled and merged. Items of the ranked ``fallback`` list that none of
-    them has fill the remaining places, with a null score and the origin 'popular'.
-    """
-    on_sale = catalog.where("on_sale").select("item_id")
-    merged = blend(scored, PAIR, "score").select(*PAIR, "score", "origin")
-    candidates = (
-        merged.join(fallback.select(*PAIR, F.col("rank").alias("place")), PAIR, "full")
-        .join(on_sale, "item_id", "semi")
-        .fillna({"origin": "popular"})
-    )
-    fallback_place = F.when(F.col("score").isNull(), F.col("place"))
-    order = [rank_key("score").desc_nulls_last(), fallback_place, "item_id"]
-    return top_k(candidates, ["user_id"], order, k).select(*PAIR, "score", "origin", "rank")
-
-
-def _liked(totals: DataFrame) -> DataFrame:
-    return totals.where(F.col("rating") > 0)

@@ -37,6 +37,9 @@ def prefix_keys(sets: DataFrame, threshold: Fraction) -> DataFrame:
     def n_classes(least_overlap: Column) -> Column:
         return F.pow(2, F.floor(F.log2(F.greatest(least_overlap / 2, F.lit(1))))).cast("int")
 
+    def is_in_class(entry: Column) -> Column:
+        return F.pmod(F.hash(entry.item), F.col("n_classes")) == F.col("class_no")
+
     own_classes = n_classes(size * above / below)
     front_as_larger = size - F.floor(size * above / below) + own_classes
     front_as_smaller = size - F.floor(size * 2 * above / (above + below)) + n_classes(size)
@@ -45,10 +48,7 @@ def prefix_keys(sets: DataFrame, threshold: Fraction) -> DataFrame:
         sets.withColumns({"n_classes": own_classes, "front_as_smaller": front_as_smaller})
         .withColumn("front", F.slice(placed, 1, F.greatest(front_as_larger, "front_as_smaller")))
         .withColumn("class_no", F.explode(F.sequence(F.lit(0), F.col("n_classes") - 1)))
-        .withColumn(
-            "alike",
-            F.filter("front", lambda e: F.pmod(F.hash(e.item), F.col("n_classes")) == F.col("class_no")),
-        )
+        .withColumn("alike", F.filter("front", is_in_class))
     )
     # Under a low threshold one shared item is enough for small sets; it then pairs with itself.
     one_is_enough = F.greatest(size, F.lit(2)) * above < below

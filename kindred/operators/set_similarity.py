@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kindred.functions.numeric import jaccard
 from kindred.kernels.pair_totals import count
 from kindred.operators.cooccurrence import both_directions, pair_totals
-from kindred.operators.ranking import LIST_LENGTH, most_similar, top_k
+from kindred.operators.ranking import LIST_LENGTH, top_k
 from kindred.operators.set_keys import minhash_keys, prefix_keys
 from kindred.operators.skew import broadcast_if_small, fan_out_join
 from kindred.session import concurrently, task_count
@@ -37,30 +37,47 @@ _KEY_SCHEMES = {"exact": prefix_keys, "minhash": minhash_keys}
 class SimilarSets:
     """The outcome of a search. A set's id is the lowest id of the users who have it.
 
-    ``members`` has ``user_id, set_id``. ``pairs`` has ``set_1, set_2, n_shared, sim``, once for each
-    unordered pair; a set that several users have is paired with itself.
+    ``members`` has ``user_id, set_id``. ``pairs`` has ``set_1, set_2`` and then values, among them
+    ``n_shared`` and ``sim``, once for each unordered pair; a set that several users have is paired
+    with itself.
     """
 
     members: DataFrame
     pairs: DataFrame
 
     def neighbours(self, k: int = LIST_LENGTH) -> DataFrame:
-        """``user_1, user_2, n_shared, sim, rank`` for each user's k most similar others.
+        """``user_1, user_2``, the values and ``rank`` for each user's k most similar others.
 
-        Ties go to lower ids, so a list of k + 1 users per set serves every user who has that set.
+        Ties go to lower ids, so one list of k + 1 users serves every user who has the same set.
         """
-        order = [F.desc("sim"), "set_2"]
-        best_sets = top_k(self._directed(), ["set_1"], order, k + 1).drop("rank")
-        first_users = top_k(self._side(2), ["set_2"], ["user_2"], k + 1).drop("rank")
-        candidates = best_sets.join(first_users, "set_2")
-        lists = top_k(candidates, ["set_1"], [F.desc("sim"), "user_2"], k + 1)
-        edges = fan_out_join(self._side(1), materialize(lists.drop("rank", "set_2")), "set_1")
-        return most_similar(_between_users(edges), k)
+        best_sets = top_k(self._directed(), ["set_1"], [F.desc("sim"), "set_2"], k + 1)
+        first_users = top_k(self._side(2), ["set_2"], ["user_2"], k + 1)
+        candidates = best_sets.drop("rank").join(first_users.drop("rank"), "set_2")
+        entries = F.sort_array(F.collect_list(F.struct("rank", "user_2", *self._values)))
+        lists = top_k(candidates, ["set_1"], [F.desc("sim"), "user_2"], k + 1).groupBy("set_1")
+        is_below_self = F.col("own_rank").between(1, F.col("rank"))
+        rank = (F.col("rank") - is_below_self.cast("int")).alias("rank")
+        return (
+            self._side(1)
+            .join(materialize(lists.agg(entries.alias("entries"))), "set_1")
+            .withColumn("own_rank", F.array_position("entries.user_2", F.col("user_1")))
+            .select("user_1", "own_rank", F.inline("entries"))
+            .select("user_1", "user_2", *self._values, rank)
+            .where((F.col("user_1") != F.col("user_2")) & (F.col("rank") <= k))
+        )
 
     def user_pairs(self) -> DataFrame:
-        """``user_1, user_2, n_shared, sim`` for all similar users, in both directions."""
+        """``user_1, user_2`` and the values for all similar users, in both directions."""
         from_users = materialize(fan_out_join(self._side(1), self._directed(), "set_1"))
-        return _between_users(fan_out_join(from_users, self._side(2), "set_2"))
+        return (
+            fan_out_join(from_users, self._side(2), "set_2")
+            .where(F.col("user_1") != F.col("user_2"))
+            .select("user_1", "user_2", *self._values)
+        )
+
+    @property
+    def _values(self) -> list[str]:
+        return self.pairs.columns[2:]
 
     def _directed(self) -> DataFrame:
         is_own = F.col("set_1") == F.col("set_2")
@@ -168,9 +185,9 @@ def _count_overlaps(candidates: DataFrame, distinct: DataFrame) -> DataFrame:
         arrays = arrays.toDF(f"set_{side}", f"size_{side}", f"items_{side}")
         candidates = candidates.join(arrays, f"set_{side}")
     n_shared = F.size(F.array_intersect("items_1", "items_2")).cast("long")
-    repeated = distinct.where(F.col("n_users") > 1).select("set_id", "set_id", "size", "size", "size")
     compared = candidates.select("set_1", "set_2", "size_1", "size_2", n_shared.alias("n_shared"))
-    return compared.union(repeated)
+    repeated = distinct.where(F.col("n_users") > 1)
+    return compared.union(repeated.select("set_id", "set_id", "size", "size", "size"))
 
 
 def _oversized_overlaps(sets: DataFrame, large: DataFrame, max_array_items: int) -> DataFrame:
@@ -197,8 +214,3 @@ def _exceeds(n_shared: Column, limit: Fraction) -> Column:
     """Whether an overlap puts sets of ``size_1`` and ``size_2`` above the limit, in integers."""
     n_either = F.col("size_1") + F.col("size_2") - n_shared
     return n_shared * limit.denominator > n_either * limit.numerator
-
-
-def _between_users(edges: DataFrame) -> DataFrame:
-    values = [name for name in edges.columns if not name.startswith(("user_", "set_"))]
-    return edges.where(F.col("user_1") != F.col("user_2")).select("user_1", "user_2", *values)

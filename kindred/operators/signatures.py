@@ -1,8 +1,15 @@
-"""Stored locality-sensitive signatures: MinHash for item sets, random projections for vectors."""
+"""Locality-sensitive signatures: MinHash for item sets, random projections for vectors.
+
+With the default parameters they equal those of Spark ML's MinHashLSH and
+BucketedRandomProjectionLSH, but ids may have 64 bits and no set is gathered into a vector.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.ml.feature import BucketedRandomProjectionLSH
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.functions.hashing import item_hashes, projection_bucket
@@ -11,24 +18,25 @@ from kindred.functions.vectors import dot_constant
 from kindred.operators.set_similarity import JACCARD_THRESHOLD, SimilarSets, similar_sets
 from kindred.session import concurrently
 from kindred.sources.blocks import VECTOR_WIDTH
+from kindred.sources.tables import small_table
 from kindred.storage.scratch import materialize
 
-# The width of a bucket along a projection axis.
+# The projection model: the width of a bucket along an axis, the number of axes, and the seed that
+# Spark ML's BucketedRandomProjectionLSH has by default on the JVM.
 BUCKET_LENGTH = 2.0
+N_AXES = 5
+AXES_SEED = 772209414
 # The axes become constants of the query, so their number is checked.
 MAX_AXES = 1_000
 
+# Unit vectors by the number of their hash table.
 Axes = dict[int, list[float]]
 
 
-def minhash_values() -> Column:
-    """The aggregate that turns a group's ``item_id`` values into one MinHash value per table."""
-    return F.array(*map(F.min, item_hashes("item_id")))
-
-
 def minhash_by_user(sets: DataFrame) -> DataFrame:
     """``user_id, hashes``. Minima combine before the shuffle, so no set is ever gathered."""
-    return sets.groupBy("user_id").agg(minhash_values().alias("hashes"))
+    minima = F.array(*map(F.min, item_hashes("item_id")))
+    return sets.groupBy("user_id").agg(minima.alias("hashes"))
 
 
 def minhash_signatures(sets: DataFrame) -> DataFrame:
@@ -37,8 +45,65 @@ def minhash_signatures(sets: DataFrame) -> DataFrame:
     return minhash_by_user(sets).select("user_id", values)
 
 
+def similar_sets_by_table(sets: DataFrame, threshold: float = JACCARD_THRESHOLD) -> SimilarSets:
+    """All similar sets; each pair has ``agrees``, whether their MinHash values match, per table."""
+    sets = materialize(sets.select("user_id", "item_id"))
+    found, hashes = concurrently(
+        sets.sparkSession,
+        lambda: similar_sets(sets, threshold),
+        lambda: materialize(minhash_by_user(sets)),
+    )
+    pairs = with_agreement(found.pairs, hashes, "set_1", "set_2")
+    return SimilarSets(found.members, materialize(pairs))
+
+
+def sets_sharing_minhash(sets: DataFrame, threshold: float = JACCARD_THRESHOLD) -> SimilarSets:
+    """The similar sets that share a MinHash value; each pair has ``n_tables``, how many they share.
+
+    A bucket of a single MinHash value holds a fixed share of all users, so joining on it takes
+    quadratic time. Finding the similar sets first and testing their hashes gives the same pairs.
+    """
+    found = similar_sets_by_table(sets, threshold)
+    pairs = found.pairs.withColumn("n_tables", F.size(F.array_remove("agrees", False)))
+    return SimilarSets(found.members, pairs.where(F.col("n_tables") > 0).drop("agrees"))
+
+
+def with_agreement(pairs: DataFrame, signatures: DataFrame, first: str, second: str) -> DataFrame:
+    """Add ``agrees``: for each hash table, whether the users ``first`` and ``second`` match in it.
+
+    ``signatures`` has a user id and an array with one value per table.
+    """
+    agrees = F.zip_with("values_1", "values_2", lambda one, other: one == other)
+    return (
+        pairs.join(signatures.toDF(first, "values_1"), first)
+        .join(signatures.toDF(second, "values_2"), second)
+        .select(*pairs.columns, agrees.alias("agrees"))
+    )
+
+
+def draw_axes(
+    spark: SparkSession, width: int = VECTOR_WIDTH, n_axes: int = N_AXES, seed: int = AXES_SEED
+) -> Axes:
+    """The random axes that Spark ML's BucketedRandomProjectionLSH draws from a seed.
+
+    Its model doesn't show them, but hashing the unit vectors into vanishingly short buckets does.
+    """
+    tiny = 2.0**-200
+    rows = list(enumerate(np.eye(width).tolist()))
+    units = small_table(spark, rows, "place int, unit array<double>")
+    units = units.withColumn("unit", array_to_vector("unit"))
+    hasher = BucketedRandomProjectionLSH(
+        inputCol="unit", outputCol="buckets", numHashTables=n_axes, bucketLength=tiny, seed=seed
+    )
+    buckets = dict(hasher.fit(units).transform(units).select("place", "buckets").collect())
+    return {
+        table_no: [float(buckets[place][table_no][0]) * tiny for place in range(width)]
+        for table_no in range(n_axes)
+    }
+
+
 def load_axes(table: DataFrame, width: int = VECTOR_WIDTH) -> Axes:
-    """The projection model by table number. Axes that aren't ``width`` finite values are skipped."""
+    """A stored ``table_no, axis`` model. Axes that aren't ``width`` finite values are skipped."""
     valid = table.where((F.size("axis") == width) & all_finite(F.col("axis")))
     rows = valid.select("table_no", "axis").take(MAX_AXES + 1)
     if len(rows) > MAX_AXES:
@@ -46,18 +111,16 @@ def load_axes(table: DataFrame, width: int = VECTOR_WIDTH) -> Axes:
     return dict(sorted(rows))
 
 
-def projections(axes: Axes) -> list[Column]:
-    """The dot product of ``features`` with each axis."""
-    return [dot_constant("features", axis) for axis in axes.values()]
-
-
 def projection_signatures(
     vectors: DataFrame, axes: Axes, bucket_length: float = BUCKET_LENGTH
 ) -> DataFrame:
     """``user_id, table_no, projection, bucket``."""
-    tables = [F.struct(F.lit(no).cast("long"), p) for no, p in zip(axes, projections(axes), strict=True)]
-    tables = F.array(*tables).cast("array<struct<table_no: bigint, projection: double>>")
-    projected = vectors.select("user_id", F.inline(tables))
+    tables = [
+        F.struct(F.lit(table_no).cast("long"), dot_constant("features", axis))
+        for table_no, axis in axes.items()
+    ]
+    shape = "array<struct<table_no: bigint, projection: double>>"
+    projected = vectors.select("user_id", F.inline(F.array(*tables).cast(shape)))
     return projected.withColumn("bucket", projection_bucket(F.col("projection"), bucket_length))
 
 
@@ -65,35 +128,7 @@ def with_bucket_tags(
     vectors: DataFrame, axes: Axes, bucket_length: float = BUCKET_LENGTH
 ) -> DataFrame:
     """Add ``tags``, a vector's bucket on each axis, for a search among users who share a bucket."""
-    positions = [projection / bucket_length for projection in projections(axes)]
+    positions = [dot_constant("features", axis) / bucket_length for axis in axes.values()]
     # Beyond 64 bits every double is a whole number, and so is its own bucket.
     tags = [F.coalesce(projection_bucket(p, 1.0).cast("double"), p) for p in positions]
     return vectors.withColumn("tags", F.array(*tags).cast("array<double>"))
-
-
-def similar_sets_by_table(sets: DataFrame, threshold: float = JACCARD_THRESHOLD) -> SimilarSets:
-    """All similar sets; each pair has ``agrees``, whether their MinHash values match, per table."""
-    sets = materialize(sets.select("user_id", "item_id"))
-    found, hashes = concurrently(
-        sets.sparkSession,
-        lambda: similar_sets(sets, threshold),
-        lambda: materialize(minhash_by_user(sets)),
-    )
-    pairs = (
-        found.pairs.join(hashes.toDF("set_1", "hashes_1"), "set_1")
-        .join(hashes.toDF("set_2", "hashes_2"), "set_2")
-        .withColumn("agrees", F.zip_with("hashes_1", "hashes_2", lambda one, other: one == other))
-    )
-    return SimilarSets(found.members, materialize(pairs.select(*found.pairs.columns, "agrees")))
-
-
-def minhash_pairs(sets: DataFrame, threshold: float = JACCARD_THRESHOLD) -> DataFrame:
-    """``user_1, user_2, distance, n_tables`` of the similar users who share a MinHash value.
-
-    A bucket of a single MinHash value holds a fixed share of all users, so joining on it takes
-    quadratic time. Finding the similar sets first and testing their hashes gives the same rows.
-    """
-    found = similar_sets_by_table(sets, threshold)
-    n_tables = F.size(F.array_remove("agrees", False)).alias("n_tables")
-    pairs = found.pairs.select("set_1", "set_2", (1 - F.col("sim")).alias("distance"), n_tables)
-    return SimilarSets(found.members, pairs.where(F.col("n_tables") > 0)).user_pairs()

@@ -1,4 +1,4 @@
-"""A many-to-many join that spreads hot keys over many tasks."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -8,17 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kindred.functions.hashing import every_slice, slice_of
-from kindred.session import task_count
+from kindred.session import MAX_BROADCAST_ROWS, task_count
 from kindred.storage.scratch import Staged, stage
 
 # A key is split when it would produce more joined rows than this.
 ROWS_PER_CELL = 250_000
 JOINED_ROWS_PER_TASK = 5_000_000
-MAX_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(table: Staged) -> DataFrame:
-    """A narrow table, marked for broadcast if its counted size allows; else a join shuffles it."""
+    """A narrow lookup table, marked for broadcast if its counted size allows.
+
+    Otherwise the join shuffles, and adaptive execution splits the other side's hot partitions.
+    """
     return F.broadcast(table.rows) if table.n_rows <= MAX_BROADCAST_ROWS else table.rows
 
 
@@ -51,7 +53,8 @@ def fan_out_join(
             _slices("n_right", "n_left", rows_per_cell).alias("right_slices"),
         )
         hot = broadcast_if_small(stage(hot))
-        left, right = _deal(left, hot, key, "left", "right"), _deal(right, hot, key, "right", "left")
+        left = _deal(left, hot, key, "left", "right")
+        right = _deal(right, hot, key, "right", "left")
         cell += ["left_slice", "right_slice"]
     n_tasks = task_count(left.sparkSession, total or 0, JOINED_ROWS_PER_TASK)
     joined = left.repartition(n_tasks, *cell).join(right.repartition(n_tasks, *cell), cell)

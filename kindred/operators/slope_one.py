@@ -1,8 +1,8 @@
 """Weighted Slope One (Lemire and Maclachlan, 2005).
 
 The model says by how much users who rated two items prefer one to the other. It is kept as
-``item_i, item_j, freq, sum_diff`` with ``item_i < item_j``: counts and sums can be added to, and the
-other direction follows by a change of sign. All functions expect one rating per user and item.
+``item_i, item_j, freq, sum_diff`` with ``item_i < item_j``: counts and sums can be added to, and
+the other direction follows by a change of sign. All functions expect one rating per user and item.
 """
 
 from __future__ import annotations
@@ -87,9 +87,9 @@ def recommend(
 ) -> DataFrame:
     """``user_id, item_id, score, rank``: each user's k best items among those they haven't rated.
 
-    A score is the mean of ``dev + rating`` over the user's items, weighted by ``freq``. For a compact
-    model, pairs below ``min_freq`` can be left out, and each rated item can be limited to the given
-    number of its most frequent ``partners``.
+    A score is the mean of ``dev + rating`` over the user's items, weighted by ``freq``. For a
+    compact model, pairs below ``min_freq`` can be left out, and each rated item can be limited to
+    the given number of its most frequent ``partners``.
     """
     if min_freq > 1:
         model = model.where(F.col("freq") >= min_freq)
@@ -122,8 +122,8 @@ def evidence(requests: DataFrame, ratings: DataFrame, model: DataFrame) -> DataF
 def predict(requests: DataFrame, ratings: DataFrame, model: DataFrame) -> DataFrame:
     """``user_id, item_id, score, support, because_item`` for each requested pair.
 
-    ``support`` is the number of co-ratings behind the score and ``because_item`` the rated item that
-    brings most of them. Without any, the score is null.
+    ``support`` is the number of co-ratings behind the score and ``because_item`` the rated item
+    that brings most of them. Without any, the score is null.
     """
     requests = materialize(requests)
     scores = (

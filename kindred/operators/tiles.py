@@ -27,7 +27,9 @@ class Grid:
     n_blocks: int
 
     @classmethod
-    def fit(cls, spark: SparkSession, n_left: int, n_right: int, tile_size: int = TILE_SIZE) -> Grid:
+    def fit(
+        cls, spark: SparkSession, n_left: int, n_right: int, tile_size: int = TILE_SIZE
+    ) -> Grid:
         """The fewest shards and blocks that bound a tile and give every core one."""
         n_shards, n_blocks = (max(1, math.ceil(size / tile_size)) for size in (n_left, n_right))
         wanted = task_count(spark, n_left + n_right, 2 * tile_size)

@@ -1,4 +1,4 @@
-"""Implicit ratings and feature blocks, computed from till lines."""
+"""Implicit ratings, feature blocks and buy-again lists, computed from till lines."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kindred.functions.times import utc_date, utc_hour
+from kindred.operators.ranking import LIST_LENGTH, best_items
 from kindred.operators.ratings import PAIR
 from kindred.operators.skew import broadcast_if_small
 from kindred.operators.windows import OrderedGroups
@@ -17,6 +18,10 @@ from kindred.storage.scratch import Staged, stage
 # The basket values at which the second, third and fourth value band begin.
 VALUE_BANDS = (50, 100, 200)
 HOURS_PER_SLOT = 6
+# Every product class is a position of the class block, so their number is checked.
+MAX_CLASSES = 1_000
+# After this many days a purchase counts half towards buying the item again.
+HALF_LIFE_DAYS = 30
 
 # The columns that make up each feature block, by the function that computes them.
 STATISTIC_BLOCKS = {
@@ -33,6 +38,15 @@ SHARE_BLOCKS = {
     "u_order_days_ratio": ("order_days_ratio",),
     "u_time_hour_slot_ratio": ("hour_1", "hour_2", "hour_3", "hour_4"),
 }
+# These aren't part of the default vector; a job takes them through its ``blocks`` parameter.
+CALENDAR_BLOCKS = {
+    "u_time_dow_ratio": ("day_shares",),
+    "u_time_workday_ratio": ("workday_share", "weekend_share"),
+}
+CLASS_BLOCKS = {
+    "u_distinct_classes": ("n_classes",),
+    "u_class_ratio": ("class_shares",),
+}
 
 
 def implicit_ratings(lines: DataFrame) -> DataFrame:
@@ -49,6 +63,20 @@ def implicit_ratings(lines: DataFrame) -> DataFrame:
     )
 
 
+def buy_again(lines: DataFrame, k: int = LIST_LENGTH, half_life: int = HALF_LIFE_DAYS) -> DataFrame:
+    """``user_id, item_id, n_days, score, rank``: the items that a user keeps coming back for.
+
+    An item needs purchases on two days. Each day adds to its score: 1 on the last day of the data,
+    and half as much for every ``half_life`` days before.
+    """
+    day = F.unix_date(utc_date("bought_at")).alias("day")
+    days = lines.where(_is_purchase()).select(*PAIR, day).distinct()
+    days = stage(days, last=F.max("day"))
+    weight = F.pow(2.0, (F.col("day") - days.figures["last"]) / half_life)
+    items = days.rows.groupBy(*PAIR).agg(F.count("*").alias("n_days"), F.sum(weight).alias("score"))
+    return best_items(items.where(F.col("n_days") > 1), k)
+
+
 def statistic_blocks(lines: DataFrame) -> DataFrame:
     """Each user's least, mean and greatest quantity per item, price per line and basket size."""
     parts = (
@@ -99,38 +127,95 @@ def rank_blocks(lines: DataFrame) -> DataFrame:
 
 def share_blocks(lines: DataFrame) -> DataFrame:
     """Each user's shares of baskets by value band and by time of day, and of days with a basket."""
-    baskets = (
-        _purchases(lines, "bought_at")
-        .groupBy("user_id", "basket_id")
-        .agg(_total_value().alias("value"), F.min("bought_at").alias("time"))
-        .withColumn("day", F.unix_date(utc_date("time")))
-    )
+    baskets = _baskets(lines).withColumn("day", F.unix_date(utc_date("time")))
     band = sum((F.col("value") >= start).cast("int") for start in VALUE_BANDS)
     slot = F.floor(utc_hour("time") / HOURS_PER_SLOT)
     shares = [
-        F.avg((place == n).cast("double")).alias(f"{prefix}_{n + 1}")
+        _share(place == n).alias(f"{prefix}_{n + 1}")
         for prefix, place in (("money", band), ("hour", slot))
         for n in range(4)
     ]
-    days = [F.count_distinct("day").alias("n_days"), F.min("day").alias("first")]
-    users = baskets.groupBy("user_id").agg(*shares, *days, F.max("day").alias("last"))
+    users = baskets.groupBy("user_id").agg(
+        *shares,
+        F.count_distinct("day").alias("n_days"),
+        F.min("day").alias("first"),
+        F.max("day").alias("last"),
+    )
     users = stage(users, span=F.max("last") - F.min("first") + 1)
-    return users.rows.withColumn("order_days_ratio", F.col("n_days") / users.figures["span"]).select(
-        "user_id", *[name for block in SHARE_BLOCKS.values() for name in block]
+    ratio = F.col("n_days") / users.figures["span"]
+    columns = [name for block in SHARE_BLOCKS.values() for name in block]
+    return users.rows.withColumn("order_days_ratio", ratio).select("user_id", *columns)
+
+
+def calendar_blocks(lines: DataFrame) -> DataFrame:
+    """Each user's shares of baskets by UTC weekday from Monday, and on workdays and weekends."""
+    weekday = F.col("weekday")
+    return (
+        _baskets(lines)
+        .withColumn("weekday", F.weekday(utc_date("time")))
+        .groupBy("user_id")
+        .agg(
+            F.array(*[_share(weekday == n) for n in range(7)]).alias("day_shares"),
+            _share(weekday < 5).alias("workday_share"),
+            _share(weekday >= 5).alias("weekend_share"),
+        )
     )
 
 
+def class_blocks(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How many product classes each user buys from, and the share of their lines in each class.
+
+    ``class_shares`` has a place for each class of the catalog, by rising id.
+    """
+    classed = catalog.select("item_id", "class_id").dropna()
+    classes = sorted(row[0] for row in classed.select("class_id").distinct().take(MAX_CLASSES + 1))
+    if len(classes) > MAX_CLASSES:
+        raise ValueError(f"the class block has room for {MAX_CLASSES} classes")
+    shares = F.transform(
+        F.lit(classes).cast("array<bigint>"),
+        lambda class_id: F.coalesce(F.col("counts")[class_id], F.lit(0)) / F.col("n_lines"),
+    )
+    return (
+        _purchases(lines, "item_id")
+        .join(classed, "item_id")
+        .groupBy("user_id", "class_id")
+        .count()
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("n_classes"),
+            F.sum("count").alias("n_lines"),
+            F.map_from_entries(F.collect_list(F.struct("class_id", "count"))).alias("counts"),
+        )
+        .select("user_id", "n_classes", shares.alias("class_shares"))
+    )
+
+
+def _is_purchase() -> Column:
+    """True where a known user bought a known item at a known price."""
+    is_known = F.isnotnull("user_id") & F.isnotnull("item_id") & F.isnotnull("unit_price")
+    return is_known & (F.col("quantity") > 0)
+
+
 def _purchases(lines: DataFrame, *more_columns: str) -> DataFrame:
-    """The lines on which a known user bought a known item at a known price, each once."""
-    bought = lines.dropna(subset=[*PAIR, "unit_price"]).where(F.col("quantity") > 0)
+    """The lines that are purchases, each once."""
     columns = ["line_id", "basket_id", "user_id", "quantity", "unit_price", *more_columns]
-    return bought.select(columns).distinct()
+    return lines.where(_is_purchase()).select(columns).distinct()
+
+
+def _baskets(lines: DataFrame) -> DataFrame:
+    """``user_id, basket_id, value, time``; a basket dates from its earliest line."""
+    baskets = _purchases(lines, "bought_at").groupBy("user_id", "basket_id")
+    return baskets.agg(_total_value().alias("value"), F.min("bought_at").alias("time"))
 
 
 def _total_value() -> Column:
     return F.sum(F.col("quantity") * F.col("unit_price"))
 
 
+def _share(condition: Column) -> Column:
+    return F.avg(condition.cast("double"))
+
+
 def _percent_ranks(users: Staged, value: str, rank: str) -> DataFrame:
     """For each distinct value, the share of the other users who have a smaller one."""
     tallies = OrderedGroups.of(users.rows.groupBy(value).count(), [], [value])

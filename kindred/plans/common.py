@@ -109,18 +109,27 @@ near AS (
     WHERE a.user_id <> b.user_id AND distance < 10)"""
 
 PROJECTIONS = """
+axes AS (
+    SELECT * FROM projection_axes
+    WHERE len(axis) = 20 AND len(list_filter(axis, lambda v: isfinite(v))) = 20),
 projections AS (
     SELECT user_id, table_no, list_dot_product(features, axis) AS projection,
            try_cast(floor(projection / 2) AS BIGINT) AS bucket
-    FROM vectors, (
-        SELECT * FROM projection_axes
-        WHERE len(axis) = 20 AND len(list_filter(axis, lambda v: isfinite(v))) = 20))"""
+    FROM vectors, axes)"""
 
 EDGES = """
 edges AS (
     SELECT user_1, user_2, max(sim) AS sim FROM similarity_edges
     WHERE user_1 <> user_2 AND isfinite(sim) AND sim > 0 GROUP BY ALL)"""
 
+SHOWN = f"""{EVENTS},
+shown AS (
+    SELECT *, EXISTS (
+        SELECT 1 FROM used
+        WHERE used.user_id = i.user_id AND used.item_id = i.item_id AND rating > 0
+          AND rated_at >= shown_at AND rated_at < shown_at + INTERVAL 168 HOURS) AS hit
+    FROM (SELECT DISTINCT * FROM impressions WHERE user_id IS NOT NULL) i)"""
+
 # The fragments below are expressions.
 
 FIELDS = "list_transform(string_split(raw_line, '|'), lambda field: trim(field, ' '))"

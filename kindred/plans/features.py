@@ -20,8 +20,8 @@ from kindred.plans.common import (
 from kindred.sources.blocks import ACTIVE_BLOCKS
 from kindred.sources.parsing import parse_feature_lines
 from kindred.sources.tables import read_table
+from kindred.storage.outputs import Output
 from kindred.storage.scratch import materialize, new_work_folder
-from kindred.storage.tables import Output
 
 CHECKED_LINES = f"""{BLOCKS},
 checked AS (
@@ -36,12 +36,22 @@ newest AS (
     SELECT user_id, block_no, arg_max(vals, line_no) AS vals
     FROM checked WHERE is_good GROUP BY ALL),{ASSEMBLED}"""
 
+POSITIONS = """
+positions AS (
+    SELECT *, row_number() OVER (ORDER BY block_no, place)::INT AS feature_idx
+    FROM (SELECT block_no, unnest(range(1, width + 1)) AS place FROM blocks))"""
+
 PURCHASES = """
 purchases AS (
     SELECT DISTINCT *, quantity::DECIMAL(20, 0) * unit_price AS amount FROM basket_lines
     WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND unit_price IS NOT NULL
       AND quantity > 0)"""
 
+BASKETS = f"""{PURCHASES},
+baskets AS (
+    SELECT user_id, sum(amount) AS worth, timezone('UTC', min(bought_at)) AS t
+    FROM purchases GROUP BY user_id, basket_id)"""
+
 
 def feature_assembly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align the lines of the eight feature blocks into one stored vector per user."""
@@ -99,10 +109,7 @@ def user_features_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STANDARDIZED_FEATURES_SQL = f"""
-WITH {UPDATES},
-positions AS (
-    SELECT *, row_number() OVER (ORDER BY block_no, place)::INT AS feature_idx
-    FROM (SELECT block_no, unnest(range(1, width + 1)) AS place FROM blocks)),
+WITH {UPDATES}, {POSITIONS},
 cells AS (
     SELECT u.user_id, feature_idx, vals[place] AS v
     FROM (SELECT DISTINCT user_id FROM newest) u JOIN positions p ON true
@@ -120,6 +127,24 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.feature_quantiles(read_vectors(spark, data_dir))
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each feature has moved since it was first computed, to see when to refit."""
+    return profiling.feature_drift(read_table(spark, data_dir, "feature_updates"))
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH {UPDATES}, {POSITIONS},
+ends AS (
+    SELECT feature_idx, first(vals[place] ORDER BY computed_at, update_id) AS a,
+           last(vals[place] ORDER BY computed_at, update_id) AS b
+    FROM usable JOIN positions USING (block_no) GROUP BY user_id, feature_idx)
+SELECT feature_idx, count(*) AS n_users, count(*) FILTER (a <> b) AS n_changed,
+       avg(a) AS first_mean, avg(b) AS last_mean,
+       if(min(a) < max(a), avg(b - a) / stddev_pop(a), NULL) AS shift
+FROM ends GROUP BY feature_idx
+"""
+
+
 def statistic_blocks_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three least-mean-greatest feature blocks from till lines."""
     users = till.statistic_blocks(read_table(spark, data_dir, "basket_lines"))
@@ -165,10 +190,7 @@ def share_blocks_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SHARE_BLOCKS_SQL = f"""
-WITH {PURCHASES},
-baskets AS (
-    SELECT user_id, sum(amount) AS worth, timezone('UTC', min(bought_at)) AS t
-    FROM purchases GROUP BY user_id, basket_id)
+WITH {BASKETS}
 SELECT user_id,
        avg((worth < 50)::INT) AS money_1, avg((worth >= 50 AND worth < 100)::INT) AS money_2,
        avg((worth >= 100 AND worth < 200)::INT) AS money_3, avg((worth >= 200)::INT) AS money_4,
@@ -178,3 +200,37 @@ SELECT user_id,
        avg((hour(t) // 6 = 2)::INT) AS hour_3, avg((hour(t) // 6 = 3)::INT) AS hour_4
 FROM baskets GROUP BY user_id
 """
+
+
+def calendar_blocks_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write two optional feature blocks: baskets by day of the week, and by workday or weekend."""
+    users = till.calendar_blocks(read_table(spark, data_dir, "basket_lines"))
+    return exports.export_blocks(users, new_work_folder(spark, "blocks"), till.CALENDAR_BLOCKS)
+
+
+CALENDAR_BLOCKS_SQL = f"""
+WITH {BASKETS}
+SELECT user_id, [{", ".join(f"avg((isodow(t) = {n})::INT)" for n in range(1, 8))}] AS day_shares,
+       avg((isodow(t) <= 5)::INT) AS workday_share, avg((isodow(t) > 5)::INT) AS weekend_share
+FROM baskets GROUP BY user_id
+"""
+
+
+def class_blocks_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write two optional feature blocks: the number of product classes bought, and their shares."""
+    catalog = read_table(spark, data_dir, "item_catalog")
+    users = till.class_blocks(read_table(spark, data_dir, "basket_lines"), catalog)
+    return exports.export_blocks(users, new_work_folder(spark, "blocks"), till.CLASS_BLOCKS)
+
+
+CLASS_BLOCKS_SQL = f"""
+WITH {PURCHASES},
+classed AS (SELECT * FROM item_catalog WHERE class_id IS NOT NULL),
+shares AS (
+    SELECT user_id, c.class_id, avg((classed.class_id = c.class_id)::INT) AS part
+    FROM purchases JOIN classed USING (item_id), (SELECT DISTINCT class_id FROM classed) c
+    GROUP BY ALL)
+SELECT user_id, count(*) FILTER (part > 0) AS n_classes,
+       list(part ORDER BY class_id) AS class_shares
+FROM shares GROUP BY user_id
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kindred.operators import profiling, signatures
 from kindred.operators.nearest import nearest_users
@@ -20,12 +21,12 @@ from kindred.plans.common import (
     read_vectors,
 )
 from kindred.sources.tables import read_table
+from kindred.storage.outputs import Output
 from kindred.storage.scratch import new_work_folder
-from kindred.storage.tables import Output
 
 AGREEMENTS = f"""{TOTALS}, {SETS}, {SIMILAR}, {MINHASH},
 agreements AS (
-    SELECT user_1, user_2, sim, a.table_no FROM alike
+    SELECT alike.*, a.table_no FROM alike
     JOIN minhashes a ON a.user_id = user_1
     JOIN minhashes b ON b.user_id = user_2 AND b.table_no = a.table_no
     WHERE a.hash_value = b.hash_value)"""
@@ -51,7 +52,8 @@ PROJECTION_SIGNATURES_SQL = f"WITH {VECTORS}, {PROJECTIONS} SELECT * FROM projec
 
 def minhash_pair_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all pairs of users who share a MinHash value and whose item sets are truly close."""
-    return signatures.minhash_pairs(item_sets(read_totals(spark, data_dir)))
+    pairs = signatures.sets_sharing_minhash(item_sets(read_totals(spark, data_dir))).user_pairs()
+    return pairs.select("user_1", "user_2", (1 - F.col("sim")).alias("distance"), "n_tables")
 
 
 MINHASH_PAIRS_SQL = f"""
@@ -60,6 +62,19 @@ SELECT user_1, user_2, 1 - sim AS distance, count(*)::INT AS n_tables FROM agree
 """
 
 
+def minhash_bucket_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each user's ten most similar users among those who share one of five MinHash values."""
+    return signatures.sets_sharing_minhash(item_sets(read_totals(spark, data_dir))).neighbours()
+
+
+MINHASH_NEIGHBOURS_SQL = f"""
+WITH {AGREEMENTS}
+SELECT *, row_number() OVER (PARTITION BY user_1 ORDER BY sim DESC, user_2)::INT AS rank
+FROM (SELECT user_1, user_2, n_shared, sim, count(*)::INT AS n_tables FROM agreements GROUP BY ALL)
+QUALIFY rank <= 10
+"""
+
+
 def projection_bucket_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each user's ten nearest users among those who share a bucket of the stored axes."""
     axes = _axes(spark, data_dir)
@@ -94,6 +109,28 @@ SELECT *, n_found / nullif(n_true, 0) AS recall FROM report
 """
 
 
+def projection_recall_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what share of the truly nearest users the first one, two, ... stored axes find."""
+    return profiling.projection_recall(read_vectors(spark, data_dir), _axes(spark, data_dir))
+
+
+PROJECTION_RECALL_SQL = f"""
+WITH {VECTORS}, {NEAR}, {PROJECTIONS},
+nearest AS (SELECT * FROM near QUALIFY {DISTANCE_RANK} <= 10),
+sharing AS (
+    SELECT min(a.table_no) AS first_table FROM nearest
+    JOIN projections a ON a.user_id = user_1
+    JOIN projections b ON b.user_id = user_2 AND b.table_no = a.table_no
+    WHERE floor(a.projection / 2) = floor(b.projection / 2) GROUP BY user_1, user_2),
+report AS (
+    SELECT row_number() OVER (ORDER BY table_no)::INT AS n_tables,
+           (SELECT count(*) FROM nearest) AS n_true,
+           (SELECT count(*) FROM sharing WHERE first_table <= table_no) AS n_found
+    FROM axes)
+SELECT *, n_found / nullif(n_true, 0) AS recall FROM report
+"""
+
+
 def lsh_bucket_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the bucket sizes of every hash table, to spot skew before a search."""
     families = {

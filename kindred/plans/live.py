@@ -16,6 +16,7 @@ from kindred.plans.common import (
     EVENTS,
     HOT,
     MINHASH,
+    SHOWN,
     TOTALS,
     UPDATES,
     VECTORS,
@@ -68,7 +69,7 @@ def item_deviations_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     events, is_old = read_events(spark, data_dir), F.col("arrived_at") < MODEL_AS_OF
     model = LiveSlopeOne(spark, new_work_folder(spark, "live-slope-one"))
     model.backfill({0: events.where(is_old), 1: events.where(~is_old)})
-    return model.read_since(1)
+    return model.read_across(1)
 
 
 PAIR_SUMS = f"""
@@ -214,13 +215,7 @@ def stream_impression_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HIT_RATES_SQL = f"""
-WITH {EVENTS},
-shown AS (
-    SELECT *, EXISTS (
-        SELECT 1 FROM used
-        WHERE used.user_id = i.user_id AND used.item_id = i.item_id AND rating > 0
-          AND rated_at >= shown_at AND rated_at < shown_at + INTERVAL 168 HOURS) AS hit
-    FROM (SELECT DISTINCT * FROM impressions WHERE user_id IS NOT NULL) i)
+WITH {SHOWN}
 SELECT timezone('UTC', shown_at)::DATE AS shown_on, coalesce(channel, 'unknown') AS channel,
        count(*) AS n_shown, count(*) FILTER (hit) AS n_hits, n_hits / n_shown AS hit_rate
 FROM shown GROUP BY 1, 2

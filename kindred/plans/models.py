@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 from kindred.functions.times import utc_midnight
 from kindred.models import profiles, ranker
 from kindred.models.biases import fit_biases
-from kindred.models.embeddings import learn_embeddings
+from kindred.models.embeddings import from_embeddings, learn_embeddings
 from kindred.models.factors import fit_preferences
 from kindred.models.rating_model import RatingModel
 from kindred.operators import evaluation
+from kindred.operators.activity import like_marks, with_hits
 from kindred.operators.association import association_rules
+from kindred.operators.popularity import from_group_popularity
+from kindred.operators.ratings import rated_pairs
 from kindred.plans.common import read_events, read_latest, read_totals, read_vectors
-from kindred.session import concurrently
 from kindred.sources.tables import read_table
+from kindred.storage.outputs import Output
 from kindred.storage.scratch import materialize, new_work_folder
-from kindred.storage.tables import Output
 
 # The ranker is applied from the first instant on. It learns from the impressions before the
 # second, whose outcomes are all known by then.
@@ -57,6 +59,12 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return members
 
 
+def segment_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every user with a profile the hottest items of their segment that they haven't rated."""
+    pairs = rated_pairs(read_events(spark, data_dir))
+    return from_group_popularity(user_segments(spark, data_dir), "segment_id", pairs)
+
+
 def feature_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compress the user features into five principal components, and store the model."""
     vectors = materialize(read_vectors(spark, data_dir))
@@ -97,22 +105,24 @@ WHERE confidence >= 0.2
 def impression_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from early impressions which ones are taken up, and score the later ones."""
     impressions, events = read_table(spark, data_dir, "impressions"), read_events(spark, data_dir)
-    output = Output(spark, new_work_folder(spark, "ranker"))
-
-    def train() -> None:
-        early = impressions.where(F.col("shown_at") < RANKER_TRAINING_END)
-        known = events.where(F.col("arrived_at") < RANKER_LAUNCH)
-        output.publish_files(ranker.fit_ranker(ranker.describe_impressions(early, known)).save)
+    is_early, is_later = F.col("shown_at") < RANKER_TRAINING_END, F.col("shown_at") >= RANKER_LAUNCH
+    shown = ranker.describe_impressions(impressions.where(is_early | is_later), events)
 
-    def describe_later() -> DataFrame:
-        later = impressions.where(F.col("shown_at") >= RANKER_LAUNCH)
-        return ranker.describe_impressions(later, events)
+    known_at_launch = like_marks(events.where(F.col("arrived_at") < RANKER_LAUNCH))
+    output = Output(spark, new_work_folder(spark, "ranker"))
+    output.publish_files(ranker.fit_ranker(with_hits(shown.where(is_early), known_at_launch)).save)
 
-    _, examples = concurrently(spark, train, describe_later)
-    return ranker.score_impressions(PipelineModel.load(output.current_folder()), examples)
+    since_launch = like_marks(events.where(F.col("rated_at") >= RANKER_LAUNCH))
+    model = PipelineModel.load(output.current_folder())
+    return ranker.score_impressions(model, with_hits(shown.where(is_later), since_launch))
 
 
 def item_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a dense vector per item, learned from the order in which users take up items."""
     embeddings = learn_embeddings(read_events(spark, data_dir))
     return Output(spark, new_work_folder(spark, "item-embeddings")).publish(embeddings)
+
+
+def embedding_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommend the items whose embeddings lie closest to those of the items that a user likes."""
+    return from_embeddings(item_embeddings(spark, data_dir), read_totals(spark, data_dir))

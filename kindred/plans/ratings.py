@@ -24,8 +24,8 @@ from kindred.plans.common import (
 )
 from kindred.sources.streams import restore_folder
 from kindred.sources.tables import read_table
+from kindred.storage.outputs import Output
 from kindred.storage.scratch import materialize, new_work_folder
-from kindred.storage.tables import Output
 
 
 def ratings_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +58,14 @@ WHERE reason IS NOT NULL
 """
 
 
+def ratings_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce the feed to one summed rating per user and item, the form that similarity works on."""
+    return read_totals(spark, data_dir)
+
+
+SUMMED_EVENTS_SQL = f"WITH {TOTALS} SELECT * FROM totals"
+
+
 def ratings_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the feed to the last rating per user and item, the form that Slope One trains on."""
     return ratings.last_events(read_events(spark, data_dir))

@@ -5,18 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kindred.jobs.exports import export_lists
-from kindred.jobs.recall import neighbour_recall
-from kindred.operators import evaluation, recommenders, slope_one
+from kindred.jobs.recall import neighbour_recall, saved_neighbour_recall
+from kindred.operators import (
+    activity,
+    evaluation,
+    recommenders,
+    sequences,
+    serving,
+    slope_one,
+    till,
+)
 from kindred.operators.lookalikes import lookalikes
+from kindred.operators.popularity import from_popularity
 from kindred.operators.ratings import PAIR, hot_items, rated_pairs
 from kindred.plans.common import (
     DISTANCE_RANK,
     EDGES,
+    EVENTS,
     HOT,
     ITEM_RANK,
     NEAR,
     RATING_LINES,
     SETS,
+    SHOWN,
     SIMILAR,
     TOTALS,
     VECTORS,
@@ -26,13 +37,15 @@ from kindred.plans.common import (
     read_totals,
     read_vectors,
     rescaled_sql,
+    triples_sql,
 )
+from kindred.plans.features import PURCHASES
 from kindred.plans.similarity import ITEM_LISTS
 from kindred.plans.slope_one import LISTS_FROM_FEED_SQL, PRUNED_LISTS_SQL, slope_one_pruned_top10
 from kindred.session import concurrently
 from kindred.sources.tables import read_table
+from kindred.storage.outputs import Output
 from kindred.storage.scratch import materialize, materialize_all, new_work_folder
-from kindred.storage.tables import Output
 
 TOP_TEN_UNRATED = f"""
 SELECT *, {ITEM_RANK} AS rank FROM scores ANTI JOIN totals USING (user_id, item_id)
@@ -61,6 +74,26 @@ SELECT * EXCLUDE (n_supporters) FROM ({TOP_TEN_UNRATED})
 """
 
 
+def saved_similarity_recall_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw rating lines and the lines of saved similarity folders to recommendations."""
+    ratings = read_table(spark, data_dir, "rating_lines")
+    similarities = read_table(spark, data_dir, "similarity_lines")
+    output = new_work_folder(spark, "neighbour-lists")
+    return saved_neighbour_recall(spark, ratings, similarities, output)
+
+
+SAVED_NEIGHBOUR_RECALL_SQL = f"""
+WITH totals AS (
+    WITH {RATING_LINES} SELECT user_id, item_id, sum(rating) AS rating FROM good GROUP BY ALL),
+saved AS (
+    WITH {triples_sql("similarity_lines", "user_1", "user_2", "sim")}
+    SELECT user_1, user_2, max(sim) AS sim FROM good
+    WHERE user_1 <> user_2 AND sim > 0 GROUP BY ALL),
+{_votes_sql("saved")}
+{TOP_TEN_UNRATED}
+"""
+
+
 def user_cf_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write for each user the items that their stored neighbours like."""
     lists = recommenders.from_neighbours(read_edges(spark, data_dir), read_totals(spark, data_dir))
@@ -70,6 +103,24 @@ def user_cf_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_CF_SQL = f"WITH {TOTALS}, {EDGES}, {_votes_sql('edges')} {TOP_TEN_UNRATED}"
 
 
+def diversified_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommend what a user's neighbours like, with at most two items of any product class."""
+    edges, totals = read_edges(spark, data_dir), read_totals(spark, data_dir)
+    catalog = read_table(spark, data_dir, "item_catalog")
+    return serving.diversify(recommenders.neighbour_scores(edges, totals), catalog)
+
+
+DIVERSIFIED_LISTS_SQL = f"""
+WITH {TOTALS}, {EDGES}, {_votes_sql("edges")},
+varied AS (
+    SELECT user_id, item_id, class_id, score
+    FROM scores ANTI JOIN totals USING (user_id, item_id) LEFT JOIN item_catalog USING (item_id)
+    QUALIFY class_id IS NULL OR row_number() OVER (
+        PARTITION BY user_id, class_id ORDER BY round(score, 9) DESC, item_id) <= 2)
+SELECT *, {ITEM_RANK} AS rank FROM varied QUALIFY rank <= 10
+"""
+
+
 def cold_start_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend to users who have a profile but no ratings, from the nearest users who have."""
     return recommenders.for_new_users(read_vectors(spark, data_dir), read_totals(spark, data_dir))
@@ -119,10 +170,46 @@ scores AS (
 """
 
 
+def next_item_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List for each item the ten that users most often take up next, for a what-next shelf."""
+    return sequences.next_items(read_events(spark, data_dir))
+
+
+NEXT_ITEMS_SQL = f"""
+WITH {EVENTS},
+steps AS (
+    SELECT item_id,
+           lead(item_id) OVER (PARTITION BY user_id ORDER BY min(rated_at), item_id) AS next_item
+    FROM used WHERE rating > 0 AND rated_at IS NOT NULL GROUP BY user_id, item_id),
+shares AS (
+    SELECT item_id, next_item, count(*) AS n_users,
+           count(*) / sum(count(*)) OVER (PARTITION BY item_id) AS share
+    FROM steps WHERE next_item IS NOT NULL GROUP BY item_id, next_item)
+SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY n_users DESC, next_item)::INT AS rank
+FROM shares WHERE n_users >= 2 QUALIFY rank <= 10
+"""
+
+
+def repeat_purchase_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the items that each user keeps buying, which all other recall methods leave out."""
+    return till.buy_again(read_table(spark, data_dir, "basket_lines"))
+
+
+REPEAT_PURCHASES_SQL = f"""
+WITH {PURCHASES},
+days AS (SELECT DISTINCT user_id, item_id, timezone('UTC', bought_at)::DATE AS d FROM purchases),
+scores AS (
+    SELECT user_id, item_id, count(*) AS n_days,
+           sum(pow(2, (d - (SELECT max(d) FROM days)) / 30)) AS score
+    FROM days GROUP BY user_id, item_id HAVING n_days > 1)
+SELECT *, {ITEM_RANK} AS rank FROM scores QUALIFY rank <= 10
+"""
+
+
 def popular_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every known user a fallback list: the hottest items that they haven't rated."""
     pairs = rated_pairs(read_events(spark, data_dir))
-    return recommenders.from_popularity(_known_users(spark, data_dir), pairs)
+    return from_popularity(_known_users(spark, data_dir), pairs)
 
 
 POPULAR_SQL = f"""
@@ -142,10 +229,10 @@ def recall_blend_job(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lambda: slope_one_pruned_top10(spark, data_dir),
         lambda: recommenders.from_neighbours(read_edges(spark, data_dir), totals),
-        lambda: recommenders.from_popularity(_known_users(spark, data_dir), totals),
+        lambda: from_popularity(_known_users(spark, data_dir), totals),
     )
     scored = {"slope_one": by_slope_one, "user_cf": by_neighbours}
-    lists = recommenders.blend_lists(scored, popular, read_table(spark, data_dir, "item_catalog"))
+    lists = serving.blend_lists(scored, popular, read_table(spark, data_dir, "item_catalog"))
     return Output(spark, new_work_folder(spark, "serving-lists")).publish(lists)
 
 
@@ -200,7 +287,7 @@ def recall_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "slope_one": lambda: slope_one.recommend(latest, slope_one.train(latest)),
         "user_cf": lambda: recommenders.from_neighbours(read_edges(spark, data_dir), totals),
         "item_cf": lambda: recommenders.from_similar_items(totals),
-        "popular": lambda: recommenders.from_popularity(_known_users(spark, data_dir), totals),
+        "popular": lambda: from_popularity(_known_users(spark, data_dir), totals),
     }
     lists = dict(zip(methods, concurrently(spark, *methods.values()), strict=True))
     liked = evaluation.liked_later(read_table(spark, data_dir, "holdout_ratings"))
@@ -253,6 +340,20 @@ WHERE class_id IS NOT NULL GROUP BY class_id
 """
 
 
+def slot_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the hit rate falls along each shelf, to choose how long lists need to be."""
+    impressions = read_table(spark, data_dir, "impressions")
+    return activity.slot_hit_rates(impressions, read_events(spark, data_dir))
+
+
+SLOT_HIT_RATES_SQL = f"""
+WITH {SHOWN}
+SELECT coalesce(channel, 'unknown') AS channel, slot_no, count(*) AS n_shown,
+       count(*) FILTER (hit) AS n_hits, n_hits / n_shown AS hit_rate
+FROM shown GROUP BY 1, 2
+"""
+
+
 def _known_users(spark: SparkSession, data_dir: str) -> DataFrame:
     profiled = read_table(spark, data_dir, "feature_updates").select("user_id")
     return read_events(spark, data_dir).select("user_id").union(profiled).dropna()

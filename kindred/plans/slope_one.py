@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kindred.jobs import recall
 from kindred.operators import slope_one
-from kindred.operators.evaluation import slope_one_errors
+from kindred.operators.evaluation import list_overlap, slope_one_errors
 from kindred.operators.ratings import PAIR
 from kindred.plans.common import EVENTS, ITEM_RANK, LATEST, RATING_LINES, read_latest
 from kindred.sources.tables import read_table
@@ -82,6 +82,22 @@ def slope_one_textbook_top10(spark: SparkSession, data_dir: str) -> DataFrame:
 TEXTBOOK_LISTS_SQL = f"WITH {FEED_MODEL}, {_scores_sql('all_pairs')} {TOP_TEN}"
 
 
+def slope_one_zero_pair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per user how far dropping the pairs with a mean difference of zero alters their list."""
+    ratings = materialize(read_latest(spark, data_dir))
+    model = materialize(slope_one.train(ratings, drop_zero=False))
+    models = {"keep_zero": model, "drop_zero": model.where(slope_one.has_deviation())}
+    return list_overlap({name: slope_one.recommend(ratings, kept) for name, kept in models.items()})
+
+
+ZERO_PAIR_IMPACT_SQL = f"""
+WITH kept AS ({TEXTBOOK_LISTS_SQL}), dropped AS ({LISTS_FROM_FEED_SQL})
+SELECT user_id, count(kept.rank) AS n_keep_zero, count(dropped.rank) AS n_drop_zero,
+       count(kept.rank + dropped.rank) AS n_both, n_both / count(*) AS overlap
+FROM kept FULL JOIN dropped USING (user_id, item_id) GROUP BY user_id
+"""
+
+
 def slope_one_pruned_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend by a compact model: pairs with three co-ratings, and 50 partners per item."""
     ratings = materialize(read_latest(spark, data_dir))

@@ -14,15 +14,24 @@ from pyspark.sql import SparkSession
 # Settings that suit these jobs. Results never depend on them.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    # Split a hot key of a join even if an aggregation on the same key follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loops and streams repeat more plans than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One row of state per user outgrows the heap, where the default provider keeps it.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 # Below this many rows a task costs more to start than to run.
 LEAST_ROWS_PER_TASK = 2_000
+# A table of a few numeric columns is broadcast up to this many rows, and shuffled beyond.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def session_builder(app_name: str) -> SparkSession.Builder:

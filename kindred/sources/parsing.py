@@ -20,6 +20,7 @@ from kindred.sources.blocks import Block
 SEPARATOR = r"\|"
 ID = r" *+[0-9]{1,18}+ *+"
 NUMBER = r" *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
+MAX_ID = 10**18 - 1
 
 
 def parse_rating_lines(lines: DataFrame, extra_fields: bool = True) -> DataFrame:

@@ -1,17 +1,22 @@
-"""Text folders as tables of lines."""
+"""Reading the pipe-delimited inputs.
+
+Each reader takes a folder, which may be plain or another job's output, or a table that holds the
+folder's lines with their ``line_no``. It parses the text once and returns every line as the parsers
+in ``parsing`` describe it. Only rejected lines keep their ``raw_line``.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kindred.operators.windows import OrderedGroups
 from kindred.sources.blocks import Block
+from kindred.sources.parsing import parse_feature_lines, parse_rating_lines, parse_similarity_lines
+from kindred.storage.outputs import Output
 from kindred.storage.scratch import materialize
-from kindred.storage.tables import Output
 
 # What jobs accept as text input: the path of a folder, or a table that holds its lines.
 Lines = str | DataFrame
@@ -19,48 +24,59 @@ Lines = str | DataFrame
 LINE_SCHEMA = "raw_line string"
 
 
-def read_lines(spark: SparkSession, source: Lines) -> DataFrame:
-    """``line_no, file_name, raw_line`` for every line of a folder, files taken by name.
+def read_ratings(spark: SparkSession, source: Lines, extra_fields: bool = True) -> DataFrame:
+    """Lines of the form ``user_id|item_id|rating``."""
+    return _keep(parse_rating_lines(_lines(spark, source), extra_fields))
 
-    The folder may be plain or another job's output, whose current version is then read.
-    """
-    if isinstance(source, DataFrame):
-        return source
-    return _numbered(_scan(spark, source)).select("line_no", "file_name", "raw_line")
+
+def read_similarities(spark: SparkSession, source: Lines) -> DataFrame:
+    """Lines of the form ``user_1|user_2|sim``."""
+    return _keep(parse_similarity_lines(_lines(spark, source)))
 
 
-def read_feature_lines(spark: SparkSession, source: Lines, blocks: Sequence[Block]) -> DataFrame:
-    """``line_no, block_name, raw_line`` from a base folder that has one subfolder per block."""
+def read_features(spark: SparkSession, source: Lines, blocks: Sequence[Block]) -> DataFrame:
+    """Lines of the form ``user_id|f1|...|fn``; a folder has one subfolder per block."""
+    if isinstance(source, str):
+        folders = [
+            _lines(spark, f"{source.rstrip('/')}/{name}").withColumn("block_name", F.lit(name))
+            for name, _ in blocks
+        ]
+        source = reduce(DataFrame.union, folders)
+    return _keep(parse_feature_lines(source, blocks))
+
+
+def _lines(spark: SparkSession, source: Lines) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
-    scans = [
-        _scan(spark, f"{source.rstrip('/')}/{name}").withColumn("block_name", F.lit(name))
-        for name, _ in blocks
-    ]
-    return _numbered(reduce(DataFrame.union, scans)).select("line_no", "block_name", "raw_line")
-
-
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    paths = Output(spark, folder).folders() or [folder]
-    return (
-        spark.read.schema(LINE_SCHEMA)
-        .text(paths)
-        .select(
-            "raw_line", "_metadata.file_name", "_metadata.file_path", "_metadata.file_block_start"
-        )
+    text = spark.read.schema(LINE_SCHEMA).text(Output(spark, source).folders() or [source])
+    return text.select(
+        "_metadata.file_name",
+        "raw_line",
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
     )
 
 
+def _keep(parsed: DataFrame) -> DataFrame:
+    rejected_line = F.when(F.col("reason").isNotNull(), F.col("raw_line"))
+    kept = materialize(parsed.withColumn("raw_line", rejected_line))
+    return kept if "line_no" in kept.columns else _numbered(kept)
+
+
 def _numbered(lines: DataFrame) -> DataFrame:
-    """Number the lines without sorting them.
+    """Add ``line_no``, which counts through the files in order of their names, without sorting.
 
     A task reads each file split in order, so a line's number is its place in the split plus the
-    lines of all earlier splits, which comes from a table with one row per split.
+    lines of all earlier splits. Only the table of splits, one row each, is put in order.
     """
-    split = ["file_path", "file_block_start"]
-    lines = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
-    splits = lines.groupBy(*split).agg(F.count("*").alias("n"), F.min("serial").alias("first"))
-    offsets = OrderedGroups.of(splits, [], split).total_before("earlier", F.col("n")).rows
-    return lines.join(materialize(offsets), split).withColumn(
-        "line_no", F.col("earlier") + F.col("serial") - F.col("first") + 1
+    before = Window.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    n_earlier = F.coalesce(F.sum("n_lines").over(before), F.lit(0))
+    shifts = (
+        lines.groupBy("split")
+        .agg(F.count("*").alias("n_lines"), F.min("serial").alias("first_serial"))
+        .select("split", (n_earlier + 1 - F.col("first_serial")).alias("shift"))
     )
+    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
+    # As an outer join, this one is optimised away for readers that don't use the number.
+    numbered = lines.join(shifts, "split", "left").select(line_no, *lines.columns)
+    return numbered.drop("split", "serial")

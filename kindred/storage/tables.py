@@ -1,224 +1,163 @@
-"""Job outputs that change all at once.
+"""Parquet tables that grow batch by batch, each batch exactly once.
 
-Data is only ever written to a new subfolder. A version starts to exist when a small manifest that
-lists its subfolders appears in ``_versions``, so a reader sees the old rows or the new ones, and a
-stopped run leaves nothing but an unlisted subfolder. Nothing is overwritten or removed.
+A batch's id is the version under which it is published, so a batch that is applied again after a
+stop is recognised and changes nothing.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kindred.session import concurrently
-from kindred.storage.files import Folder
-from kindred.storage.scratch import as_staged, write_parquet
+from kindred.session import MAX_BROADCAST_ROWS
+from kindred.storage.outputs import Output, Part
 
-DELIMITER = "|"
-
-# A merged table is compacted when it has this many parts.
+# A table is compacted when it has this many parts.
 MAX_PARTS = 12
 
-
-class Part(NamedTuple):
-    """One written subfolder. Only Parquet parts know their number of rows."""
-
-    name: str
-    n_rows: int | None
+# An associative aggregate of the named column, such as ``F.sum``.
+Fold = Callable[[str], Column]
 
 
-class Output:
-    """A folder whose content is published version by version. It has one writer at a time."""
+def newest_by(order: str) -> Fold:
+    """The fold under which the row with the greatest ``order`` wins."""
+    return lambda name: F.max_by(name, order)
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
-        """``schema`` lets an output without any version be read, as an empty table."""
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self._schema = schema
-        self._log = Folder(spark, f"{self.path}/_versions")
-        self.versions = [int(name[:-5]) for name in self._log.names() if name.endswith(".json")]
-
-    def folders(self) -> list[str]:
-        """The subfolders that make up the current version."""
-        return [f"{self.path}/{part.name}" for part in self._parts()]
-
-    def current_folder(self) -> str:
-        """The subfolder that was published last."""
-        if not self.versions:
-            raise FileNotFoundError(f"nothing has been published in {self.path}")
-        return self.folders()[-1]
 
-    def unused_folders(self) -> list[str]:
-        """Subfolders outside the last two versions, for a retention job to remove between runs."""
-        recent = {part.name for version in self.versions[-2:] for part in self._parts(version + 1)}
-        names = Folder(self.spark, self.path).names()
-        return [f"{self.path}/{n}" for n in names if n.startswith("data-") and n not in recent]
+class BatchTable(Output):
+    """A table that holds the rows of all its batches."""
 
-    def notes(self) -> dict[str, Any]:
-        """What the writer recorded with the current version."""
-        return self._manifest().get("notes", {})
+    def append(self, batch_id: int, rows: DataFrame, **notes: Any) -> None:
+        """Add a batch's rows, unless the table has that batch already. Ids must rise."""
+        if batch_id in self.versions:
+            return
+        if self.versions and batch_id < self.versions[-1]:
+            raise ValueError(f"batch {batch_id} is older than stored batch {self.versions[-1]}")
+        self._commit(batch_id, [*self._compacted_parts(), self._write(rows)], rows.schema, notes)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The Parquet rows of the current version, or of the last one below ``before``."""
-        return self._scan(self._parts(before))
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch added."""
+        return self._scan([self._part_of(batch_id)])
 
-    def publish(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Replace the content with a Parquet table, and return the stored rows."""
-        self._commit(self._next_version(), [self._write(rows)], rows.schema, notes)
-        return self.read()
+    def _part_of(self, batch_id: int) -> Part:
+        if batch_id not in self.versions:
+            raise KeyError(f"{self.path} has no batch {batch_id}")
+        return self._parts(batch_id + 1)[-1]
 
-    def publish_text(self, rows: DataFrame) -> None:
-        """Replace the content with pipe-delimited lines, without a header."""
-        self.publish_files(rows.select(F.concat_ws(DELIMITER, *rows.columns)).write.text)
+    def _compacted_parts(self) -> list[Part]:
+        """Rewrite the newest parts as one, and older ones only if they are no larger than those."""
+        parts = [part for part in self._parts() if part.n_rows]
+        if len(parts) < MAX_PARTS:
+            return parts
+        first = len(parts) - 2
+        while first > 0 and parts[first - 1].n_rows <= sum(p.n_rows for p in parts[first:]):
+            first -= 1
+        return [*parts[:first], self._write(self._fold(self._scan(parts[first:])))]
 
-    def publish_files(self, write: Callable[[str], None], **notes: Any) -> None:
-        """Replace the content with whatever ``write`` puts at the path it is given."""
-        part = Part(_new_part_name(), None)
-        write(f"{self.path}/{part.name}")
-        self._commit(self._next_version(), [part], None, notes)
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return rows
 
-    def publish_tables(self, tables: Mapping[str, DataFrame], **notes: Any) -> None:
-        """Replace the content with named Parquet tables that only make sense together."""
 
-        def write(path: str) -> None:
-            writers = [partial(rows.write.parquet, f"{path}/{n}") for n, rows in tables.items()]
-            concurrently(self.spark, *writers)
+class EventLog(BatchTable):
+    """A table that holds each event once, however often it was delivered."""
 
-        self.publish_files(write, **notes)
+    def __init__(self, spark: SparkSession, path: str, event_id: str):
+        super().__init__(spark, path)
+        self._event_id = event_id
 
-    def read_tables(self, *names: str) -> list[DataFrame]:
-        """Tables that were published together."""
-        return [self.spark.read.parquet(f"{self.current_folder()}/{name}") for name in names]
+    def admit(self, batch_id: int, events: DataFrame) -> DataFrame:
+        """Store and return the events that no earlier batch had. Equal ids mean equal rows."""
+        if batch_id not in self.versions:
+            self.append(batch_id, self._unseen(events))
+        return self.read_batch(batch_id)
 
-    def publish_once(self, build: Callable[[], DataFrame], **notes: Any) -> DataFrame:
-        """The stored rows; they are built first unless they were published with these notes."""
-        if self.versions and self.notes() == notes:
-            return self.read()
-        return self.publish(build(), **notes)
+    def _unseen(self, events: DataFrame) -> DataFrame:
+        if not self.versions:
+            return events.distinct()
+        # Ids rise with arrival, so this range lets the scan skip nearly all of the log.
+        least, greatest = events.agg(F.min(self._event_id), F.max(self._event_id)).first()
+        seen = self.read().where(F.col(self._event_id).between(least, greatest))
+        return events.distinct().join(seen, self._event_id, "anti")
 
-    def append(self, batch_id: int, rows: DataFrame, **notes: Any) -> None:
-        """Add a batch's rows as version ``batch_id``. Adding a batch again changes nothing."""
-        if batch_id in self.versions:
-            return
-        if self.versions and batch_id < self.versions[-1]:
-            raise ValueError(f"batch {batch_id} is older than stored batch {self.versions[-1]}")
-        self._commit(batch_id, [*self._parts_to_keep(), self._write(rows)], rows.schema, notes)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch added."""
-        if batch_id not in self.versions:
-            raise KeyError(f"{self.path} has no batch {batch_id}")
-        return self._scan(self._parts(batch_id + 1)[-1:])
-
-    def _parts_to_keep(self) -> list[Part]:
-        return [part for part in self._parts() if part.n_rows]
-
-    def _next_version(self) -> int:
-        return self.versions[-1] + 1 if self.versions else 0
-
-    def _manifest(self, before: int | None = None) -> dict[str, Any]:
-        earlier = (v for v in reversed(self.versions) if before is None or v < before)
-        version = next(earlier, None)
-        return {} if version is None else json.loads(self._log.read_text(_manifest_name(version)))
-
-    def _parts(self, before: int | None = None) -> list[Part]:
-        return [Part(**part) for part in self._manifest(before).get("parts", [])]
-
-    def _scan(self, parts: Sequence[Part]) -> DataFrame:
-        if self.versions:
-            schema = StructType.fromJson(self._manifest()["schema"])
-        elif self._schema:
-            schema = self._schema
-        else:
-            raise FileNotFoundError(f"nothing has been published in {self.path}")
-        if not parts:
-            return self.spark.createDataFrame([], schema).limit(0)
-        rows = self.spark.read.schema(schema).parquet(*[f"{self.path}/{p.name}" for p in parts])
-        return as_staged(rows, sum(part.n_rows for part in parts))
-
-    def _write(self, rows: DataFrame) -> Part:
-        name = _new_part_name()
-        return Part(name, write_parquet(rows, f"{self.path}/{name}")["n_rows"])
-
-    def _commit(
-        self, version: int, parts: list[Part], schema: StructType | None, notes: dict[str, Any]
-    ) -> None:
-        manifest = {
-            "parts": [part._asdict() for part in parts],
-            "notes": notes,
-            "schema": schema and schema.jsonValue(),
-        }
-        self._log.create_text(_manifest_name(version), json.dumps(manifest))
-        self.versions.append(version)
-
-
-class MergedTable(Output):
+class MergedTable(BatchTable):
     """A keyed table that takes in a batch at the cost of the batch, not of the table.
 
-    A batch holds at most one row per key. Rows of one key from several batches are folded into one
-    by ``combine``, an associative aggregation, on reading and when parts are compacted.
+    A batch is stored with one row per key. The rows that several batches have for a key are folded
+    into one on reading and when parts are compacted.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        folds: Fold | Mapping[str, Fold],
     ):
+        """``folds`` is one fold for all columns besides the keys, or one for each by name."""
         super().__init__(spark, path, schema)
-        self._combine = combine
+        self.keys = list(keys)
+        self.values = [name for name in StructType.fromDDL(schema).names if name not in keys]
+        by_name = folds if isinstance(folds, Mapping) else dict.fromkeys(self.values, folds)
+        self._folds = [by_name[name](name).alias(name) for name in self.values]
+
+    def merge(self, batch_id: int, rows: DataFrame) -> None:
+        """Like ``append``, for a batch that may have several rows per key."""
+        self.append(batch_id, self._fold(rows))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """One row per key; with ``matching``, a table of key columns, only for those keys."""
+        """One row per key; with ``matching``, a table of some key columns, only for its values."""
         parts = self._parts(before)
         rows = self._scan(parts)
         if matching is not None:
             rows = rows.join(matching.distinct(), matching.columns, "semi").select(rows.columns)
-        return self._combine(rows) if len(parts) > 1 else rows
-
-    def _parts_to_keep(self) -> list[Part]:
-        """Fold the newest parts, and older ones only when those are no larger than the rest."""
-        parts = super()._parts_to_keep()
-        if len(parts) < MAX_PARTS:
-            return parts
-        first = len(parts) - 2
-        while first > 0 and parts[first - 1].n_rows <= sum(p.n_rows for p in parts[first:]):
-            first -= 1
-        return [*parts[:first], self._write(self._combine(self._scan(parts[first:])))]
-
-
-class TotalsTable(MergedTable):
-    """A merged table in which each batch's values are added to those of its keys."""
+        return self._fold(rows) if len(parts) > 1 else rows
+
+    def read_touched(self, batch_id: int) -> DataFrame:
+        """The rows of the keys that a batch has, as they stood after that batch."""
+        batch, earlier = self.read_batch(batch_id), self._parts(batch_id)
+        if not earlier:
+            return batch
+        stored = self._scan(earlier)
+        if self._part_of(batch_id).n_rows <= MAX_BROADCAST_ROWS:
+            stored = stored.join(F.broadcast(batch.select(self.keys)), self.keys, "semi")
+        return (
+            batch.withColumn("_touched", F.lit(True))
+            .unionByName(stored, allowMissingColumns=True)
+            .groupBy(self.keys)
+            .agg(*self._folds, F.bool_or("_touched").alias("_touched"))
+            .where("_touched")
+            .drop("_touched")
+        )
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.keys).agg(*self._folds)
+
+
+class UpsertTable:
+    """A keyed table in which each batch inserts, replaces or deletes the rows of its keys."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        def add_up(rows: DataFrame) -> DataFrame:
-            values = [name for name in rows.columns if name not in keys]
-            return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in values])
-
-        super().__init__(spark, path, schema, add_up)
-
-
-class UpsertTable(MergedTable):
-    """A merged table in which each batch inserts, replaces or deletes the rows of its keys."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        def newest(rows: DataFrame) -> DataFrame:
-            values = [name for name in rows.columns if name not in keys]
-            return rows.groupBy(*keys).agg(*[F.max_by(v, "_batch").alias(v) for v in values])
-
-        super().__init__(spark, path, f"{schema}, _batch bigint, _deleted boolean", newest)
+        marked = f"{schema}, _batch bigint, _deleted boolean"
+        self._changes = MergedTable(spark, path, marked, keys, newest_by("_batch"))
         self._keys = list(keys)
         self._columns = StructType.fromDDL(schema).names
 
+    @property
+    def versions(self) -> list[int]:
+        """The ids of the stored batches."""
+        return self._changes.versions
+
     def upsert(self, batch_id: int, rows: DataFrame, delete_if: Column | None = None) -> None:
         """Store the rows, except that those which meet ``delete_if`` delete their keys."""
         deleted = F.lit(False) if delete_if is None else delete_if
         marks = [F.lit(batch_id).cast("long").alias("_batch"), deleted.alias("_deleted")]
-        self.append(batch_id, rows.select(*self._columns, *marks))
+        self._changes.append(batch_id, rows.select(*self._columns, *marks))
 
     def replace(self, batch_id: int, old: DataFrame, new: DataFrame) -> None:
         """Put ``new`` in the place of the stored rows ``old``, writing only what differs."""
@@ -230,34 +169,6 @@ class UpsertTable(MergedTable):
         self.upsert(batch_id, changes, F.col("_deleted"))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        return super().read(before, matching).where(~F.col("_deleted")).select(self._columns)
-
-
-class EventLog(Output):
-    """An append-only table that holds each event once, however often it was delivered."""
-
-    def __init__(self, spark: SparkSession, path: str, event_id: str):
-        super().__init__(spark, path)
-        self._event_id = event_id
-
-    def admit(self, batch_id: int, events: DataFrame) -> DataFrame:
-        """Store and return the events that no earlier batch had. Equal ids mean equal rows."""
-        if batch_id not in self.versions:
-            self.append(batch_id, self._unseen(events))
-        return self.read_batch(batch_id)
-
-    def _unseen(self, events: DataFrame) -> DataFrame:
-        if not self.versions:
-            return events.distinct()
-        # Ids rise with arrival, so this range lets the scan skip nearly all of the log.
-        least, greatest = events.agg(F.min(self._event_id), F.max(self._event_id)).first()
-        seen = self.read().where(F.col(self._event_id).between(least, greatest))
-        return events.distinct().join(seen, self._event_id, "anti")
-
-
-def _manifest_name(version: int) -> str:
-    return f"{version:012d}.json"
-
-
-def _new_part_name() -> str:
-    return f"data-{uuid.uuid4().hex}"
+        """The rows that are in force, chosen as ``MergedTable.read`` chooses them."""
+        rows = self._changes.read(before, matching)
+        return rows.where(~F.col("_deleted")).select(self._columns)

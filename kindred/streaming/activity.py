@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from kindred.functions.times import utc_date
 from kindred.operators.activity import (
+    MARK_FOLDS,
+    MARK_KEY,
     SESSION_GAP,
     cut_sessions,
     hit_period,
     is_on_time,
     like_marks,
-    merge_like_marks,
+    shelf,
     with_hits,
 )
 from kindred.operators.ranking import top_k
@@ -25,7 +27,7 @@ from kindred.operators.ratings import HOT_ITEMS, PAIR, is_usable_rating
 from kindred.operators.skew import broadcast_if_small
 from kindred.session import concurrently
 from kindred.storage.scratch import materialize, stage
-from kindred.storage.tables import EventLog, MergedTable, Output, TotalsTable, UpsertTable
+from kindred.storage.tables import BatchTable, EventLog, MergedTable, UpsertTable
 from kindred.streaming.live_table import LiveTable
 
 WINDOW_DAYS = 7
@@ -38,17 +40,19 @@ class WeeklyHotItems(LiveTable):
         super().__init__(spark, folder)
         self.hot_n = hot_n
         counts = "start int, item_id bigint, n_raters bigint"
-        self.days = Output(spark, f"{self.folder}/days")
-        self.counts = TotalsTable(spark, f"{self.folder}/counts", counts, ["start", "item_id"])
-        self.lists = UpsertTable(
+        self.days = BatchTable(spark, f"{self.folder}/days")
+        self.late = BatchTable(spark, f"{self.folder}/late")
+        self.counts = MergedTable(
+            spark, f"{self.folder}/counts", counts, ["start", "item_id"], F.sum
+        )
+        self.result = UpsertTable(
             spark, f"{self.folder}/lists", f"{counts}, rank int", ["start", "rank"]
         )
-        self.late = Output(spark, f"{self.folder}/late")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.where(is_usable_rating())
 
-    def apply(self, batch_id: int, batch: DataFrame) -> None:
+    def update(self, batch_id: int, batch: DataFrame) -> None:
         day = F.unix_date(utc_date("rated_at")).alias("day")
         on_time = batch.where(is_on_time()).select(*PAIR, day)
         (first, last), _, _ = concurrently(
@@ -64,11 +68,11 @@ class WeeklyHotItems(LiveTable):
         touched = self.counts.read_batch(batch_id).select("start")
         counts = self.counts.read(matching=touched).where(F.col("start").between(first, last))
         order = [F.desc("n_raters"), "item_id"]
-        self.lists.upsert(batch_id, top_k(counts, ["start"], order, self.hot_n))
+        self.result.upsert(batch_id, top_k(counts, ["start"], order, self.hot_n))
 
     def read(self) -> DataFrame:
         start = F.date_from_unix_date("start").alias("window_start")
-        return self.lists.read().select(start, "item_id", "n_raters", "rank")
+        return self.result.read().select(start, "item_id", "n_raters", "rank")
 
 
 def _new_raters(arrived: DataFrame, known: DataFrame) -> DataFrame:
@@ -94,28 +98,30 @@ class UserSessions(LiveTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "user_id bigint, started bigint, ended bigint, n_events bigint, n_items bigint"
-        # Keying by the end lets a batch skip the sessions that ended long before it.
-        self.sessions = UpsertTable(spark, f"{self.folder}/sessions", schema, ["user_id", "ended"])
         self.events = EventLog(spark, f"{self.folder}/events", "event_id")
+        # Keying by the end lets a batch skip the sessions that ended long before it.
+        self.result = UpsertTable(spark, f"{self.folder}/sessions", schema, ["user_id", "ended"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         timely = rows.where(F.col("user_id").isNotNull() & is_on_time())
         return timely.select("event_id", *PAIR, F.unix_micros("rated_at").alias("micros"))
 
-    def apply(self, batch_id: int, batch: DataFrame) -> None:
+    def update(self, batch_id: int, batch: DataFrame) -> None:
         """Reopen the sessions that a user's earliest new event could touch, and all later ones."""
-        if batch_id in self.sessions.versions:
-            return
         arrived = self.events.admit(batch_id, batch)
-        reach = arrived.groupBy("user_id").agg((F.min("micros") - SESSION_GAP).alias("since"))
-        reopened = materialize(_from_since(self.sessions.read(), "ended", reach))
-        starts = reopened.select("user_id", "started").union(arrived.select("user_id", "micros"))
+        if not self.result.versions:
+            self.result.upsert(batch_id, cut_sessions(arrived))
+            return
+        since = (F.min("micros") - SESSION_GAP).alias("since")
+        reach = materialize(arrived.groupBy("user_id").agg(since))
+        reopened = materialize(_from_since(self.result.read(), "ended", reach))
+        starts = reopened.select("user_id", "started").union(reach)
         starts = starts.groupBy("user_id").agg(F.min("started").alias("since"))
         sessions = cut_sessions(_from_since(self.events.read(), "micros", starts))
-        self.sessions.replace(batch_id, reopened, sessions)
+        self.result.replace(batch_id, reopened, sessions)
 
     def read(self) -> DataFrame:
-        return self.sessions.read().select(
+        return self.result.read().select(
             "user_id",
             F.timestamp_micros("started").alias("started_at"),
             F.timestamp_micros("ended").alias("ended_at"),
@@ -140,9 +146,11 @@ class HitRates(LiveTable):
         marks = "user_id bigint, item_id bigint, period bigint, last bigint, next_first bigint"
         counts = "shown_on date, channel string, n_shown bigint, n_hits bigint"
         self.shown = EventLog(spark, f"{self.folder}/shown", "impression_id")
-        self.marks = MergedTable(spark, f"{self.folder}/marks", marks, merge_like_marks)
-        self.hits = Output(spark, f"{self.folder}/hits", "impression_id bigint, period bigint")
-        self.counts = TotalsTable(spark, f"{self.folder}/counts", counts, ["shown_on", "channel"])
+        self.marks = MergedTable(spark, f"{self.folder}/marks", marks, MARK_KEY, MARK_FOLDS)
+        self.hits = BatchTable(spark, f"{self.folder}/hits", "impression_id bigint, period bigint")
+        self.result = MergedTable(
+            spark, f"{self.folder}/counts", counts, ["shown_on", "channel"], F.sum
+        )
 
     @staticmethod
     def feed(impressions: DataFrame, events: DataFrame) -> DataFrame:
@@ -151,15 +159,9 @@ class HitRates(LiveTable):
         rated = events.select(*PAIR, "rating", "rated_at")
         return shown.unionByName(rated, allowMissingColumns=True).dropna(subset="user_id")
 
-    def apply(self, batch_id: int, batch: DataFrame) -> None:
-        if batch_id in self.counts.versions:
-            return
+    def update(self, batch_id: int, batch: DataFrame) -> None:
         impressions = batch.where(F.col("impression_id").isNotNull()).select(
-            "impression_id",
-            *PAIR,
-            "shown_at",
-            F.coalesce("channel", F.lit("unknown")).alias("channel"),
-            hit_period().alias("period"),
+            "impression_id", *PAIR, "shown_at", shelf(), hit_period().alias("period")
         )
         arrived, _ = concurrently(
             self.spark,
@@ -167,17 +169,17 @@ class HitRates(LiveTable):
             lambda: self.marks.append(batch_id, like_marks(batch)),
         )
         candidates = materialize(arrived.unionByName(self._still_waiting(batch_id)))
-        marks = self.marks.read(matching=candidates.select(*PAIR, "period"))
+        marks = self.marks.read(matching=candidates.select(MARK_KEY))
         self.hits.append(batch_id, with_hits(candidates, marks).where("hit"))
 
         news = arrived.unionByName(self.hits.read_batch(batch_id), allowMissingColumns=True)
         counts = news.groupBy(utc_date("shown_at").alias("shown_on"), "channel").agg(
             F.count_if(F.col("hit").isNull()).alias("n_shown"), F.count("hit").alias("n_hits")
         )
-        self.counts.append(batch_id, counts)
+        self.result.append(batch_id, counts)
 
     def read(self) -> DataFrame:
-        return self.counts.read().withColumn("hit_rate", F.col("n_hits") / F.col("n_shown"))
+        return self.result.read().withColumn("hit_rate", F.col("n_hits") / F.col("n_shown"))
 
     def _still_waiting(self, batch_id: int) -> DataFrame:
         """Earlier impressions without a hit that the batch's ratings have a bearing on."""
@@ -186,6 +188,6 @@ class HitRates(LiveTable):
         return (
             self.shown.read(before=batch_id)
             .where(is_in_reach)
-            .join(marks, [*PAIR, "period"], "semi")
+            .join(marks, MARK_KEY, "semi")
             .join(self.hits.read(before=batch_id).where(is_in_reach), "impression_id", "anti")
         )

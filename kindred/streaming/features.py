@@ -20,7 +20,7 @@ from kindred.operators.features import (
 )
 from kindred.session import concurrently
 from kindred.sources.blocks import ACTIVE_BLOCKS
-from kindred.storage.tables import MergedTable, Output, UpsertTable
+from kindred.storage.tables import BatchTable, MergedTable, UpsertTable, newest_by
 from kindred.streaming.live_table import LiveTable
 
 USER_BLOCK = ["user_id", "block_no"]
@@ -40,8 +40,8 @@ class LiveVectors(LiveTable):
         schema = (
             "user_id bigint, features array<double>, complete_at timestamp, updated_at timestamp"
         )
-        self.vectors = UpsertTable(spark, f"{self.folder}/vectors", schema, ["user_id"])
-        self.rejects = Output(spark, f"{self.folder}/rejects")
+        self.rejects = BatchTable(spark, f"{self.folder}/rejects")
+        self.result = UpsertTable(spark, f"{self.folder}/vectors", schema, ["user_id"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         first_times = [
@@ -71,11 +71,8 @@ class LiveVectors(LiveTable):
         )
         return [*super().start(stream, **trigger), quarantine.start()]
 
-    def apply(self, batch_id: int, batch: DataFrame) -> None:
-        self.vectors.upsert(batch_id, batch)
-
-    def read(self) -> DataFrame:
-        return self.vectors.read()
+    def update(self, batch_id: int, batch: DataFrame) -> None:
+        self.result.upsert(batch_id, batch)
 
 
 class FeatureHistory(LiveTable):
@@ -87,38 +84,34 @@ class FeatureHistory(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        keys = "user_id bigint, block_no int"
-        readings = f"{keys}, computed_at timestamp, update_id bigint, vals array<double>"
-        versions = f"{keys}, valid_from timestamp, valid_to timestamp, vals array<double>"
-        self.readings = MergedTable(spark, f"{self.folder}/readings", readings, _one_per_time)
-        self.history = UpsertTable(
-            spark, f"{self.folder}/history", versions, [*USER_BLOCK, "valid_from"]
+        block = "user_id bigint, block_no int"
+        self.rejects = BatchTable(spark, f"{self.folder}/rejects")
+        self.readings = MergedTable(
+            spark,
+            f"{self.folder}/readings",
+            f"{block}, computed_at timestamp, update_id bigint, vals array<double>",
+            [*USER_BLOCK, "computed_at"],
+            newest_by("update_id"),
+        )
+        self.result = UpsertTable(
+            spark,
+            f"{self.folder}/history",
+            f"{block}, valid_from timestamp, valid_to timestamp, vals array<double>",
+            [*USER_BLOCK, "valid_from"],
         )
-        self.rejects = Output(spark, f"{self.folder}/rejects")
 
-    def apply(self, batch_id: int, batch: DataFrame) -> None:
-        if batch_id in self.history.versions:
-            return
+    def update(self, batch_id: int, batch: DataFrame) -> None:
         concurrently(
             self.spark,
             lambda: self.rejects.append(batch_id, unusable_updates(batch)),
-            lambda: self.readings.append(batch_id, _one_per_time(usable_updates(batch))),
+            lambda: self.readings.merge(batch_id, usable_updates(batch)),
         )
         touched = self.readings.read_batch(batch_id).select(*USER_BLOCK)
         versions = cut_versions(self.readings.read(matching=touched))
-        self.history.replace(batch_id, self.history.read(matching=touched), versions)
-
-    def read(self) -> DataFrame:
-        return self.history.read()
+        self.result.replace(batch_id, self.result.read(matching=touched), versions)
 
     def vectors_at(self, instant: datetime) -> DataFrame:
         """``user_id, features`` as they stood at an instant, for repeating a past run."""
         has_ended = F.coalesce(F.col("valid_to") <= instant, F.lit(False))
         valid = self.read().where((F.col("valid_from") <= instant) & ~has_ended)
         return assemble_vectors(newest_blocks(valid, order=["valid_from"]))
-
-
-def _one_per_time(readings: DataFrame) -> DataFrame:
-    return readings.groupBy(*USER_BLOCK, "computed_at").agg(
-        F.max("update_id").alias("update_id"), F.max_by("vals", "update_id").alias("vals")
-    )

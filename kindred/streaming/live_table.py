@@ -8,34 +8,29 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kindred.storage.scratch import as_staged, scratch_scope, stage
+from kindred.storage.scratch import scratch_scope
+from kindred.storage.tables import MergedTable, UpsertTable
 
 
 class LiveTable(ABC):
     """A result in a folder, brought up to date by one batch of input after another.
 
-    A batch is committed to each of the underlying tables under its id, and is computed from what
-    the tables held before that id. After a stop at any point the batch can thus be applied again:
-    tables that have it ignore it, and the others get the same rows as they would have had.
+    A batch is committed to each of the underlying tables under its id, to ``result`` last, and is
+    computed from what the tables held before that id. After a stop at any point the batch can thus
+    be applied again: tables that have it ignore it, and the others get the rows they missed.
     """
 
+    result: MergedTable | UpsertTable
+    # 'update' for a table whose ``prepare`` aggregates, and so keeps state in the stream.
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        """The part of the work that runs inside the streaming query."""
-        return rows
-
-    @abstractmethod
-    def apply(self, batch_id: int, batch: DataFrame) -> None:
-        """Take in one prepared batch. Ids must rise; a known id changes nothing."""
-
-    @abstractmethod
     def read(self) -> DataFrame:
         """The current result."""
+        return self.result.read()
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Follow a stream, from where an earlier run stopped. ``trigger`` is as Spark takes it."""
@@ -55,18 +50,25 @@ class LiveTable(ABC):
         return self.read()
 
     def backfill(self, batches: Mapping[int, DataFrame]) -> DataFrame:
-        """Take in stored batches by rising id, and return the result."""
+        """Take in stored batches by rising id, skipping known ones, and return the result."""
         if self.output_mode != "append":
             raise TypeError(f"{type(self).__name__} keeps its state in a stream; use catch_up")
         for batch_id in sorted(batches):
-            with scratch_scope():
-                self.apply(batch_id, self.prepare(batches[batch_id]))
+            self._take_in(self.prepare(batches[batch_id]), batch_id)
         return self.read()
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """The part of the work that runs inside the streaming query."""
+        return rows
+
+    @abstractmethod
+    def update(self, batch_id: int, batch: DataFrame) -> None:
+        """Commit one prepared batch that ``result`` doesn't have yet."""
+
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        # Writing the batch runs the stream's plan exactly once, as its state requires. Reading it
-        # back through our own session restores adaptive execution, which streams turn off.
-        with scratch_scope():
-            staged = stage(batch)
-            rows = self.spark.read.schema(batch.schema).parquet(staged.folder.path)
-            self.apply(batch_id, as_staged(rows, staged.n_rows))
+        if batch_id not in self.result.versions:
+            with scratch_scope():
+                self.update(batch_id, batch)
+        elif self.output_mode == "update":
+            # The stop came before the stream saved its state, which must still see the rows.
+            batch.write.format("noop").mode("append").save()

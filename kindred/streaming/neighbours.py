@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from kindred.operators.blending import EDGE
 from kindred.operators.ratings import PAIR, is_usable_rating
 from kindred.operators.skew import fan_out_join
+from kindred.storage.outputs import Output
 from kindred.storage.scratch import materialize
-from kindred.storage.tables import EventLog, Output, TotalsTable, UpsertTable
+from kindred.storage.tables import BatchTable, EventLog, MergedTable, UpsertTable
 from kindred.streaming.live_table import LiveTable
 
 # An item is offered once this many of a user's neighbours like it.
@@ -26,11 +27,11 @@ class NeighbourLists(LiveTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "user_1 bigint, user_2 bigint, sim double"
-        self.lists = UpsertTable(spark, f"{self.folder}/lists", schema, EDGE)
-        self.changes = Output(spark, f"{self.folder}/changes")
+        self.changes = BatchTable(spark, f"{self.folder}/changes")
+        self.result = UpsertTable(spark, f"{self.folder}/lists", schema, EDGE)
 
-    def apply(self, batch_id: int, batch: DataFrame) -> None:
-        old = self.lists.read(before=batch_id).withColumnRenamed("sim", "old_sim")
+    def update(self, batch_id: int, batch: DataFrame) -> None:
+        old = self.result.read().withColumnRenamed("sim", "old_sim")
         new = batch.select(*EDGE, F.col("sim").alias("new_sim"))
         change = (
             F.when(F.col("old_sim").isNull(), "insert")
@@ -41,10 +42,7 @@ class NeighbourLists(LiveTable):
         both = old.join(new, EDGE, "full").select(*EDGE, change, "old_sim", "new_sim")
         self.changes.append(batch_id, both.dropna(subset="change"))
         updates = self.changes.read_batch(batch_id).select(*EDGE, F.col("new_sim").alias("sim"))
-        self.lists.upsert(batch_id, updates, delete_if=F.col("sim").isNull())
-
-    def read(self) -> DataFrame:
-        return self.lists.read()
+        self.result.upsert(batch_id, updates, delete_if=F.col("sim").isNull())
 
 
 class NeighbourCandidates(LiveTable):
@@ -61,48 +59,38 @@ class NeighbourCandidates(LiveTable):
         votes = f"{pair}, score double, n_supporters bigint"
         self.edges = Output(spark, f"{self.folder}/edges").publish_once(lambda: edges)
         self.events = EventLog(spark, f"{self.folder}/events", "event_id")
-        self.rated = TotalsTable(spark, f"{self.folder}/rated", f"{pair}, gain double", PAIR)
-        self.votes = TotalsTable(spark, f"{self.folder}/votes", votes, PAIR)
-        self.candidates = UpsertTable(spark, f"{self.folder}/candidates", votes, PAIR)
+        self.gains = MergedTable(spark, f"{self.folder}/gains", f"{pair}, gain double", PAIR, F.sum)
+        self.votes = MergedTable(
+            spark, f"{self.folder}/votes", f"{votes}, n_own bigint", PAIR, F.sum
+        )
+        self.result = UpsertTable(spark, f"{self.folder}/candidates", votes, PAIR)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.where(is_usable_rating()).select("event_id", *PAIR, "rating")
 
-    def apply(self, batch_id: int, batch: DataFrame) -> None:
-        if batch_id in self.candidates.versions:
-            return
-        gain = F.sum(F.greatest("rating", F.lit(0.0))).alias("gain")
-        self.rated.append(batch_id, self.events.admit(batch_id, batch).groupBy(*PAIR).agg(gain))
-        self.votes.append(batch_id, self._new_votes(batch_id))
-
-        touched = self.votes.read_batch(batch_id).select(*PAIR)
-        touched = touched.union(self.rated.read_batch(batch_id).select(*PAIR))
-        votes = self.votes.read(matching=touched)
-        supported = materialize(votes.where(F.col("n_supporters") >= MIN_SUPPORTERS))
-        own = self.rated.read(matching=supported.select(*PAIR))
-        self.candidates.upsert(
-            batch_id, supported.join(own, PAIR, "left"), delete_if=F.col("gain").isNotNull()
-        )
-
-    def read(self) -> DataFrame:
-        return self.candidates.read()
+    def update(self, batch_id: int, batch: DataFrame) -> None:
+        events = self.events.admit(batch_id, batch)
+        self.gains.merge(batch_id, events.withColumn("gain", F.greatest("rating", F.lit(0.0))))
+        own = self.gains.read_batch(batch_id).select(*PAIR, F.lit(1).alias("n_own"))
+        votes = self._new_votes(batch_id).unionByName(own, allowMissingColumns=True)
+        self.votes.merge(batch_id, votes)
+        supported = self.votes.read_touched(batch_id).where(F.col("n_supporters") >= MIN_SUPPORTERS)
+        self.result.upsert(batch_id, supported, delete_if=F.col("n_own").isNotNull())
 
     def _new_votes(self, batch_id: int) -> DataFrame:
         """What the batch adds. A rater counts as a supporter only with their first liking."""
         is_liked = F.col("gain") > 0
-        liked = self.rated.read_batch(batch_id).where(is_liked)
-        earlier = self.rated.read(before=batch_id, matching=liked.select(*PAIR)).where(is_liked)
-        gains = liked.join(earlier.withColumnRenamed("gain", "earlier"), PAIR, "left").select(
+        liked = self.gains.read_batch(batch_id).where(is_liked)
+        earlier = self.gains.read(before=batch_id, matching=liked.select(*PAIR)).where(is_liked)
+        likings = liked.join(earlier.withColumnRenamed("gain", "earlier"), PAIR, "left").select(
             F.col("user_id").alias("user_2"),
             "item_id",
             "gain",
-            F.col("earlier").isNull().alias("is_first"),
+            F.col("earlier").isNull().cast("int").alias("n_supporters"),
         )
-        return (
-            fan_out_join(self.edges, materialize(gains), "user_2")
-            .groupBy(F.col("user_1").alias("user_id"), "item_id")
-            .agg(
-                F.sum(F.col("sim") * F.col("gain")).alias("score"),
-                F.count_if("is_first").alias("n_supporters"),
-            )
+        return fan_out_join(self.edges, materialize(likings), "user_2").select(
+            F.col("user_1").alias("user_id"),
+            "item_id",
+            (F.col("sim") * F.col("gain")).alias("score"),
+            "n_supporters",
         )

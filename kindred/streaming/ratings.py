@@ -9,7 +9,9 @@ from kindred.functions.hashing import item_hashes
 from kindred.operators.ratings import PAIR, is_usable_rating, sum_ratings, unusable_ratings
 from kindred.session import concurrently
 from kindred.sources.parsing import parse_rating_lines
-from kindred.storage.tables import EventLog, MergedTable, Output, TotalsTable, UpsertTable
+from kindred.storage.outputs import Output
+from kindred.storage.scratch import materialize
+from kindred.storage.tables import BatchTable, EventLog, MergedTable, UpsertTable
 from kindred.streaming.live_table import LiveTable
 
 
@@ -19,22 +21,17 @@ class RatingTotals(LiveTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "user_id bigint, item_id bigint, rating double, n_lines bigint"
-        self.totals = TotalsTable(spark, f"{self.folder}/totals", schema, PAIR)
-        self.rejects = Output(spark, f"{self.folder}/rejects")
+        self.rejects = BatchTable(spark, f"{self.folder}/rejects")
+        self.result = MergedTable(spark, f"{self.folder}/totals", schema, PAIR, F.sum)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return parse_rating_lines(rows)
 
-    def apply(self, batch_id: int, batch: DataFrame) -> None:
+    def update(self, batch_id: int, batch: DataFrame) -> None:
         is_good = F.col("reason").isNull()
-        concurrently(
-            self.spark,
-            lambda: self.rejects.append(batch_id, batch.where(~is_good).drop(*PAIR, "rating")),
-            lambda: self.totals.append(batch_id, sum_ratings(batch.where(is_good))),
-        )
-
-    def read(self) -> DataFrame:
-        return self.totals.read()
+        lines = materialize(batch.withColumn("raw_line", F.when(~is_good, F.col("raw_line"))))
+        self.rejects.append(batch_id, lines.where(~is_good).drop(*PAIR, "rating"))
+        self.result.append(batch_id, sum_ratings(lines.where(is_good)))
 
 
 class RatingLedger(LiveTable):
@@ -46,27 +43,28 @@ class RatingLedger(LiveTable):
             "user_id bigint, item_id bigint, rating_sum double, n_events bigint, "
             "last struct<rated_at: timestamp, event_id: bigint, rating: double>"
         )
-        self.pairs = MergedTable(spark, f"{self.folder}/pairs", schema, self._fold)
+        folds = {"rating_sum": F.sum, "n_events": F.sum, "last": F.max}
         self.events = EventLog(spark, f"{self.folder}/events", "event_id")
-        self.rejects = Output(spark, f"{self.folder}/rejects")
+        self.rejects = BatchTable(spark, f"{self.folder}/rejects")
+        self.result = MergedTable(spark, f"{self.folder}/pairs", schema, PAIR, folds)
 
-    def apply(self, batch_id: int, batch: DataFrame) -> None:
+    def update(self, batch_id: int, batch: DataFrame) -> None:
         usable = batch.where(is_usable_rating()).select("event_id", *PAIR, "rating", "rated_at")
         events, _ = concurrently(
             self.spark,
             lambda: self.events.admit(batch_id, usable),
             lambda: self.rejects.append(batch_id, unusable_ratings(batch)),
         )
-        single = events.select(
+        entries = events.select(
             *PAIR,
             F.col("rating").alias("rating_sum"),
             F.lit(1).alias("n_events"),
             F.struct("rated_at", "event_id", "rating").alias("last"),
         )
-        self.pairs.append(batch_id, self._fold(single))
+        self.result.merge(batch_id, entries)
 
     def read(self) -> DataFrame:
-        return self.pairs.read().select(
+        return self.result.read().select(
             *PAIR,
             "rating_sum",
             "n_events",
@@ -74,14 +72,6 @@ class RatingLedger(LiveTable):
             F.col("last.rated_at").alias("last_rated_at"),
         )
 
-    @staticmethod
-    def _fold(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*PAIR).agg(
-            F.sum("rating_sum").alias("rating_sum"),
-            F.sum("n_events").alias("n_events"),
-            F.max("last").alias("last"),
-        )
-
 
 class MinHashIndex(LiveTable):
     """``user_id, table_no, hash_value`` over the items that users have ever rated above zero.
@@ -96,8 +86,8 @@ class MinHashIndex(LiveTable):
         """``hot`` lists the ``item_id`` to leave out. The list of the first run stays in force."""
         super().__init__(spark, folder)
         schema = "user_id bigint, table_no int, hash_value bigint"
-        self.index = UpsertTable(spark, f"{self.folder}/index", schema, ["user_id", "table_no"])
         self.hot = Output(spark, f"{self.folder}/hot").publish_once(lambda: hot.select("item_id"))
+        self.result = UpsertTable(spark, f"{self.folder}/index", schema, ["user_id", "table_no"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         # Within a stream, the current time is that of the batch, and stays so on a retry.
@@ -117,8 +107,5 @@ class MinHashIndex(LiveTable):
             .select("user_id", "table_no", F.col("least.value").alias("hash_value"))
         )
 
-    def apply(self, batch_id: int, batch: DataFrame) -> None:
-        self.index.upsert(batch_id, batch)
-
-    def read(self) -> DataFrame:
-        return self.index.read()
+    def update(self, batch_id: int, batch: DataFrame) -> None:
+        self.result.upsert(batch_id, batch)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kindred.operators.ratings import PAIR, is_usable_rating
 from kindred.operators.slope_one import ITEM_PAIR, MODEL_SCHEMA, model_changes
-from kindred.storage.tables import MergedTable, TotalsTable
+from kindred.storage.tables import MergedTable, newest_by
 from kindred.streaming.live_table import LiveTable
 
 
@@ -21,16 +21,15 @@ class LiveSlopeOne(LiveTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "user_id bigint, item_id bigint, rating double, event_id bigint"
-        self.ratings = MergedTable(spark, f"{self.folder}/ratings", schema, _last_per_pair)
-        self.model = TotalsTable(spark, f"{self.folder}/model", MODEL_SCHEMA, ITEM_PAIR)
+        last_wins = newest_by("event_id")
+        self.ratings = MergedTable(spark, f"{self.folder}/ratings", schema, PAIR, last_wins)
+        self.result = MergedTable(spark, f"{self.folder}/model", MODEL_SCHEMA, ITEM_PAIR, F.sum)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.where(is_usable_rating()).select(*PAIR, "rating", "event_id")
 
-    def apply(self, batch_id: int, batch: DataFrame) -> None:
-        if batch_id in self.model.versions:
-            return
-        self.ratings.append(batch_id, _last_per_pair(batch))
+    def update(self, batch_id: int, batch: DataFrame) -> None:
+        self.ratings.merge(batch_id, batch)
         arrived = self.ratings.read_batch(batch_id)
         stored = self.ratings.read(before=batch_id, matching=arrived.select("user_id"))
         current = (
@@ -42,18 +41,15 @@ class LiveSlopeOne(LiveTable):
                 F.max("old_rating").alias("old_rating"),
             )
         )
-        self.model.append(batch_id, model_changes(current))
-
-    def read(self) -> DataFrame:
-        return self.model.read()
-
-    def read_since(self, batch_id: int) -> DataFrame:
-        """The model, with each pair's ``old_freq`` and ``old_sum_diff`` from before a batch."""
-        old = self.model.read(before=batch_id).toDF(*ITEM_PAIR, "old_freq", "old_sum_diff")
-        return self.read().join(old, ITEM_PAIR, "left")
-
-
-def _last_per_pair(events: DataFrame) -> DataFrame:
-    return events.groupBy(*PAIR).agg(
-        F.max_by("rating", "event_id").alias("rating"), F.max("event_id").alias("event_id")
-    )
+        self.result.append(batch_id, model_changes(current))
+
+    def read_across(self, batch_id: int) -> DataFrame:
+        """The model after a batch, with ``old_freq`` and ``old_sum_diff`` from before it."""
+        old = {"old_freq": F.col("freq"), "old_sum_diff": F.col("sum_diff")}
+        return (
+            self.result.read(before=batch_id)
+            .withColumns(old)
+            .unionByName(self.result.read_batch(batch_id), allowMissingColumns=True)
+            .groupBy(*ITEM_PAIR)
+            .agg(*[F.sum(name).alias(name) for name in ("freq", "sum_diff", *old)])
+        )

@@ -3,16 +3,40 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from kindred.sources.tables import SCHEMAS, table_path
 
 
+class Outcome(NamedTuple):
+    """What a query returned, and the folder of tables that it read."""
+
+    table: pa.Table
+    data_dir: str
+
+    @property
+    def rows(self) -> list[tuple]:
+        return rows_of(self.table)
+
+    def sql(self, query: str) -> list[tuple]:
+        """The rows of a DuckDB query on the same tables."""
+        return rows_of(run_sql(query, self.data_dir))
+
+
+def after(query: Callable, *datasets: str) -> pytest.MarkDecorator:
+    """Run a test once for each dataset, with the ``outcome`` of the query on it."""
+    cases = [(query, dataset) for dataset in datasets]
+    return pytest.mark.parametrize("outcome", cases, ids=datasets, indirect=True)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a query in an in-process DuckDB that sees the input tables as views."""
     with duckdb.connect() as connection:
@@ -24,26 +48,42 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
+def rows_of(table: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """A table's rows as tuples."""
     if isinstance(table, DataFrame):
         table = table.toArrow()
-    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+    if isinstance(table, pa.Table):
+        return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+    return list(table)
+
+
+def ranked(cells: Iterable[tuple], k: int, lowest_first: bool = False) -> list[tuple]:
+    """Each owner's k best of ``(owner, other, ..., value)``, with the rank added.
+
+    Values that are equal to nine decimals tie, and ties go to the lower ``other``.
+    """
+    lists = defaultdict(list)
+    sign = 1 if lowest_first else -1
+    for cell in sorted(cells, key=lambda cell: (sign * round(cell[-1], 9), cell[1])):
+        lists[cell[0]].append(cell)
+    return [(*cell, rank) for own in lists.values() for rank, cell in enumerate(own[:k], start=1)]
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
-    """Both sides have the same rows in any order, doubles up to floating-point noise."""
-    found, wanted = (sorted(rows, key=_sort_key) for rows in (rows_of(actual), expected))
+def assert_same_rows(
+    actual: DataFrame | pa.Table | Iterable[tuple], expected: Iterable[tuple], error: float = 1e-9
+) -> None:
+    """Both sides have the same rows in any order, doubles up to a relative error."""
+    found, wanted = (sorted(rows_of(rows), key=_sort_key) for rows in (actual, expected))
     for one, other in zip(found, wanted, strict=False):
-        assert _close(one, other), f"found {one}, wanted {other}"
+        assert _close(one, other, error), f"found {one}, wanted {other}"
     assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(found: pa.Table, sql: str, data_dir: str) -> None:
     """A result has the columns, the types and the rows of a DuckDB query."""
-    found, wanted = actual.toArrow(), run_sql(sql, data_dir)
+    wanted = run_sql(sql, data_dir)
     assert _signature(found) == _signature(wanted), f"found {found.schema}, wanted {wanted.schema}"
-    assert_same_rows(found, rows_of(wanted))
+    assert_same_rows(found, wanted)
 
 
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
@@ -57,9 +97,10 @@ def _sort_key(row: tuple) -> tuple:
     return tuple((0, 0) if v is None else (1, round(v, 6) if type(v) is float else v) for v in row)
 
 
-def _close(one, other) -> bool:
+def _close(one, other, error: float) -> bool:
     if isinstance(one, list | tuple) and isinstance(other, list | tuple):
-        return len(one) == len(other) and all(map(_close, one, other))
+        pairs = zip(one, other, strict=False)
+        return len(one) == len(other) and all(_close(a, b, error) for a, b in pairs)
     if isinstance(one, float) and isinstance(other, int | float):
-        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(one, other, rel_tol=error, abs_tol=1e-9)
     return one == other

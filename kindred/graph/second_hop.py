@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.functions.numeric import NINE_DECIMALS, rank_key
+from kindred.functions.numeric import rank_key
 from kindred.operators.blending import EDGE
-from kindred.operators.ranking import LIST_LENGTH, most_similar, top_k
+from kindred.operators.ranking import LIST_LENGTH, list_heads, top_k
 from kindred.operators.skew import broadcast_if_small, fan_out_join
 from kindred.storage.scratch import materialize, stage
 
@@ -29,7 +29,8 @@ def second_hop(edges: DataFrame, k: int = LIST_LENGTH, long_list: int = LONG_LIS
     from_hubs = materialize(edges.join(broadcast_if_small(hubs), "user_1", "semi"))
     ordinary = materialize(edges.join(broadcast_if_small(hubs), "user_1", "anti"))
     # A follower may rule out itself and its own list, and still needs k users.
-    heads = materialize(_heads(from_hubs, k + long_list + 1, edges.agg(F.min("sim")).first()[0]))
+    least_sim = edges.agg(F.min("sim")).first()[0]
+    heads = materialize(list_heads(from_hubs, k + long_list + 1, least_sim))
     winners = _best_ends(ordinary, ordinary.union(heads), k).drop("n_paths")
     counted = (
         winners.join(ordinary.select("user_1", F.col("user_2").alias("via")), "user_1")
@@ -58,11 +59,3 @@ def _best_ends(first: DataFrame, second: DataFrame, k: int) -> DataFrame:
     )
     candidates = ends.where(~F.col("is_direct")).drop("is_direct")
     return top_k(candidates, ["user_1"], [rank_key("sim").desc(), "user_2"], k)
-
-
-def _heads(lists: DataFrame, length: int, least_sim: float) -> DataFrame:
-    """Each list's best edges, and those whose products could still tie with theirs."""
-    floors = most_similar(lists, length).groupBy("user_1").agg(F.min("sim").alias("floor"))
-    could_tie = (F.col("floor") - F.col("sim")) * least_sim <= 2 / NINE_DECIMALS
-    close = lists.join(floors, "user_1").where(could_tie)
-    return top_k(close, ["user_1", "sim"], ["user_2"], length).select(*EDGE, "sim")

@@ -12,8 +12,8 @@ from kindred.jobs.loading import latest_ratings, saved_edges, summed_ratings
 from kindred.operators import slope_one
 from kindred.operators.ranking import LIST_LENGTH
 from kindred.operators.ratings import HOT_ITEMS, item_sets
-from kindred.operators.recommenders import from_neighbours
 from kindred.operators.set_similarity import JACCARD_THRESHOLD, similar_sets
+from kindred.operators.user_based import from_neighbours
 from kindred.session import concurrently
 from kindred.sources.text import Lines
 from kindred.storage.outputs import Output

@@ -1,4 +1,4 @@
-"""Recall from neighbours, from similar items and from random walks.
+"""Item-based recall: from similar items, and from random walks between users and items.
 
 ``totals`` is always ``user_id, item_id, rating`` with one summed rating per pair. A user likes an
 item if that sum is above zero, and is never offered an item for which they have any sum.
@@ -12,52 +12,12 @@ from pyspark.sql import functions as F
 from kindred.functions.numeric import is_nonzero, jaccard
 from kindred.kernels.pair_totals import count
 from kindred.operators.cooccurrence import both_directions, pair_totals
-from kindred.operators.nearest import nearest_users
 from kindred.operators.products import Matrix, best_products
-from kindred.operators.ranking import LIST_LENGTH, best_items, top_k
+from kindred.operators.ranking import LIST_LENGTH, top_k
 from kindred.operators.ratings import HOT_ITEMS, PAIR, liked, without_hot_items
-from kindred.operators.skew import broadcast_if_small, fan_out_join
+from kindred.operators.skew import broadcast_if_small
 from kindred.session import concurrently
-from kindred.storage.scratch import materialize, materialize_all, stage, stage_all
-
-
-def from_neighbours(edges: DataFrame, totals: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Each user's k best ``neighbour_scores``, with their ``rank``."""
-    return best_items(neighbour_scores(edges, totals), k)
-
-
-def neighbour_scores(edges: DataFrame, totals: DataFrame) -> DataFrame:
-    """``user_id, item_id, score, n_supporters``: everything that a user's neighbours like.
-
-    ``edges`` has one row per ``user_1, user_2``. A neighbour adds ``sim`` times their rating.
-    """
-    edges, totals = materialize_all(edges, totals)
-    followers = edges.select(F.col("user_1").alias("user_id"), "user_2", "sim")
-    likes = liked(totals).select(F.col("user_id").alias("user_2"), "item_id", "rating")
-    votes = fan_out_join(followers, likes, "user_2").select(
-        *PAIR, (F.col("sim") * F.col("rating")).alias("vote")
-    )
-    # A user's own ratings join the aggregation as null votes, which spares an anti-join.
-    scores = (
-        votes.union(totals.select(*PAIR, F.lit(None)))
-        .groupBy(*PAIR)
-        .agg(
-            F.sum("vote").alias("score"),
-            F.count("vote").alias("n_supporters"),
-            F.bool_or(F.col("vote").isNull()).alias("is_own"),
-        )
-    )
-    return scores.where(~F.col("is_own")).drop("is_own")
-
-
-def for_new_users(vectors: DataFrame, totals: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Lists for users with a profile but no rating, from the nearest users who have ratings."""
-    vectors, totals = materialize_all(vectors, totals)
-    raters = totals.select("user_id", F.lit(True).alias("has_rated")).distinct()
-    marked = materialize(vectors.join(raters, "user_id", "left"))
-    known = marked.where(F.col("has_rated").isNotNull()).drop("has_rated")
-    new = marked.where(F.col("has_rated").isNull()).drop("has_rated")
-    return from_neighbours(nearest_users(known, queries=new), totals, k).drop("n_supporters")
+from kindred.storage.scratch import materialize, stage, stage_all
 
 
 def similar_items(totals: DataFrame, k: int = LIST_LENGTH, min_shared: int = 2) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kindred.functions.numeric import rank_key
+from kindred.functions.numeric import NINE_DECIMALS, rank_key
 
 # The length of a neighbour list and of a recommendation list.
 LIST_LENGTH = 10
@@ -36,3 +36,17 @@ def most_similar(edges: DataFrame, k: int) -> DataFrame:
 def closest(edges: DataFrame, k: int) -> DataFrame:
     """Each ``user_1``'s k nearest users, by ``distance`` to nine decimals and then by lower id."""
     return top_k(edges, ["user_1"], [rank_key("distance"), "user_2"], k)
+
+
+def list_heads(lists: DataFrame, length: int, least_weight: float) -> DataFrame:
+    """The entries that can be among a list's first ``length`` once its values are weighted.
+
+    The columns are an owner, an id and a value. A weight of at least ``least_weight`` may bring
+    slightly lower values within nine decimals of the best ones, where a lower id then wins.
+    """
+    owner, other, value = lists.columns
+    best = top_k(lists, [owner], [F.desc(value)], length)
+    floors = best.groupBy(owner).agg(F.min(value).alias("floor"))
+    could_tie = (F.col("floor") - F.col(value)) * least_weight <= 2 / NINE_DECIMALS
+    close = lists.join(floors, owner).where(could_tie)
+    return top_k(close, [owner, value], [other], length).select(lists.columns)

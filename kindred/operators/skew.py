@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from kindred.functions.hashing import every_slice, slice_of
 from kindred.session import MAX_BROADCAST_ROWS, task_count
 from kindred.storage.scratch import Staged, stage
 
-# A key is split when it would produce more joined rows than this.
+# A key is hot, and is split, when it would produce more joined rows than this.
 ROWS_PER_CELL = 250_000
 JOINED_ROWS_PER_TASK = 5_000_000
 
@@ -24,52 +25,71 @@ def broadcast_if_small(table: Staged) -> DataFrame:
     return F.broadcast(table.rows) if table.n_rows <= MAX_BROADCAST_ROWS else table.rows
 
 
-def fan_out_join(
-    left: DataFrame, right: DataFrame, key: str, rows_per_cell: int = ROWS_PER_CELL
-) -> DataFrame:
-    """The inner join on ``key``, balanced by the size of its output.
+def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The inner join on ``key``, balanced by the size of its output; see ``FanOut``."""
+    return FanOut.measure(left, right, key).join()
+
+
+@dataclass(frozen=True)
+class FanOut:
+    """A many-to-many join whose output has been counted per key.
 
     Adaptive execution sizes tasks by their input, which says little about a join that multiplies
-    rows. This one first counts both sides per key. A hot key's rows are dealt into slices on each
-    side, and every left slice meets every right slice in a cell of its own. Both inputs are
-    evaluated more than once, so they should be cheap to read.
+    rows. Here a hot key's rows are dealt into slices on each side, and every left slice meets every
+    right slice in a cell of its own. Both inputs are read twice, so they should be cheap to read.
     """
-    sizes = (
-        left.select(key, F.lit(True).alias("is_left"))
-        .union(right.select(key, F.lit(False)))
-        .groupBy(key)
-        .agg(
-            F.greatest(F.count_if("is_left"), F.lit(1.0)).alias("n_left"),
-            F.greatest(F.count_if(~F.col("is_left")), F.lit(1.0)).alias("n_right"),
+
+    left: DataFrame
+    right: DataFrame
+    key: str
+    n_rows: float
+    # The hot keys with their ``left_slices`` and ``right_slices``, or None if there are none.
+    hot: Staged | None
+
+    @classmethod
+    def measure(
+        cls, left: DataFrame, right: DataFrame, key: str, rows_per_cell: int = ROWS_PER_CELL
+    ) -> FanOut:
+        """Count both sides per key."""
+        sizes = (
+            left.select(key, F.lit(True).alias("is_left"))
+            .union(right.select(key, F.lit(False)))
+            .groupBy(key)
+            .agg(
+                F.greatest(F.count_if("is_left"), F.lit(1.0)).alias("n_left"),
+                F.greatest(F.count_if(~F.col("is_left")), F.lit(1.0)).alias("n_right"),
+            )
         )
-    )
-    work = F.col("n_left") * F.col("n_right")
-    total, greatest = sizes.agg(F.sum(work), F.max(work)).first()
-    cell = [key]
-    if greatest and greatest > rows_per_cell:
+        work = F.col("n_left") * F.col("n_right")
+        total, greatest = sizes.agg(F.sum(work), F.max(work)).first()
+        if not greatest or greatest <= rows_per_cell:
+            return cls(left, right, key, total or 0, None)
         hot = sizes.where(work > rows_per_cell).select(
             key,
             _slices("n_left", "n_right", rows_per_cell).alias("left_slices"),
             _slices("n_right", "n_left", rows_per_cell).alias("right_slices"),
         )
-        hot = broadcast_if_small(stage(hot))
-        left = _deal(left, hot, key, "left", "right")
-        right = _deal(right, hot, key, "right", "left")
-        cell += ["left_slice", "right_slice"]
-    n_tasks = task_count(left.sparkSession, total or 0, JOINED_ROWS_PER_TASK)
-    joined = left.repartition(n_tasks, *cell).join(right.repartition(n_tasks, *cell), cell)
-    return joined.drop(*cell[1:])
+        return cls(left, right, key, total, stage(hot))
+
+    def join(self) -> DataFrame:
+        """The joined rows, in as many tasks as their number calls for."""
+        left, right, cell = self.left, self.right, [self.key]
+        if self.hot is not None:
+            left, right = self._deal(left, "left", "right"), self._deal(right, "right", "left")
+            cell += ["left_slice", "right_slice"]
+        n_tasks = task_count(left.sparkSession, self.n_rows, JOINED_ROWS_PER_TASK)
+        joined = left.repartition(n_tasks, *cell).join(right.repartition(n_tasks, *cell), cell)
+        return joined.drop(*cell[1:])
+
+    def _deal(self, rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Put each row in one slice of its own side, and copy it to each slice of the other."""
+        return rows.join(broadcast_if_small(self.hot), self.key, "left").select(
+            *rows.columns,
+            slice_of(F.coalesce(f"{own}_slices", F.lit(1)), *rows.columns).alias(f"{own}_slice"),
+            every_slice(F.coalesce(f"{other}_slices", F.lit(1))).alias(f"{other}_slice"),
+        )
 
 
 def _slices(own: str, other: str, rows_per_cell: int) -> Column:
     slice_rows = F.greatest(F.lit(math.sqrt(rows_per_cell)), rows_per_cell / F.col(other))
     return F.ceil(F.col(own) / slice_rows)
-
-
-def _deal(rows: DataFrame, hot: DataFrame, key: str, own: str, other: str) -> DataFrame:
-    """Put each row in one slice of its own side, and copy it to each slice of the other."""
-    return rows.join(hot, key, "left").select(
-        *rows.columns,
-        slice_of(F.coalesce(f"{own}_slices", F.lit(1)), *rows.columns).alias(f"{own}_slice"),
-        every_slice(F.coalesce(f"{other}_slices", F.lit(1))).alias(f"{other}_slice"),
-    )

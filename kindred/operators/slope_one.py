@@ -126,13 +126,15 @@ def predict(requests: DataFrame, ratings: DataFrame, model: DataFrame) -> DataFr
     that brings most of them. Without any, the score is null.
     """
     requests = materialize(requests)
+    # Greater freq, then lower id, as one number: a struct would force a sort-based aggregation.
+    weight = F.expr(f"cast(freq AS decimal(17, 0)) * {2**64} - rated_item")
     scores = (
         evidence(requests, ratings, model)
         .groupBy(*PAIR)
         .agg(
             (F.sum("vote") / F.sum("freq")).alias("score"),
             F.sum("freq").alias("support"),
-            F.min_by("rated_item", F.struct(-F.col("freq"), "rated_item")).alias("because_item"),
+            F.max_by("rated_item", weight).alias("because_item"),
         )
     )
     return requests.join(scores, PAIR, "left").fillna({"support": 0})

@@ -9,11 +9,12 @@ from kindred.jobs.recall import neighbour_recall, saved_neighbour_recall
 from kindred.operators import (
     activity,
     evaluation,
-    recommenders,
+    item_based,
     sequences,
     serving,
     slope_one,
     till,
+    user_based,
 )
 from kindred.operators.lookalikes import lookalikes
 from kindred.operators.popularity import from_popularity
@@ -96,7 +97,7 @@ saved AS (
 
 def user_cf_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write for each user the items that their stored neighbours like."""
-    lists = recommenders.from_neighbours(read_edges(spark, data_dir), read_totals(spark, data_dir))
+    lists = user_based.from_neighbours(read_edges(spark, data_dir), read_totals(spark, data_dir))
     return export_lists(lists, new_work_folder(spark, "neighbour-lists"))
 
 
@@ -107,7 +108,7 @@ def diversified_recommendations(spark: SparkSession, data_dir: str) -> DataFrame
     """Recommend what a user's neighbours like, with at most two items of any product class."""
     edges, totals = read_edges(spark, data_dir), read_totals(spark, data_dir)
     catalog = read_table(spark, data_dir, "item_catalog")
-    return serving.diversify(recommenders.neighbour_scores(edges, totals), catalog)
+    return serving.diversify(user_based.neighbour_scores(edges, totals), catalog)
 
 
 DIVERSIFIED_LISTS_SQL = f"""
@@ -123,7 +124,7 @@ SELECT *, {ITEM_RANK} AS rank FROM varied QUALIFY rank <= 10
 
 def cold_start_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend to users who have a profile but no ratings, from the nearest users who have."""
-    return recommenders.for_new_users(read_vectors(spark, data_dir), read_totals(spark, data_dir))
+    return user_based.for_new_users(read_vectors(spark, data_dir), read_totals(spark, data_dir))
 
 
 COLD_START_SQL = f"""
@@ -139,7 +140,7 @@ SELECT * EXCLUDE (n_supporters) FROM ({TOP_TEN_UNRATED})
 
 def item_cf_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend the items most similar to those that a user likes."""
-    return recommenders.from_similar_items(read_totals(spark, data_dir))
+    return item_based.from_similar_items(read_totals(spark, data_dir))
 
 
 ITEM_CF_SQL = f"""
@@ -154,7 +155,7 @@ scores AS (
 
 def random_walk_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend the items that a three-step walk over the rating graph most likely reaches."""
-    return recommenders.from_random_walks(read_totals(spark, data_dir))
+    return item_based.from_random_walks(read_totals(spark, data_dir))
 
 
 RANDOM_WALK_SQL = f"""
@@ -228,7 +229,7 @@ def recall_blend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     by_slope_one, by_neighbours, popular = concurrently(
         spark,
         lambda: slope_one_pruned_top10(spark, data_dir),
-        lambda: recommenders.from_neighbours(read_edges(spark, data_dir), totals),
+        lambda: user_based.from_neighbours(read_edges(spark, data_dir), totals),
         lambda: from_popularity(_known_users(spark, data_dir), totals),
     )
     scored = {"slope_one": by_slope_one, "user_cf": by_neighbours}
@@ -285,8 +286,8 @@ def recall_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     totals, latest = materialize_all(read_totals(spark, data_dir), read_latest(spark, data_dir))
     methods = {
         "slope_one": lambda: slope_one.recommend(latest, slope_one.train(latest)),
-        "user_cf": lambda: recommenders.from_neighbours(read_edges(spark, data_dir), totals),
-        "item_cf": lambda: recommenders.from_similar_items(totals),
+        "user_cf": lambda: user_based.from_neighbours(read_edges(spark, data_dir), totals),
+        "item_cf": lambda: item_based.from_similar_items(totals),
         "popular": lambda: from_popularity(_known_users(spark, data_dir), totals),
     }
     lists = dict(zip(methods, concurrently(spark, *methods.values()), strict=True))
@@ -324,7 +325,7 @@ LEFT JOIN users ON true LEFT JOIN hits USING (method, user_id) GROUP BY method
 def recall_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per class how much of the assortment the neighbour lists reach, and how much is hot."""
     edges, totals = materialize_all(read_edges(spark, data_dir), read_totals(spark, data_dir))
-    lists = recommenders.from_neighbours(edges, totals)
+    lists = user_based.from_neighbours(edges, totals)
     catalog = read_table(spark, data_dir, "item_catalog")
     return evaluation.catalog_coverage(lists, hot_items(totals), catalog)
 

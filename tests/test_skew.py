@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kindred.operators.skew import fan_out_join
+from kindred.operators.skew import FanOut
 from kindred.operators.tiles import Grid
 from kindred.operators.windows import OrderedGroups
 from tests.support import assert_same_rows
@@ -18,7 +18,7 @@ def with_hot_key(spark, n_rows, name):
 def test_a_hot_key_is_joined_by_many_tasks(spark, monkeypatch):
     monkeypatch.setattr("kindred.operators.skew.JOINED_ROWS_PER_TASK", 4_000)
     left, right = with_hot_key(spark, 600, "a"), with_hot_key(spark, 450, "b")
-    joined = fan_out_join(left, right, "key", rows_per_cell=100)
+    joined = FanOut.measure(left, right, "key", rows_per_cell=100).join()
     assert_same_rows(joined, left.join(right, "key"))
     loads = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(loads) < 0.25 * sum(loads)

@@ -7,6 +7,7 @@ rows come out (a rank, a test for zero) therefore looks at nine decimals only.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +37,14 @@ def rank_key(name: str) -> Column:
     return F.rint(F.col(name) * NINE_DECIMALS)
 
 
+def ordered_pair(major: Column, minor: Column) -> Column:
+    """One number that orders like a whole number of up to 18 digits and then a 64-bit integer.
+
+    As the key of ``min_by`` a struct would do the same, but would force a sort-based aggregation.
+    """
+    return major.cast("decimal(18,0)") * Decimal(2**64) + minor
+
+
 def jaccard(n_shared: Column, size_1: Column, size_2: Column) -> Column:
     """The Jaccard similarity of two sets, from their sizes and the size of their overlap."""
     return n_shared / (size_1 + size_2 - n_shared)

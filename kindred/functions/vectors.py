@@ -19,6 +19,16 @@ def double_sql(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def constant_vector(values: Iterable[float]) -> Column:
+    """An array of constants, built in one call to the JVM."""
+    return F.expr(f"array({', '.join(map(double_sql, values))})")
+
+
+def dot(left: str, right: str, width: int) -> Column:
+    """The dot product of two array columns."""
+    return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(width)))
+
+
 def dot_constant(vector: str, weights: Iterable[float]) -> Column:
     """The dot product of an array column with constant weights."""
     return F.expr(" + ".join(f"{vector}[{i}] * {double_sql(w)}" for i, w in enumerate(weights)))

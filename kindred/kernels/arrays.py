@@ -7,22 +7,53 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Products formed at a time: few enough to stay in the processor's cache.
 CHUNK_PRODUCTS = 1 << 16
+# About this many bytes of rows are dealt into bundles at a time.
+BUNDLE_BYTES = 8 << 20
 
+# A table as arrays by name. Null doubles are NaN, and a column of lists is a matrix.
+Columns = dict[str, np.ndarray]
 
-def columns_of(table: pa.Table) -> dict[str, np.ndarray]:
-    """The columns of a flat table by name. Null doubles become NaN."""
+
+def columns_of(table: pa.Table) -> Columns:
+    """The columns of a flat table."""
     return {name: table[name].to_numpy() for name in table.column_names}
 
 
-def gather(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
+def gather(batches: Iterator[pa.RecordBatch]) -> Columns:
     """The columns of all of a task's batches, or an empty dict if it has no rows."""
     filled = [batch for batch in batches if batch.num_rows]
     return columns_of(pa.Table.from_batches(filled)) if filled else {}
 
 
+def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn many rows with the same ``slice``, the first column, into one row of lists."""
+    for first in batches:
+        chunk, n_bytes = [first], first.nbytes
+        while n_bytes < BUNDLE_BYTES and (more := next(batches, None)) is not None:
+            chunk.append(more)
+            n_bytes += more.nbytes
+        rows = pa.concat_batches(chunk)
+        slices, *columns = rows.take(stable_order(rows["slice"].to_numpy())).columns
+        starts = run_starts(slices.to_numpy())
+        lists = [pa.ListArray.from_arrays([*starts, len(rows)], column) for column in columns]
+        yield pa.record_batch([slices.take(starts), *lists], names=rows.column_names)
+
+
+def unbundle(bundles: pa.Table) -> Columns:
+    """The rows inside bundles. Bundles of different tables may be mixed, each with own columns."""
+    columns = {}
+    for field in bundles.schema:
+        if pa.types.is_list(field.type):
+            values = pc.list_flatten(bundles[field.name])
+            is_matrix = pa.types.is_list(values.type) and len(values)
+            columns[field.name] = matrix_of(values) if is_matrix else values.to_numpy()
+    return columns
+
+
 def matrix_of(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix with one row per list."""
     if isinstance(lists, pa.ChunkedArray):

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from kindred.kernels.arrays import (
+    Columns,
     columns_of,
     find,
     groups_of,
@@ -69,18 +70,16 @@ def fit_items(parts: pa.Table, goal: Objective) -> pa.Table:
     return _with_common_row(ids, pa.concat_arrays([rows_as_lists(factors), rows_as_lists(squares)]))
 
 
-def best_items(users: pa.Table, items: pa.Table, k: int) -> pa.Table:
-    """Each user's k greatest dot products. Rows of ``users`` without factors name items to skip."""
-    has_factors = users["factors"].is_valid()
-    seen = users.filter(users["factors"].is_null())
-    users, items = users.filter(has_factors).sort_by("user_id"), items.sort_by("item_id")
-    if not users.num_rows or not items.num_rows:
+def best_items(users: Columns, items: Columns, k: int) -> pa.Table:
+    """Each user's k greatest dot products, skipping the pairs ``rater, rated_item``."""
+    if not len(users["user_id"]):
         return RESULT.empty_table()
-    user_ids, item_ids = users["user_id"].to_numpy(), items["item_id"].to_numpy()
-    user, is_user = find(user_ids, seen["user_id"].to_numpy())
-    item, is_item = find(item_ids, seen["item_id"].to_numpy())
+    by_user, by_item = np.argsort(users["user_id"]), np.argsort(items["item_id"])
+    user_ids, item_ids = users["user_id"][by_user], items["item_id"][by_item]
+    user, is_user = find(user_ids, users["rater"])
+    item, is_item = find(item_ids, users["rated_item"])
     skipped = np.sort((user * len(item_ids) + item)[is_user & is_item])
-    left, right = matrix_of(users["factors"]), matrix_of(items["factors"]).T
+    left, right = users["factors"][by_user], items["factors"][by_item].T.copy()
     leaders = Leaders(np.full(len(user_ids), -np.inf), k)
     step = max(1, BATCH_CELLS // len(item_ids))
     for start in range(0, len(user_ids), step):
@@ -92,7 +91,7 @@ def best_items(users: pa.Table, items: pa.Table, k: int) -> pa.Table:
     return pa.table([user_ids[owner], target, score], schema=RESULT)
 
 
-def _solve_users(rows: dict[str, np.ndarray], items: pa.Table, goal: Objective):
+def _solve_users(rows: Columns, items: pa.Table, goal: Objective):
     """The shard's user ids, each rating's place among them, and their factors."""
     items, common = _split_common(items)
     item = np.searchsorted(items["item_id"].to_numpy(), rows["item_id"])

@@ -1,4 +1,4 @@
-"""Totals over the pairs of members that share a group, for the groups of one task."""
+"""Totals over the pairs of members that share a group, for one tile."""
 
 from __future__ import annotations
 
@@ -7,13 +7,13 @@ from collections.abc import Callable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 
-from kindred.kernels.arrays import gather, sparse_product, stable_order
+from kindred.kernels.arrays import Columns, sparse_product, stable_order, unbundle
 
 
 class Side:
     """One member of each of many pairs: ``side["rating"]`` gives these members' ratings."""
 
-    def __init__(self, columns: Mapping[str, np.ndarray], entries: np.ndarray):
+    def __init__(self, columns: Columns, entries: np.ndarray):
         self._columns = columns
         self._entries = entries
 
@@ -34,43 +34,36 @@ def count(low: Side, high: Side) -> np.ndarray:
 
 
 def total_pairs(
-    batches: Iterator[pa.RecordBatch], terms: Mapping[str, Term]
+    bundles: Iterator[pa.RecordBatch], terms: Mapping[str, Term], n_blocks: int
 ) -> Iterator[pa.RecordBatch]:
     """Sum the terms per ``low, high`` pair of members of which at least one is ``fresh``.
 
-    An entry meets the entries of its group whose ``slice`` is its ``other_slice`` and vice versa.
+    The tiles of a shard all hold the same entries, and take the lower members in turns.
     """
-    if not (entries := gather(batches)):
+    if not (filled := [batch for batch in bundles if batch.num_rows]):
         return
+    entries = unbundle(pa.Table.from_batches(filled))
+    block = filled[0]["tile"][0].as_py() % n_blocks
     members, member = np.unique(entries["member"], return_inverse=True)
-    width = len(members)
-    own_key, wanted_key = _meeting_keys(entries)
-    by_member = stable_order(member)
-    by_key = by_member[stable_order(own_key[by_member])]
-
-    def meet(low: np.ndarray, high: np.ndarray) -> Iterator[pa.RecordBatch]:
-        def evaluate(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
-            sides = Side(entries, low[left]), Side(entries, high[right])
-            return [np.asarray(term(*sides), float) for term in terms.values()]
-
-        places = own_key[high] * width + member[high]
-        first = np.searchsorted(places, wanted_key[low] * width + member[low], side="right")
-        last = np.searchsorted(places, (wanted_key[low] + 1) * width)
-        for cells, sums in sparse_product(member[low], first, last, member[high], width, evaluate):
-            pair = [members[place] for place in np.divmod(cells, width)]
-            yield pa.record_batch([*pair, *sums], names=["low", "high", *terms])
-
-    fresh = entries["fresh"]
-    yield from meet(by_member[fresh[by_member]], by_key)
-    yield from meet(by_member[~fresh[by_member]], by_key[fresh[by_key]])
-
-
-def _meeting_keys(entries: Mapping[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Small numbers such that an entry meets those whose own key is its wanted key."""
-    own, other = entries["slice"].astype(np.int64), entries["other_slice"].astype(np.int64)
-    n_slices = max(own.max(), other.max()) + 1
-    cell = np.unique(entries["group"], return_inverse=True)[1]
-    if n_slices > 1:
-        cell = (cell * n_slices + np.minimum(own, other)) * n_slices + np.maximum(own, other)
-        cell = np.unique(cell, return_inverse=True)[1]
-    return 2 * cell + (own > other), 2 * cell + (other > own)
+    groups, group = np.unique(entries["group_id"], return_inverse=True)
+    width, fresh = len(members), entries["fresh"]
+
+    low = np.flatnonzero(member % n_blocks == block)
+    low = low[stable_order(member[low])]
+    high = np.argsort(group * width + member)
+    # A fresh entry meets the list of its group, any other a second list of the fresh entries only.
+    wanted_list, own_list = group[low] + len(groups) * ~fresh[low], group[high]
+    if not fresh.all():
+        own_list = np.concatenate([own_list, len(groups) + own_list[fresh[high]]])
+        high = np.concatenate([high, high[fresh[high]]])
+    places = own_list * width + member[high]
+    first = np.searchsorted(places, wanted_list * width + member[low], side="right")
+    last = np.searchsorted(places, (wanted_list + 1) * width)
+
+    def evaluate(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
+        sides = Side(entries, low[left]), Side(entries, high[right])
+        return [np.asarray(term(*sides), float) for term in terms.values()]
+
+    for cells, sums in sparse_product(member[low], first, last, member[high], width, evaluate):
+        pair = [members[place] for place in np.divmod(cells, width)]
+        yield pa.record_batch([*pair, *sums], names=["low", "high", *terms])

@@ -56,11 +56,12 @@ class Factors:
         rank = items.rows.agg(F.max(F.size("factors"))).first()[0] or 1
         sizes = users.n_rows * rank + rated.n_rows, items.n_rows * rank
         grid = Grid.fit(self.users.sparkSession, *sizes)
-        left = grid.shards(users.rows, "user_id").unionByName(
-            grid.crossings(rated.rows.select(*PAIR), *PAIR), allowMissingColumns=True
+        skipped = rated.rows.select(*PAIR).toDF("rater", "rated_item")
+        left = grid.shards(users.rows.select("user_id", "factors"), "user_id").unionByName(
+            grid.crossings(skipped, *skipped.columns), allowMissingColumns=True
         )
-        right = grid.blocks(items.rows, "item_id")
-        cells = map_tiles(left, right, grid.n_tiles, partial(kernel.best_items, k=k), CELL_SCHEMA)
+        right = grid.blocks(items.rows.select("item_id", "factors"), "item_id")
+        cells = grid.apply(left, right, partial(kernel.best_items, k=k), CELL_SCHEMA)
         return top_k(cells.toDF(*PAIR, "score"), ["user_id"], [F.desc("score"), "item_id"], k)
 
 

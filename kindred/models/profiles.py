@@ -11,8 +11,9 @@ from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from kindred.functions.vectors import dot_constant, euclidean_distance, mean_vector
+from kindred.functions.vectors import constant_vector, dot, euclidean_distance, mean_vector
 from kindred.kernels.arrays import matrix_of
 from kindred.operators.features import Scaling
 from kindred.sources.tables import small_table
@@ -101,12 +102,16 @@ def fit_components(vectors: DataFrame, k: int = N_COMPONENTS) -> ProfileModel:
 def project(vectors: DataFrame, model: ProfileModel) -> DataFrame:
     """``user_id, component, coordinate, explained_share`` of unscaled vectors."""
     components = [
-        F.struct(F.lit(number), dot_constant("features", direction), F.lit(share))
+        F.struct(F.lit(number), constant_vector(direction), F.lit(share))
         for number, direction, share in model.table.collect()
     ]
-    shape = "array<struct<component: int, coordinate: double, explained_share: double>>"
-    coordinates = F.inline(F.array(*components).cast(shape))
-    return model.scaling.apply(vectors).select("user_id", coordinates)
+    components = F.array(*components).cast(ArrayType(model.table.schema))
+    coordinate = dot("features", "direction", max(len(model.scaling.means), 1))
+    return (
+        model.scaling.apply(vectors)
+        .select("user_id", "features", F.inline(components))
+        .select("user_id", "component", coordinate.alias("coordinate"), "explained_share")
+    )
 
 
 def _for_ml(vectors: DataFrame) -> DataFrame:

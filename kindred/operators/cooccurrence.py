@@ -1,27 +1,29 @@
-"""Totals over all pairs of members that share a group, such as items rated by the same user.
+"""Totals over the pairs of members that share a group, such as items rated by the same user.
 
-A self-join would shuffle one row per pair and group. Here each task takes whole groups, forms their
-pairs as a sparse matrix product and emits one partial total per distinct pair.
+A self-join would emit and shuffle one row per pair and group. Here the totals are a sparse matrix
+product, cut into tiles: a task takes a shard of the groups and a block of the lower members, and
+emits one partial total per distinct pair.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kindred.functions.hashing import every_slice, slice_of
 from kindred.kernels.pair_totals import Term, total_pairs
 from kindred.operators.skew import broadcast_if_small
+from kindred.operators.tiles import TILE_SIZE, Grid
 from kindred.session import task_count
 from kindred.storage.scratch import stage
 
-# A larger group is dealt into slices, and each pair of its slices may go to another task.
-SLICE_MEMBERS = 1_000
-ENTRIES_PER_TASK = 3_000_000
-PAIRS_PER_TASK = 100_000_000
+# Larger groups get tiles of their own, with as many blocks as their many pairs call for.
+LARGE_GROUP = 1_000
+PAIRS_PER_TASK = 50_000_000
+LEAST_PAIRS_PER_TASK = 20_000
 
 
 def pair_totals(
@@ -31,7 +33,8 @@ def pair_totals(
     terms: Mapping[str, Term],
     values: Sequence[str] = (),
     fresh: Column | None = None,
-    slice_members: int = SLICE_MEMBERS,
+    tile_size: int = TILE_SIZE,
+    large_group: int = LARGE_GROUP,
 ) -> DataFrame:
     """One row per pair of members ``low < high`` that share a group, with a total for each term.
 
@@ -40,45 +43,42 @@ def pair_totals(
     holds for at least one of the two entries.
     """
     staged = stage(entries)
-    sizes = staged.rows.groupBy(F.col(group).alias("group")).count()
-    n_pairs, largest = sizes.agg(F.sum(F.pow("count", 2) / 2), F.max("count")).first()
     rows = staged.rows.select(
-        F.col(group).alias("group"),
+        F.col(group).alias("group_id"),
         F.col(member).cast("long").alias("member"),
         (F.lit(True) if fresh is None else fresh).alias("fresh"),
         *values,
     )
-    if largest and largest > slice_members:
-        rows = _slice_large_groups(rows, sizes, slice_members)
-    else:
-        rows = rows.withColumns({"slice": F.lit(0), "other_slice": F.lit(0)})
-    spark = entries.sparkSession
-    n_tasks = max(
-        task_count(spark, staged.n_rows, ENTRIES_PER_TASK),
-        task_count(spark, n_pairs or 0, PAIRS_PER_TASK),
-    )
-    slices = ["slice", "other_slice"]
-    schema = ", ".join(["low bigint", "high bigint", *[f"{name} double" for name in terms]])
-    return (
-        rows.repartition(n_tasks, "group", F.least(*slices), F.greatest(*slices))
-        .mapInArrow(partial(total_pairs, terms=dict(terms)), schema)
-        # A task's pairs are distinct already: shuffling first spares a futile partial aggregation.
-        .repartition("low", "high")
-        .groupBy("low", "high")
-        .agg(*[F.sum(name).alias(name) for name in terms])
-    )
+    sizes = rows.groupBy("group_id").count()
+    pair_count = F.sum(F.pow("count", 2) / 2)
+    n_pairs, largest = sizes.agg(pair_count, F.max("count")).first()
 
+    def partial_totals(part: DataFrame, n_rows: int, n_pairs: float) -> DataFrame:
+        n_shards = max(1, math.ceil(n_rows / tile_size))
+        n_tasks = task_count(part.sparkSession, n_pairs, PAIRS_PER_TASK, LEAST_PAIRS_PER_TASK)
+        grid = Grid(n_shards, math.ceil(n_tasks / n_shards))
+        tiles = grid.shards(part, "group_id").repartitionById(grid.n_tiles, "tile")
+        kernel = partial(total_pairs, terms=dict(terms), n_blocks=grid.n_blocks)
+        totals = [f"{name} double" for name in terms]
+        return tiles.mapInArrow(kernel, ", ".join(["low bigint", "high bigint", *totals]))
 
-def _slice_large_groups(rows: DataFrame, sizes: DataFrame, slice_members: int) -> DataFrame:
-    large = sizes.where(F.col("count") > slice_members).select(
-        "group", F.ceil(F.col("count") / slice_members).alias("n_slices")
-    )
-    n_slices = F.coalesce("n_slices", F.lit(1))
-    return rows.join(broadcast_if_small(stage(large)), "group", "left").select(
-        *rows.columns,
-        slice_of(n_slices, "member").alias("slice"),
-        every_slice(n_slices).alias("other_slice"),
-    )
+    if staged.n_rows <= tile_size:
+        # With a single shard, each pair lies in one tile only.
+        return partial_totals(rows, staged.n_rows, n_pairs or 0)
+    if largest <= large_group:
+        parts = partial_totals(rows, staged.n_rows, n_pairs)
+    else:
+        large = sizes.where(F.col("count") > large_group)
+        large = stage(large, members=F.sum("count"), pairs=pair_count)
+        its_rows, its_pairs = large.figures["members"], large.figures["pairs"]
+        inside = rows.join(broadcast_if_small(large), "group_id", "semi")
+        rest = rows.join(broadcast_if_small(large), "group_id", "anti")
+        parts = partial_totals(inside, its_rows, its_pairs).union(
+            partial_totals(rest, staged.n_rows - its_rows, n_pairs - its_pairs)
+        )
+    # A task's pairs are distinct already: shuffling first spares a futile partial aggregation.
+    pairs = parts.repartition("low", "high").groupBy("low", "high")
+    return pairs.agg(*[F.sum(name).alias(name) for name in terms])
 
 
 def both_directions(

@@ -72,12 +72,12 @@ def bucket_load(families: Mapping[str, DataFrame]) -> DataFrame:
         rows.toDF("table_no", "bucket").select(F.lit(name).alias("family"), "*")
         for name, rows in families.items()
     ]
-    size = F.col("count")
+    size = F.col("size")
     return (
         reduce(DataFrame.union, tagged)
-        .dropna()
         .groupBy("family", F.col("table_no").cast("long").alias("table_no"), "bucket")
-        .count()
+        .agg(F.count("bucket").alias("size"))
+        .where(size > 0)
         .groupBy("family", "table_no")
         .agg(
             F.sum(size).alias("n_users"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kindred.functions.hashing import item_hashes, projection_bucket
 from kindred.functions.numeric import all_finite
-from kindred.functions.vectors import dot_constant
+from kindred.functions.vectors import constant_vector, dot, dot_constant
 from kindred.operators.set_similarity import JACCARD_THRESHOLD, SimilarSets, similar_sets
 from kindred.session import concurrently
 from kindred.sources.blocks import VECTOR_WIDTH
@@ -115,12 +115,11 @@ def projection_signatures(
     vectors: DataFrame, axes: Axes, bucket_length: float = BUCKET_LENGTH
 ) -> DataFrame:
     """``user_id, table_no, projection, bucket``."""
-    tables = [
-        F.struct(F.lit(table_no).cast("long"), dot_constant("features", axis))
-        for table_no, axis in axes.items()
-    ]
-    shape = "array<struct<table_no: bigint, projection: double>>"
-    projected = vectors.select("user_id", F.inline(F.array(*tables).cast(shape)))
+    tables = [F.struct(F.lit(table_no), constant_vector(axis)) for table_no, axis in axes.items()]
+    tables = F.array(*tables).cast("array<struct<table_no: bigint, axis: array<double>>>")
+    projection = dot("features", "axis", max(map(len, axes.values()), default=1))
+    projected = vectors.select("user_id", "features", F.inline(tables))
+    projected = projected.select("user_id", "table_no", projection.alias("projection"))
     return projected.withColumn("bucket", projection_bucket(F.col("projection"), bucket_length))
 
 

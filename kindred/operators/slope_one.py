@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kindred.functions.numeric import is_nonzero
+from kindred.functions.numeric import is_nonzero, ordered_pair
 from kindred.kernels.pair_totals import count
 from kindred.operators.cooccurrence import both_directions, pair_totals
 from kindred.operators.products import Matrix, best_products
@@ -126,15 +126,14 @@ def predict(requests: DataFrame, ratings: DataFrame, model: DataFrame) -> DataFr
     that brings most of them. Without any, the score is null.
     """
     requests = materialize(requests)
-    # Greater freq, then lower id, as one number: a struct would force a sort-based aggregation.
-    weight = F.expr(f"cast(freq AS decimal(17, 0)) * {2**64} - rated_item")
+    strongest_first = ordered_pair(-F.col("freq"), F.col("rated_item"))
     scores = (
         evidence(requests, ratings, model)
         .groupBy(*PAIR)
         .agg(
             (F.sum("vote") / F.sum("freq")).alias("score"),
             F.sum("freq").alias("support"),
-            F.max_by("rated_item", weight).alias("because_item"),
+            F.min_by("rated_item", strongest_first).alias("because_item"),
         )
     )
     return requests.join(scores, PAIR, "left").fillna({"support": 0})

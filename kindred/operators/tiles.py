@@ -11,17 +11,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.functions.hashing import every_slice, slice_of
+from kindred.kernels.arrays import Columns, bundle, unbundle
 from kindred.session import task_count
 
 # Values of either table in one tile.
 TILE_SIZE = 4_000_000
-# Rows that go to more tiles than this are copied by tasks that were sized for the copying.
-MAX_COPIES_IN_SCAN = 16
+# Up to this many tiles, the tasks that scan a table also bundle and copy its rows.
+MAX_TILES_IN_SCAN = 256
+COPIES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class Grid:
-    """Shards of a left table by blocks of a right one. Every shard meets every block in a tile."""
+    """Shards of a left table by blocks of a right one. Every shard meets every block in a tile.
+
+    Rows travel to their tiles in bundles, with one array per column, because a shuffle costs far
+    more per row than per byte.
+    """
 
     n_shards: int
     n_blocks: int
@@ -46,27 +52,45 @@ class Grid:
         return self.n_shards * self.n_blocks
 
     def shards(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add ``tile`` to left rows, copying each to all tiles of its key's shard."""
-        copies = self._copies(rows, self.n_blocks)
-        return self._numbered(copies, slice_of(self.n_shards, key), F.col("copy")).drop("copy")
+        """Bundles of left rows, each with every ``tile`` of its key's shard."""
+        bundles = self._bundled(rows, slice_of(self.n_shards, key), self.n_blocks)
+        return _with_tile(bundles, F.col("slice") * self.n_blocks + F.col("copy"))
 
     def blocks(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add ``tile`` to right rows, copying each to all tiles of its key's block."""
-        copies = self._copies(rows, self.n_shards)
-        return self._numbered(copies, F.col("copy"), slice_of(self.n_blocks, key)).drop("copy")
+        """Bundles of right rows, each with every ``tile`` of its key's block."""
+        bundles = self._bundled(rows, slice_of(self.n_blocks, key), self.n_shards)
+        return _with_tile(bundles, F.col("copy") * self.n_blocks + F.col("slice"))
 
     def crossings(self, rows: DataFrame, left_key: str, right_key: str) -> DataFrame:
-        """Add ``tile`` to rows that have both keys, and so concern a single tile."""
+        """Bundles of rows that have both keys, and so concern a single ``tile``."""
         shard, block = slice_of(self.n_shards, left_key), slice_of(self.n_blocks, right_key)
-        return self._numbered(rows, shard, block)
-
-    def _numbered(self, rows: DataFrame, shard: Column, block: Column) -> DataFrame:
-        return rows.withColumn("tile", shard * self.n_blocks + block)
-
-    def _copies(self, rows: DataFrame, n: int) -> DataFrame:
-        if n > MAX_COPIES_IN_SCAN:
-            rows = rows.repartition(math.ceil(self.n_tiles / 4), *rows.columns)
-        return rows.withColumn("copy", every_slice(n))
+        return _with_tile(self._bundled(rows, shard * self.n_blocks + block, 1), F.col("slice"))
+
+    def apply(
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        kernel: Callable[[Columns, Columns], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """Run ``kernel`` on the columns of each tile's left and right bundles."""
+
+        def run(left_bundles: pa.Table, right_bundles: pa.Table) -> pa.Table:
+            if not right_bundles.num_rows:
+                return pa.table({})
+            return kernel(unbundle(left_bundles), unbundle(right_bundles))
+
+        return map_tiles(left, right, self.n_tiles, run, schema)
+
+    def _bundled(self, rows: DataFrame, own_slice: Column, n_copies: int) -> DataFrame:
+        arrays = [f"`{name}` array<{kind}>" for name, kind in rows.dtypes]
+        sliced = rows.select(own_slice.alias("slice"), *rows.columns)
+        if self.n_tiles > MAX_TILES_IN_SCAN:
+            # A scan task has too few rows of each slice for a bundle, and too many to copy.
+            share = slice_of(math.ceil(n_copies / COPIES_PER_TASK), *rows.columns)
+            sliced = sliced.repartition(self.n_tiles // COPIES_PER_TASK, "slice", share)
+        bundles = sliced.mapInArrow(bundle, ", ".join(["slice int", *arrays]))
+        return bundles.withColumn("copy", every_slice(n_copies))
 
 
 def map_tiles(
@@ -83,3 +107,7 @@ def map_tiles(
 
     left, right = (side.repartitionById(n_tiles, "tile").groupBy("tile") for side in (left, right))
     return left.cogroup(right).applyInArrow(run, schema)
+
+
+def _with_tile(bundles: DataFrame, tile: Column) -> DataFrame:
+    return bundles.withColumn("tile", tile).drop("slice", "copy")

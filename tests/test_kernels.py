@@ -7,7 +7,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 
 from kindred.kernels import arrays, scoring, space
@@ -43,6 +43,7 @@ def test_best_cells(seed, k, is_mean, is_dense, per_target, skip_own):
     via, target = sparse_entries(rng, 10, 30, rng.random())
     strength, offset = rng.integers(1, 4, len(via)) / 1, rng.integers(-2, 3, len(via)) * is_mean / 1
     right = pa.table({"via": via, "target": target, "strength": strength, "offset": offset})
+    assume(left.num_rows and right.num_rows)
 
     totals, strengths = Counter(), Counter()
     onward = rows_of(right)
@@ -64,34 +65,34 @@ def test_best_cells(seed, k, is_mean, is_dense, per_target, skip_own):
         patch.object(arrays, "CHUNK_PRODUCTS", 200),
     ):
         right = right if is_mean else right.drop_columns("offset")
-        found = scoring.best_cells(left, right, k, per_target, skip_own)
+        found = scoring.best_cells(*map(arrays.columns_of, (left, right)), k, per_target, skip_own)
     assert_same_rows(found, [(*cell[:2][::flip], cell[2]) for cell in ranked(cells, k)])
 
 
 @examples
 @given(seeds, st.integers(1, 3))
-def test_pair_totals_over_slices(seed, n_slices):
+def test_each_pair_is_totalled_in_one_block(seed, n_blocks):
     rng = np.random.default_rng(seed)
     entries = [
-        {"group": g, "member": m, "value": rng.integers(9), "fresh": rng.random() < 0.6}
+        {"group_id": g, "member": m, "value": rng.integers(9), "fresh": rng.random() < 0.6}
         for g, m in zip(*sparse_entries(rng, 5, 12, rng.random()), strict=True)
     ]
     totals = defaultdict(lambda: np.zeros(2))
     for low, high in combinations(sorted(entries, key=lambda entry: entry["member"]), 2):
-        if low["group"] == high["group"] and (low["fresh"] or high["fresh"]):
+        if low["group_id"] == high["group_id"] and (low["fresh"] or high["fresh"]):
             totals[low["member"], high["member"]] += (1, low["value"] - high["value"])
 
-    sliced = [
-        {**entry, "slice": entry["member"] // 3 % n_slices, "other_slice": other}
-        for entry in entries
-        for other in range(n_slices)
-    ]
+    rows = [{"slice": 0, **entry} for entry in entries]
+    batches = [pa.RecordBatch.from_pylist(rows[n : n + 4]) for n in range(0, len(rows), 4)]
+    with patch.object(arrays, "BUNDLE_BYTES", 200):
+        bundles = list(arrays.bundle(iter(batches)))
     terms = {"n": count, "difference": lambda low, high: low["value"] - high["value"]}
-    batches = total_pairs(iter([pa.RecordBatch.from_pylist(sliced)]), terms)
-    found = defaultdict(lambda: np.zeros(2))
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        found[row["low"], row["high"]] += (row["n"], row["difference"])
-    assert_same_rows(*([(*pair, *sums) for pair, sums in t.items()] for t in (found, totals)))
+    found = []
+    for tile in range(n_blocks):
+        copies = (bundle.append_column("tile", pa.array([tile])) for bundle in bundles)
+        for batch in total_pairs(copies, terms, n_blocks):
+            found += rows_of(pa.table(batch))
+    assert_same_rows(found, [(*pair, *sums) for pair, sums in totals.items()])
 
 
 @examples

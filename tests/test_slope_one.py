@@ -43,8 +43,11 @@ def test_dropping_zero_pairs_changes_scores(table, drop_zero, scores):
     assert_same_rows(lists, ranked(scores, 10))
 
 
-def test_sliced_users_and_many_tiles_change_nothing(table, monkeypatch):
-    monkeypatch.setattr(slope_one, "pair_totals", partial(slope_one.pair_totals, slice_members=6))
+def test_a_large_user_and_many_tiles_change_nothing(table, monkeypatch):
+    in_small_tiles = partial(slope_one.pair_totals, tile_size=50, large_group=6)
+    monkeypatch.setattr(slope_one, "pair_totals", in_small_tiles)
+    monkeypatch.setattr("kindred.operators.cooccurrence.PAIRS_PER_TASK", 60)
+    monkeypatch.setattr("kindred.operators.tiles.MAX_TILES_IN_SCAN", 4)
     monkeypatch.setattr(slope_one, "best_products", partial(slope_one.best_products, tile_size=130))
     rng = Random(1)
     rows = [

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from kindred.graph.edges import undirected, users_of
 from kindred.kernels.graphs import label_components
-from kindred.operators.skew import broadcast_if_small
 from kindred.session import task_count
-from kindred.storage.scratch import Staged, materialize, stage
+from kindred.storage.scratch import Staged, broadcast_if_small, materialize, stage
 
 LINK = ["low", "high"]
 LINKS_PER_TASK = 2_000_000

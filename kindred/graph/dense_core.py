@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from kindred.kernels.graphs import follow_removals
 from kindred.operators.ratings import PAIR
-from kindred.operators.skew import broadcast_if_small
 from kindred.session import task_count
-from kindred.storage.scratch import Staged, stage
+from kindred.storage.scratch import Staged, broadcast_if_small, stage
 
 # Users and items with at most this many pairs to spare are the fringe, along which removals spread.
 FRINGE = 10

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from kindred.functions.hashing import every_slice, slice_of
 from kindred.operators.fixed_point import fixed_point
-from kindred.operators.skew import broadcast_if_small
 from kindred.session import task_count
-from kindred.storage.scratch import materialize, stage
+from kindred.storage.scratch import broadcast_if_small, materialize, stage
 
 DAMPING = 0.85
 # A user's outgoing edges travel together, in bundles of about this many at most.
@@ -43,7 +42,9 @@ def page_rank(
     bundles = stage(
         edges.withColumnRenamed("user_1", "id")
         .join(broadcast_if_small(users), "id")
-        .groupBy("id", slice_of(F.col("n_bundles"), "user_2").alias("bundle"))
+        .withColumn("bundle", slice_of(F.col("n_bundles"), "user_2"))
+        .repartition("id", "bundle")
+        .groupBy("id", "bundle")
         .agg(F.collect_list(link).alias("links"))
     )
     # Partitioned once and cached, the edges stay where they are and each step shuffles only ranks.

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from kindred.functions.numeric import rank_key
 from kindred.operators.blending import EDGE
 from kindred.operators.ranking import LIST_LENGTH, list_heads, top_k
-from kindred.operators.skew import broadcast_if_small, fan_out_join
-from kindred.storage.scratch import materialize, stage
+from kindred.operators.skew import fan_out_join
+from kindred.storage.scratch import broadcast_if_small, materialize, stage
 
 # A user with a longer list than this is a hub.
 LONG_LIST = 100

@@ -1,10 +1,12 @@
 """The least-squares steps of a factor model, for one shard of users or one block of items.
 
-Sums over all users, or over all items, travel in rows whose ``item_id`` is null.
+A shard's ratings come in bundles. Sums over all users, or over all items, travel in rows whose
+``item_id`` is null.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,12 +14,12 @@ import pyarrow as pa
 
 from kindred.kernels.arrays import (
     Columns,
-    columns_of,
     find,
     groups_of,
     matrix_of,
     rows_as_lists,
     stable_order,
+    unbundle,
 )
 from kindred.kernels.leaders import Leaders
 from kindred.kernels.scoring import BATCH_CELLS, RESULT, rule_out
@@ -41,13 +43,13 @@ class Objective(NamedTuple):
 
 def fit_users(ratings: pa.Table, items: pa.Table, goal: Objective) -> pa.Table:
     """``user_id, factors``: the best factors of a shard's users, given those of the items."""
-    users, _, factors = _solve_users(columns_of(ratings), items, goal)
+    users, _, factors = _solve_users(unbundle(ratings), items, goal)
     return pa.table({"user_id": users, "factors": rows_as_lists(factors)})
 
 
 def item_equations(ratings: pa.Table, items: pa.Table, goal: Objective) -> pa.Table:
     """``item_id, values``: a shard's part of each item's equations, after fitting its users."""
-    rows = columns_of(ratings)
+    rows = unbundle(ratings)
     _, user, factors = _solve_users(rows, items, goal)
     ids, item = np.unique(rows["item_id"], return_inverse=True)
     equations = np.zeros((len(ids) + 1, goal.rank, goal.rank + 1))
@@ -91,7 +93,7 @@ def best_items(users: Columns, items: Columns, k: int) -> pa.Table:
     return pa.table([user_ids[owner], target, score], schema=RESULT)
 
 
-def _solve_users(rows: Columns, items: pa.Table, goal: Objective):
+def _solve_users(rows: Columns, items: pa.Table, goal: Objective) -> tuple[np.ndarray, ...]:
     """The shard's user ids, each rating's place among them, and their factors."""
     items, common = _split_common(items)
     item = np.searchsorted(items["item_id"].to_numpy(), rows["item_id"])
@@ -104,7 +106,7 @@ def _solve_users(rows: Columns, items: pa.Table, goal: Objective):
 
 def _equations(
     owner: np.ndarray, other: np.ndarray, rating: np.ndarray, factors: np.ndarray, goal: Objective
-):
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield owners with equally many ratings and their equations, the right side as last column."""
     by_owner, counts = stable_order(owner), np.bincount(owner)
     starts = np.cumsum(counts) - counts

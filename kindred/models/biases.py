@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from kindred.operators.fixed_point import fixed_point
 from kindred.operators.ratings import PAIR
-from kindred.operators.skew import broadcast_if_small
-from kindred.storage.scratch import stage
+from kindred.storage.scratch import broadcast_if_small, stage
 
 # The weight of the squared biases: a bias counts as if it had this many neutral ratings.
 BIAS_PENALTY = 10.0

@@ -7,9 +7,11 @@ its users and sends each item a summary of fixed size, from whose sum the item's
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,18 +20,19 @@ from kindred.kernels import factors as kernel
 from kindred.kernels.factors import Objective
 from kindred.operators.products import CELL_SCHEMA
 from kindred.operators.ranking import LIST_LENGTH, top_k
-from kindred.operators.ratings import PAIR
-from kindred.operators.tiles import Grid, map_tiles
+from kindred.operators.ratings import PAIR, liked
+from kindred.operators.tiles import TILE_SIZE, Grid, map_tiles
 from kindred.session import task_count
 from kindred.storage.outputs import Output
-from kindred.storage.scratch import stage, stage_all
+from kindred.storage.scratch import materialize, stage, stage_all
 
-PREFERENCE = Objective(rank=16, penalty=1.0, implicit=True)
+PREFERENCE = Objective(rank=16, penalty=3.0, implicit=True)
 # How much more than an unrated pair a rated one weighs, per unit of log(1 + rating).
 CONFIDENCE = 15.0
-RATINGS_PER_SHARD = 4_000_000
 LEAST_RATINGS_PER_SHARD = 10_000
 EQUATIONS_PER_BLOCK = 100_000
+# An item's factors or equations. Sums that are common to all items have a null id.
+VALUES_SCHEMA = "item_id bigint, values array<double>"
 
 
 @dataclass(frozen=True)
@@ -65,45 +68,53 @@ class Factors:
         return top_k(cells.toDF(*PAIR, "score"), ["user_id"], [F.desc("score"), "item_id"], k)
 
 
-def fit_preferences(totals: DataFrame, sweeps: int = 8) -> Factors:
+def fit_preferences(totals: DataFrame, sweeps: int = 5) -> Factors:
     """Factors of who likes what, from the summed ratings above zero."""
-    liked = totals.where(F.col("rating") > 0).withColumn("rating", CONFIDENCE * F.log1p("rating"))
-    return fit_factors(liked, PREFERENCE, sweeps)
+    weighted = liked(totals).withColumn("rating", CONFIDENCE * F.log1p("rating"))
+    return fit_factors(weighted, PREFERENCE, sweeps)
 
 
 def fit_factors(
-    ratings: DataFrame, goal: Objective, sweeps: int, ratings_per_shard: int = RATINGS_PER_SHARD
+    ratings: DataFrame, goal: Objective, sweeps: int, ratings_per_shard: int = TILE_SIZE
 ) -> Factors:
     """Fit factors to ``user_id, item_id, rating``, which has one row per pair."""
     spark = ratings.sparkSession
     staged = stage(ratings.select(*PAIR, "rating"))
     n_shards = task_count(spark, staged.n_rows, ratings_per_shard, LEAST_RATINGS_PER_SHARD)
-    shards = staged.rows.withColumn("tile", slice_of(n_shards, "user_id"))
-    wanted = stage(shards.select("item_id", "tile").distinct())
-    n_blocks = task_count(spark, wanted.n_rows, EQUATIONS_PER_BLOCK)
-    is_common = F.col("item_id").isNull()
-    schema = "item_id bigint, values array<double>"
-
-    def in_shards(items: DataFrame, step, result_schema: str) -> DataFrame:
-        common = items.where(is_common).withColumn("tile", every_slice(n_shards))
-        routed = items.join(wanted.rows, "item_id").unionByName(common)
-        return map_tiles(shards, routed, n_shards, partial(step, goal=goal), result_schema)
-
-    items = stage(_first_guess(wanted.rows.select("item_id").distinct(), goal.rank))
-    for _ in range(sweeps):
-        blocks = F.when(is_common, F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-        blocks = blocks.otherwise(F.array(slice_of(n_blocks, "item_id")))
-        fitted = (
-            in_shards(items.rows, kernel.item_equations, schema)
-            .withColumn("block", F.explode(blocks))
-            .repartitionById(n_blocks, "block")
-            .groupBy("block")
-            .applyInArrow(lambda parts: kernel.fit_items(parts, goal), schema)
-        )
-        previous, items = items, stage(fitted)
-        previous.drop()
-    users = in_shards(items.rows, kernel.fit_users, "user_id bigint, factors array<double>")
-    return Factors(users, items.rows.where(~is_common).toDF("item_id", "factors"))
+    shard = slice_of(n_shards, "user_id").alias("tile")
+    routes = stage(staged.rows.select("item_id", shard).distinct())
+    n_blocks = task_count(spark, routes.n_rows, EQUATIONS_PER_BLOCK)
+    # Every sweep reads these; a lost executor's share is bundled again from the written table.
+    shards = Grid(n_shards, 1).shards(staged.rows, "user_id").persist()
+
+    def in_shards(items: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
+        """Run a step on each shard, with the items that it has ratings for."""
+        common = items.where(F.isnull("item_id")).withColumn("tile", every_slice(n_shards))
+        routed = items.join(routes.rows, "item_id").unionByName(common)
+        return map_tiles(shards, routed, n_shards, partial(step, goal=goal), schema)
+
+    try:
+        items = stage(_first_guess(routes.rows.select("item_id").distinct(), goal.rank))
+        for _ in range(sweeps):
+            equations = in_shards(items.rows, kernel.item_equations, VALUES_SCHEMA)
+            previous, items = items, stage(_solve_items(equations, goal, n_blocks))
+            previous.drop()
+        users = in_shards(items.rows, kernel.fit_users, "user_id bigint, factors array<double>")
+        item_factors = items.rows.dropna(subset="item_id").toDF("item_id", "factors")
+        return Factors(materialize(users), item_factors)
+    finally:
+        shards.unpersist()
+
+
+def _solve_items(equations: DataFrame, goal: Objective, n_blocks: int) -> DataFrame:
+    """Sum and solve the equations in blocks of items. Every block needs the common sums."""
+    all_blocks = F.sequence(F.lit(0), F.lit(n_blocks - 1))
+    own_block = F.array(slice_of(n_blocks, "item_id"))
+    block = F.explode(F.when(F.isnull("item_id"), all_blocks).otherwise(own_block))
+    blocks = equations.withColumn("block", block).repartitionById(n_blocks, "block")
+    return blocks.groupBy("block").applyInArrow(
+        lambda parts: kernel.fit_items(parts, goal), VALUES_SCHEMA
+    )
 
 
 def _first_guess(items: DataFrame, rank: int) -> DataFrame:

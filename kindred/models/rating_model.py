@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from kindred.kernels.factors import Objective
 from kindred.models.factors import Factors, fit_factors
 from kindred.operators.ratings import PAIR
-from kindred.operators.skew import broadcast_if_small
 from kindred.storage.outputs import Output
-from kindred.storage.scratch import stage
+from kindred.storage.scratch import broadcast_if_small, stage
 
 TASTE = Objective(rank=8, penalty=0.15, implicit=False)
 # A bias counts as if it had this many neutral ratings.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kindred.functions.times import DAY, HOUR, MINUTE, period_of
 from kindred.operators.ratings import PAIR, is_usable_rating
 from kindred.operators.windows import OrderedGroups
+from kindred.storage.scratch import materialize
 
 # A longer pause ends a visit.
 SESSION_GAP = 30 * MINUTE
@@ -79,7 +80,7 @@ def with_hits(impressions: DataFrame, marks: DataFrame) -> DataFrame:
     hit = (F.col("last") >= shown) | (F.col("next_first") < shown + HIT_WINDOW)
     return (
         impressions.withColumn("period", hit_period())
-        .join(marks, MARK_KEY, "left")
+        .join(materialize(marks), MARK_KEY, "left")
         .select(*impressions.columns, F.coalesce(hit, F.lit(False)).alias("hit"))
     )
 

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from kindred.kernels.pair_totals import count
 from kindred.operators.cooccurrence import pair_totals
-from kindred.operators.skew import broadcast_if_small
-from kindred.storage.scratch import materialize, stage
+from kindred.storage.scratch import broadcast_if_small, materialize, stage
 
 
 def association_rules(

@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kindred.kernels.pair_totals import Term, total_pairs
-from kindred.operators.skew import broadcast_if_small
 from kindred.operators.tiles import TILE_SIZE, Grid
 from kindred.session import task_count
-from kindred.storage.scratch import stage
+from kindred.storage.scratch import broadcast_if_small, stage
 
 # Larger groups get tiles of their own, with as many blocks as their many pairs call for.
 LARGE_GROUP = 1_000

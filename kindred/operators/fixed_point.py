@@ -30,29 +30,29 @@ def fixed_point(
     from that mix of the latest results whose changes cancel best. The mix needs only a few dot
     products, which are taken while the step's table is written.
     """
-    state, guess = stage(start), "base"
+    # Results move one place back in every step, so all steps share their generated code.
+    history = [f"{name}_{age}" for age in range(MEMORY) for name in ("result", "change")]
+    newest = ["base + coalesce(total, 0)", "base + coalesce(total, 0) - value"]
+    aged = [f"{old} AS {new}" for old, new in zip(newest + history, history, strict=False)]
+    dots = F.array(*[F.expr(f"sum(change_0 * change_{age})") for age in range(MEMORY)])
+    worst = F.expr(f"coalesce(max(abs(change_0) - abs(result_0) * {NOISE}), 0)")
+
+    state = stage(start)
+    rows = state.rows.selectExpr("*", "base AS value", *[f"0D AS {name}" for name in history])
     products = np.zeros((MEMORY, MEMORY))
-    for step in range(MAX_STEPS):
-        slot, slots = step % MEMORY, range(min(step + 1, MEMORY))
-        kept = [f"{name}_{n}" for n in slots if n != slot for name in ("value", "change")]
-        terms = spread(state.rows.selectExpr(*start.columns, f"{guess} AS value"))
-        totals = terms.toDF("id", "term").groupBy("id").agg(F.sum("term").alias("total"))
-        value = "base + coalesce(total, 0)"
-        rows = state.rows.join(totals.hint("shuffle_hash"), "id", "left").selectExpr(
-            *start.columns,
-            *kept,
-            f"{value} AS value_{slot}",
-            f"{value} - ({guess}) AS change_{slot}",
-        )
-        dots = ", ".join(f"sum(change_{slot} * change_{n})" for n in slots)
-        worst = f"coalesce(max(abs(change_{slot}) - abs(value_{slot}) * {NOISE}), 0)"
-        previous, state = state, stage(rows, dots=F.expr(f"array({dots})"), worst=F.expr(worst))
+    for step in range(1, MAX_STEPS + 1):
+        terms = spread(rows.select(*start.columns, "value")).toDF("id", "term")
+        totals = terms.groupBy("id").agg(F.sum("term").alias("total")).hint("shuffle_hash")
+        rows = rows.join(totals, "id", "left").selectExpr(*start.columns, *aged)
+        previous, state = state, stage(rows, dots=dots, worst=worst)
         previous.drop()
         if state.figures["worst"] <= tolerance:
-            return state.rows.selectExpr("id", f"value_{slot} AS value")
-        products[slot, slots] = products[slots, slot] = list(state.figures["dots"])
-        weights = _best_mix(products[: len(slots), : len(slots)])
-        guess = " + ".join(f"{double_sql(weight)} * value_{n}" for n, weight in enumerate(weights))
+            return state.rows.selectExpr("id", "result_0 AS value")
+        products = np.roll(products, 1, axis=(0, 1))
+        products[0, :] = products[:, 0] = list(state.figures["dots"])
+        weights = enumerate(_best_mix(products[:step, :step]))
+        guess = " + ".join(f"{double_sql(weight)} * result_{age}" for age, weight in weights)
+        rows = state.rows.selectExpr("*", f"{guess} AS value")
     raise RuntimeError(f"no convergence within {MAX_STEPS} steps")
 
 

@@ -15,9 +15,8 @@ from kindred.operators.cooccurrence import both_directions, pair_totals
 from kindred.operators.products import Matrix, best_products
 from kindred.operators.ranking import LIST_LENGTH, top_k
 from kindred.operators.ratings import HOT_ITEMS, PAIR, liked, without_hot_items
-from kindred.operators.skew import broadcast_if_small
 from kindred.session import concurrently
-from kindred.storage.scratch import materialize, stage, stage_all
+from kindred.storage.scratch import broadcast_if_small, materialize, stage, stage_all
 
 
 def similar_items(totals: DataFrame, k: int = LIST_LENGTH, min_shared: int = 2) -> DataFrame:

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from kindred.operators.ranking import LIST_LENGTH, top_k
 from kindred.operators.ratings import HOT_ITEMS, PAIR, hot_items, liked
-from kindred.operators.skew import broadcast_if_small
 from kindred.operators.windows import OrderedGroups
-from kindred.storage.scratch import Staged, materialize, stage
+from kindred.storage.scratch import Staged, broadcast_if_small, materialize, stage
 
 
 def from_popularity(

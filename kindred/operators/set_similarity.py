@@ -19,9 +19,9 @@ from kindred.kernels.pair_totals import count
 from kindred.operators.cooccurrence import both_directions, pair_totals
 from kindred.operators.ranking import LIST_LENGTH, top_k
 from kindred.operators.set_keys import minhash_keys, prefix_keys
-from kindred.operators.skew import broadcast_if_small, fan_out_join
+from kindred.operators.skew import fan_out_join
 from kindred.session import concurrently, task_count
-from kindred.storage.scratch import Staged, materialize, stage
+from kindred.storage.scratch import Staged, broadcast_if_small, materialize, stage
 
 # Users are neighbours if the similarity of their item sets is strictly above this.
 JACCARD_THRESHOLD = 0.5

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""A many-to-many join that stays balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -9,22 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kindred.functions.hashing import every_slice, slice_of
-from kindred.session import MAX_BROADCAST_ROWS, task_count
-from kindred.storage.scratch import Staged, stage
+from kindred.session import task_count
+from kindred.storage.scratch import Staged, broadcast_if_small, stage
 
 # A key is hot, and is split, when it would produce more joined rows than this.
 ROWS_PER_CELL = 250_000
 JOINED_ROWS_PER_TASK = 5_000_000
 
 
-def broadcast_if_small(table: Staged) -> DataFrame:
-    """A narrow lookup table, marked for broadcast if its counted size allows.
-
-    Otherwise the join shuffles, and adaptive execution splits the other side's hot partitions.
-    """
-    return F.broadcast(table.rows) if table.n_rows <= MAX_BROADCAST_ROWS else table.rows
-
-
 def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """The inner join on ``key``, balanced by the size of its output; see ``FanOut``."""
     return FanOut.measure(left, right, key).join()

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from kindred.functions.times import utc_date, utc_hour
 from kindred.operators.ranking import LIST_LENGTH, best_items
 from kindred.operators.ratings import PAIR
-from kindred.operators.skew import broadcast_if_small
 from kindred.operators.windows import OrderedGroups
 from kindred.session import concurrently
-from kindred.storage.scratch import Staged, stage
+from kindred.storage.scratch import Staged, broadcast_if_small, stage
 
 # The basket values at which the second, third and fourth value band begin.
 VALUE_BANDS = (50, 100, 200)

@@ -30,8 +30,6 @@ RECOMMENDED_SETTINGS = {
 
 # Below this many rows a task costs more to start than to run.
 LEAST_ROWS_PER_TASK = 2_000
-# A table of a few numeric columns is broadcast up to this many rows, and shuffled beyond.
-MAX_BROADCAST_ROWS = 1_000_000
 
 
 def session_builder(app_name: str) -> SparkSession.Builder:

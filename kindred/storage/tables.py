@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kindred.session import MAX_BROADCAST_ROWS
 from kindred.storage.outputs import Output, Part
+from kindred.storage.scratch import MAX_BROADCAST_ROWS, broadcast_if_small, stage
 
 # A table is compacted when it has this many parts.
 MAX_PARTS = 12
@@ -111,11 +111,12 @@ class MergedTable(BatchTable):
         self.append(batch_id, self._fold(rows))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """One row per key; with ``matching``, a table of some key columns, only for its values."""
+        """One row per key; with ``matching``, distinct values of key columns, only for those."""
         parts = self._parts(before)
         rows = self._scan(parts)
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "semi").select(rows.columns)
+        if parts and matching is not None:
+            wanted = broadcast_if_small(stage(matching))
+            rows = rows.join(wanted, matching.columns, "semi").select(rows.columns)
         return self._fold(rows) if len(parts) > 1 else rows
 
     def read_touched(self, batch_id: int) -> DataFrame:

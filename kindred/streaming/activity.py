@@ -24,9 +24,8 @@ from kindred.operators.activity import (
 )
 from kindred.operators.ranking import top_k
 from kindred.operators.ratings import HOT_ITEMS, PAIR, is_usable_rating
-from kindred.operators.skew import broadcast_if_small
 from kindred.session import concurrently
-from kindred.storage.scratch import materialize, stage
+from kindred.storage.scratch import broadcast_if_small, materialize, stage
 from kindred.storage.tables import BatchTable, EventLog, MergedTable, UpsertTable
 from kindred.streaming.live_table import LiveTable
 
@@ -65,8 +64,7 @@ class WeeklyHotItems(LiveTable):
         known = self.days.read(before=batch_id).where(F.col("day").between(first, last))
         self.counts.append(batch_id, _new_raters(arrived, known.join(arrived, PAIR, "semi")))
 
-        touched = self.counts.read_batch(batch_id).select("start")
-        counts = self.counts.read(matching=touched).where(F.col("start").between(first, last))
+        counts = self.counts.read().where(F.col("start").between(first, last))
         order = [F.desc("n_raters"), "item_id"]
         self.result.upsert(batch_id, top_k(counts, ["start"], order, self.hot_n))
 
@@ -169,7 +167,7 @@ class HitRates(LiveTable):
             lambda: self.marks.append(batch_id, like_marks(batch)),
         )
         candidates = materialize(arrived.unionByName(self._still_waiting(batch_id)))
-        marks = self.marks.read(matching=candidates.select(MARK_KEY))
+        marks = self.marks.read(matching=candidates.select(MARK_KEY).distinct())
         self.hits.append(batch_id, with_hits(candidates, marks).where("hit"))
 
         news = arrived.unionByName(self.hits.read_batch(batch_id), allowMissingColumns=True)

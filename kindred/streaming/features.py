@@ -20,6 +20,7 @@ from kindred.operators.features import (
 )
 from kindred.session import concurrently
 from kindred.sources.blocks import ACTIVE_BLOCKS
+from kindred.storage.scratch import materialize
 from kindred.storage.tables import BatchTable, MergedTable, UpsertTable, newest_by
 from kindred.streaming.live_table import LiveTable
 
@@ -106,7 +107,7 @@ class FeatureHistory(LiveTable):
             lambda: self.rejects.append(batch_id, unusable_updates(batch)),
             lambda: self.readings.merge(batch_id, usable_updates(batch)),
         )
-        touched = self.readings.read_batch(batch_id).select(*USER_BLOCK)
+        touched = materialize(self.readings.read_batch(batch_id).select(*USER_BLOCK).distinct())
         versions = cut_versions(self.readings.read(matching=touched))
         self.result.replace(batch_id, self.result.read(matching=touched), versions)
 

@@ -31,7 +31,7 @@ class LiveSlopeOne(LiveTable):
     def update(self, batch_id: int, batch: DataFrame) -> None:
         self.ratings.merge(batch_id, batch)
         arrived = self.ratings.read_batch(batch_id)
-        stored = self.ratings.read(before=batch_id, matching=arrived.select("user_id"))
+        stored = self.ratings.read(before=batch_id, matching=arrived.select("user_id").distinct())
         current = (
             stored.withColumn("old_rating", F.col("rating"))
             .unionByName(arrived, allowMissingColumns=True)

@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 
 from kindred.operators.ranking import most_similar
 from kindred.operators.ratings import rated_pairs
-from kindred.operators.skew import broadcast_if_small
 from kindred.plans import similarity, slope_one
 from kindred.plans.common import read_events, read_vectors
-from kindred.session import MAX_BROADCAST_ROWS
 from kindred.sources.tables import read_table
 from kindred.sources.text import read_ratings
 from kindred.storage import scratch
-from kindred.storage.scratch import Staged, write_parquet
+from kindred.storage.scratch import MAX_BROADCAST_ROWS, Staged, broadcast_if_small, write_parquet
 
 
 @pytest.fixture

@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Loops and streams repeat more plans than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Tiles are bounded already, and measuring an Arrow batch after each row triples its cost.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One row of state per user outgrows the heap, where the default provider keeps it.

@@ -60,8 +60,9 @@ def test_best_cells(seed, k, is_mean, is_dense, per_target, skip_own):
         if cell not in own and (is_mean or total > 0)
     ]
 
+    small_steps = {"STRIP_CELLS": 200, "BATCH_CELLS": 60, "GATHER_CELLS": 100}
     with (
-        patch.multiple(scoring, DENSE_ADVANTAGE=10**6 * is_dense, STRIP_CELLS=200, BATCH_CELLS=150),
+        patch.multiple(scoring, DENSE_ADVANTAGE=10**6 * is_dense, **small_steps),
         patch.object(arrays, "CHUNK_PRODUCTS", 200),
     ):
         right = right if is_mean else right.drop_columns("offset")

@@ -2,7 +2,8 @@
 
 A self-join would emit and shuffle one row per pair and group. Here the totals are a sparse matrix
 product, cut into tiles: a task takes a shard of the groups and a block of the lower members, and
-emits one partial total per distinct pair.
+emits one partial total per distinct pair. A group stays within one shard; one that outgrew a shard
+would have trillions of pairs, which no table could hold either.
 """
 
 from __future__ import annotations

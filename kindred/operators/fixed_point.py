@@ -42,7 +42,7 @@ def fixed_point(
     products = np.zeros((MEMORY, MEMORY))
     for step in range(1, MAX_STEPS + 1):
         terms = spread(rows.select(*start.columns, "value")).toDF("id", "term")
-        totals = terms.groupBy("id").agg(F.sum("term").alias("total")).hint("shuffle_hash")
+        totals = terms.groupBy("id").agg(F.sum("term").alias("total")).hint("merge")
         rows = rows.join(totals, "id", "left").selectExpr(*start.columns, *aged)
         previous, state = state, stage(rows, dots=dots, worst=worst)
         previous.drop()

@@ -102,38 +102,40 @@ def similar_sets(
     """
     if not 0 <= threshold < 1:
         raise ValueError("the threshold must be at least 0 and below 1")
-    make_keys = _KEY_SCHEMES[method]
     limit = Fraction(threshold).limit_denominator(1_000_000)
     sets = sets.select("user_id", "item_id")
     raters = stage(sets.groupBy("item_id").agg(F.count("*").alias("n_raters")))
     # No set is larger than the assortment, so a small assortment spares the count per user.
-    sizes = _sizes_if_oversized(sets, max_array_items) if raters.n_rows > max_array_items else None
-    ordinary = sets
-    if sizes is not None:
-        oversized = stage(sizes.where(F.col("size") > max_array_items).select("user_id"))
-        ordinary = sets.join(broadcast_if_small(oversized), "user_id", "anti")
-
-    by_user = _rarest_first(ordinary, raters)
+    if raters.n_rows <= max_array_items:
+        return _search_arrays(sets, raters, limit, method)
+    # These are the sets that are oversized or could resemble one that is.
+    sizes = sets.groupBy("user_id").agg(F.count("*").alias("size"))
+    large = materialize(sizes.where(F.col("size") > max_array_items * threshold))
+    oversized = stage(large.where(F.col("size") > max_array_items).select("user_id"))
+    if not oversized.n_rows:
+        return _search_arrays(sets, raters, limit, method)
+
+    ordinary = sets.join(broadcast_if_small(oversized), "user_id", "anti")
+    found = _search_arrays(ordinary, raters, limit, method)
+    repeats = found.members.where(F.col("user_id") != F.col("set_id"))
+    overlaps = _oversized_overlaps(sets, large.join(repeats, "user_id", "anti"), max_array_items)
+    members = found.members.union(oversized.rows.select("user_id", "user_id"))
+    return SimilarSets(members, found.pairs.union(materialize(_above(overlaps, limit))))
+
+
+def _search_arrays(sets: DataFrame, raters: Staged, limit: Fraction, method: Method) -> SimilarSets:
+    """The search among sets that are small enough to be gathered into arrays."""
+    by_user = _rarest_first(sets, raters)
     distinct = _distinct_sets(by_user)
-    members = _members(by_user.rows, distinct)
-    if sizes is not None:
-        members = members.union(oversized.rows.select("user_id", "user_id"))
-
-    def find_pairs() -> DataFrame:
-        keys = materialize(make_keys(distinct, limit).drop("items", "n_users"))
-        overlaps = _count_overlaps(_candidates(keys, limit), distinct)
-        if sizes is not None:
-            ids = distinct.select(F.col("set_id").alias("user_id")).union(oversized.rows)
-            large = sizes.where(F.col("size") > max_array_items * threshold).join(ids, "user_id")
-            overlaps = overlaps.union(_oversized_overlaps(sets, large, max_array_items))
-        return materialize(_above(overlaps, limit))
 
-    return SimilarSets(*concurrently(sets.sparkSession, lambda: materialize(members), find_pairs))
+    def find_members() -> DataFrame:
+        return materialize(_members(by_user.rows, distinct))
 
+    def find_pairs() -> DataFrame:
+        keys = materialize(_KEY_SCHEMES[method](distinct, limit).drop("items", "n_users"))
+        return materialize(_above(_count_overlaps(_candidates(keys, limit), distinct), limit))
 
-def _sizes_if_oversized(sets: DataFrame, max_array_items: int) -> DataFrame | None:
-    sizes = stage(sets.groupBy("user_id").agg(F.count("*").alias("size")), largest=F.max("size"))
-    return sizes.rows if sizes.figures["largest"] > max_array_items else None
+    return SimilarSets(*concurrently(sets.sparkSession, find_members, find_pairs))
 
 
 def _rarest_first(sets: DataFrame, raters: Staged) -> Staged:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from kindred.session import task_count
 from kindred.sources.tables import SCHEMAS, read_table, table_path
@@ -38,13 +39,12 @@ def replay_table(
 ) -> DataFrame:
     """A stored feed as a stream of several batches, for a backfill.
 
-    A table of many files is streamed where it lies. One of too few is first cut into files along
-    its first column, which is the order of arrival.
+    A table of many files is streamed where it lies; one of too few is first cut into more.
     """
     table = read_table(spark, data_dir, name)
     folder, n_files = table_path(data_dir, name), len(table.inputFiles())
     if n_files < n_batches:
-        folder = scratch_files(spark, _in_order(table, n_batches).write.parquet)
+        folder = scratch_files(spark, _in_files(table, n_batches).parquet)
         n_files = _date_by_name(Folder(spark, folder))
     return stream_table(spark, folder, name, max(1, math.ceil(n_files / n_batches)))
 
@@ -56,17 +56,20 @@ def replay_lines(lines: DataFrame, n_batches: int = REPLAY_BATCHES) -> DataFrame
     return stream_lines(lines.sparkSession, folder, max(1, math.ceil(n_files / n_batches)))
 
 
-def restore_folder(lines: DataFrame, least_files: int = 1) -> str:
-    """Write a table of ``line_no, raw_line`` back to a scratch folder of text files, in order."""
-    ordered = _in_order(lines.select("line_no", "raw_line"), least_files)
-    text = ordered.sortWithinPartitions("line_no").select("raw_line")
-    return scratch_files(lines.sparkSession, text.write.text)
+def restore_folder(lines: DataFrame, n_batches: int = 1) -> str:
+    """Write a table's ``raw_line`` values to a scratch folder of text files, one line each.
+
+    A line break or byte-order mark inside a value is replaced, since a reader would act on it.
+    """
+    text = lines.select(F.regexp_replace("raw_line", "[\r\n\ufeff]", "\ufffd"))
+    return scratch_files(lines.sparkSession, _in_files(text, n_batches).text)
 
 
-def _in_order(table: DataFrame, n_batches: int) -> DataFrame:
+def _in_files(table: DataFrame, n_batches: int) -> DataFrameWriter:
+    """A writer that gives every batch enough files for the cores, without shuffling the rows."""
     batch_rows = table.count() / n_batches
     per_batch = task_count(table.sparkSession, batch_rows, ROWS_PER_FILE, LEAST_ROWS_PER_FILE)
-    return table.repartitionByRange(n_batches * per_batch, table.columns[0])
+    return table.write.option("maxRecordsPerFile", math.ceil(batch_rows / per_batch))
 
 
 def _date_by_name(folder: Folder) -> int:

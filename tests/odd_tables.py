@@ -47,6 +47,9 @@ ODD_LINES = [
     "1|2|3d",
     '"1"|2|3',
     "1\t|2|3",
+    "1|2|3\r",
+    "1|2|3\n4|5|6",
+    "\ufeff1|2|3",
     "１|2|3",
     "1｜2｜3",
     "1234567890123456789|2|3",

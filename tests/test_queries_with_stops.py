@@ -1,6 +1,6 @@
 """Live tables reach the same result whatever the batches hold and wherever a run is stopped.
 
-The rows are dealt to three files at random, so that copies and late rows cross batches. During the
+Feeds are dealt to three files at random, so that copies and late rows cross batches. During the
 second batch the run is stopped after every single commit, and started again from its folder alone.
 """
 
@@ -15,8 +15,8 @@ from kindred.operators import slope_one
 from kindred.operators.ratings import hot_items, rated_pairs
 from kindred.plans import live, ratings
 from kindred.plans.common import read_edges, read_events
-from kindred.sources.streams import stream_lines, stream_table
-from kindred.sources.tables import table_path
+from kindred.sources.streams import replay_lines, stream_table
+from kindred.sources.tables import read_table, table_path
 from kindred.storage.scratch import new_work_folder
 from kindred.storage.tables import BatchTable
 from kindred.streaming.activity import HitRates, UserSessions, WeeklyHotItems
@@ -35,13 +35,7 @@ def shuffled_stream(spark, data_dir, name):
     folder.mkdir()
     order = np.random.default_rng(3).permutation(len(rows))
     for number, places in enumerate(np.array_split(order, 3)):
-        if name == "rating_lines":
-            lines = rows.take(places)["raw_line"].to_pylist()
-            (folder / f"{number}.txt").write_text("".join(f"{line}\n" for line in lines), "utf-8")
-        else:
-            pq.write_table(rows.take(places), folder / f"{number}.parquet")
-    if name == "rating_lines":
-        return stream_lines(spark, str(folder), files_per_batch=1)
+        pq.write_table(rows.take(places), folder / f"{number}.parquet")
     return stream_table(spark, str(folder), name, files_per_batch=1)
 
 
@@ -92,7 +86,7 @@ def of_updates(table_class):
 
 
 def rating_totals(spark, data_dir):
-    table = with_stops(RatingTotals, shuffled_stream(spark, data_dir, "rating_lines"))
+    table = with_stops(RatingTotals, replay_lines(read_table(spark, data_dir, "rating_lines")))
     assert table.rejects.read().count() == ratings.rating_line_rejects(spark, data_dir).count()
     return table.read()
 

@@ -8,20 +8,29 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from typing import get_args
+from functools import partial
+from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kindred.jobs import loading, recall, similarity, till
+from kindred.jobs import feeds, loading, recall, similarity, till
 from kindred.plans.catalog import named_queries
 from kindred.session import session_builder
 from kindred.storage.outputs import Output
 from kindred.storage.scratch import scratch_scope
 
+QueryName = Literal[*named_queries()]
 
-def query(spark: SparkSession, name: str, tables: str, output: str) -> DataFrame:
-    """Run a named query on a folder of input tables, and publish its result as Parquet."""
-    return Output(spark, output).publish(named_queries()[name](spark, tables))
+
+def query(spark: SparkSession, name: QueryName, tables: str, output: str) -> DataFrame:
+    """Run a named query on a folder of input tables, and publish its result as Parquet.
+
+    Whatever else the query stores, such as a model or text folders, goes to ``_stored``.
+    """
+    run = named_queries()[name]
+    if "output" in inspect.signature(run).parameters:
+        run = partial(run, output=f"{output}/_stored")
+    return Output(spark, output).publish(run(spark, tables))
 
 
 JOBS = (
@@ -38,6 +47,7 @@ JOBS = (
     loading.assemble_features,
     till.derive_ratings,
     till.derive_features,
+    feeds.catch_up,
     query,
 )
 
@@ -67,16 +77,12 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     _, *parameters = inspect.signature(job, eval_str=True).parameters.values()
     for parameter in parameters:
         flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+        is_choice = get_origin(parameter.annotation) is Literal
+        choices = get_args(parameter.annotation) if is_choice else None
         if default is parameter.empty:
-            choices = named_queries() if parameter.name == "name" else None
             command.add_argument(flag, required=True, choices=choices)
         elif default is None:
             command.add_argument(flag)
         elif isinstance(default, int | float | str):
-            command.add_argument(
-                flag,
-                type=type(default),
-                default=default,
-                choices=get_args(parameter.annotation) or None,
-                help=f"default: {default}",
-            )
+            described = {"type": type(default), "choices": choices, "help": f"default: {default}"}
+            command.add_argument(flag, default=default, **described)

@@ -26,17 +26,17 @@ def constant_vector(values: Iterable[float]) -> Column:
 
 def dot(left: str, right: str, width: int) -> Column:
     """The dot product of two array columns."""
-    return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(width)))
+    return _total(f"{left}[{i}] * {right}[{i}]" for i in range(width))
 
 
 def dot_constant(vector: str, weights: Iterable[float]) -> Column:
     """The dot product of an array column with constant weights."""
-    return F.expr(" + ".join(f"{vector}[{i}] * {double_sql(w)}" for i, w in enumerate(weights)))
+    return _total(f"{vector}[{i}] * {double_sql(w)}" for i, w in enumerate(weights))
 
 
 def euclidean_distance(left: str, right: str, width: int) -> Column:
     """The Euclidean distance between two array columns."""
-    return F.sqrt(F.expr(" + ".join(f"pow({left}[{i}] - {right}[{i}], 2)" for i in range(width))))
+    return F.sqrt(_total(f"pow({left}[{i}] - {right}[{i}], 2)" for i in range(width)))
 
 
 def mean_vector(vector: str, width: int) -> Column:
@@ -58,3 +58,7 @@ def sparse_ml_vector(size: str, indices: str, values: str) -> Column:
     )
     text = F.to_json(F.struct(stored_form.alias("vector")))
     return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+
+
+def _total(terms: Iterable[str]) -> Column:
+    return F.expr(" + ".join(terms) or "0D")

@@ -17,10 +17,12 @@ def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     ends = np.concatenate([edges["low"], edges["high"]])
     nodes, first, end = np.unique(ends, return_index=True, return_inverse=True)
     lots = np.concatenate([edges["low_lot"], edges["high_lot"]])[first]
+    # From here on a node goes by its place in the order of lots.
     by_lot = np.argsort(lots, kind="stable")
     low, high = np.argsort(by_lot)[end].reshape(2, -1)
     root = np.arange(len(nodes))
     while len(low):
+        # Hang each root under the least root linked to it, flatten the trees, drop inner links.
         np.minimum.at(root, np.maximum(low, high), np.minimum(low, high))
         while not np.array_equal(further := root[root], root):
             root = further
@@ -39,15 +41,16 @@ def follow_removals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     node = np.concatenate([user, len(users) + item])
     spare = np.zeros(len(users) + len(items), np.int64)
     spare[node] = np.concatenate([pairs["user_spare"], pairs["item_spare"]])
+    # Users and items are numbered together; partner lists each node's other ends, node by node.
     by_node = np.argsort(node, kind="stable")
     partner = np.roll(node, len(user))[by_node]
     bounds = np.searchsorted(node[by_node], np.arange(len(spare) + 1))
     falling = np.flatnonzero(spare < 0).tolist()
     while falling:
         gone = falling.pop()
-        bereft = partner[bounds[gone] : bounds[gone + 1]]
-        spare[bereft] -= 1
-        falling += bereft[spare[bereft] == -1].tolist()
+        affected = partner[bounds[gone] : bounds[gone + 1]]
+        spare[affected] -= 1
+        falling += affected[spare[affected] == -1].tolist()
     out = np.flatnonzero(spare < 0)
     columns = [out < len(users), np.concatenate([users, items])[out]]
     yield pa.record_batch(columns, names=["is_user", "id"])

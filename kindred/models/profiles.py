@@ -56,7 +56,8 @@ def fit_segments(vectors: DataFrame, k: int = N_SEGMENTS) -> tuple[ProfileModel,
     scaled = materialize(scaling.apply(vectors))
     centres = np.zeros((1, max(len(scaling.means), 1)))
     if any(scaling.deviations):
-        model = KMeans(k=k, seed=1, maxIter=25, tol=0.01).fit(_for_ml(scaled))
+        # The default solver fails on fewer distinct vectors than k.
+        model = KMeans(k=k, seed=1, maxIter=25, tol=0.01, solver="row").fit(_for_ml(scaled))
         centres = np.array(model.clusterCenters())
     while True:
         placed = _with_nearest(scaled, centres)
@@ -106,7 +107,7 @@ def project(vectors: DataFrame, model: ProfileModel) -> DataFrame:
         for number, direction, share in model.table.collect()
     ]
     components = F.array(*components).cast(ArrayType(model.table.schema))
-    coordinate = dot("features", "direction", max(len(model.scaling.means), 1))
+    coordinate = dot("features", "direction", len(model.scaling.means))
     return (
         model.scaling.apply(vectors)
         .select("user_id", "features", F.inline(components))

@@ -16,7 +16,7 @@ from kindred.operators.popularity import most_rated_unseen
 from kindred.operators.ranking import LIST_LENGTH
 from kindred.operators.ratings import PAIR, is_usable_rating
 from kindred.sources.tables import small_table
-from kindred.storage.scratch import materialize, materialize_all, stage
+from kindred.storage.scratch import broadcast_if_small, materialize, materialize_all, stage
 
 
 def holdout_pairs(holdout: DataFrame) -> DataFrame:
@@ -128,8 +128,8 @@ def ranking_metrics(
 def catalog_coverage(lists: DataFrame, hot: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per product class, how many items and users the lists reach and how much of that is hot."""
     classed = catalog.select("item_id", "class_id").dropna()
-    is_hot = F.broadcast(hot.select("item_id", F.lit(True).alias("is_hot")))
-    items = classed.join(is_hot, "item_id", "left")
+    is_hot = stage(hot.select("item_id", F.lit(True).alias("is_hot")))
+    items = classed.join(broadcast_if_small(is_hot), "item_id", "left")
     reached = (
         lists.select(*PAIR)
         .join(items, "item_id")

@@ -18,7 +18,7 @@ from kindred.operators.set_similarity import SimilarSets
 from kindred.operators.signatures import Axes, with_agreement, with_bucket_tags
 from kindred.sources.blocks import ACTIVE_BLOCKS, Block
 from kindred.sources.tables import small_table
-from kindred.storage.scratch import materialize
+from kindred.storage.scratch import broadcast_if_small, materialize, stage
 
 # A rater sketch has 2 ** 13 registers: at most 8 KB, with a standard error of about 1.2%.
 SKETCH_PRECISION = 13
@@ -45,10 +45,10 @@ def block_audit(parsed: DataFrame, blocks: Sequence[Block]) -> DataFrame:
 def hot_cutoffs(pairs: DataFrame, cutoffs: Sequence[int] = (0, 10, 100, 1000)) -> DataFrame:
     """What is left of the matrix, and of the pair work, after removing each number of hot items."""
     pairs = materialize(pairs)
-    hot = materialize(hot_items(pairs, max(cutoffs)).select("item_id", "rank"))
+    hot = stage(hot_items(pairs, max(cutoffs)).select("item_id", "rank"))
     remaining = [F.count_if(F.col("rank").isNull() | (F.col("rank") > n)) for n in cutoffs]
     sizes = (
-        pairs.join(F.broadcast(hot), "item_id", "left")
+        pairs.join(broadcast_if_small(hot), "item_id", "left")
         .selectExpr("rank", "stack(2, true, user_id, false, item_id) AS (is_user, id)")
         .groupBy("is_user", "id")
         .agg(F.map_from_arrays(F.lit(list(cutoffs)), F.array(*remaining)).alias("sizes"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kindred.functions.numeric import is_finite, is_nonzero
 from kindred.operators.windows import OrderedGroups
-from kindred.storage.scratch import materialize
+from kindred.storage.scratch import broadcast_if_small, materialize, stage
 
 PAIR = ["user_id", "item_id"]
 
@@ -87,8 +87,8 @@ def hot_items(pairs: DataFrame, hot_n: int = HOT_ITEMS) -> DataFrame:
 def without_hot_items(totals: DataFrame, hot_n: int = HOT_ITEMS) -> DataFrame:
     """The rows, one per user and item, that remain when the hottest items are removed."""
     totals = materialize(totals)
-    hot = materialize(hot_items(totals, hot_n).select("item_id"))
-    return totals.join(F.broadcast(hot), "item_id", "anti").select(totals.columns)
+    hot = stage(hot_items(totals, hot_n).select("item_id"))
+    return totals.join(broadcast_if_small(hot), "item_id", "anti").select(totals.columns)
 
 
 def item_sets(totals: DataFrame, hot_n: int = HOT_ITEMS) -> DataFrame:

@@ -117,7 +117,7 @@ def projection_signatures(
     """``user_id, table_no, projection, bucket``."""
     tables = [F.struct(F.lit(table_no), constant_vector(axis)) for table_no, axis in axes.items()]
     tables = F.array(*tables).cast("array<struct<table_no: bigint, axis: array<double>>>")
-    projection = dot("features", "axis", max(map(len, axes.values()), default=1))
+    projection = dot("features", "axis", max(map(len, axes.values()), default=0))
     projected = vectors.select("user_id", "features", F.inline(tables))
     projected = projected.select("user_id", "table_no", projection.alias("projection"))
     return projected.withColumn("bucket", projection_bucket(F.col("projection"), bucket_length))

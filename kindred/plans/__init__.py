@@ -1,6 +1,9 @@
 """Ready-made queries over a folder of input tables; each is a function of ``(spark, data_dir)``.
 
-A query that stores something does so in a new folder under ``spark.checkpoint.dir``. Where plain
-SQL can state the result, a constant beside the query does so, in DuckDB's dialect, and the tests
-hold the two against each other.
+A query that stores files, a model or a table's state does so in the folder ``output``, or else in a
+new one under ``spark.checkpoint.dir``. A backfill that is given the folder of a stopped run goes on
+after its last finished batch.
+
+Where plain SQL can state the result, a constant beside the query does so, in DuckDB's dialect, and
+the tests hold the two against each other.
 """

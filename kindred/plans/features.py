@@ -53,10 +53,13 @@ baskets AS (
     FROM purchases GROUP BY user_id, basket_id)"""
 
 
-def feature_assembly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_assembly_job(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Align the lines of the eight feature blocks into one stored vector per user."""
+    output = output or new_work_folder(spark, "user-vectors")
     lines = read_table(spark, data_dir, "feature_lines")
-    return loading.assemble_features(spark, lines, new_work_folder(spark, "user-vectors"))
+    return loading.assemble_features(spark, lines, output)
 
 
 ASSEMBLED_VECTORS_SQL = f"WITH {LINE_VECTORS} SELECT * FROM vectors"
@@ -93,13 +96,16 @@ FROM vectors
 """
 
 
-def user_features_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_features_standardized(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Turn all features into z-scores, fill missing blocks with the mean, and store the scaling."""
+    output = output or new_work_folder(spark, "feature-scaling")
     updates = features.usable_updates(read_table(spark, data_dir, "feature_updates"))
     by_user = features.newest_blocks(updates)
     vectors = materialize(features.assemble_vectors(by_user, missing="null"))
     scaling = features.Scaling.fit(vectors)
-    Output(spark, new_work_folder(spark, "feature-scaling")).publish(scaling.to_table(spark))
+    Output(spark, output).publish(scaling.to_table(spark))
     return features.index_features(scaling.apply(vectors)).select(
         "user_id",
         "feature_idx",
@@ -145,10 +151,13 @@ FROM ends GROUP BY feature_idx
 """
 
 
-def statistic_blocks_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def statistic_blocks_build(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Write the three least-mean-greatest feature blocks from till lines."""
+    output = output or new_work_folder(spark, "blocks")
     users = till.statistic_blocks(read_table(spark, data_dir, "basket_lines"))
-    return exports.export_blocks(users, new_work_folder(spark, "blocks"), till.STATISTIC_BLOCKS)
+    return exports.export_blocks(users, output, till.STATISTIC_BLOCKS)
 
 
 STATISTIC_BLOCKS_SQL = f"""
@@ -167,10 +176,13 @@ SELECT * FROM counts JOIN prices USING (user_id) JOIN sizes USING (user_id)
 """
 
 
-def rank_blocks_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_blocks_build(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Write the two feature blocks that rank each user among all, by visits and by spending."""
+    output = output or new_work_folder(spark, "blocks")
     users = till.rank_blocks(read_table(spark, data_dir, "basket_lines"))
-    return exports.export_blocks(users, new_work_folder(spark, "blocks"), till.RANK_BLOCKS)
+    return exports.export_blocks(users, output, till.RANK_BLOCKS)
 
 
 RANK_BLOCKS_SQL = f"""
@@ -183,10 +195,13 @@ FROM (SELECT user_id, count(DISTINCT basket_id) AS n_sessions,
 """
 
 
-def share_blocks_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def share_blocks_build(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Write the three feature blocks of shares: value bands, days with an order, time of day."""
+    output = output or new_work_folder(spark, "blocks")
     users = till.share_blocks(read_table(spark, data_dir, "basket_lines"))
-    return exports.export_blocks(users, new_work_folder(spark, "blocks"), till.SHARE_BLOCKS)
+    return exports.export_blocks(users, output, till.SHARE_BLOCKS)
 
 
 SHARE_BLOCKS_SQL = f"""
@@ -202,10 +217,13 @@ FROM baskets GROUP BY user_id
 """
 
 
-def calendar_blocks_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_blocks_build(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Write two optional feature blocks: baskets by day of the week, and by workday or weekend."""
+    output = output or new_work_folder(spark, "blocks")
     users = till.calendar_blocks(read_table(spark, data_dir, "basket_lines"))
-    return exports.export_blocks(users, new_work_folder(spark, "blocks"), till.CALENDAR_BLOCKS)
+    return exports.export_blocks(users, output, till.CALENDAR_BLOCKS)
 
 
 CALENDAR_BLOCKS_SQL = f"""
@@ -216,11 +234,14 @@ FROM baskets GROUP BY user_id
 """
 
 
-def class_blocks_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_blocks_build(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Write two optional feature blocks: the number of product classes bought, and their shares."""
+    output = output or new_work_folder(spark, "blocks")
     catalog = read_table(spark, data_dir, "item_catalog")
     users = till.class_blocks(read_table(spark, data_dir, "basket_lines"), catalog)
-    return exports.export_blocks(users, new_work_folder(spark, "blocks"), till.CLASS_BLOCKS)
+    return exports.export_blocks(users, output, till.CLASS_BLOCKS)
 
 
 CLASS_BLOCKS_SQL = f"""

@@ -32,19 +32,23 @@ agreements AS (
     WHERE a.hash_value = b.hash_value)"""
 
 
-def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+def minhash_signatures(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Store five MinHash values per user, an index of users with like items."""
-    output = Output(spark, new_work_folder(spark, "minhash-signatures"))
-    return output.publish(_minhashes(spark, data_dir))
+    output = output or new_work_folder(spark, "minhash-signatures")
+    return Output(spark, output).publish(_minhashes(spark, data_dir))
 
 
 MINHASH_SIGNATURES_SQL = f"WITH {TOTALS}, {SETS}, {MINHASH} SELECT * FROM minhashes"
 
 
-def projection_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+def projection_signatures(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Store each user's random-projection buckets, an index of users with like profiles."""
-    output = Output(spark, new_work_folder(spark, "projection-signatures"))
-    return output.publish(_projections(spark, data_dir))
+    output = output or new_work_folder(spark, "projection-signatures")
+    return Output(spark, output).publish(_projections(spark, data_dir))
 
 
 PROJECTION_SIGNATURES_SQL = f"WITH {VECTORS}, {PROJECTIONS} SELECT * FROM projections"

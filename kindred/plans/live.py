@@ -49,9 +49,10 @@ def _as_of_sql(query: str, instant: datetime) -> str:
     return query.replace("rating_events", earlier)
 
 
-def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Merge the feed month by month into a stored ratings table, with late and repeated events."""
-    table = RatingLedger(spark, new_work_folder(spark, "rating-ledger"))
+    output = output or new_work_folder(spark, "rating-ledger")
+    table = RatingLedger(spark, output)
     return table.backfill(by_month(read_events(spark, data_dir), "arrived_at"))
 
 
@@ -64,10 +65,13 @@ FROM used GROUP BY ALL
 """
 
 
-def item_deviations_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_deviations_incremental(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Fold the later ratings into a stored Slope One model, and show it beside its old values."""
+    output = output or new_work_folder(spark, "live-slope-one")
     events, is_old = read_events(spark, data_dir), F.col("arrived_at") < MODEL_AS_OF
-    model = LiveSlopeOne(spark, new_work_folder(spark, "live-slope-one"))
+    model = LiveSlopeOne(spark, output)
     model.backfill({0: events.where(is_old), 1: events.where(~is_old)})
     return model.read_across(1)
 
@@ -83,8 +87,11 @@ FROM ({PAIR_SUMS}) n LEFT JOIN ({_as_of_sql(PAIR_SUMS, MODEL_AS_OF)}) o USING (i
 """
 
 
-def rating_neighbours_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_neighbours_refresh(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Bring stored neighbour lists up to date, and return the changes for the serving store."""
+    output = output or new_work_folder(spark, "live-neighbours")
 
     def lists_from(events: DataFrame) -> DataFrame:
         return similar_sets(item_sets(summed_events(events))).neighbours()
@@ -95,7 +102,7 @@ def rating_neighbours_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: lists_from(events.where(F.col("arrived_at") < NEIGHBOURS_AS_OF)),
         lambda: lists_from(events),
     )
-    table = NeighbourLists(spark, new_work_folder(spark, "live-neighbours"))
+    table = NeighbourLists(spark, output)
     table.backfill({0: old, 1: new})
     return table.changes.read_batch(1)
 
@@ -110,10 +117,13 @@ FROM o FULL JOIN n USING (user_1, user_2) WHERE o.sim IS DISTINCT FROM n.sim
 """
 
 
-def feature_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_history_merge(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Merge the feature feed in batches into a store of every version of every block."""
+    output = output or new_work_folder(spark, "feature-history")
     updates = read_table(spark, data_dir, "feature_updates")
-    history = FeatureHistory(spark, new_work_folder(spark, "feature-history"))
+    history = FeatureHistory(spark, output)
     return history.backfill(by_id_range(updates, "update_id", REPLAY_BATCHES))
 
 

@@ -28,23 +28,27 @@ RANKER_LAUNCH = utc_midnight(2025, 3, 1)
 RANKER_TRAINING_END = utc_midnight(2025, 2, 22)
 
 
-def factor_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def factor_recommendations(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Store user and item factors, recommend ten new items each, and report the lists' hits."""
-    folder = new_work_folder(spark, "preference-model")
+    output = output or new_work_folder(spark, "preference-model")
     totals = materialize(read_totals(spark, data_dir))
-    lists = materialize(fit_preferences(totals).save(folder).recommend(totals))
+    lists = materialize(fit_preferences(totals).save(output).recommend(totals))
     holdout = read_table(spark, data_dir, "holdout_ratings")
     report = evaluation.hits_beside_popularity(lists, totals, holdout)
-    Output(spark, f"{folder}/_hits").publish(report)
+    Output(spark, f"{output}/_hits").publish(report)
     return lists
 
 
-def factor_rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def factor_rating_predictions(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Store a factor model of rating values, and predict later ratings from the stored copy."""
-    folder = new_work_folder(spark, "rating-model")
-    RatingModel.fit(read_latest(spark, data_dir)).save(folder)
+    output = output or new_work_folder(spark, "rating-model")
+    RatingModel.fit(read_latest(spark, data_dir)).save(output)
     pairs = evaluation.holdout_pairs(read_table(spark, data_dir, "holdout_ratings"))
-    return RatingModel.load(spark, folder).predict(pairs)
+    return RatingModel.load(spark, output).predict(pairs)
 
 
 def rating_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +56,11 @@ def rating_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_biases(read_latest(spark, data_dir))
 
 
-def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_segments(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Cluster users into twelve segments by shopping profile, and store the model."""
+    output = output or new_work_folder(spark, "segments")
     model, members = profiles.fit_segments(read_vectors(spark, data_dir))
-    model.save(new_work_folder(spark, "segments"))
+    model.save(output)
     return members
 
 
@@ -65,11 +70,14 @@ def segment_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_group_popularity(user_segments(spark, data_dir), "segment_id", pairs)
 
 
-def feature_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_principal_components(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Compress the user features into five principal components, and store the model."""
+    output = output or new_work_folder(spark, "components")
     vectors = materialize(read_vectors(spark, data_dir))
     model = profiles.fit_components(vectors)
-    model.save(new_work_folder(spark, "components"))
+    model.save(output)
     return profiles.project(vectors, model)
 
 
@@ -102,25 +110,29 @@ WHERE confidence >= 0.2
 """
 
 
-def impression_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
+def impression_ranker(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Learn from early impressions which ones are taken up, and score the later ones."""
+    output = output or new_work_folder(spark, "ranker")
     impressions, events = read_table(spark, data_dir, "impressions"), read_events(spark, data_dir)
     is_early, is_later = F.col("shown_at") < RANKER_TRAINING_END, F.col("shown_at") >= RANKER_LAUNCH
     shown = ranker.describe_impressions(impressions.where(is_early | is_later), events)
 
     known_at_launch = like_marks(events.where(F.col("arrived_at") < RANKER_LAUNCH))
-    output = Output(spark, new_work_folder(spark, "ranker"))
-    output.publish_files(ranker.fit_ranker(with_hits(shown.where(is_early), known_at_launch)).save)
+    stored = Output(spark, output)
+    stored.publish_files(ranker.fit_ranker(with_hits(shown.where(is_early), known_at_launch)).save)
 
     since_launch = like_marks(events.where(F.col("rated_at") >= RANKER_LAUNCH))
-    model = PipelineModel.load(output.current_folder())
+    model = PipelineModel.load(stored.current_folder())
     return ranker.score_impressions(model, with_hits(shown.where(is_later), since_launch))
 
 
-def item_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_embeddings(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store a dense vector per item, learned from the order in which users take up items."""
+    output = output or new_work_folder(spark, "item-embeddings")
     embeddings = learn_embeddings(read_events(spark, data_dir))
-    return Output(spark, new_work_folder(spark, "item-embeddings")).publish(embeddings)
+    return Output(spark, output).publish(embeddings)
 
 
 def embedding_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,10 +28,11 @@ from kindred.storage.outputs import Output
 from kindred.storage.scratch import materialize, new_work_folder
 
 
-def ratings_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_load_job(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Load the rating lines, as a text folder, into a table of one summed rating per pair."""
+    output = output or new_work_folder(spark, "ratings")
     folder = restore_folder(read_table(spark, data_dir, "rating_lines"))
-    return loading.load_ratings(spark, folder, new_work_folder(spark, "ratings"))
+    return loading.load_ratings(spark, folder, output)
 
 
 SUMMED_LINES_SQL = f"""
@@ -40,10 +41,13 @@ SELECT user_id, item_id, sum(rating) AS rating, count(*) AS n_lines FROM good GR
 """
 
 
-def rating_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_line_rejects(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Quarantine every rating line that can't be loaded, with its place and the reason."""
+    output = output or new_work_folder(spark, "rating-rejects")
     lines = read_table(spark, data_dir, "rating_lines")
-    return loading.check_ratings(spark, lines, new_work_folder(spark, "rating-rejects"))
+    return loading.check_ratings(spark, lines, output)
 
 
 RATING_LINE_REJECTS_SQL = f"""
@@ -129,10 +133,13 @@ SELECT *, {rescaled_sql("rating")} AS scaled FROM totals
 """
 
 
-def dense_id_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+def dense_id_dictionary(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Store gapless numbers for users and items, given in order of first appearance."""
+    output = output or new_work_folder(spark, "id-dictionary")
     dictionary = id_dictionary(read_events(spark, data_dir))
-    return Output(spark, new_work_folder(spark, "id-dictionary")).publish(dictionary)
+    return Output(spark, output).publish(dictionary)
 
 
 DENSE_ID_DICTIONARY_SQL = """
@@ -143,10 +150,13 @@ WHERE raw_id IS NOT NULL GROUP BY kind, raw_id
 """
 
 
-def ratings_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_time_split(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Write each user's newest fifth of ratings to a test folder and the rest to a train folder."""
+    output = output or new_work_folder(spark, "time-split")
     split = ratings.split_by_time(read_events(spark, data_dir))
-    return exports.export_splits(split, new_work_folder(spark, "time-split"))
+    return exports.export_splits(split, output)
 
 
 RATINGS_TIME_SPLIT_SQL = f"""
@@ -160,10 +170,13 @@ SELECT user_id, item_id, rating, if(place > n - n // 5, 'test', 'train') AS spli
 """
 
 
-def implicit_ratings_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def implicit_ratings_export(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Derive ratings from the net quantities on till lines, and write them as a ratings folder."""
+    output = output or new_work_folder(spark, "implicit-ratings")
     derived = till.implicit_ratings(read_table(spark, data_dir, "basket_lines"))
-    return exports.export_ratings(derived, new_work_folder(spark, "implicit-ratings"))
+    return exports.export_ratings(derived, output)
 
 
 IMPLICIT_RATINGS_SQL = """
@@ -198,8 +211,11 @@ FROM cutoffs LEFT JOIN kept USING (hot_n) GROUP BY hot_n
 """
 
 
-def approx_item_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_item_raters(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Store a small sketch of raters per item and day, and estimate all raters from those alone."""
+    output = output or new_work_folder(spark, "rater-sketches")
     sketches = profiling.daily_rater_sketches(read_events(spark, data_dir))
-    stored = Output(spark, new_work_folder(spark, "rater-sketches")).publish(sketches)
+    stored = Output(spark, output).publish(sketches)
     return profiling.estimate_raters(stored)

@@ -61,10 +61,13 @@ scores AS (
     GROUP BY user_1, item_id)"""
 
 
-def neighbour_recall_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbour_recall_job(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """From raw rating lines to similar users, and from them to a folder of recommendations."""
+    output = output or new_work_folder(spark, "neighbour-lists")
     lines = read_table(spark, data_dir, "rating_lines")
-    return neighbour_recall(spark, lines, new_work_folder(spark, "neighbour-lists"))
+    return neighbour_recall(spark, lines, output)
 
 
 NEIGHBOUR_RECALL_SQL = f"""
@@ -75,11 +78,13 @@ SELECT * EXCLUDE (n_supporters) FROM ({TOP_TEN_UNRATED})
 """
 
 
-def saved_similarity_recall_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_similarity_recall_job(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """From raw rating lines and the lines of saved similarity folders to recommendations."""
+    output = output or new_work_folder(spark, "neighbour-lists")
     ratings = read_table(spark, data_dir, "rating_lines")
     similarities = read_table(spark, data_dir, "similarity_lines")
-    output = new_work_folder(spark, "neighbour-lists")
     return saved_neighbour_recall(spark, ratings, similarities, output)
 
 
@@ -95,10 +100,13 @@ saved AS (
 """
 
 
-def user_cf_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_cf_recommendations(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Write for each user the items that their stored neighbours like."""
+    output = output or new_work_folder(spark, "neighbour-lists")
     lists = user_based.from_neighbours(read_edges(spark, data_dir), read_totals(spark, data_dir))
-    return export_lists(lists, new_work_folder(spark, "neighbour-lists"))
+    return export_lists(lists, output)
 
 
 USER_CF_SQL = f"WITH {TOTALS}, {EDGES}, {_votes_sql('edges')} {TOP_TEN_UNRATED}"
@@ -223,8 +231,9 @@ ANTI JOIN totals USING (user_id, item_id) QUALIFY rank <= 10
 """
 
 
-def recall_blend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def recall_blend_job(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Publish one list per user: Slope One and neighbours merged, then popular items, on sale."""
+    output = output or new_work_folder(spark, "serving-lists")
     totals = materialize(read_totals(spark, data_dir))
     by_slope_one, by_neighbours, popular = concurrently(
         spark,
@@ -234,7 +243,7 @@ def recall_blend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     scored = {"slope_one": by_slope_one, "user_cf": by_neighbours}
     lists = serving.blend_lists(scored, popular, read_table(spark, data_dir, "item_catalog"))
-    return Output(spark, new_work_folder(spark, "serving-lists")).publish(lists)
+    return Output(spark, output).publish(lists)
 
 
 BLENDED_LISTS_SQL = f"""

@@ -41,31 +41,37 @@ scores AS (
     ANTI JOIN latest USING (user_id, item_id))"""
 
 
-def slope_one_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def slope_one_job(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """From raw rating lines to a written folder of every user's ten best recommendations."""
+    output = output or new_work_folder(spark, "slope-one-lists")
     lines = read_table(spark, data_dir, "rating_lines")
-    return recall.slope_one_recall(spark, lines, new_work_folder(spark, "slope-one-lists"))
+    return recall.slope_one_recall(spark, lines, output)
 
 
 LISTS_FROM_LINES_SQL = f"WITH {LINE_MODEL}, {_scores_sql('deviations')} {TOP_TEN}"
 
 
-def slope_one_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def slope_one_train_job(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Train the model from raw rating lines and store it."""
+    output = output or new_work_folder(spark, "slope-one-model")
     lines = read_table(spark, data_dir, "rating_lines")
-    return recall.train_slope_one(spark, lines, new_work_folder(spark, "slope-one-model"))
+    return recall.train_slope_one(spark, lines, output)
 
 
 DEVIATIONS_FROM_LINES_SQL = f"WITH {LINE_MODEL} SELECT item_i, item_j, freq, dev FROM deviations"
 
 
-def slope_one_resumable_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def slope_one_resumable_scoring(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Score all users in three batches, in two sittings that share nothing but their folder."""
-    folder = new_work_folder(spark, "slope-one-run")
-    first = recall.ScoringRun(spark, folder)
+    output = output or new_work_folder(spark, "slope-one-run")
+    first = recall.ScoringRun(spark, output)
     first.begin(read_latest(spark, data_dir), n_batches=3)
     first.advance(max_batches=2)
-    second = recall.ScoringRun(spark, folder)
+    second = recall.ScoringRun(spark, output)
     second.advance()
     return second.lists()
 

@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Tiles are bounded already, and measuring an Arrow batch after each row triples its cost.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    # The figures of a written table arrive as an event, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One row of state per user outgrows the heap, where the default provider keeps it.

@@ -10,7 +10,7 @@ from kindred.operators.ratings import PAIR, is_usable_rating, sum_ratings, unusa
 from kindred.session import concurrently
 from kindred.sources.parsing import parse_rating_lines
 from kindred.storage.outputs import Output
-from kindred.storage.scratch import materialize
+from kindred.storage.scratch import broadcast_if_small, materialize, stage
 from kindred.storage.tables import BatchTable, EventLog, MergedTable, UpsertTable
 from kindred.streaming.live_table import LiveTable
 
@@ -98,7 +98,7 @@ class MinHashIndex(LiveTable):
         ]
         return (
             rows.where(is_usable_rating() & (F.col("rating") > 0))
-            .join(self.hot, "item_id", "anti")
+            .join(broadcast_if_small(stage(self.hot)), "item_id", "anti")
             .withColumn("seen_at", batch_time)
             .groupBy("user_id")
             .agg(F.array(*minima).alias("minima"))

@@ -57,11 +57,11 @@ def test_a_stored_scaling_applies_to_later_users(spark, table):
 
 
 def test_few_distinct_vectors_get_a_segment_each(spark, table, tmp_path):
-    model, members = fit_segments(table([(n, [n % 3, 1.0]) for n in range(30)], VECTORS))
+    model, members = fit_segments(table([(n, [n % 3, 1.0] * 10) for n in range(30)], VECTORS))
     assert_same_rows(members, [(n, n % 3, 0.0) for n in range(30)])
     model.save(str(tmp_path))
     stored = ProfileModel.load(spark, str(tmp_path))
-    later = assign_segments(table([(77, [1.9, 4.0])], VECTORS), stored)
+    later = assign_segments(table([(77, [1.9, 4.0] * 10)], VECTORS), stored)
     assert_same_rows(later.drop("distance"), [(77, 2)])
 
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from kindred import cli
-from kindred.jobs import loading, recall, similarity, till
+from kindred.jobs import feeds, loading, recall, similarity, till
 from kindred.sources.blocks import Block
 from kindred.sources.tables import table_path
 from kindred.storage.outputs import Output
@@ -108,6 +108,19 @@ def test_folders_derived_from_till_lines_load_without_rejects(spark, datasets, o
         assert Output(spark, f"{output}/_rejects/{name}").read().isEmpty()
 
 
+def test_each_run_takes_in_only_the_new_files(spark, ratings, output):
+    feeds.catch_up(spark, "rating-totals", ratings, output)
+    Path(ratings, "part-2").write_text("1|1|0.5")
+    totals = feeds.catch_up(spark, "rating-totals", ratings, output)
+    assert_same_rows(totals.where("user_id = 1"), [(1, 1, 13.5, 3), (1, 2, 4.0, 1)])
+
+
+def test_a_query_stores_its_model_beside_its_result(spark, datasets, output):
+    cli.query(spark, "user_features_standardized", datasets["odd"], output)
+    assert Output(spark, output).read().columns == ["user_id", "feature_idx", "z", "imputed"]
+    assert Output(spark, f"{output}/_stored").read().count() == 20
+
+
 def test_the_command_line_runs_a_job(spark, ratings, output, capsys, monkeypatch):
     monkeypatch.setattr(cli, "session_builder", lambda name: spark.builder)
     cli.main(["slope-one-recall", "--ratings", ratings, "--output", output, "--k", "1"])

@@ -56,10 +56,16 @@ def page_rank(
         copies = ranks.where("n_bundles > 0").withColumn("bundle", every_slice(F.col("n_bundles")))
         copies = copies.repartition(n_tasks, "id", "bundle").hint("shuffle_hash")
         links = graph.join(copies, ["id", "bundle"]).selectExpr("value", "inline(links)")
-        return links.selectExpr("user_2", "value * share")
+        return links.selectExpr("user_2 AS id", "value * share AS value")
+
+    def inflow_after_a_hop(ranks: DataFrame) -> DataFrame:
+        """Two hops to a step halve the number of tables that are written."""
+        jumps = users.rows.selectExpr("id", "base AS value", "n_bundles")
+        arrivals = jumps.unionByName(inflow(ranks), allowMissingColumns=True).groupBy("id")
+        return inflow(arrivals.agg(*[F.sum(name).alias(name) for name in ("value", "n_bundles")]))
 
     try:
-        ranks = fixed_point(users.rows, inflow, tolerance=error / (2 + 2 * error))
+        ranks = fixed_point(users.rows, inflow_after_a_hop, tolerance=error / (2 + 2 * error))
     finally:
         graph.unpersist()
     total = ranks.agg(F.sum("value")).first()[0]

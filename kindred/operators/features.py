@@ -91,8 +91,8 @@ def incomplete_users(by_user: DataFrame, blocks: Sequence[Block] = ACTIVE_BLOCKS
         F.when(F.col(name).isNull(), block.name)
         for name, block in zip(block_columns(blocks), blocks, strict=True)
     ]
-    listed = by_user.select("user_id", F.array_compact(F.array(*absent)).alias("missing_blocks"))
-    return listed.where(F.size("missing_blocks") > 0)
+    missing = F.array_compact(F.array(*absent)).alias("missing_blocks")
+    return by_user.where(F.coalesce(*absent).isNotNull()).select("user_id", missing)
 
 
 def current_vectors(updates: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Solving ``value = base + spread(value)`` over a table of ids, for a linear ``spread``."""
+"""Solving ``value = base + spread(value)`` over a table of ids, for an affine ``spread``."""
 
 from __future__ import annotations
 

@@ -24,13 +24,8 @@ def fit_biases(ratings: DataFrame, penalty: float = BIAS_PENALTY) -> DataFrame:
     staged = stage(ratings, mean=F.avg("rating"), size=F.avg(F.abs("rating")))
     mean = staged.figures["mean"] or 0.0
     centred = staged.rows.select(*PAIR, (F.col("rating") - mean).alias("rating"))
-    users, items = (
-        stage(
-            centred.groupBy(key).agg(F.count("*").alias("n"), F.sum("rating").alias("total")),
-            most=F.max("n"),
-        )
-        for key in PAIR
-    )
+    by_item = centred.groupBy("item_id")
+    items = stage(by_item.agg(F.count("*").alias("n"), F.sum("rating").alias("total")))
     weight = F.col("n") + penalty
 
     def user_biases(item_biases: DataFrame) -> DataFrame:
@@ -45,7 +40,7 @@ def fit_biases(ratings: DataFrame, penalty: float = BIAS_PENALTY) -> DataFrame:
         return pulls.select("item_id", -F.col("pull") / weight)
 
     # If no item bias moves by more than e, no bias is off by more than e * ratings / penalty.
-    most_ratings = users.figures["most"] or 1
+    most_ratings = centred.groupBy("user_id").count().agg(F.max("count")).first()[0] or 1
     tolerance = ACCURACY * (staged.figures["size"] or 0.0) * penalty / most_ratings
     start = items.rows.select(F.col("item_id").alias("id"), (F.col("total") / weight).alias("base"))
     item_biases = fixed_point(start, pull_on_items, tolerance)

@@ -61,7 +61,9 @@ def association_rules(
 def _count_triples(contents: DataFrame, pairs: DataFrame) -> DataFrame:
     """Count the triples whose three pairs are all frequent; no other triple is ever formed."""
     partners = materialize(pairs.groupBy("low").agg(F.collect_list("high").alias("partners")))
-    baskets = contents.groupBy("basket_id").agg(F.collect_list("item_id").alias("rest"))
+    # Equal baskets are taken apart once, and count as often as they occur.
+    items = F.sort_array(F.collect_list("item_id")).alias("rest")
+    baskets = contents.groupBy("basket_id").agg(items).groupBy("rest").count()
     for place, needed in (("first", 3), ("second", 2)):
         baskets = (
             baskets.where(F.size("rest") >= needed)
@@ -70,6 +72,6 @@ def _count_triples(contents: DataFrame, pairs: DataFrame) -> DataFrame:
             .withColumn("rest", F.array_intersect("partners", "rest"))
             .drop("partners")
         )
-    counts = baskets.select("first", "second", F.explode("rest").alias("third"))
-    counts = counts.groupBy("first", "second", "third").count()
+    counts = baskets.select("first", "second", F.explode("rest").alias("third"), "count")
+    counts = counts.groupBy("first", "second", "third").agg(F.sum("count").alias("count"))
     return counts.select(F.array("first", "second", "third").alias("items"), "count")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from kindred.graph.edges import undirected, users_of
 from kindred.kernels.graphs import label_components
+from kindred.operators.skew import lookup_join
 from kindred.session import task_count
-from kindred.storage.scratch import Staged, broadcast_if_small, materialize, stage
+from kindred.storage.scratch import Staged, materialize, stage
 
 LINK = ["low", "high"]
 LINKS_PER_TASK = 2_000_000
@@ -34,9 +35,10 @@ def component_labels(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
     lots = {f"{end}_lot": F.xxhash64(end) for end in LINK}
     while True:
         n_tasks = task_count(spark, remaining.n_rows, links_per_task, LEAST_LINKS_PER_TASK)
+        rows = remaining.rows
+        shares = rows.coalesce(1) if n_tasks == 1 else rows.repartition(n_tasks, *LINK)
         labels = stage(
-            remaining.rows.repartition(n_tasks, *LINK)
-            .withColumns(lots)
+            shares.withColumns(lots)
             .mapInArrow(label_components, "node bigint, label bigint, lot bigint")
             .groupBy("node")
             .agg(F.min_by("label", "lot").alias("label"))
@@ -62,9 +64,8 @@ def between_labels(links: DataFrame, labels: Staged) -> DataFrame:
 
 def relabel(rows: DataFrame, labels: Staged, column: str = "label") -> DataFrame:
     """Replace the values of a column by their labels; values without a label stay."""
-    lookup = broadcast_if_small(labels).toDF(column, "new_label")
-    replaced = rows.join(lookup, column, "left").withColumn(column, F.coalesce("new_label", column))
-    return replaced.select(rows.columns)
+    found = lookup_join(rows, labels.renamed(column, "new_label"), column, "left")
+    return found.withColumn(column, F.coalesce("new_label", column)).select(rows.columns)
 
 
 def name_groups(members: DataFrame, noun: str) -> DataFrame:
@@ -73,4 +74,4 @@ def name_groups(members: DataFrame, noun: str) -> DataFrame:
     groups = members.groupBy("label").agg(
         F.min("user_id").alias(f"{noun}_id"), F.count("*").alias(f"{noun}_size")
     )
-    return members.join(broadcast_if_small(stage(groups)), "label").drop("label")
+    return lookup_join(members, stage(groups), "label").drop("label")

@@ -1,4 +1,4 @@
-"""A many-to-many join that stays balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -10,13 +10,48 @@ from pyspark.sql import functions as F
 
 from kindred.functions.hashing import every_slice, slice_of
 from kindred.session import task_count
-from kindred.storage.scratch import Staged, broadcast_if_small, stage
+from kindred.storage.scratch import Staged, broadcast_if_small, is_small, stage
 
 # A key is hot, and is split, when it would produce more joined rows than this.
 ROWS_PER_CELL = 250_000
 JOINED_ROWS_PER_TASK = 5_000_000
 
 
+def lookup_join(rows: DataFrame, lookup: Staged, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to a narrow table with one row per key: by broadcast if it is small, else salted."""
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup.rows), key, how)
+    return salted_join(rows, lookup.rows, key, how)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows to a table with one row per key, dealing the rows of a hot key into slices.
+
+    ``counts`` holds the key and its number of rows, or an upper bound. Without it the keys of
+    ``rows`` are read once more and counted.
+    """
+    counts = (rows.groupBy(key).count() if counts is None else counts).toDF(key, "n_rows")
+    hot = counts.where(F.col("n_rows") > ROWS_PER_CELL)
+    if hot.isEmpty():
+        return rows.join(lookup, key, how)
+    slices = F.ceil(F.col("n_rows") / ROWS_PER_CELL).alias("_slices")
+    hot = broadcast_if_small(stage(hot.select(key, slices)))
+    n_slices = F.coalesce("_slices", F.lit(1))
+    dealt = rows.join(hot, key, "left").select(
+        *rows.columns, slice_of(n_slices, *rows.columns).alias("_slice")
+    )
+    copied = lookup.join(hot, key, "left").select(
+        *lookup.columns, every_slice(n_slices).alias("_slice")
+    )
+    return dealt.join(copied, [key, "_slice"], how).drop("_slice")
+
+
 def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """The inner join on ``key``, balanced by the size of its output; see ``FanOut``."""
     return FanOut.measure(left, right, key).join()

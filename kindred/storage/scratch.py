@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -39,6 +39,10 @@ class Staged:
     figures: dict[str, Any]
     folder: OwnFolder | None
 
+    def renamed(self, *names: str) -> Staged:
+        """The same table with other column names."""
+        return replace(self, rows=self.rows.toDF(*names))
+
     def drop(self) -> None:
         """Free the table's space, unless an earlier step wrote it and may still need it."""
         if self.folder is not None:
@@ -94,12 +98,17 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return [staged.rows for staged in stage_all(*tables)]
 
 
+def is_small(table: Staged) -> bool:
+    """Whether the counted size of a narrow table allows a broadcast."""
+    return table.n_rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(table: Staged) -> DataFrame:
     """A narrow lookup table, marked for broadcast if its counted size allows.
 
-    Otherwise the join shuffles, and adaptive execution splits the other side's hot partitions.
+    Otherwise the join shuffles. Where the other side can have a hot key, use ``lookup_join``.
     """
-    return F.broadcast(table.rows) if table.n_rows <= MAX_BROADCAST_ROWS else table.rows
+    return F.broadcast(table.rows) if is_small(table) else table.rows
 
 
 def scratch_files(spark: SparkSession, write: Callable[[str], None]) -> str:

@@ -11,7 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
@@ -83,6 +83,13 @@ def stage(rows: DataFrame, **figures: Column) -> Staged:
     return Staged(written, n_rows, found, folder)
 
 
+def stage_result(build: Callable[[], DataFrame], **figures: Column) -> Staged:
+    """Stage what ``build`` returns, and remove the scratch tables that it made on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(stage, build().select("*"), **figures)
+
+
 def stage_all(*tables: DataFrame) -> list[Staged]:
     """Stage independent tables at the same time."""
     return concurrently(tables[0].sparkSession, *[partial(stage, rows) for rows in tables])

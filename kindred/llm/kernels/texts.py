@@ -20,7 +20,7 @@ ROW_BYTES = 128
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts in reading order: each one's text and place in the vocabulary."""
+    """The words of some texts: each one's text and place in the vocabulary."""
 
     text: np.ndarray
     word: np.ndarray
@@ -35,7 +35,7 @@ def chunks(texts: pa.Array) -> Iterator[slice]:
 
 
 def split_words(texts: pa.Array) -> Words:
-    """Split at ASCII white space. A null text has no words."""
+    """Split at ASCII white space, keeping the reading order. A null text has no words."""
     lists = pc.ascii_split_whitespace(texts.fill_null(""))
     encoded = lists.flatten().dictionary_encode()
     word = encoded.indices.to_numpy()

@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.llm.columns import text_or_empty, word_count
 from kindred.llm.decontamination import find_contamination
+from kindred.llm.language import UNDETERMINED, fit_dictionaries, identify_language
 from kindred.llm.licences import builtin_licences, scan_licences
 from kindred.llm.mixing import cyclic_schedules, mix_sources
+from kindred.llm.near_duplicates import near_duplicate_groups
+from kindred.llm.quality import co_train, describe_documents, score_quality
 from kindred.llm.sharding import shard_documents
 from kindred.llm.tables import read_corpus_table
+from kindred.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from kindred.storage.scratch import materialize, new_work_folder
 
 N_SHARDS = 40
 
+# The documents kept back to test each classifier: a remainder and a divisor of their ids' CRC-32.
+TOXICITY_HOLDOUT = (1, 3)
+QUALITY_HOLDOUT = (1, 3)
+LANGUAGE_HOLDOUT = (0, 5)
+
 # Weights at the start, middle and end of training. Their means over time are 3, 1 and 2.
 CURRICULUM = ((4.5, 3.0, 1.5), (0.5, 0.5, 2.5), (1.0, 2.5, 2.0))
 MIX_BUDGET = 1.5
@@ -36,6 +45,24 @@ def document_shards(spark: SparkSession, data_dir: str, output: str | None = Non
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, by a model that hasn't seen the held-out labels."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return score_toxicity(docs, toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        _in_fold(*TOXICITY_HOLDOUT).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learned from the folder's labelled documents, without the held-out ones."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_in_fold(*TOXICITY_HOLDOUT))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return fit_toxicity(docs, labels.withColumnRenamed("toxic", "label"))
+
+
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words the mix takes from each document, and where it is first used."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -49,6 +76,40 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, by co-training on all labels but the held-out ones."""
+    views = materialize(describe_documents(read_corpus_table(spark, data_dir, "documents")))
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_in_fold(*QUALITY_HOLDOUT))
+    model = co_train(views, labels.withColumnRenamed("quality", "label"))
+    return score_quality(views, model).select(
+        "doc_id",
+        _in_fold(*QUALITY_HOLDOUT).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        *["content_score", "page_score"],
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of four-word shingles are at least 85% alike."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, shingle_words=4, percent=85)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name every document's closest language, and mark those where it is too close to call."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    dictionaries = fit_dictionaries(docs.where(~_in_fold(*LANGUAGE_HOLDOUT)))
+    return identify_language(docs, dictionaries).select(
+        "doc_id",
+        _in_fold(*LANGUAGE_HOLDOUT).alias("held_out"),
+        F.col("closest_language").alias("lang_pred"),
+        F.col("confidence").alias("score"),
+        "margin",
+        (F.col("language") == UNDETERMINED).alias("rejected"),
+    )
+
+
 def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the known licences and notices that each document is or holds."""
     return scan_licences(read_corpus_table(spark, data_dir, "documents"), builtin_licences(spark))
@@ -64,3 +125,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def _in_fold(remainder: int, n_folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(remainder)

@@ -119,7 +119,9 @@ def _unconnected_candidates(
         & (F.col("other_is_main") | (F.col("node") < F.col("other_node")))
         & (F.expr(flips) <= F.col("size") + F.col("other_size") - 2 * _pair_overlap(percent))
     )
-    return _candidates(met, percent)
+    # Which of two sets is on the left differs from shingle to shingle, but their matches add up.
+    ends = {"node": F.least("node", "other_node"), "other_node": F.greatest("node", "other_node")}
+    return _candidates(met.withColumns(ends), percent)
 
 
 def _candidates(met: DataFrame, percent: int) -> DataFrame:

@@ -24,9 +24,9 @@ COST = 10.0
 # The toxic landmarks are also learned in this many spellings with characters inserted.
 MISSPELLINGS = 1500
 MISSPELLING_COST = 0.5
-# A text is described by the margins of its worst few terms, cut off where the machine is sure.
+# A text is described by the margins of its worst few terms, none of which counts below the floor.
 WORST_TERMS = 3
-FLOOR, CEILING = -1.0, 2.0
+FLOOR = -1.0
 # A task remembers the margins of up to this many terms.
 REMEMBERED_TERMS = 500_000
 
@@ -49,20 +49,20 @@ class TextScorer:
         self._known, self._known_margins = pa.array([], pa.string()), np.zeros(0, np.float32)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        odds = self.worst_margins(texts) @ self._calibration[:-1] + self._calibration[-1]
+        odds = self.describe(texts) @ self._calibration[:-1] + self._calibration[-1]
         return pa.array(sigmoid(odds))
 
-    def worst_margins(self, texts: pa.Array) -> np.ndarray:
-        """A row per text with the margins of its worst terms, the greatest first."""
+    def describe(self, texts: pa.Array) -> np.ndarray:
+        """A row per text: its greatest margins up to 1, and how far the first goes on towards 2."""
         terms = split_terms(texts)
-        margins = np.minimum(self.margins(terms.vocabulary), CEILING)[terms.word]
+        margins = self.margins(terms.vocabulary)[terms.word]
         text, margins = terms.text[margins > FLOOR], margins[margins > FLOOR]
         order = np.lexsort([-margins, text])
         text, margins = text[order], margins[order]
         rank = np.arange(len(text)) - np.searchsorted(text, text)
         worst, counts = np.full((len(texts), WORST_TERMS), FLOOR), rank < WORST_TERMS
         worst[text[counts], rank[counts]] = margins[counts]
-        return worst
+        return np.column_stack([np.minimum(worst, 1), np.clip(worst[:, 0] - 1, 0, 1)])
 
     def margins(self, terms: pa.Array) -> np.ndarray:
         """The margin of each of some distinct terms."""

@@ -37,8 +37,8 @@ SENTENCE_END = re.compile(r"(?<=\w\w[.!?])\s+|\n")
 # frequent in toxic documents as in clean ones.
 STEM_LENGTHS = (4, 5, 6, 7)
 CUE_LIFT = 15
-# In calibration the worst term's margin counts in full, and the next ones only where they help.
-MARGIN_SCALES = np.array([1.0] + [0.02] * (WORST_TERMS - 1))
+# In calibration the worst term's margin counts in full, and the other figures only if they help.
+MARGIN_SCALES = np.array([1.0] + [0.02] * WORST_TERMS)
 
 
 @dataclass(frozen=True)
@@ -72,10 +72,10 @@ def fit_toxicity(
     sentences = ([sentence for doc in clean for sentence in doc], list(cued), list(cued.values()))
     machine = fit_sentences(*(pa.array(texts, pa.string()) for texts in sentences), n_landmarks)
     if not clean or not cued:
-        return ToxicityModel(machine, np.zeros(WORST_TERMS + 1))
+        return ToxicityModel(machine, np.zeros(len(MARGIN_SCALES) + 1))
 
     scorer, texts = TextScorer(machine), pa.array(["\n".join(doc) for doc in clean + toxic])
-    margins = np.concatenate([scorer.worst_margins(texts[chunk]) for chunk in chunks(texts)])
+    margins = np.concatenate([scorer.describe(texts[chunk]) for chunk in chunks(texts)])
     weights = calibrate(margins * MARGIN_SCALES, np.arange(len(texts)) >= len(clean))
     return ToxicityModel(machine, weights * np.append(MARGIN_SCALES, 1))
 

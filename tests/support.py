@@ -13,8 +13,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from kindred.sources.tables import SCHEMAS, table_path
-
 
 class Outcome(NamedTuple):
     """What a query returned, and the folder of tables that it read."""
@@ -41,10 +39,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a query in an in-process DuckDB that sees the input tables as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ CURRICULUM = ((4.5, 3.0, 1.5), (0.5, 0.5, 2.5), (1.0, 2.5, 2.0))
 MIX_BUDGET = 1.5
 MIX_EPOCHS = 2
 
+LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
 def document_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Deal all documents into 40 shards of near-equal bytes; ``output`` keeps the slot maps."""
@@ -96,6 +100,30 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(docs, shingle_words=4, percent=85)
 
 
+SIMILAR_DOCUMENTS_SQL = rf"""
+WITH RECURSIVE
+worded AS (SELECT doc_id, regexp_extract_all({LOWERED}, '[^\x20\x09-\x0D]+') AS w FROM documents),
+shingles AS (
+    SELECT doc_id, unnest(list_distinct(
+        [array_to_string(w[i:i + 3], ' ') FOR i IN range(1, greatest(len(w) - 2, 2))])) AS shingle
+    FROM worded WHERE len(w) > 0),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+links AS MATERIALIZED (
+    SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * common >= 85 * (a.n + b.n - common)),
+reach AS (
+    SELECT doc_id, doc_id AS reached FROM documents
+    UNION SELECT doc_id, other FROM reach JOIN links ON reached = one)
+SELECT doc_id, n AS n_shingles, min(reached) AS component_id, count(*) AS component_size
+FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
+"""
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every document's closest language, and mark those where it is too close to call."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -127,5 +155,28 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_OVERLAP_SQL = rf"""
+WITH texts AS (
+    SELECT * EXCLUDE text, regexp_extract_all({LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w
+    FROM (SELECT doc_id, text FROM documents
+          UNION ALL BY NAME SELECT *, true AS is_item FROM benchmark)),
+windows AS (
+    SELECT item_id, least(len(w), 10) AS width,
+           unnest([array_to_string(w[i:i + 9], ' ') FOR i IN range(1, len(w) - width + 2)]) AS words
+    FROM texts WHERE is_item AND len(w) > 0),
+passages AS (
+    SELECT doc_id, unnest(range(1, len(w) - width + 2)) AS start, unnest(
+        [array_to_string(w[i:i + width - 1], ' ') FOR i IN range(1, len(w) - width + 2)]) AS words
+    FROM texts, (SELECT DISTINCT width FROM windows) WHERE is_item IS NULL),
+hits AS (
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + width)) AS place
+    FROM passages JOIN windows USING (words))
+SELECT doc_id, len(w) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       n_hit > 0 AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id) WHERE is_item IS NULL GROUP BY 1, 2
+"""
+
+
 def _in_fold(remainder: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(remainder)

@@ -44,6 +44,15 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._new_path(self._path, name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another place within the folder, where nothing may be yet."""
+        source, target = (self._new_path(self._path, entry) for entry in (name, new_name))
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise OSError(f"couldn't rename {name} to {new_name} in {self.path}")
+
     def set_modified(self, name: str, epoch_millis: int) -> None:
         self._files.setTimes(self._new_path(self._path, name), epoch_millis, -1)
 
@@ -59,5 +68,6 @@ class OwnFolder(Folder):
         self._files.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
-        """Have the folder, which must exist by now, removed when the application ends."""
+        """Make the folder, if need be, and have it removed when the application ends."""
+        self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)

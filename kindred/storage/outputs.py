@@ -1,9 +1,9 @@
-"""Job outputs that change all at once.
+"""Job outputs that change all at once. The rows are always in the subfolder ``current``.
 
 Spark's overwrite mode deletes the old rows before the new ones exist, so a reader or a failed run
-can meet a half-written folder. Here data is only ever written to a new subfolder, and a version
-starts to exist when a small manifest that lists its subfolders appears in ``_versions``. A stopped
-run leaves nothing but an unlisted subfolder, and nothing is overwritten or removed.
+can meet a half-written folder. Here a version is written to a new folder under ``_data`` and
+recorded by a small manifest in ``_versions``. Only then does it trade places with ``current``, by
+two renames. A stopped run leaves the old rows where they are, and no version is ever removed.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from kindred.storage.files import Folder
 from kindred.storage.scratch import as_staged, write_parquet
 
 DELIMITER = "|"
+CURRENT = "current"
 
 
 class Part(NamedTuple):
@@ -43,13 +44,14 @@ class Output:
         self.spark = spark
         self.path = path.rstrip("/")
         self._schema = schema
+        self._folder = Folder(spark, self.path)
         self._log = Folder(spark, f"{self.path}/_versions")
         manifests = [name for name in self._log.names() if name.endswith(".json")]
         self.versions = [int(name.removesuffix(".json")) for name in manifests]
 
     def publish(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Replace the content with a Parquet table, and return the stored rows."""
-        self._commit(self._next_version(), [self._write(rows)], rows.schema, notes)
+        self._publish(self._write(rows), rows.schema, notes)
         return self.read()
 
     def publish_once(self, build: Callable[[], DataFrame], **notes: Any) -> DataFrame:
@@ -79,7 +81,7 @@ class Output:
         """Replace the content with whatever ``write`` puts at the path it is given."""
         part = Part(_new_part_name(), None)
         write(f"{self.path}/{part.name}")
-        self._commit(self._next_version(), [part], None, notes)
+        self._publish(part, None, notes)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The Parquet rows of the current version, or of the last one below ``before``."""
@@ -95,7 +97,7 @@ class Output:
 
     def folders(self) -> list[str]:
         """The subfolders that make up the current version."""
-        return [f"{self.path}/{part.name}" for part in self._parts()]
+        return [self._location(part) for part in self._parts()]
 
     def current_folder(self) -> str:
         """The subfolder that was published last."""
@@ -106,11 +108,33 @@ class Output:
     def unused_folders(self) -> list[str]:
         """Subfolders outside the last two versions, for a retention job to remove between runs."""
         recent = {part.name for version in self.versions[-2:] for part in self._parts(version + 1)}
-        names = Folder(self.spark, self.path).names()
-        return [f"{self.path}/{n}" for n in names if n.startswith("data-") and n not in recent]
-
-    def _next_version(self) -> int:
-        return self.versions[-1] + 1 if self.versions else 0
+        names = [f"_data/{name}" for name in Folder(self.spark, f"{self.path}/_data").names()]
+        return [f"{self.path}/{name}" for name in names if name not in recent]
+
+    def _publish(self, part: Part, schema: StructType | None, notes: dict[str, Any]) -> None:
+        # An earlier run may have been stopped between its manifest and its renames.
+        self._show_latest()
+        self._commit(self.versions[-1] + 1 if self.versions else 0, [part], schema, notes)
+        self._show_latest()
+
+    def _show_latest(self) -> None:
+        shown = self._shown_part()
+        if shown is None and self._folder.has(CURRENT):
+            raise FileExistsError(f"{self.path}/{CURRENT} isn't a version of this output")
+        for latest in set(self._parts()) - {shown}:
+            if shown is not None:
+                self._folder.rename(CURRENT, shown.name)
+            self._folder.rename(latest.name, CURRENT)
+
+    def _shown_part(self) -> Part | None:
+        """The version that has left its place under ``_data`` to be ``current``."""
+        if not self._folder.has(CURRENT):
+            return None
+        recent = (part for v in reversed(self.versions[-2:]) for part in self._parts(v + 1))
+        return next((part for part in recent if not self._folder.has(part.name)), None)
+
+    def _location(self, part: Part) -> str:
+        return f"{self.path}/{CURRENT if part == self._shown_part() else part.name}"
 
     def _manifest(self, before: int | None = None) -> dict[str, Any]:
         earlier = (v for v in reversed(self.versions) if before is None or v < before)
@@ -129,12 +153,12 @@ class Output:
             raise FileNotFoundError(f"nothing has been published in {self.path}")
         if not parts:
             return as_staged(self.spark.createDataFrame([], schema).limit(0), 0)
-        rows = self.spark.read.schema(schema).parquet(*[f"{self.path}/{p.name}" for p in parts])
+        rows = self.spark.read.schema(schema).parquet(*map(self._location, parts))
         return as_staged(rows, sum(part.n_rows for part in parts))
 
-    def _write(self, rows: DataFrame) -> Part:
+    def _write(self, rows: DataFrame, options: Mapping[str, int] | None = None) -> Part:
         name = _new_part_name()
-        return Part(name, write_parquet(rows, f"{self.path}/{name}")["n_rows"])
+        return Part(name, write_parquet(rows, f"{self.path}/{name}", options)["n_rows"])
 
     def _commit(
         self, version: int, parts: list[Part], schema: StructType | None, notes: dict[str, Any]
@@ -148,9 +172,15 @@ class Output:
         self.versions.append(version)
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A checksum of a table that ignores the order of its rows, for the notes of a version."""
+    n_rows, total = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(28,0)"))).first()
+    return f"{n_rows}:{total}"
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:012d}.json"
 
 
 def _new_part_name() -> str:
-    return f"data-{uuid.uuid4().hex}"
+    return f"_data/{uuid.uuid4().hex}"

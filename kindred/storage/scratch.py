@@ -8,8 +8,8 @@ true size when it picks a join strategy. Counts and other figures are taken duri
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterator
+import time
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from dataclasses import dataclass, replace
@@ -26,6 +26,9 @@ from kindred.storage.files import OwnFolder
 # A table of a few numeric columns is broadcast up to this many rows, and shuffled beyond.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Figures arrive as an event, which a busy application can drop. After this long they are recounted.
+FIGURES_WAIT_SECONDS = 30
+
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 _row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
@@ -62,8 +65,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for a job that wasn't given an output folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A new folder for a job that wasn't given an output folder. It goes with the application."""
+    folder = OwnFolder(spark, shared_folder(spark), label)
+    folder.remove_at_exit()
+    return folder.path
 
 
 def stage(rows: DataFrame, **figures: Column) -> Staged:
@@ -132,11 +137,19 @@ def as_staged(rows: DataFrame, n_rows: int) -> DataFrame:
     return rows
 
 
-def write_parquet(rows: DataFrame, path: str, **figures: Column) -> dict[str, Any]:
+def write_parquet(
+    rows: DataFrame, path: str, options: Mapping[str, int] | None = None, **figures: Column
+) -> dict[str, Any]:
     """Write a new Parquet folder; return ``n_rows`` and the values of the given aggregates."""
-    observation = Observation()
-    rows.observe(observation, *_named({"n_rows": F.count("*"), **figures})).write.parquet(path)
-    return observation.get
+    observation, aggregates = Observation(), _named({"n_rows": F.count("*"), **figures})
+    rows.observe(observation, *aggregates).write.options(**options or {}).parquet(path)
+    deadline = time.monotonic() + FIGURES_WAIT_SECONDS
+    while time.monotonic() < deadline:
+        if observation._jo.future().isCompleted():
+            return observation.get
+        time.sleep(0.002)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return written.agg(*aggregates).first().asDict()
 
 
 @contextmanager

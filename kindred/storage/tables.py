@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kindred.storage.outputs import Output, Part
-from kindred.storage.scratch import MAX_BROADCAST_ROWS, broadcast_if_small, stage
+from kindred.storage.scratch import Staged, broadcast_if_small, stage
 
 # A table is compacted when it has this many parts.
 MAX_PARTS = 12
+# Keyed tables are sorted into Parquet pages of this many rows, of which a scan can skip any.
+PAGE_ROWS = 2_000
+# Up to this many keys are named in the filter of a scan; more are described by their range.
+MAX_NAMED_KEYS = 256
 
 # An associative aggregate of the named column, such as ``F.sum``.
 Fold = Callable[[str], Column]
@@ -41,12 +45,16 @@ class BatchTable(Output):
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch added."""
-        return self._scan([self._part_of(batch_id)])
-
-    def _part_of(self, batch_id: int) -> Part:
         if batch_id not in self.versions:
             raise KeyError(f"{self.path} has no batch {batch_id}")
-        return self._parts(batch_id + 1)[-1]
+        return self._scan(self._parts(batch_id + 1)[-1:])
+
+    def notes_of(self, batch_id: int) -> dict[str, Any]:
+        """What the writer recorded with a batch."""
+        return self._manifest(batch_id + 1)["notes"]
+
+    def _location(self, part: Part) -> str:
+        return f"{self.path}/{part.name}"
 
     def _compacted_parts(self) -> list[Part]:
         """Rewrite the newest parts as one, and older ones only if they are no larger than those."""
@@ -72,23 +80,25 @@ class EventLog(BatchTable):
     def admit(self, batch_id: int, events: DataFrame) -> DataFrame:
         """Store and return the events that no earlier batch had. Equal ids mean equal rows."""
         if batch_id not in self.versions:
-            self.append(batch_id, self._unseen(events))
+            self.append(batch_id, self.unseen(events))
         return self.read_batch(batch_id)
 
-    def _unseen(self, events: DataFrame) -> DataFrame:
+    def unseen(self, events: DataFrame) -> DataFrame:
+        """The events that the log doesn't have, each once."""
         if not self.versions:
             return events.distinct()
         # Ids rise with arrival, so this range lets the scan skip nearly all of the log.
         least, greatest = events.agg(F.min(self._event_id), F.max(self._event_id)).first()
         seen = self.read().where(F.col(self._event_id).between(least, greatest))
-        return events.distinct().join(seen, self._event_id, "anti")
+        return events.distinct().join(seen, self._event_id, "anti").select(events.columns)
 
 
 class MergedTable(BatchTable):
-    """A keyed table that takes in a batch at the cost of the batch, not of the table.
+    """A keyed table that takes in a batch without rewriting what it holds.
 
     A batch is stored with one row per key. The rows that several batches have for a key are folded
-    into one on reading and when parts are compacted.
+    into one on reading and when parts are compacted. Files are sorted by the first key, so a read
+    of a few keys skips the pages of all others. Only matching rows are ever folded.
     """
 
     def __init__(
@@ -115,8 +125,7 @@ class MergedTable(BatchTable):
         parts = self._parts(before)
         rows = self._scan(parts)
         if parts and matching is not None:
-            wanted = broadcast_if_small(stage(matching))
-            rows = rows.join(wanted, matching.columns, "semi").select(rows.columns)
+            rows = self._matching(parts, stage(matching), matching.columns)
         return self._fold(rows) if len(parts) > 1 else rows
 
     def read_touched(self, batch_id: int) -> DataFrame:
@@ -124,17 +133,18 @@ class MergedTable(BatchTable):
         batch, earlier = self.read_batch(batch_id), self._parts(batch_id)
         if not earlier:
             return batch
-        stored = self._scan(earlier)
-        if self._part_of(batch_id).n_rows <= MAX_BROADCAST_ROWS:
-            stored = stored.join(F.broadcast(batch.select(self.keys)), self.keys, "semi")
-        return (
-            batch.withColumn("_touched", F.lit(True))
-            .unionByName(stored, allowMissingColumns=True)
-            .groupBy(self.keys)
-            .agg(*self._folds, F.bool_or("_touched").alias("_touched"))
-            .where("_touched")
-            .drop("_touched")
-        )
+        return self._fold(batch.unionByName(self._matching(earlier, stage(batch), self.keys)))
+
+    def _matching(self, parts: Sequence[Part], wanted: Staged, on: list[str]) -> DataFrame:
+        rows, first = self._scan(parts), self.keys[0]
+        n_pages = sum(part.n_rows for part in parts) // PAGE_ROWS
+        if first in on and n_pages > len(parts):
+            rows = rows.where(_scan_filter(wanted.rows, first, min(n_pages, MAX_NAMED_KEYS)))
+        return rows.join(broadcast_if_small(wanted), on, "semi").select(rows.columns)
+
+    def _write(self, rows: DataFrame, options: Mapping[str, int] | None = None) -> Part:
+        paging = {"parquet.page.row.count.limit": PAGE_ROWS, **(options or {})}
+        return super()._write(rows.sortWithinPartitions(self.keys[0]), paging)
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(self.keys).agg(*self._folds)
@@ -173,3 +183,17 @@ class UpsertTable:
         """The rows that are in force, chosen as ``MergedTable.read`` chooses them."""
         rows = self._changes.read(before, matching)
         return rows.where(~F.col("_deleted")).select(self._columns)
+
+
+def _scan_filter(wanted: DataFrame, key: str, most_named: int) -> Column:
+    """A condition that all wanted values of a key meet, and that Parquet can test per page."""
+    values = [row[0] for row in wanted.select(key).distinct().take(most_named + 1)]
+    if len(values) > most_named:
+        return F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first())
+    return _any_of([F.col(key) == value for value in values] or [F.lit(False)])
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced tree of alternatives. Of an IN list, the page index would use only the range."""
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]

@@ -54,6 +54,21 @@ def rows_of(table: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     return list(table)
 
 
+def rows_made(rows: DataFrame, operator: str) -> list[int]:
+    """How many rows came out of each operator of that name, in a query that has been collected."""
+    counts, nodes = [], [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif operator in node.nodeName():
+            counts.append(node.metrics().apply("numOutputRows").value())
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    return counts
+
+
 def ranked(cells: Iterable[tuple], k: int, lowest_first: bool = False) -> list[tuple]:
     """Each owner's k best of ``(owner, other, ..., value)``, with the rank added.
 

@@ -7,11 +7,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from kindred.storage import tables
+from kindred.storage import scratch, tables
+from kindred.storage.files import Folder
 from kindred.storage.outputs import Output
 from kindred.storage.scratch import scratch_scope, shared_folder, stage
 from kindred.storage.tables import BatchTable, EventLog, MergedTable, UpsertTable
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_made
 
 SCHEMA = "key bigint, value bigint"
 
@@ -54,10 +55,47 @@ def test_a_failed_run_leaves_the_published_version(spark, tmp_path):
     with pytest.raises(OSError):
         Output(spark, str(tmp_path)).publish_files(write_and_fail)
     output = Output(spark, str(tmp_path))
-    earlier_reader = output.read()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/current"), [(0,), (1,)])
     assert len(output.unused_folders()) == 1
     assert_same_rows(output.publish(spark.range(5, 6)), [(5,)])
-    assert_same_rows(earlier_reader, [(0,), (1,)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/current"), [(5,)])
+    assert_same_rows(spark.read.parquet(str(tmp_path), recursiveFileLookup=True), [(5,)])
+    assert_same_rows(output.read(before=1), [(0,), (1,)])
+
+
+@pytest.mark.parametrize("renames_done", [0, 1])
+def test_a_stop_between_the_renames_loses_no_version(spark, tmp_path, monkeypatch, renames_done):
+    rename, allowed = Folder.rename, iter(range(renames_done))
+    Output(spark, str(tmp_path)).publish(spark.range(1))
+    with monkeypatch.context() as patched, pytest.raises(StopIteration):
+        patched.setattr(Folder, "rename", lambda *names: (next(allowed), rename(*names)))
+        Output(spark, str(tmp_path)).publish(spark.range(2))
+    output = Output(spark, str(tmp_path))
+    assert output.read().count() == 2
+    output.publish(spark.range(3))
+    assert [output.read(before=version).count() for version in (1, 2, 3)] == [1, 2, 3]
+    assert spark.read.parquet(f"{tmp_path}/current").count() == 3
+
+
+def test_a_folder_that_someone_else_made_is_left_alone(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(FileExistsError):
+        Output(spark, str(tmp_path)).publish(spark.range(1))
+
+
+def test_figures_are_recounted_if_their_event_does_not_come(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "FIGURES_WAIT_SECONDS", 0)
+    staged = stage(spark.range(5), total=F.sum("id"))
+    assert (staged.n_rows, staged.figures) == (5, {"total": 10})
+
+
+def test_a_few_keys_are_read_from_a_few_pages(spark, table, tmp_path):
+    totals = MergedTable(spark, str(tmp_path), SCHEMA, ["key"], F.sum)
+    shuffled = spark.range(0, 10**6, 1, 2).selectExpr("id * 7919 % 1000000 AS key", "id AS value")
+    totals.append(0, shuffled)
+    found = totals.read(matching=table([(5,), (400_000,), (999_000,)], "key bigint"))
+    assert len(found.collect()) == 3
+    assert sum(rows_made(found, "Scan parquet")) <= 2 * 3 * tables.PAGE_ROWS + 3
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
@@ -85,7 +123,7 @@ def test_compaction_keeps_the_totals(spark, table, tmp_path, monkeypatch):
         assert len(totals.folders()) <= 3
     assert_same_rows(totals.read(), [(0, 2), (1, 2), (2, 2), (9, 12)])
     assert_same_rows(totals.read_touched(4), [(1, 2), (9, 10)])
-    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 0)
     assert_same_rows(totals.read_touched(4), [(1, 2), (9, 10)])
 
 

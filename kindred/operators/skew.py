@@ -17,11 +17,13 @@ ROWS_PER_CELL = 250_000
 JOINED_ROWS_PER_TASK = 5_000_000
 
 
-def lookup_join(rows: DataFrame, lookup: Staged, key: str, how: str = "inner") -> DataFrame:
-    """Join rows to a narrow table with one row per key: by broadcast if it is small, else salted."""
+def lookup_join(
+    rows: DataFrame, lookup: Staged, key: str, how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
+    """Join rows to a narrow table with one row per key: broadcast if it is small, else salted."""
     if is_small(lookup):
         return rows.join(F.broadcast(lookup.rows), key, how)
-    return salted_join(rows, lookup.rows, key, how)
+    return salted_join(rows, lookup.rows, key, how, counts)
 
 
 def salted_join(
@@ -98,12 +100,17 @@ class FanOut:
         )
         return cls(left, right, key, total, stage(hot))
 
+    def dealt(self) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Both sides with their hot keys sliced, and the columns that identify a cell."""
+        if self.hot is None:
+            return self.left, self.right, [self.key]
+        left = self._deal(self.left, "left", "right")
+        right = self._deal(self.right, "right", "left")
+        return left, right, [self.key, "left_slice", "right_slice"]
+
     def join(self) -> DataFrame:
         """The joined rows, in as many tasks as their number calls for."""
-        left, right, cell = self.left, self.right, [self.key]
-        if self.hot is not None:
-            left, right = self._deal(left, "left", "right"), self._deal(right, "right", "left")
-            cell += ["left_slice", "right_slice"]
+        left, right, cell = self.dealt()
         n_tasks = task_count(left.sparkSession, self.n_rows, JOINED_ROWS_PER_TASK)
         joined = left.repartition(n_tasks, *cell).join(right.repartition(n_tasks, *cell), cell)
         return joined.drop(*cell[1:])

@@ -28,11 +28,12 @@ from kindred.plans.slope_one import FEED_MODEL
 from kindred.session import concurrently
 from kindred.sources.streams import REPLAY_BATCHES, replay_lines, replay_table
 from kindred.sources.tables import read_table
+from kindred.storage.outputs import Output, content_digest
 from kindred.storage.scratch import new_work_folder
 from kindred.streaming.activity import HitRates, UserSessions, WeeklyHotItems
 from kindred.streaming.batches import by_id_range, by_month
 from kindred.streaming.features import FeatureHistory, LiveVectors
-from kindred.streaming.neighbours import NeighbourCandidates, NeighbourLists
+from kindred.streaming.neighbours import NeighbourCandidates, NeighbourLists, list_changes
 from kindred.streaming.ratings import MinHashIndex, RatingLedger, RatingTotals
 from kindred.streaming.slope_one import LiveSlopeOne
 
@@ -72,8 +73,9 @@ def item_deviations_incremental(
     output = output or new_work_folder(spark, "live-slope-one")
     events, is_old = read_events(spark, data_dir), F.col("arrived_at") < MODEL_AS_OF
     model = LiveSlopeOne(spark, output)
-    model.backfill({0: events.where(is_old), 1: events.where(~is_old)})
-    return model.read_across(1)
+    updated = model.backfill({0: events.where(is_old), 1: events.where(~is_old)})
+    old = model.read_until(0).withColumnsRenamed({"freq": "old_freq", "sum_diff": "old_sum_diff"})
+    return updated.join(old, slope_one.ITEM_PAIR, "left")
 
 
 PAIR_SUMS = f"""
@@ -97,14 +99,12 @@ def rating_neighbours_refresh(
         return similar_sets(item_sets(summed_events(events))).neighbours()
 
     events = read_events(spark, data_dir)
-    old, new = concurrently(
-        spark,
-        lambda: lists_from(events.where(F.col("arrived_at") < NEIGHBOURS_AS_OF)),
-        lambda: lists_from(events),
-    )
-    table = NeighbourLists(spark, output)
-    table.backfill({0: old, 1: new})
-    return table.changes.read_batch(1)
+    earlier = events.where(F.col("arrived_at") < NEIGHBOURS_AS_OF)
+    source, table = content_digest(earlier), NeighbourLists(spark, output)
+    old = Output(spark, f"{output}/old").publish_once(lambda: lists_from(earlier), source=source)
+    if not table.changes.versions:
+        table.refresh(lambda: old, source)
+    return list_changes(old, table.refresh(lambda: lists_from(events), content_digest(events)))
 
 
 NEIGHBOUR_CHANGES_SQL = f"""

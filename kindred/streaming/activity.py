@@ -139,6 +139,8 @@ def _from_since(rows: DataFrame, time: str, users: DataFrame) -> DataFrame:
 class HitRates(LiveTable):
     """``shown_on, channel, n_shown, n_hits, hit_rate``, whichever of the two feeds comes first."""
 
+    serial = None
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         marks = "user_id bigint, item_id bigint, period bigint, last bigint, next_first bigint"
@@ -152,7 +154,7 @@ class HitRates(LiveTable):
 
     @staticmethod
     def feed(impressions: DataFrame, events: DataFrame) -> DataFrame:
-        """The two inputs as the single stream, or batch, that this table takes."""
+        """The two inputs as the single stream that this table takes."""
         shown = impressions.select("impression_id", *PAIR, "channel", "shown_at")
         rated = events.select(*PAIR, "rating", "rated_at")
         return shown.unionByName(rated, allowMissingColumns=True).dropna(subset="user_id")

@@ -9,7 +9,7 @@ from kindred.functions.times import utc_midnight, utc_month
 
 
 def by_month(rows: DataFrame, time: str) -> dict[int, DataFrame]:
-    """One batch per UTC calendar month of a timestamp column, under ids such as 202503."""
+    """One batch per UTC calendar month of a timestamp column, under labels such as 202503."""
     batches = {}
     for (number,) in rows.select(utc_month(time)).distinct().collect():
         year, month = divmod(number, 100)

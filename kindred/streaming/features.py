@@ -83,6 +83,8 @@ class FeatureHistory(LiveTable):
     readings are therefore kept, and the versions of the blocks that a batch touches are cut anew.
     """
 
+    serial = "update_id"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         block = "user_id bigint, block_no int"

@@ -2,31 +2,40 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from kindred.storage.files import Folder
 from kindred.storage.scratch import scratch_scope
-from kindred.storage.tables import MergedTable, UpsertTable
+from kindred.storage.tables import EventLog, MergedTable, UpsertTable
 
 
 class LiveTable(ABC):
     """A result in a folder, brought up to date by one batch of input after another.
 
-    A batch is committed to each of the underlying tables under its id, to ``result`` last, and is
-    computed from what the tables held before that id. After a stop at any point the batch can thus
-    be applied again: tables that have it ignore it, and the others get the rows they missed.
+    The table numbers its batches itself, and first records what each one covers: a stream's batch
+    by its checkpoint and id, a backfill's by its rows. The batch is then committed to each of the
+    underlying tables under that number, to ``result`` last, and is computed from what the tables
+    held before. After a stop at any point it can thus be applied again: tables that have it ignore
+    it, and the others get the rows they missed. Streams and backfills may take turns.
     """
 
     result: MergedTable | UpsertTable
     # 'update' for a table whose ``prepare`` aggregates, and so keeps state in the stream.
     output_mode = "append"
+    # The input column by which a backfill knows the rows that it has had; None if there is none.
+    serial: str | None = "event_id"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.backfilled = EventLog(spark, f"{self.folder}/_backfilled", self.serial)
+        self._streamed = Folder(spark, f"{self.folder}/_streamed")
+        self._checkpoint = Folder(spark, f"{self.folder}/_checkpoints/updates")
 
     def read(self) -> DataFrame:
         """The current result."""
@@ -34,9 +43,10 @@ class LiveTable(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Follow a stream, from where an earlier run stopped. ``trigger`` is as Spark takes it."""
+        self._finish_backfill()
         writer = stream.transform(self.prepare).writeStream.outputMode(self.output_mode)
-        writer = writer.option("checkpointLocation", f"{self.folder}/_checkpoints/updates")
-        return [writer.trigger(**trigger).foreachBatch(self._take_in).start()]
+        writer = writer.option("checkpointLocation", self._checkpoint.path)
+        return [writer.trigger(**trigger).foreachBatch(self._take_from_stream).start()]
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in everything that the stream holds now, and return the result."""
@@ -50,11 +60,19 @@ class LiveTable(ABC):
         return self.read()
 
     def backfill(self, batches: Mapping[int, DataFrame]) -> DataFrame:
-        """Take in stored batches by rising id, skipping known ones, and return the result."""
-        if self.output_mode != "append":
-            raise TypeError(f"{type(self).__name__} keeps its state in a stream; use catch_up")
-        for batch_id in sorted(batches):
-            self._take_in(self.prepare(batches[batch_id]), batch_id)
+        """Take in stored batches by rising label, and return the result.
+
+        Labels only give the order. Of every batch, the rows that no backfill had yet are taken.
+        """
+        if self.output_mode != "append" or self.serial is None:
+            raise TypeError(f"{type(self).__name__} can only follow a stream; use catch_up")
+        if set(self._stream_batches().values()) - set(self.result.versions):
+            raise RuntimeError(f"the stream into {self.folder} stopped mid-batch; restart it first")
+        self._finish_backfill()
+        for label in sorted(batches):
+            if not (unseen := self.backfilled.unseen(batches[label])).isEmpty():
+                self.backfilled.append(len(self.result.versions), unseen, label=label)
+                self._finish_backfill()
         return self.read()
 
     def prepare(self, rows: DataFrame) -> DataFrame:
@@ -65,10 +83,25 @@ class LiveTable(ABC):
     def update(self, batch_id: int, batch: DataFrame) -> None:
         """Commit one prepared batch that ``result`` doesn't have yet."""
 
-    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id not in self.result.versions:
+    def _finish_backfill(self) -> None:
+        for number in set(self.backfilled.versions) - set(self.result.versions):
             with scratch_scope():
-                self.update(batch_id, batch)
+                self.update(number, self.prepare(self.backfilled.read_batch(number)))
+
+    def _take_from_stream(self, batch: DataFrame, batch_id: int) -> None:
+        source = f"{json.loads(self._checkpoint.read_text('metadata'))['id']}-{batch_id}"
+        number = self._stream_batches().get(source)
+        if number is None:
+            number = len(self.result.versions)
+            self._streamed.create_text(f"{number:012d}={source}", "")
+        if number not in self.result.versions:
+            with scratch_scope():
+                self.update(number, batch)
         elif self.output_mode == "update":
             # The stop came before the stream saved its state, which must still see the rows.
             batch.write.format("noop").mode("append").save()
+
+    def _stream_batches(self) -> dict[str, int]:
+        """The table's number for each checkpoint and batch id."""
+        entries = (name.split("=") for name in self._streamed.names() if name[0].isdigit())
+        return {source: int(number) for number, source in entries}

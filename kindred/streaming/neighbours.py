@@ -2,47 +2,68 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.operators.blending import EDGE
 from kindred.operators.ratings import PAIR, is_usable_rating
-from kindred.operators.skew import fan_out_join
-from kindred.storage.outputs import Output
-from kindred.storage.scratch import materialize
+from kindred.operators.skew import fan_out_join, lookup_join
+from kindred.storage.scratch import materialize, scratch_scope, stage
 from kindred.storage.tables import BatchTable, EventLog, MergedTable, UpsertTable
 from kindred.streaming.live_table import LiveTable
 
 # An item is offered once this many of a user's neighbours like it.
 MIN_SUPPORTERS = 2
 
+ROUTE_KEY = ["rater", "user_id"]
+VOTE_KEY = ["hub", "item_id", "user_id", "hub_sim"]
+
+
+def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``user_1, user_2, change, old_sim, new_sim`` for the pairs in which two tables differ."""
+    old = old.select(*EDGE, F.col("sim").alias("old_sim"))
+    new = new.select(*EDGE, F.col("sim").alias("new_sim"))
+    change = (
+        F.when(F.col("old_sim").isNull(), "insert")
+        .when(F.col("new_sim").isNull(), "delete")
+        .when(F.col("old_sim") != F.col("new_sim"), "update")
+        .alias("change")
+    )
+    both = old.join(new, EDGE, "full").select(*EDGE, change, "old_sim", "new_sim")
+    return both.dropna(subset="change")
+
 
-class NeighbourLists(LiveTable):
+class NeighbourLists:
     """A stored ``user_1, user_2, sim`` table, with a log of changes for a serving store.
 
-    Each batch is a whole new set of lists. New ratings can move an item across the hot cut and so
-    alter the sets of users who did nothing, which is why lists are searched afresh.
+    New ratings can move an item across the hot cut and so alter the sets of users who did nothing,
+    which is why a refresh takes a whole new set of lists.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
         schema = "user_1 bigint, user_2 bigint, sim double"
-        self.changes = BatchTable(spark, f"{self.folder}/changes")
-        self.result = UpsertTable(spark, f"{self.folder}/lists", schema, EDGE)
+        self.changes = BatchTable(spark, f"{folder}/changes")
+        self.result = UpsertTable(spark, f"{folder}/lists", schema, EDGE)
 
-    def update(self, batch_id: int, batch: DataFrame) -> None:
-        old = self.result.read().withColumnRenamed("sim", "old_sim")
-        new = batch.select(*EDGE, F.col("sim").alias("new_sim"))
-        change = (
-            F.when(F.col("old_sim").isNull(), "insert")
-            .when(F.col("new_sim").isNull(), "delete")
-            .when(F.col("old_sim") != F.col("new_sim"), "update")
-            .alias("change")
-        )
-        both = old.join(new, EDGE, "full").select(*EDGE, change, "old_sim", "new_sim")
-        self.changes.append(batch_id, both.dropna(subset="change"))
-        updates = self.changes.read_batch(batch_id).select(*EDGE, F.col("new_sim").alias("sim"))
-        self.result.upsert(batch_id, updates, delete_if=F.col("sim").isNull())
+    def refresh(self, search: Callable[[], DataFrame], source: str) -> DataFrame:
+        """Log and apply the changes that lead to the lists from ``search``, and return those.
+
+        ``source`` names the input of the search, which is skipped if the last refresh had the same.
+        """
+        self._apply_logged_changes()
+        if self.changes.notes().get("source") != source:
+            with scratch_scope():
+                changes = list_changes(self.result.read(), search())
+                self.changes.append(len(self.changes.versions), changes, source=source)
+            self._apply_logged_changes()
+        return self.result.read()
+
+    def _apply_logged_changes(self) -> None:
+        for number in set(self.changes.versions) - set(self.result.versions):
+            updates = self.changes.read_batch(number).select(*EDGE, F.col("new_sim").alias("sim"))
+            self.result.upsert(number, updates, delete_if=F.col("sim").isNull())
 
 
 class NeighbourCandidates(LiveTable):
@@ -50,20 +71,27 @@ class NeighbourCandidates(LiveTable):
 
     Events are summed per rater and item before they fan out to the rater's followers. A user's own
     rating, earlier or later, withdraws the item.
+
+    A user's most followed neighbour is their hub. One supporter is never enough, so the hub's
+    likings don't fan out to that user: they are looked up for the items that others support.
     """
 
     def __init__(self, spark: SparkSession, folder: str, edges: DataFrame):
         """``edges`` has a ``sim`` per ``user_1, user_2``. Those of the first run stay in force."""
         super().__init__(spark, folder)
-        pair = "user_id bigint, item_id bigint"
+        pair, hub = "user_id bigint, item_id bigint", "hub bigint, hub_sim double"
         votes = f"{pair}, score double, n_supporters bigint"
-        self.edges = Output(spark, f"{self.folder}/edges").publish_once(lambda: edges)
+        routes = f"rater bigint, user_id bigint, sim double, {hub}"
+        self.routes = MergedTable(spark, f"{self.folder}/routes", routes, ROUTE_KEY, F.max)
         self.events = EventLog(spark, f"{self.folder}/events", "event_id")
         self.gains = MergedTable(spark, f"{self.folder}/gains", f"{pair}, gain double", PAIR, F.sum)
         self.votes = MergedTable(
-            spark, f"{self.folder}/votes", f"{votes}, n_own bigint", PAIR, F.sum
+            spark, f"{self.folder}/votes", f"{votes}, {hub}, n_own bigint", VOTE_KEY, F.sum
         )
         self.result = UpsertTable(spark, f"{self.folder}/candidates", votes, PAIR)
+        if not self.routes.versions:
+            with scratch_scope():
+                self.routes.append(0, _routes(materialize(edges)))
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.where(is_usable_rating()).select("event_id", *PAIR, "rating")
@@ -71,26 +99,53 @@ class NeighbourCandidates(LiveTable):
     def update(self, batch_id: int, batch: DataFrame) -> None:
         events = self.events.admit(batch_id, batch)
         self.gains.merge(batch_id, events.withColumn("gain", F.greatest("rating", F.lit(0.0))))
-        own = self.gains.read_batch(batch_id).select(*PAIR, F.lit(1).alias("n_own"))
-        votes = self._new_votes(batch_id).unionByName(own, allowMissingColumns=True)
-        self.votes.merge(batch_id, votes)
-        supported = self.votes.read_touched(batch_id).where(F.col("n_supporters") >= MIN_SUPPORTERS)
-        self.result.upsert(batch_id, supported, delete_if=F.col("n_own").isNotNull())
+        arrived = materialize(self.gains.read_batch(batch_id).select(*PAIR))
+        self.votes.merge(batch_id, self._new_votes(batch_id, arrived))
 
-    def _new_votes(self, batch_id: int) -> DataFrame:
+        seconded = self.votes.read(matching=arrived.toDF("hub", "item_id"))
+        changed = self.votes.read_touched(batch_id).unionByName(seconded)
+        changed = materialize(changed.dropDuplicates(VOTE_KEY))
+        supported = self._with_hub_votes(changed).where(F.col("n_supporters") >= MIN_SUPPORTERS)
+        self.result.upsert(batch_id, supported, delete_if=F.col("n_own") > 0)
+
+    def _new_votes(self, batch_id: int, arrived: DataFrame) -> DataFrame:
         """What the batch adds. A rater counts as a supporter only with their first liking."""
-        is_liked = F.col("gain") > 0
-        liked = self.gains.read_batch(batch_id).where(is_liked)
-        earlier = self.gains.read(before=batch_id, matching=liked.select(*PAIR)).where(is_liked)
-        likings = liked.join(earlier.withColumnRenamed("gain", "earlier"), PAIR, "left").select(
-            F.col("user_id").alias("user_2"),
-            "item_id",
-            "gain",
-            F.col("earlier").isNull().cast("int").alias("n_supporters"),
-        )
-        return fan_out_join(self.edges, materialize(likings), "user_2").select(
-            F.col("user_1").alias("user_id"),
-            "item_id",
+        earlier = self.gains.read(before=batch_id, matching=arrived).where(F.col("gain") > 0)
+        gains = self.gains.read_batch(batch_id).join(earlier.toDF(*PAIR, "earlier"), PAIR, "left")
+        gains = materialize(gains.withColumnRenamed("user_id", "rater"))
+        routes = self.routes.read(matching=gains.select("rater").distinct())
+        is_own, is_liked = F.col("sim").isNull(), F.col("gain") > 0
+        is_new_supporter = is_liked & ~is_own & F.col("earlier").isNull()
+        votes = fan_out_join(routes, gains, "rater").where(is_own | is_liked)
+        return votes.select(
+            *VOTE_KEY,
             (F.col("sim") * F.col("gain")).alias("score"),
-            "n_supporters",
+            is_new_supporter.cast("int").alias("n_supporters"),
+            is_own.cast("int").alias("n_own"),
         )
+
+    def _with_hub_votes(self, votes: DataFrame) -> DataFrame:
+        asked = votes.select(F.col("hub").alias("user_id"), "item_id").distinct()
+        liked = self.gains.read(matching=asked).where(F.col("gain") > 0)
+        liked = stage(liked.select(F.struct(*PAIR).alias("pair"), "gain"))
+        votes = votes.withColumn("pair", F.struct(F.col("hub").alias("user_id"), "item_id"))
+        with_hub = {
+            "score": F.col("score") + F.coalesce(F.col("hub_sim") * F.col("gain"), F.lit(0.0)),
+            "n_supporters": F.col("n_supporters") + F.col("gain").isNotNull().cast("int"),
+        }
+        return lookup_join(votes, liked, "pair", "left").withColumns(with_hub)
+
+
+def _routes(edges: DataFrame) -> DataFrame:
+    """To whom each rater's events go: followers whose hub they aren't, and, without a sim, self."""
+    followers = stage(edges.groupBy("user_2").count())
+    most_followed = F.max(F.struct("count", "user_2", "sim"))
+    hubs = stage(
+        lookup_join(edges, followers, "user_2")
+        .groupBy("user_1")
+        .agg(most_followed["user_2"].alias("hub"), most_followed["sim"].alias("hub_sim"))
+    )
+    others = lookup_join(edges, hubs, "user_1").where(F.col("user_2") != F.col("hub"))
+    selves = hubs.rows.withColumn("user_2", F.col("user_1"))
+    routes = others.unionByName(selves, allowMissingColumns=True)
+    return routes.selectExpr("user_2 AS rater", "user_1 AS user_id", "sim", "hub", "hub_sim")

@@ -18,6 +18,8 @@ from kindred.streaming.live_table import LiveTable
 class RatingTotals(LiveTable):
     """``user_id, item_id, rating, n_lines`` summed over the text lines that have landed so far."""
 
+    serial = "line_no"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "user_id bigint, item_id bigint, rating double, n_lines bigint"

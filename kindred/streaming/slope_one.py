@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.operators.ratings import PAIR, is_usable_rating
-from kindred.operators.slope_one import ITEM_PAIR, MODEL_SCHEMA, model_changes
+from kindred.operators.ratings import PAIR, is_usable_rating, last_ratings
+from kindred.operators.slope_one import ITEM_PAIR, MODEL_SCHEMA, model_changes, train
 from kindred.storage.tables import MergedTable, newest_by
 from kindred.streaming.live_table import LiveTable
 
@@ -43,13 +45,12 @@ class LiveSlopeOne(LiveTable):
         )
         self.result.append(batch_id, model_changes(current))
 
-    def read_across(self, batch_id: int) -> DataFrame:
-        """The model after a batch, with ``old_freq`` and ``old_sum_diff`` from before it."""
-        old = {"old_freq": F.col("freq"), "old_sum_diff": F.col("sum_diff")}
-        return (
-            self.result.read(before=batch_id)
-            .withColumns(old)
-            .unionByName(self.result.read_batch(batch_id), allowMissingColumns=True)
-            .groupBy(*ITEM_PAIR)
-            .agg(*[F.sum(name).alias(name) for name in ("freq", "sum_diff", *old)])
-        )
+    def read_until(self, label: int) -> DataFrame:
+        """The model of just the rows that were backfilled under labels up to the given one."""
+        log = self.backfilled
+        chosen = [number for number in log.versions if log.notes_of(number)["label"] <= label]
+        if chosen == self.result.versions[: len(chosen)]:
+            return self.result.read(before=len(chosen))
+        # Some of those rows came after later ones, so no stored version holds them alone.
+        events = reduce(DataFrame.unionByName, map(log.read_batch, chosen))
+        return train(last_ratings(events), drop_zero=False)

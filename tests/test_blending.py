@@ -30,9 +30,10 @@ def test_saved_sims_are_summed_within_a_source_and_averaged_across(table):
 
 def test_applying_the_changes_gives_the_new_lists(spark, table, tmp_path):
     old, new = [(1, 2, 0.6), (1, 3, 0.7), (2, 1, 0.6)], [(1, 2, 0.6), (1, 3, 0.9), (3, 1, 0.9)]
-    for _ in range(2):
+    NeighbourLists(spark, str(tmp_path)).refresh(lambda: table(old, SCHEMA), "a")
+    for search in (lambda: table(new, SCHEMA), lambda: 1 / 0):
         lists = NeighbourLists(spark, str(tmp_path))
-        assert_same_rows(lists.backfill({0: table(old, SCHEMA), 1: table(new, SCHEMA)}), new)
+        assert_same_rows(lists.refresh(search, "b"), new)
     assert_same_rows(
         lists.changes.read_batch(1),
         [(1, 3, "update", 0.7, 0.9), (2, 1, "delete", 0.6, None), (3, 1, "insert", None, 0.9)],

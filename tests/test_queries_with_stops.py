@@ -32,7 +32,6 @@ STOP = "stopped by the test"
 def shuffled_stream(spark, data_dir, name):
     rows = pq.read_table(table_path(data_dir, name))
     folder = Path(new_work_folder(spark, name))
-    folder.mkdir()
     order = np.random.default_rng(3).permutation(len(rows))
     for number, places in enumerate(np.array_split(order, 3)):
         pq.write_table(rows.take(places), folder / f"{number}.parquet")

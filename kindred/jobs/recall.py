@@ -15,30 +15,38 @@ from kindred.operators.ratings import HOT_ITEMS, item_sets
 from kindred.operators.set_similarity import JACCARD_THRESHOLD, similar_sets
 from kindred.operators.user_based import from_neighbours
 from kindred.session import concurrently
-from kindred.sources.text import Lines
-from kindred.storage.outputs import Output
+from kindred.sources.text import Lines, lines_digest
+from kindred.storage.outputs import Output, content_digest
 from kindred.storage.scratch import as_staged, materialize, scratch_scope
 from kindred.storage.tables import BatchTable
 
 
 def slope_one_recall(
-    spark: SparkSession, ratings: Lines, output: str, k: int = LIST_LENGTH, model: str | None = None
+    spark: SparkSession,
+    ratings: Lines,
+    output: str,
+    k: int = LIST_LENGTH,
+    model: str | None = None,
+    drop_zero: bool = True,
 ) -> DataFrame:
     """Write each user's best Slope One recommendations as ``user_id|item_id|score`` text.
 
-    The model is trained on the same ratings, unless ``model`` names a stored one.
+    The model is trained on the same ratings, unless ``model`` names a stored one. With
+    ``drop_zero``, training leaves out the item pairs whose mean difference is zero.
     """
     latest = materialize(latest_ratings(spark, ratings, output))
     if model is None:
-        pairs = slope_one.train(latest)
+        pairs = slope_one.train(latest, drop_zero)
     else:
         pairs = slope_one.from_deviations(Output(spark, model).read())
     return export_lists(slope_one.recommend(latest, pairs, k), output)
 
 
-def train_slope_one(spark: SparkSession, ratings: Lines, output: str) -> DataFrame:
+def train_slope_one(
+    spark: SparkSession, ratings: Lines, output: str, drop_zero: bool = True
+) -> DataFrame:
     """Store the Slope One model: co-ratings and mean rating difference per ordered item pair."""
-    model = slope_one.train(latest_ratings(spark, ratings, output))
+    model = slope_one.train(latest_ratings(spark, ratings, output), drop_zero)
     return Output(spark, output).publish(slope_one.deviations(slope_one.directed(model)))
 
 
@@ -52,16 +60,16 @@ def neighbour_recall(
 ) -> DataFrame:
     """Write what each user's most similar users like as ``user_id|item_id|score`` text.
 
-    The summed ratings and the neighbours are stored under ``_stages``. A run that was stopped goes
-    on after its last finished stage; once it has published its result, the next starts afresh.
+    The summed ratings and the neighbours are stored under ``_stages``. A run skips the stages that
+    an earlier one finished with the same lines and settings.
     """
-    run = len(Output(spark, output).versions)
+    source = lines_digest(spark, ratings)
     totals = Output(spark, f"{output}/_stages/ratings").publish_once(
-        lambda: summed_ratings(spark, ratings, output), run=run
+        lambda: summed_ratings(spark, ratings, output), source=source
     )
     neighbours = Output(spark, f"{output}/_stages/neighbours").publish_once(
         lambda: similar_sets(item_sets(totals, hot_n), threshold).neighbours(),
-        run=run,
+        source=source,
         hot_n=hot_n,
         threshold=threshold,
     )
@@ -86,22 +94,23 @@ def saved_neighbour_recall(
 class ScoringRun:
     """Slope One lists for all users, scored in batches so that a long run survives a stop.
 
-    A folder holds one run. Its first start stores the ratings, each user's batch and the model;
-    later starts work from those copies and skip the batches that are finished.
+    A run stores the ratings, each user's batch and the model. Later starts work from those copies
+    and skip the batches that are finished, until ``begin`` is given other ratings or settings.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._folder = folder
         self._ratings = Output(spark, f"{folder}/ratings")
-        self._model = Output(spark, f"{folder}/model")
-        schema = "user_id bigint, item_id bigint, score double, rank int"
-        self._lists = BatchTable(spark, f"{folder}/lists", schema)
+        self._open_run()
 
     def begin(self, ratings: DataFrame, n_batches: int, k: int = LIST_LENGTH) -> None:
-        """Fix the run's input, one rating per user and item, unless an earlier start did."""
-        if not self._ratings.versions:
-            # The constant keeps batches independent of the shards that scoring deals users to.
-            dealt = ratings.withColumn("batch", slice_of(n_batches, F.lit("batch"), "user_id"))
-            self._ratings.publish(dealt.sortWithinPartitions("batch"), k=k)
+        """Fix the input, one rating per user and item. The same input continues the last run."""
+        # The constant keeps batches independent of the shards that scoring deals users to.
+        dealt = ratings.withColumn("batch", slice_of(n_batches, F.lit("batch"), "user_id"))
+        self._ratings.publish_once(
+            lambda: dealt.sortWithinPartitions("batch"), source=content_digest(dealt), k=k
+        )
+        self._open_run()
 
     def advance(self, max_batches: int | None = None) -> None:
         """Score the unfinished batches, or the next few. Each is stored whole or not at all."""
@@ -125,3 +134,9 @@ class ScoringRun:
     def lists(self) -> DataFrame:
         """``user_id, item_id, score, rank`` of the finished batches."""
         return self._lists.read()
+
+    def _open_run(self) -> None:
+        spark, run = self._ratings.spark, f"{self._folder}/run-{len(self._ratings.versions)}"
+        schema = "user_id bigint, item_id bigint, score double, rank int"
+        self._model = Output(spark, f"{run}/model")
+        self._lists = BatchTable(spark, f"{run}/lists", schema)

@@ -8,6 +8,7 @@ in ``parsing`` describe it. Only rejected lines keep their ``raw_line``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from kindred.sources.blocks import Block
 from kindred.sources.parsing import parse_feature_lines, parse_rating_lines, parse_similarity_lines
-from kindred.storage.outputs import Output
-from kindred.storage.scratch import materialize
+from kindred.storage.outputs import Output, content_digest
+from kindred.storage.scratch import broadcast_if_small, materialize, stage
 
 # What jobs accept as text input: the path of a folder, or a table that holds its lines.
 Lines = str | DataFrame
@@ -45,6 +46,11 @@ def read_features(spark: SparkSession, source: Lines, blocks: Sequence[Block]) -
     return _keep(parse_feature_lines(source, blocks))
 
 
+def lines_digest(spark: SparkSession, source: Lines) -> str:
+    """A checksum of the lines in any order, to tell whether a stored stage was made from them."""
+    return content_digest(_lines(spark, source).select("raw_line"))
+
+
 def _lines(spark: SparkSession, source: Lines) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
@@ -69,14 +75,17 @@ def _numbered(lines: DataFrame) -> DataFrame:
     A task reads each file split in order, so a line's number is its place in the split plus the
     lines of all earlier splits. Only the table of splits, one row each, is put in order.
     """
+    split_hash = F.xxhash64("split")
     before = Window.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     n_earlier = F.coalesce(F.sum("n_lines").over(before), F.lit(0))
-    shifts = (
+    shifts = stage(
         lines.groupBy("split")
         .agg(F.count("*").alias("n_lines"), F.min("serial").alias("first_serial"))
-        .select("split", (n_earlier + 1 - F.col("first_serial")).alias("shift"))
+        .select(split_hash.alias("split"), (n_earlier + 1 - F.col("first_serial")).alias("shift"))
     )
     line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    # As an outer join, this one is optimised away for readers that don't use the number.
-    numbered = lines.join(shifts, "split", "left").select(line_no, *lines.columns)
-    return numbered.drop("split", "serial")
+    # As an outer join to distinct keys, this one is optimised away where the number isn't used.
+    distinct = replace(shifts, rows=shifts.rows.groupBy("split").agg(F.min("shift").alias("shift")))
+    numbered = lines.withColumn("split", split_hash)
+    numbered = numbered.join(broadcast_if_small(distinct), "split", "left")
+    return numbered.select(line_no, *lines.columns).drop("split", "serial")

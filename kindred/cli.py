@@ -45,6 +45,7 @@ JOBS = (
     loading.load_ratings,
     loading.check_ratings,
     loading.assemble_features,
+    loading.list_features,
     till.derive_ratings,
     till.derive_features,
     feeds.catch_up,
@@ -82,7 +83,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         if default is parameter.empty:
             command.add_argument(flag, required=True, choices=choices)
         elif default is None:
-            command.add_argument(flag)
+            command.add_argument(flag, type=get_args(parameter.annotation)[0])
+        elif isinstance(default, bool):
+            command.add_argument(flag, default=default, action=argparse.BooleanOptionalAction)
         elif isinstance(default, int | float | str):
             described = {"type": type(default), "choices": choices, "help": f"default: {default}"}
             command.add_argument(flag, default=default, **described)

@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The modulus of Spark ML's MinHashLSH, and the (a, b) of the five hash tables that it draws from
-# its default seed on the JVM. Signatures made with them can be compared with that model's.
+# The modulus of Spark ML's MinHashLSH, its default seed on the JVM, and the usual number of tables.
 MINHASH_PRIME = 2038074743
-MINHASH_COEFFICIENTS = (
-    (752863889, 5076042),
-    (216120254, 1887857016),
-    (743919285, 1577000704),
-    (375953213, 119360884),
-    (500504642, 200614906),
-)
+MINHASH_SEED = 328749633
+N_TABLES = 5
+
+
+def minhash_coefficients(n_tables: int = N_TABLES) -> list[tuple[int, int]]:
+    """The (a, b) of each hash table, as Spark ML's MinHashLSH draws them from its default seed."""
+    draws = _java_random_ints(MINHASH_SEED, MINHASH_PRIME - 1)
+    return [(1 + next(draws), next(draws)) for _ in range(n_tables)]
 
 
-def item_hashes(item: str) -> list[Column]:
+def item_hashes(item: str, n_tables: int = N_TABLES) -> list[Column]:
     """``((1 + item) * a + b) mod prime`` for each table, without overflow for any 64-bit id."""
     prime = F.lit(MINHASH_PRIME)
     reduced = F.pmod(F.col(item).cast("long"), prime) + 1
-    return [(reduced * a + b) % prime for a, b in MINHASH_COEFFICIENTS]
+    return [(reduced * a + b) % prime for a, b in minhash_coefficients(n_tables)]
 
 
 def projection_bucket(projection: Column, bucket_length: float) -> Column:
@@ -38,3 +40,13 @@ def slice_of(n_slices: Column | int, *columns: Column | str) -> Column:
 def every_slice(n_slices: Column | int) -> Column:
     """One row for each slice number below ``n_slices``."""
     return F.explode(F.sequence(F.lit(0), F.lit(n_slices).cast("int") - 1))
+
+
+def _java_random_ints(seed: int, bound: int) -> Iterator[int]:
+    """What ``java.util.Random.nextInt`` is specified to give for a bound above 2 ** 30."""
+    multiplier = 0x5DEECE66D
+    state = seed ^ multiplier
+    while True:
+        state = (state * multiplier + 11) % 2**48
+        if state >> 17 < bound:
+            yield state >> 17

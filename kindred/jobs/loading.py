@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.operators.blending import EDGE
-from kindred.operators.features import assemble_vectors, incomplete_users, newest_blocks
+from kindred.operators.features import (
+    assemble_vectors,
+    incomplete_users,
+    index_features,
+    newest_blocks,
+)
 from kindred.operators.ratings import PAIR, last_ratings, sum_ratings
 from kindred.sources.blocks import ACTIVE_BLOCKS, Block
 from kindred.sources.text import Lines, read_features, read_ratings, read_similarities
@@ -20,6 +25,8 @@ from kindred.storage.outputs import Output
 from kindred.storage.scratch import materialize
 
 RATING_FIELDS = [*PAIR, "rating"]
+# The greatest user id in a listing that is limited to the first users.
+MAX_USER_ID = 30_000
 
 
 def load_ratings(spark: SparkSession, ratings: Lines, output: str) -> DataFrame:
@@ -40,6 +47,23 @@ def assemble_features(
     return Output(spark, output).publish(user_vectors(spark, features, output, blocks))
 
 
+def list_features(
+    spark: SparkSession,
+    features: Lines,
+    output: str,
+    blocks: Sequence[Block] = ACTIVE_BLOCKS,
+    limit_users: bool = False,
+    max_user_id: int = MAX_USER_ID,
+) -> DataFrame:
+    """List each complete user's features as (user, index, value), the same shape as ratings.
+
+    With ``limit_users``, only the users up to ``max_user_id`` are listed.
+    """
+    vectors = user_vectors(spark, features, output, blocks)
+    triples = index_features(vectors, max_user_id if limit_users else None)
+    return Output(spark, output).publish(triples)
+
+
 def summed_ratings(spark: SparkSession, ratings: Lines, output: str) -> DataFrame:
     """The ratings as the similarity jobs read them: repeats add up, extra fields are ignored."""
     return sum_ratings(_quarantine(read_ratings(spark, ratings), RATING_FIELDS, output, "ratings"))

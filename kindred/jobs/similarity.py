@@ -2,10 +2,13 @@
 
 Every similarity that comes out is exact. ``search`` only decides which pairs may be missed:
 
-* 'fast' misses a few of the least similar neighbours,
+* 'fast' misses a few of the least similar neighbours; by profile, it measures that it finds 90%,
 * 'exact' misses none,
 * 'lsh' keeps just the pairs that Spark ML's MinHashLSH and BucketedRandomProjectionLSH would join
-  with five hash tables and their default seeds, for results that have to agree with those.
+  with their default seeds, for results that have to agree with those.
+
+``n_tables`` is the number of hash tables: five by default for 'lsh', and for the item sets of
+'fast' as many as the threshold needs. ``bucket_length`` is the width of a profile bucket in 'lsh'.
 """
 
 from __future__ import annotations
@@ -16,14 +19,20 @@ from typing import Literal, get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kindred.functions.hashing import N_TABLES
 from kindred.jobs.exports import export_edges
 from kindred.jobs.loading import saved_edges, summed_ratings, user_vectors
-from kindred.operators.blending import EDGE, blend, merge_saved_edges
-from kindred.operators.nearest import APPROXIMATE_REACH, MAX_DISTANCE, nearest_users
+from kindred.operators.blending import COMMON_RANGE, EDGE, blend, merge_saved_edges
+from kindred.operators.nearest import MAX_DISTANCE, RECALL, nearest_users
 from kindred.operators.ranking import LIST_LENGTH
 from kindred.operators.ratings import HOT_ITEMS, item_sets
 from kindred.operators.set_similarity import JACCARD_THRESHOLD, similar_sets
-from kindred.operators.signatures import draw_axes, sets_sharing_minhash, with_bucket_tags
+from kindred.operators.signatures import (
+    BUCKET_LENGTH,
+    draw_axes,
+    sets_sharing_minhash,
+    with_bucket_tags,
+)
 from kindred.session import concurrently
 from kindred.sources.blocks import ACTIVE_BLOCKS, Block, vector_width
 from kindred.sources.text import Lines
@@ -42,23 +51,28 @@ def user_similarity(
     max_distance: float = MAX_DISTANCE,
     search: Search = "fast",
     blocks: Sequence[Block] = ACTIVE_BLOCKS,
+    n_tables: int | None = None,
+    bucket_length: float = BUCKET_LENGTH,
+    low: float = COMMON_RANGE[0],
+    high: float = COMMON_RANGE[1],
 ) -> DataFrame:
     """Find neighbours by shared items and by shopping profile, and merge the two lists.
 
-    Each side keeps k neighbours per user and is rescaled to the range 3 to 5. A pair gets the mean
-    of its one or two rescaled values, and there is no second cut.
+    Each side keeps k neighbours per user and is rescaled to the range ``low`` to ``high``. A pair
+    gets the mean of its one or two rescaled values, and there is no second cut.
     """
-    _check(search)
+    _check(search, n_tables)
 
     def rating_side() -> DataFrame:
-        return _by_ratings(summed_ratings(spark, ratings, output), k, hot_n, threshold, search)
+        totals = summed_ratings(spark, ratings, output)
+        return _by_ratings(totals, k, hot_n, threshold, search, n_tables)
 
     def feature_side() -> DataFrame:
         vectors = user_vectors(spark, features, output, blocks)
-        return _by_features(vectors, vector_width(blocks), k, max_distance, search)
+        return _by_features(vectors, blocks, k, max_distance, search, n_tables, bucket_length)
 
     by_ratings, by_features = concurrently(spark, rating_side, feature_side)
-    merged = blend({"rating": by_ratings, "feature": by_features}, EDGE, "sim")
+    merged = blend({"rating": by_ratings, "feature": by_features}, EDGE, "sim", (low, high))
     sides = [F.col(f"{side}_raw").alias(f"{side}_sim") for side in ("rating", "feature")]
     return export_edges(merged.select(*EDGE, *sides, "sim"), output)
 
@@ -71,11 +85,12 @@ def rating_similarity(
     hot_n: int = HOT_ITEMS,
     threshold: float = JACCARD_THRESHOLD,
     search: Search = "fast",
+    n_tables: int | None = None,
 ) -> DataFrame:
     """Find each user's most similar users by the Jaccard similarity of their less common items."""
-    _check(search)
+    _check(search, n_tables)
     totals = summed_ratings(spark, ratings, output)
-    return export_edges(_by_ratings(totals, k, hot_n, threshold, search), output)
+    return export_edges(_by_ratings(totals, k, hot_n, threshold, search, n_tables), output)
 
 
 def feature_similarity(
@@ -86,11 +101,13 @@ def feature_similarity(
     max_distance: float = MAX_DISTANCE,
     search: Search = "fast",
     blocks: Sequence[Block] = ACTIVE_BLOCKS,
+    n_tables: int | None = None,
+    bucket_length: float = BUCKET_LENGTH,
 ) -> DataFrame:
     """Find each user's nearest users by the Euclidean distance of their shopping profiles."""
-    _check(search)
+    _check(search, n_tables)
     vectors = user_vectors(spark, features, output, blocks)
-    edges = _by_features(vectors, vector_width(blocks), k, max_distance, search)
+    edges = _by_features(vectors, blocks, k, max_distance, search, n_tables, bucket_length)
     return export_edges(edges, output)
 
 
@@ -106,26 +123,36 @@ def merge_similarities(
     return export_edges(merge_saved_edges(sources), output)
 
 
-def _check(search: Search) -> None:
+def _check(search: Search, n_tables: int | None) -> None:
     if search not in get_args(Search):
         raise ValueError(f"search must be one of {get_args(Search)}, not {search!r}")
+    if n_tables is not None and n_tables < 1:
+        raise ValueError("n_tables must be at least 1")
 
 
 def _by_ratings(
-    totals: DataFrame, k: int, hot_n: int, threshold: float, search: Search
+    totals: DataFrame, k: int, hot_n: int, threshold: float, search: Search, n_tables: int | None
 ) -> DataFrame:
     sets = item_sets(totals, hot_n)
     if search == "lsh":
-        found = sets_sharing_minhash(sets, threshold)
+        found = sets_sharing_minhash(sets, threshold, n_tables or N_TABLES)
     else:
-        found = similar_sets(sets, threshold, "minhash" if search == "fast" else "exact")
+        method = "minhash" if search == "fast" else "exact"
+        found = similar_sets(sets, threshold, method, n_tables=n_tables)
     return found.neighbours(k).select(*EDGE, "sim", "rank")
 
 
 def _by_features(
-    vectors: DataFrame, width: int, k: int, max_distance: float, search: Search
+    vectors: DataFrame,
+    blocks: Sequence[Block],
+    k: int,
+    max_distance: float,
+    search: Search,
+    n_tables: int | None,
+    bucket_length: float,
 ) -> DataFrame:
     if search == "lsh":
-        vectors = with_bucket_tags(vectors, draw_axes(vectors.sparkSession, width))
-    reach = APPROXIMATE_REACH if search == "fast" else 1.0
-    return nearest_users(vectors, k, max_distance, reach=reach).select(*EDGE, "sim", "rank")
+        axes = draw_axes(vectors.sparkSession, vector_width(blocks), n_tables or N_TABLES)
+        vectors = with_bucket_tags(vectors, axes, bucket_length)
+    recall = RECALL if search == "fast" else 1.0
+    return nearest_users(vectors, k, max_distance, recall=recall).select(*EDGE, "sim", "rank")

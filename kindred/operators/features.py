@@ -103,7 +103,7 @@ def current_vectors(updates: DataFrame) -> DataFrame:
 def index_features(vectors: DataFrame, max_user_id: int | None = None) -> DataFrame:
     """``user_id, feature_idx, feature_value``, the shape of a rating table; indices start at 1.
 
-    With ``max_user_id`` (30000 is the customary limit) users with greater ids are left out.
+    With ``max_user_id``, users with greater ids are left out.
     """
     if max_user_id is not None:
         vectors = vectors.where(F.col("user_id") <= max_user_id)

@@ -9,13 +9,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kindred.functions.hashing import MINHASH_COEFFICIENTS
+from kindred.functions.hashing import N_TABLES
 from kindred.functions.times import utc_date
 from kindred.operators.features import UPDATE_ORDER, index_features, usable_updates
 from kindred.operators.nearest import nearest_users
 from kindred.operators.ratings import hot_items, is_usable_rating
-from kindred.operators.set_similarity import SimilarSets
-from kindred.operators.signatures import Axes, with_agreement, with_bucket_tags
+from kindred.operators.signatures import agreement, similar_sets_and_hashes, with_bucket_tags
 from kindred.sources.blocks import ACTIVE_BLOCKS, Block
 from kindred.sources.tables import small_table
 from kindred.storage.scratch import broadcast_if_small, materialize, stage
@@ -89,26 +88,33 @@ def bucket_load(families: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def minhash_recall(found: SimilarSets) -> DataFrame:
-    """``n_tables, n_true, n_found, recall`` from an exact search whose pairs have ``agrees``.
+def minhash_recall(sets: DataFrame, n_tables: int = N_TABLES) -> DataFrame:
+    """``n_tables, n_true, n_found, recall``: the similar users that the first n tables find.
 
     A pair of sets stands for all pairs of their users, which are counted and not listed.
     """
-    sizes = materialize(found.members.groupBy("set_id").count())
-    n_1, n_2 = F.col("n_1"), F.col("n_2")
+    found, hashes = similar_sets_and_hashes(sets, n_tables=n_tables)
+    sized = hashes.join(found.repeated.toDF("user_id", "n_users"), "user_id", "left")
+    tags = sized.select("user_id", F.struct("hashes", F.coalesce("n_users", F.lit(1)).alias("n")))
+    n_1, n_2 = F.col("tag_1.n"), F.col("tag_2.n")
     within = F.shiftright(n_1 * (n_1 - 1), 1)
-    n_pairs = F.when(F.col("set_1") == F.col("set_2"), within).otherwise(n_1 * n_2)
-    pairs = found.pairs.join(sizes.toDF("set_1", "n_1"), "set_1")
-    pairs = pairs.join(sizes.toDF("set_2", "n_2"), "set_2")
-    return _recall_by_tables(pairs, n_pairs, len(MINHASH_COEFFICIENTS))
+    figures = {
+        "n_pairs": F.when(F.col("set_1") == F.col("set_2"), within).otherwise(n_1 * n_2),
+        "agrees": agreement(F.col("tag_1.hashes"), F.col("tag_2.hashes")),
+    }
+    pairs = found.described(tags, lambda tagged: tagged.withColumns(figures)).pairs
+    return _recall_by_tables(pairs, F.col("n_pairs"), n_tables)
 
 
-def projection_recall(vectors: DataFrame, axes: Axes) -> DataFrame:
+def projection_recall(vectors: DataFrame, axes: DataFrame) -> DataFrame:
     """``n_tables, n_true, n_found, recall``: the exact neighbours that the first n axes find."""
     vectors = materialize(vectors)
-    buckets = with_bucket_tags(vectors, axes).select("user_id", "tags")
-    edges = with_agreement(nearest_users(vectors), buckets, "user_1", "user_2")
-    return _recall_by_tables(edges, F.lit(1), len(axes))
+    buckets = materialize(with_bucket_tags(vectors, axes).select("user_id", "tags"))
+    edges = nearest_users(vectors)
+    for number in (1, 2):
+        edges = edges.join(buckets.toDF(f"user_{number}", f"tags_{number}"), f"user_{number}")
+    edges = edges.withColumn("agrees", agreement(F.col("tags_1"), F.col("tags_2")))
+    return _recall_by_tables(edges, F.lit(1), axes.count())
 
 
 def _recall_by_tables(pairs: DataFrame, weight: Column, most_tables: int) -> DataFrame:

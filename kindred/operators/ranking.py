@@ -23,6 +23,14 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def top_k_distinct(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
+) -> DataFrame:
+    """Like ``top_k`` for rows that may repeat. They are cut first and made distinct afterwards."""
+    rank = F.dense_rank().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= k).dropDuplicates([*keys, "rank"])
+
+
 def best_items(scores: DataFrame, k: int) -> DataFrame:
     """Each user's k best items, by ``score`` to nine decimals and then by lower id."""
     return top_k(scores, ["user_id"], [rank_key("score").desc(), "item_id"], k)

@@ -87,8 +87,8 @@ def hot_items(pairs: DataFrame, hot_n: int = HOT_ITEMS) -> DataFrame:
 def without_hot_items(totals: DataFrame, hot_n: int = HOT_ITEMS) -> DataFrame:
     """The rows, one per user and item, that remain when the hottest items are removed."""
     totals = materialize(totals)
-    hot = stage(hot_items(totals, hot_n).select("item_id"))
-    return totals.join(broadcast_if_small(hot), "item_id", "anti").select(totals.columns)
+    hot = totals.sparkSession.createDataFrame(hot_items(totals, hot_n).select("item_id").toArrow())
+    return totals.join(F.broadcast(hot), "item_id", "anti").select(totals.columns)
 
 
 def item_sets(totals: DataFrame, hot_n: int = HOT_ITEMS) -> DataFrame:

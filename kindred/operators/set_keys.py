@@ -66,20 +66,45 @@ def prefix_keys(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def minhash_keys(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def minhash_keys(sets: DataFrame, threshold: Fraction, n_tables: int | None = None) -> DataFrame:
     """One key per hash table: a set's two least item hashes, or one below a threshold of a half.
 
     Two sets agree in a table with a chance of about their similarity to the power of that length.
-    There are as many tables as keep the chance of a miss below ``MISS_RATE``.
+    By default there are as many tables as keep the chance of a miss below ``MISS_RATE``.
     """
     length = 2 if threshold >= Fraction(1, 2) else 1
     agreement = float(threshold) ** length
-    if (1 - agreement) ** MAX_MINHASH_TABLES > MISS_RATE:
-        return prefix_keys(sets, threshold)
-    n_tables = math.ceil(math.log(MISS_RATE) / math.log(1 - agreement))
+    if n_tables is None:
+        if (1 - agreement) ** MAX_MINHASH_TABLES > MISS_RATE:
+            return prefix_keys(sets, threshold)
+        n_tables = math.ceil(math.log(MISS_RATE) / math.log(1 - agreement))
     hashes = F.sort_array(F.transform("items", lambda item: F.xxhash64("table_no", item)))
     return sets.withColumn("table_no", F.explode(F.sequence(F.lit(1), F.lit(n_tables)))).select(
         *sets.columns,
         F.xxhash64(F.slice(hashes, 1, length)).alias("key"),
         F.lit(True).alias("as_smaller"),
     )
+
+
+def as_side(keyed: DataFrame, number: int) -> DataFrame:
+    """One side of a join on ``key``: all other columns get the side's number as a suffix."""
+    return keyed.toDF(*[name if name == "key" else f"{name}_{number}" for name in keyed.columns])
+
+
+def is_smaller_first() -> Column:
+    """True for one of the two orders of a pair: that by size, and then by id."""
+    size_1, size_2 = F.col("size_1"), F.col("size_2")
+    return (size_1 < size_2) | ((size_1 == size_2) & (F.col("set_1") < F.col("set_2")))
+
+
+def most_shared() -> Column:
+    """A bound on a pair's overlap: each bit in which the bitmaps differ is an item of only one."""
+    differing = F.bit_count(F.col("bits_1").bitwiseXOR(F.col("bits_2")))
+    size_1, size_2 = F.col("size_1"), F.col("size_2")
+    return F.least(size_1, size_2, F.shiftright(size_1 + size_2 - differing, 1))
+
+
+def exceeds(n_shared: Column, limit: Fraction) -> Column:
+    """Whether an overlap puts sets of ``size_1`` and ``size_2`` above the limit, in integers."""
+    n_either = F.col("size_1") + F.col("size_2") - n_shared
+    return n_shared * limit.denominator > n_either * limit.numerator

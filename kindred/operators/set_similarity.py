@@ -2,24 +2,35 @@
 
 Users with equal sets are searched for once, however many they are. The distinct sets meet under the
 keys of ``set_keys``, cheap bounds discard most candidates inside the join, and only the survivors
-are compared item by item. Every similarity that comes out is exact.
+are compared item by item. Sets under a crowded key are left to ``crowds``, which doesn't list their
+pairs. Every similarity that comes out is exact.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import partial
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.functions.numeric import jaccard
 from kindred.kernels.pair_totals import count
 from kindred.operators.cooccurrence import both_directions, pair_totals
+from kindred.operators.crowds import Crowd
 from kindred.operators.ranking import LIST_LENGTH, top_k
-from kindred.operators.set_keys import minhash_keys, prefix_keys
-from kindred.operators.skew import fan_out_join
+from kindred.operators.set_keys import (
+    as_side,
+    exceeds,
+    is_smaller_first,
+    minhash_keys,
+    most_shared,
+    prefix_keys,
+)
+from kindred.operators.skew import FanOut, fan_out_join, lookup_join, salted_join
 from kindred.session import concurrently, task_count
 from kindred.storage.scratch import Staged, broadcast_if_small, materialize, stage
 
@@ -28,38 +39,66 @@ JACCARD_THRESHOLD = 0.5
 # A larger set is never gathered into an array; it is compared through its rows instead.
 MAX_ARRAY_ITEMS = 10_000
 SETS_PER_TASK = 500_000
+# A key is crowded if more than about this many different sets hold it.
+CROWDED_SETS = 200
 
 Method = Literal["exact", "minhash"]
-_KEY_SCHEMES = {"exact": prefix_keys, "minhash": minhash_keys}
+KeyScheme = Callable[[DataFrame, Fraction], DataFrame]
 
 
 @dataclass(frozen=True)
 class SimilarSets:
     """The outcome of a search. A set's id is the lowest id of the users who have it.
 
-    ``members`` has ``user_id, set_id``. ``pairs`` has ``set_1, set_2`` and then values, among them
-    ``n_shared`` and ``sim``, once for each unordered pair; a set that several users have is paired
-    with itself.
+    ``members`` has ``user_id, set_id``, and ``repeated`` the ``set_id, n_users`` of the sets that
+    several users have. Pairs have ``set_1, set_2`` and then values, among them ``n_shared`` and
+    ``sim``; a repeated set is paired with itself. ``listed`` stores each pair once, except those
+    within the ``crowd``, which are worked out only as far as a caller needs them.
     """
 
     members: DataFrame
-    pairs: DataFrame
+    repeated: DataFrame
+    listed: DataFrame
+    crowd: Crowd | None
+
+    @property
+    def pairs(self) -> DataFrame:
+        """Every unordered pair of similar sets."""
+        return self.listed.union(self.crowd.all_pairs()) if self.crowd else self.listed
+
+    def described(self, tags: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> SimilarSets:
+        """Have ``describe`` extend or filter the pairs by their sets' ``tag_1`` and ``tag_2``.
+
+        ``tags`` has two columns, a set's id and its tag.
+        """
+        tagged = self.listed
+        for number in (1, 2):
+            tagged = tagged.join(tags.toDF(f"set_{number}", f"tag_{number}"), f"set_{number}")
+        listed = describe(tagged.select(*self.listed.columns, "tag_1", "tag_2"))
+        crowd = self.crowd
+        if crowd:
+            sets = crowd.sets.drop("tag").join(tags.toDF("set", "tag"), "set")
+            crowd = Crowd(materialize(sets), crowd.limit, describe)
+        return replace(self, listed=materialize(listed.drop("tag_1", "tag_2")), crowd=crowd)
 
     def neighbours(self, k: int = LIST_LENGTH) -> DataFrame:
         """``user_1, user_2``, the values and ``rank`` for each user's k most similar others.
 
         Ties go to lower ids, so one list of k + 1 users serves every user who has the same set.
         """
-        best_sets = top_k(self._directed(), ["set_1"], [F.desc("sim"), "set_2"], k + 1)
+        pairs = _directed(self.listed)
+        if self.crowd:
+            pairs = pairs.union(self.crowd.best_pairs(k + 1))
+        best_sets = top_k(pairs, ["set_1"], [F.desc("sim"), "set_2"], k + 1)
         first_users = top_k(self._side(2), ["set_2"], ["user_2"], k + 1)
         candidates = best_sets.drop("rank").join(first_users.drop("rank"), "set_2")
         entries = F.sort_array(F.collect_list(F.struct("rank", "user_2", *self._values)))
         lists = top_k(candidates, ["set_1"], [F.desc("sim"), "user_2"], k + 1).groupBy("set_1")
+        lists = materialize(lists.agg(entries.alias("entries")))
         is_below_self = F.col("own_rank").between(1, F.col("rank"))
         rank = (F.col("rank") - is_below_self.cast("int")).alias("rank")
         return (
-            self._side(1)
-            .join(materialize(lists.agg(entries.alias("entries"))), "set_1")
+            salted_join(self._side(1), lists, "set_1", counts=self.repeated)
             .withColumn("own_rank", F.array_position("entries.user_2", F.col("user_1")))
             .select("user_1", "own_rank", F.inline("entries"))
             .select("user_1", "user_2", *self._values, rank)
@@ -68,7 +107,8 @@ class SimilarSets:
 
     def user_pairs(self) -> DataFrame:
         """``user_1, user_2`` and the values for all similar users, in both directions."""
-        from_users = materialize(fan_out_join(self._side(1), self._directed(), "set_1"))
+        pairs = _directed(materialize(self.pairs))
+        from_users = materialize(fan_out_join(self._side(1), pairs, "set_1"))
         return (
             fan_out_join(from_users, self._side(2), "set_2")
             .where(F.col("user_1") != F.col("user_2"))
@@ -77,12 +117,7 @@ class SimilarSets:
 
     @property
     def _values(self) -> list[str]:
-        return self.pairs.columns[2:]
-
-    def _directed(self) -> DataFrame:
-        is_own = F.col("set_1") == F.col("set_2")
-        different = both_directions(self.pairs.where(~is_own), "set_1", "set_2")
-        return different.union(self.pairs.where(is_own))
+        return self.listed.columns[2:]
 
     def _side(self, number: int) -> DataFrame:
         return self.members.toDF(f"user_{number}", f"set_{number}")
@@ -93,54 +128,67 @@ def similar_sets(
     threshold: float = JACCARD_THRESHOLD,
     method: Method = "exact",
     max_array_items: int = MAX_ARRAY_ITEMS,
+    n_tables: int | None = None,
 ) -> SimilarSets:
     """Find the item sets whose similarity is strictly above the threshold.
 
     ``sets`` has one row per ``user_id`` and ``item_id``, and is read more than once. The method
     'exact' misses nothing. 'minhash' misses a few pairs near the threshold, but has a fixed number
-    of keys per set, which pays when sets are long.
+    of keys per set, which pays when sets are long; ``n_tables`` overrides that number.
     """
     if not 0 <= threshold < 1:
         raise ValueError("the threshold must be at least 0 and below 1")
     limit = Fraction(threshold).limit_denominator(1_000_000)
+    scheme = {"exact": prefix_keys, "minhash": partial(minhash_keys, n_tables=n_tables)}[method]
     sets = sets.select("user_id", "item_id")
     raters = stage(sets.groupBy("item_id").agg(F.count("*").alias("n_raters")))
     # No set is larger than the assortment, so a small assortment spares the count per user.
     if raters.n_rows <= max_array_items:
-        return _search_arrays(sets, raters, limit, method)
+        return _search_arrays(sets, raters, limit, scheme)
     # These are the sets that are oversized or could resemble one that is.
     sizes = sets.groupBy("user_id").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > max_array_items * threshold))
     oversized = stage(large.where(F.col("size") > max_array_items).select("user_id"))
     if not oversized.n_rows:
-        return _search_arrays(sets, raters, limit, method)
+        return _search_arrays(sets, raters, limit, scheme)
 
     ordinary = sets.join(broadcast_if_small(oversized), "user_id", "anti")
-    found = _search_arrays(ordinary, raters, limit, method)
+    found = _search_arrays(ordinary, raters, limit, scheme)
     repeats = found.members.where(F.col("user_id") != F.col("set_id"))
     overlaps = _oversized_overlaps(sets, large.join(repeats, "user_id", "anti"), max_array_items)
     members = found.members.union(oversized.rows.select("user_id", "user_id"))
-    return SimilarSets(members, found.pairs.union(materialize(_above(overlaps, limit))))
+    listed = found.listed.union(materialize(_above(overlaps, limit)))
+    return replace(found, members=members, listed=listed)
+
 
+def _directed(pairs: DataFrame) -> DataFrame:
+    is_own = F.col("set_1") == F.col("set_2")
+    return both_directions(pairs.where(~is_own), "set_1", "set_2").union(pairs.where(is_own))
 
-def _search_arrays(sets: DataFrame, raters: Staged, limit: Fraction, method: Method) -> SimilarSets:
+
+def _search_arrays(
+    sets: DataFrame, raters: Staged, limit: Fraction, scheme: KeyScheme
+) -> SimilarSets:
     """The search among sets that are small enough to be gathered into arrays."""
     by_user = _rarest_first(sets, raters)
     distinct = _distinct_sets(by_user)
+    repeated = distinct.where(F.col("n_users") > 1)
 
     def find_members() -> DataFrame:
-        return materialize(_members(by_user.rows, distinct))
+        return materialize(_members(by_user.rows, repeated))
 
-    def find_pairs() -> DataFrame:
-        keys = materialize(_KEY_SCHEMES[method](distinct, limit).drop("items", "n_users"))
-        return materialize(_above(_count_overlaps(_candidates(keys, limit), distinct), limit))
+    def find_pairs() -> tuple[DataFrame, Crowd | None]:
+        keys = scheme(distinct, limit).drop("items", "n_users").withColumnRenamed("set_id", "set")
+        candidates, crowd = _candidates(materialize(keys), distinct, limit)
+        return materialize(_above(_count_overlaps(candidates, distinct), limit)), crowd
 
-    return SimilarSets(*concurrently(sets.sparkSession, find_members, find_pairs))
+    members, (listed, crowd) = concurrently(sets.sparkSession, find_members, find_pairs)
+    return SimilarSets(members, repeated.select("set_id", "n_users"), listed, crowd)
 
 
 def _rarest_first(sets: DataFrame, raters: Staged) -> Staged:
     ordered = F.sort_array(F.collect_list(F.struct("n_raters", "item_id")))
-    by_user = sets.join(broadcast_if_small(raters), "item_id").groupBy("user_id")
+    by_user = lookup_join(sets, raters, "item_id").groupBy("user_id")
     return stage(by_user.agg(ordered["item_id"].alias("items")))
 
 
@@ -156,28 +204,46 @@ def _distinct_sets(by_user: Staged) -> DataFrame:
     )
 
 
-def _members(by_user: DataFrame, distinct: DataFrame) -> DataFrame:
-    repeated = distinct.where(F.col("n_users") > 1).select("items", "set_id")
-    joined = by_user.join(repeated, "items", "left")
+def _members(by_user: DataFrame, repeated: DataFrame) -> DataFrame:
+    ids, counts = (repeated.select("items", name) for name in ("set_id", "n_users"))
+    joined = salted_join(by_user, ids, "items", "left", counts)
     return joined.select("user_id", F.coalesce("set_id", "user_id").alias("set_id"))
 
 
-def _candidates(keys: DataFrame, limit: Fraction) -> DataFrame:
-    """The pairs that share a key and that neither their sizes nor their bitmaps rule out."""
-    columns = ["key", "set_id", "size", "bits"]
-    smaller = keys.where("as_smaller").select(columns).toDF("key", "set_1", "size_1", "bits_1")
-    larger = keys.select(columns).toDF("key", "set_2", "size_2", "bits_2")
-    size_1, size_2 = F.col("size_1"), F.col("size_2")
-    # Every bit in which the bitmaps differ stands for an item that only one set has.
-    differing = F.bit_count(F.col("bits_1").bitwiseXOR(F.col("bits_2")))
-    most_shared = F.least(size_1, F.shiftright(size_1 + size_2 - differing, 1))
-    return (
-        fan_out_join(smaller, larger, "key")
-        .where((size_1 < size_2) | ((size_1 == size_2) & (F.col("set_1") < F.col("set_2"))))
-        .where(_exceeds(most_shared, limit))
-        .select("set_1", "set_2")
-        .distinct()
+def _candidates(
+    keys: DataFrame, distinct: DataFrame, limit: Fraction
+) -> tuple[DataFrame, Crowd | None]:
+    """The pairs that share a key and pass the cheap bounds, without those inside the crowd."""
+
+    def meetings(keyed: DataFrame) -> FanOut:
+        sides = as_side(keyed.where("as_smaller"), 1), as_side(keyed, 2)
+        return FanOut.measure(*sides, "key", CROWDED_SETS**2)
+
+    met, crowd = meetings(keys), None
+    is_hopeful = is_smaller_first() & exceeds(most_shared(), limit)
+    if met.hot is not None:
+        crowded_keys = broadcast_if_small(met.hot)
+        crowded = materialize(keys.join(crowded_keys, "key", "semi").select("set").distinct())
+        crowd = _crowd(materialize(keys.join(crowded, "set", "semi")), distinct, limit)
+        marks = crowded.withColumn("in_crowd", F.lit(True))
+        other_keys = keys.join(crowded_keys, "key", "anti")
+        met = meetings(materialize(other_keys.join(marks, "set", "left")))
+        is_hopeful &= F.isnull("in_crowd_1") | F.isnull("in_crowd_2")
+    return met.join().where(is_hopeful).select("set_1", "set_2").distinct(), crowd
+
+
+def _crowd(keys: DataFrame, distinct: DataFrame, limit: Fraction) -> Crowd:
+    by_set = (
+        lookup_join(keys, stage(keys.groupBy("key").count()), "key")
+        .groupBy("set", "size", "bits")
+        .agg(
+            F.collect_set("key").alias("keys"),
+            F.collect_set(F.when(F.col("as_smaller"), F.col("key"))).alias("as_smaller"),
+            F.sum("count").alias("load"),
+        )
     )
+    items = distinct.selectExpr("set_id AS set", "items", "0 AS tag")
+    return Crowd(materialize(by_set.join(items, "set")), limit)
 
 
 def _count_overlaps(candidates: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -208,11 +274,5 @@ def _oversized_overlaps(sets: DataFrame, large: DataFrame, max_array_items: int)
 
 def _above(overlaps: DataFrame, limit: Fraction) -> DataFrame:
     sim = jaccard(F.col("n_shared"), F.col("size_1"), F.col("size_2"))
-    similar = overlaps.where(_exceeds(F.col("n_shared"), limit))
+    similar = overlaps.where(exceeds(F.col("n_shared"), limit))
     return similar.select("set_1", "set_2", "n_shared", sim.alias("sim"))
-
-
-def _exceeds(n_shared: Column, limit: Fraction) -> Column:
-    """Whether an overlap puts sets of ``size_1`` and ``size_2`` above the limit, in integers."""
-    n_either = F.col("size_1") + F.col("size_2") - n_shared
-    return n_shared * limit.denominator > n_either * limit.numerator

@@ -9,33 +9,26 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.feature import BucketedRandomProjectionLSH
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.functions.hashing import item_hashes, projection_bucket
+from kindred.functions.hashing import N_TABLES, item_hashes, projection_bucket
 from kindred.functions.numeric import all_finite
-from kindred.functions.vectors import constant_vector, dot, dot_constant
 from kindred.operators.set_similarity import JACCARD_THRESHOLD, SimilarSets, similar_sets
 from kindred.session import concurrently
 from kindred.sources.blocks import VECTOR_WIDTH
 from kindred.sources.tables import small_table
 from kindred.storage.scratch import materialize
 
-# The projection model: the width of a bucket along an axis, the number of axes, and the seed that
-# Spark ML's BucketedRandomProjectionLSH has by default on the JVM.
+# The projection model: the width of a bucket along an axis, and the seed that Spark ML's
+# BucketedRandomProjectionLSH has by default on the JVM.
 BUCKET_LENGTH = 2.0
-N_AXES = 5
 AXES_SEED = 772209414
-# The axes become constants of the query, so their number is checked.
-MAX_AXES = 1_000
 
-# Unit vectors by the number of their hash table.
-Axes = dict[int, list[float]]
 
-
-def minhash_by_user(sets: DataFrame) -> DataFrame:
+def minhash_by_user(sets: DataFrame, n_tables: int = N_TABLES) -> DataFrame:
     """``user_id, hashes``. Minima combine before the shuffle, so no set is ever gathered."""
-    minima = F.array(*map(F.min, item_hashes("item_id")))
+    minima = F.array(*map(F.min, item_hashes("item_id", n_tables)))
     return sets.groupBy("user_id").agg(minima.alias("hashes"))
 
 
@@ -45,46 +38,43 @@ def minhash_signatures(sets: DataFrame) -> DataFrame:
     return minhash_by_user(sets).select("user_id", values)
 
 
-def similar_sets_by_table(sets: DataFrame, threshold: float = JACCARD_THRESHOLD) -> SimilarSets:
-    """All similar sets; each pair has ``agrees``, whether their MinHash values match, per table."""
+def similar_sets_and_hashes(
+    sets: DataFrame, threshold: float = JACCARD_THRESHOLD, n_tables: int = N_TABLES
+) -> tuple[SimilarSets, DataFrame]:
+    """The exact search for similar sets, and ``minhash_by_user``."""
     sets = materialize(sets.select("user_id", "item_id"))
     found, hashes = concurrently(
         sets.sparkSession,
         lambda: similar_sets(sets, threshold),
-        lambda: materialize(minhash_by_user(sets)),
+        lambda: materialize(minhash_by_user(sets, n_tables)),
     )
-    pairs = with_agreement(found.pairs, hashes, "set_1", "set_2")
-    return SimilarSets(found.members, materialize(pairs))
+    return found, hashes
 
 
-def sets_sharing_minhash(sets: DataFrame, threshold: float = JACCARD_THRESHOLD) -> SimilarSets:
+def sets_sharing_minhash(
+    sets: DataFrame, threshold: float = JACCARD_THRESHOLD, n_tables: int = N_TABLES
+) -> SimilarSets:
     """The similar sets that share a MinHash value; each pair has ``n_tables``, how many they share.
 
     A bucket of a single MinHash value holds a fixed share of all users, so joining on it takes
     quadratic time. Finding the similar sets first and testing their hashes gives the same pairs.
     """
-    found = similar_sets_by_table(sets, threshold)
-    pairs = found.pairs.withColumn("n_tables", F.size(F.array_remove("agrees", False)))
-    return SimilarSets(found.members, pairs.where(F.col("n_tables") > 0).drop("agrees"))
-
+    found, hashes = similar_sets_and_hashes(sets, threshold, n_tables)
+    n_shared = F.size(F.array_remove(agreement(F.col("tag_1"), F.col("tag_2")), False))
+    return found.described(
+        hashes, lambda pairs: pairs.withColumn("n_tables", n_shared).where("n_tables > 0")
+    )
 
-def with_agreement(pairs: DataFrame, signatures: DataFrame, first: str, second: str) -> DataFrame:
-    """Add ``agrees``: for each hash table, whether the users ``first`` and ``second`` match in it.
 
-    ``signatures`` has a user id and an array with one value per table.
-    """
-    agrees = F.zip_with("values_1", "values_2", lambda one, other: one == other)
-    return (
-        pairs.join(signatures.toDF(first, "values_1"), first)
-        .join(signatures.toDF(second, "values_2"), second)
-        .select(*pairs.columns, agrees.alias("agrees"))
-    )
+def agreement(first: Column, second: Column) -> Column:
+    """For each hash table, whether two signatures match in it."""
+    return F.zip_with(first, second, lambda one, other: one == other)
 
 
 def draw_axes(
-    spark: SparkSession, width: int = VECTOR_WIDTH, n_axes: int = N_AXES, seed: int = AXES_SEED
-) -> Axes:
-    """The random axes that Spark ML's BucketedRandomProjectionLSH draws from a seed.
+    spark: SparkSession, width: int = VECTOR_WIDTH, n_axes: int = N_TABLES, seed: int = AXES_SEED
+) -> DataFrame:
+    """``table_no, axis``: what Spark ML's BucketedRandomProjectionLSH draws from a seed.
 
     Its model doesn't show them, but hashing the unit vectors into vanishingly short buckets does.
     """
@@ -96,38 +86,44 @@ def draw_axes(
         inputCol="unit", outputCol="buckets", numHashTables=n_axes, bucketLength=tiny, seed=seed
     )
     buckets = dict(hasher.fit(units).transform(units).select("place", "buckets").collect())
-    return {
-        table_no: [float(buckets[place][table_no][0]) * tiny for place in range(width)]
+    axes = [
+        (table_no, [float(buckets[place][table_no][0]) * tiny for place in range(width)])
         for table_no in range(n_axes)
-    }
+    ]
+    return small_table(spark, axes, "table_no bigint, axis array<double>")
 
 
-def load_axes(table: DataFrame, width: int = VECTOR_WIDTH) -> Axes:
-    """A stored ``table_no, axis`` model. Axes that aren't ``width`` finite values are skipped."""
-    valid = table.where((F.size("axis") == width) & all_finite(F.col("axis")))
-    rows = valid.select("table_no", "axis").take(MAX_AXES + 1)
-    if len(rows) > MAX_AXES:
-        raise ValueError(f"a projection model has at most {MAX_AXES} axes")
-    return dict(sorted(rows))
+def usable_axes(table: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
+    """The rows of a stored ``table_no, axis`` model whose axis is ``width`` finite values."""
+    return table.where((F.size("axis") == width) & all_finite(F.col("axis")))
 
 
 def projection_signatures(
-    vectors: DataFrame, axes: Axes, bucket_length: float = BUCKET_LENGTH
+    vectors: DataFrame, axes: DataFrame, bucket_length: float = BUCKET_LENGTH
 ) -> DataFrame:
     """``user_id, table_no, projection, bucket``."""
-    tables = [F.struct(F.lit(table_no), constant_vector(axis)) for table_no, axis in axes.items()]
-    tables = F.array(*tables).cast("array<struct<table_no: bigint, axis: array<double>>>")
-    projection = dot("features", "axis", max(map(len, axes.values()), default=0))
-    projected = vectors.select("user_id", "features", F.inline(tables))
-    projected = projected.select("user_id", "table_no", projection.alias("projection"))
+    projection = _projection(F.col("axis")).alias("projection")
+    projected = _with_axes(vectors, axes).select("user_id", "features", F.inline("axes"))
+    projected = projected.select("user_id", "table_no", projection)
     return projected.withColumn("bucket", projection_bucket(F.col("projection"), bucket_length))
 
 
 def with_bucket_tags(
-    vectors: DataFrame, axes: Axes, bucket_length: float = BUCKET_LENGTH
+    vectors: DataFrame, axes: DataFrame, bucket_length: float = BUCKET_LENGTH
 ) -> DataFrame:
     """Add ``tags``, a vector's bucket on each axis, for a search among users who share a bucket."""
-    positions = [dot_constant("features", axis) / bucket_length for axis in axes.values()]
+    positions = F.transform("axes", lambda table: _projection(table.axis) / bucket_length)
     # Beyond 64 bits every double is a whole number, and so is its own bucket.
-    tags = [F.coalesce(projection_bucket(p, 1.0).cast("double"), p) for p in positions]
-    return vectors.withColumn("tags", F.array(*tags).cast("array<double>"))
+    tags = F.transform(positions, lambda p: F.coalesce(projection_bucket(p, 1.0).cast("double"), p))
+    return _with_axes(vectors, axes).withColumn("tags", tags).drop("axes")
+
+
+def _with_axes(vectors: DataFrame, axes: DataFrame) -> DataFrame:
+    """Every vector needs every axis, so the model is attached as one value."""
+    model = axes.agg(F.sort_array(F.collect_list(F.struct("table_no", "axis"))))
+    return vectors.withColumn("axes", model.scalar())
+
+
+def _projection(axis: Column) -> Column:
+    products = F.zip_with("features", axis, lambda value, weight: value * weight)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

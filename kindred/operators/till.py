@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kindred.functions.times import utc_date, utc_hour
 from kindred.operators.ranking import LIST_LENGTH, best_items
 from kindred.operators.ratings import PAIR
+from kindred.operators.skew import lookup_join
 from kindred.operators.windows import OrderedGroups
 from kindred.session import concurrently
 from kindred.storage.scratch import Staged, broadcast_if_small, stage
@@ -17,8 +18,6 @@ from kindred.storage.scratch import Staged, broadcast_if_small, stage
 # The basket values at which the second, third and fourth value band begin.
 VALUE_BANDS = (50, 100, 200)
 HOURS_PER_SLOT = 6
-# Every product class is a position of the class block, so their number is checked.
-MAX_CLASSES = 1_000
 # After this many days a purchase counts half towards buying the item again.
 HALF_LIFE_DAYS = 30
 
@@ -167,23 +166,22 @@ def class_blocks(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     ``class_shares`` has a place for each class of the catalog, by rising id.
     """
     classed = catalog.select("item_id", "class_id").dropna()
-    classes = sorted(row[0] for row in classed.select("class_id").distinct().take(MAX_CLASSES + 1))
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"the class block has room for {MAX_CLASSES} classes")
+    classes = stage(classed.select("class_id").distinct())
+    places = OrderedGroups.of(classes.rows, [], ["class_id"]).total_before("place", F.lit(1)).rows
     shares = F.transform(
-        F.lit(classes).cast("array<bigint>"),
-        lambda class_id: F.coalesce(F.col("counts")[class_id], F.lit(0)) / F.col("n_lines"),
+        F.array_repeat(F.lit(0), classes.n_rows),
+        lambda zero, place: F.coalesce(F.col("counts")[place], zero) / F.col("n_lines"),
     )
+    placed = stage(classed.join(places, "class_id").select("item_id", "place"))
     return (
-        _purchases(lines, "item_id")
-        .join(classed, "item_id")
-        .groupBy("user_id", "class_id")
+        lookup_join(_purchases(lines, "item_id"), placed, "item_id")
+        .groupBy("user_id", "place")
         .count()
         .groupBy("user_id")
         .agg(
             F.count("*").alias("n_classes"),
             F.sum("count").alias("n_lines"),
-            F.map_from_entries(F.collect_list(F.struct("class_id", "count"))).alias("counts"),
+            F.map_from_entries(F.collect_list(F.struct("place", "count"))).alias("counts"),
         )
         .select("user_id", "n_classes", shares.alias("class_shares"))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kindred.functions.hashing import MINHASH_COEFFICIENTS, MINHASH_PRIME
+from kindred.functions.hashing import MINHASH_PRIME, minhash_coefficients
 from kindred.graph.edges import clean_edges
 from kindred.operators.features import current_vectors
 from kindred.operators.ratings import last_ratings, summed_events
@@ -73,7 +73,7 @@ rating_lists AS (
 
 MINHASH = f"""
 coefficients(table_no, a, b) AS (
-    VALUES {", ".join(str((no, *pair)) for no, pair in enumerate(MINHASH_COEFFICIENTS))}),
+    VALUES {", ".join(str((no, *pair)) for no, pair in enumerate(minhash_coefficients()))}),
 minhashes AS (
     SELECT user_id, table_no,
            min((((1 + item_id::HUGEINT) * a + b) % {MINHASH_PRIME} + {MINHASH_PRIME})

@@ -83,9 +83,11 @@ FROM blocks LEFT JOIN counted USING (block_no) GROUP BY block_name
 """
 
 
-def indexed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def indexed_features(
+    spark: SparkSession, data_dir: str, *, max_user_id: int | None = None
+) -> DataFrame:
     """Turn user vectors into (user, feature index, value) triples, the same shape as ratings."""
-    return features.index_features(read_vectors(spark, data_dir))
+    return features.index_features(read_vectors(spark, data_dir), max_user_id)
 
 
 INDEXED_FEATURES_SQL = f"""

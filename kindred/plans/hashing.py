@@ -98,8 +98,7 @@ SELECT *, {DISTANCE_RANK} AS rank FROM sharing QUALIFY rank <= 10
 
 def minhash_recall_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what share of the truly similar pairs of users one to five MinHash tables find."""
-    sets = item_sets(read_totals(spark, data_dir))
-    return profiling.minhash_recall(signatures.similar_sets_by_table(sets))
+    return profiling.minhash_recall(item_sets(read_totals(spark, data_dir)))
 
 
 MINHASH_RECALL_SQL = f"""
@@ -158,8 +157,8 @@ FROM buckets GROUP BY ALL
 """
 
 
-def _axes(spark: SparkSession, data_dir: str) -> signatures.Axes:
-    return signatures.load_axes(read_table(spark, data_dir, "projection_axes"))
+def _axes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signatures.usable_axes(read_table(spark, data_dir, "projection_axes"))
 
 
 def _minhashes(spark: SparkSession, data_dir: str) -> DataFrame:

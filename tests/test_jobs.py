@@ -24,8 +24,7 @@ def folder_of(path, lines):
 
 
 def published_lines(spark, output):
-    files = Path(Output(spark, output).current_folder()).glob("part-*")
-    return sorted(line for file in files for line in file.read_text().splitlines())
+    return sorted(row.value for row in spark.read.text(f"{output}/current").collect())
 
 
 @pytest.fixture
@@ -68,13 +67,18 @@ def test_one_jobs_output_is_the_next_ones_input(spark, ratings, output, tmp_path
     assert_same_rows(lists, [(1, 3, 5 * 11 / 24, 1, 1), (3, 1, 3 * 7 / 12, 1, 1)])
 
 
-def test_neighbour_recall_goes_on_after_its_last_stage(spark, ratings, output, monkeypatch):
+def test_neighbour_recall_reuses_only_stages_of_the_same_input(spark, ratings, output, monkeypatch):
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
         patched.setattr(recall, "from_neighbours", lambda *_: 1 / 0)
         recall.neighbour_recall(spark, ratings, output, hot_n=0)
-    lists = recall.neighbour_recall(spark, "never read again", output, hot_n=0)
+    lists = recall.neighbour_recall(spark, ratings, output, hot_n=0)
     assert_same_rows(lists, [(1, 3, 10 / 3, 1), (3, 1, 2.0, 1)])
     assert Output(spark, f"{output}/_stages/neighbours").versions == [0]
+    assert Output(spark, f"{output}/_stages/ratings").versions == [0]
+
+    Path(ratings, "part-2").write_text("2|3|1")
+    lists = recall.neighbour_recall(spark, ratings, output, hot_n=0)
+    assert_same_rows(lists, [(1, 3, 4.0, 1), (3, 1, 2.0, 1)])
 
 
 def test_scoring_skips_finished_batches(spark, table, output):
@@ -89,6 +93,12 @@ def test_scoring_skips_finished_batches(spark, table, output):
     assert second.share_done() == 1
     assert_same_rows(second.lists(), ranked(brute_force.slope_one_scores(rows, True), 2))
 
+    second.begin(table(rows, "user_id bigint, item_id bigint, rating double"), n_batches=2, k=2)
+    assert second.share_done() == 1
+    second.begin(table(rows[9:], "user_id bigint, item_id bigint, rating double"), n_batches=1, k=2)
+    second.advance()
+    assert_same_rows(second.lists(), ranked(brute_force.slope_one_scores(rows[9:], True), 2))
+
 
 def test_folders_derived_from_till_lines_load_without_rejects(spark, datasets, output, tmp_path):
     lines = table_path(datasets["odd"], "basket_lines")
@@ -124,8 +134,47 @@ def test_a_query_stores_its_model_beside_its_result(spark, datasets, output):
 def test_the_command_line_runs_a_job(spark, ratings, output, capsys, monkeypatch):
     monkeypatch.setattr(cli, "session_builder", lambda name: spark.builder)
     cli.main(["slope-one-recall", "--ratings", ratings, "--output", output, "--k", "1"])
-    assert capsys.readouterr().out.strip() == Output(spark, output).current_folder()
-    assert len(published_lines(spark, output)) == 2
+    assert capsys.readouterr().out.strip() == f"{output}/current"
+    assert published_lines(spark, output) == [f"1|3|{17 / 3}", "3|1|1.0"]
+    cli.main(["slope-one-recall", "--ratings", ratings, "--output", output, "--no-drop-zero"])
+    assert published_lines(spark, output) == [f"1|3|{17 / 3}", f"3|1|{5 / 3}"]
+
+
+def test_training_can_keep_the_pairs_without_a_difference(spark, ratings, output):
+    assert recall.train_slope_one(spark, ratings, output).count() == 4
+    assert recall.train_slope_one(spark, ratings, output, drop_zero=False).count() == 6
+
+
+def test_user_similarity_from_folders_in_a_chosen_range(spark, ratings, output, tmp_path):
+    folder_of(tmp_path / "features" / "x", ["1|0", "2|3", "3|4", "4|?"])
+    settings = {"k": 1, "hot_n": 0, "blocks": [Block("x", 1)], "low": 10.0, "high": 20.0}
+    similarity.user_similarity(spark, ratings, f"{tmp_path}/features", output, **settings)
+    assert published_lines(spark, output) == ["1|2|10.0", "2|1|10.0", "2|3|20.0", "3|2|15.0"]
+    rejects = spark.read.parquet(f"{output}/_rejects/features/current")
+    assert [row.raw_line for row in rejects.collect()] == ["4|?"]
+
+
+@pytest.mark.parametrize("search", ["fast", "lsh"])
+def test_more_hash_tables_find_more_similar_users(spark, output, tmp_path, monkeypatch, search):
+    lines = [f"{u}|{u // 2 * 100 + u % 2 + n}|1" for u in range(60) for n in range(4)]
+    folder = folder_of(tmp_path / "pairs", lines)
+    monkeypatch.setattr(cli, "session_builder", lambda name: spark.builder)
+    command = f"rating-similarity --ratings {folder} --output {output} --hot-n 0 --search {search}"
+    cli.main([*command.split(), "--n-tables", "1"])
+    assert 0 < len(published_lines(spark, output)) < 60
+    cli.main([*command.split(), "--n-tables", "25"])
+    assert len(published_lines(spark, output)) == 60
+
+
+def test_the_bucket_length_and_the_user_limit_apply(spark, output, tmp_path):
+    folder_of(tmp_path / "x", ["1|1", "2|4", "30001|7"])
+    features, blocks = str(tmp_path), [Block("x", 1)]
+    for length, n_edges in ((2.0, 0), (8.0, 6)):
+        settings = {"search": "lsh", "blocks": blocks, "n_tables": 2, "bucket_length": length}
+        assert similarity.feature_similarity(spark, features, output, **settings).count() == n_edges
+    assert loading.list_features(spark, features, output, blocks).count() == 3
+    limited = loading.list_features(spark, features, output, blocks, limit_users=True)
+    assert_same_rows(limited, [(1, 1, 1.0), (2, 1, 4.0)])
 
 
 def test_an_unknown_search_is_refused(spark, ratings, output):

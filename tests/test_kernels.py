@@ -103,7 +103,8 @@ def test_search_is_exact_with_ties_and_far_outliers(seed, k, limit, far):
     vectors = rng.integers(0, 6, (60, 3)) + far * (rng.random((60, 1)) < 0.3)
     targets = pa.table({"user_id": range(60), "features": (vectors / 1).tolist()})
     with patch.object(space, "LEAF_POINTS", 4):
-        leaders = space.search(space.Points.of(targets), np.full(60, limit), targets, k, 1.0)
+        queries = space.Points.of(targets)
+        leaders = space.search(queries, np.full(60, limit), targets, k, np.ones(60))
     owner, other, score = leaders.settle()
     points = dict(rows_of(targets))
     wanted = ranked(brute_force.near_pairs(points, points, limit), k, lowest_first=True)

@@ -14,4 +14,5 @@ CASES = [
 
 @pytest.mark.parametrize(("outcome", "sql"), CASES, indirect=["outcome"])
 def test_query_matches_its_sql(outcome, sql):
+    assert len(outcome.table) or not outcome.data_dir.endswith("sf0.001")
     assert_matches_sql(outcome.table, sql, outcome.data_dir)

@@ -6,9 +6,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from kindred.operators import set_similarity
+from kindred.operators.profiling import minhash_recall
 from kindred.operators.ratings import item_sets
 from kindred.operators.set_keys import prefix_keys
 from kindred.operators.set_similarity import similar_sets
+from kindred.operators.signatures import sets_sharing_minhash
+from kindred.operators.skew import FanOut
 from tests import brute_force
 from tests.support import assert_same_rows, ranked, rows_of
 
@@ -69,3 +73,40 @@ def test_equal_sets_are_compared_once(spark):
 def test_the_threshold_is_checked(table):
     with pytest.raises(ValueError, match="threshold"):
         similar_sets(as_table(table, {}), threshold=1.0)
+
+
+def crowded_sets():
+    """Many sets from a small pool, next to ordinary families and some equal sets."""
+    rng, sets = Random(3), families_of_sets(6)
+    for user in range(100, 280):
+        common = rng.sample(range(10), rng.randint(4, 8))
+        sets[user] = {*common, *rng.sample(range(10, 40), user % 3)}
+    return sets | {user + 1_000: items for user, items in sets.items() if user % 9 == 0}
+
+
+def test_lists_and_pairs_are_exact_in_a_crowd(table, monkeypatch):
+    monkeypatch.setattr(set_similarity, "CROWDED_SETS", 20)
+    sets = crowded_sets()
+    found, pairs = similar_sets(as_table(table, sets)), list(brute_force.jaccard_pairs(sets, 0.5))
+    assert 20 < found.crowd.sets.count() < 180
+    assert_same_rows(found.neighbours(2), ranked(pairs, 2))
+    assert_same_rows(found.user_pairs(), pairs)
+
+
+def test_a_crowd_changes_nothing_for_hash_tables(table, monkeypatch):
+    sets = as_table(table, crowded_sets())
+    lists, audit = rows_of(sets_sharing_minhash(sets, 0.5, 1).neighbours(2)), minhash_recall(sets)
+    monkeypatch.setattr(set_similarity, "CROWDED_SETS", 10)
+    assert_same_rows(sets_sharing_minhash(sets, 0.5, 1).neighbours(2), lists)
+    assert_same_rows(minhash_recall(sets), audit)
+
+
+@pytest.mark.parametrize("method", ["exact", "minhash"])
+def test_near_equal_sets_take_linear_work(spark, monkeypatch, method):
+    join, n_joined, n_users = FanOut.join, [], 5_000
+    monkeypatch.setattr(FanOut, "join", lambda self: n_joined.append(self.n_rows) or join(self))
+    items = F.array_append(F.lit(list(range(8))).cast("array<long>"), F.col("id") + 100)
+    sets = spark.range(n_users).select("id", F.explode(items)).toDF("user_id", "item_id")
+    lists = similar_sets(sets, method=method).neighbours(2).groupBy("user_2", "sim").count()
+    assert_same_rows(lists, [(0, 0.8, n_users - 1), (1, 0.8, n_users - 1), (2, 0.8, 2)])
+    assert sum(n_joined) < 50 * n_users

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +33,36 @@ def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.record_batch(columns, names=["node", "label", "lot"])
 
 
+def move_nodes(batches: Iterator[pa.RecordBatch], total: float) -> Iterator[pa.RecordBatch]:
+    """Move nodes, one at a time, to the community that adds most modularity, until all stay put.
+
+    A row ties a ``node`` to a ``target`` community, through an ``other`` node if that one is here
+    too and may move. Returns ``node, label`` for the nodes that ended up elsewhere.
+    """
+    ties, start, size, volume = defaultdict(list), {}, {}, {}
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        ties[row["node"]].append((row["other"], row["target"], row["weight"]))
+        start[row["node"]], size[row["node"]] = row["own"], row["node_volume"]
+        volume[row["own"]], volume[row["target"]] = row["own_volume"], row["target_volume"]
+    label, queue, waiting = dict(start), deque(start), set(start)
+    while queue:
+        node = queue.popleft()
+        waiting.remove(node)
+        own = label[node]
+        volume[own] -= size[node]
+        pull = defaultdict(int, {own: 0})
+        for other, target, weight in ties[node]:
+            pull[label.get(other, target)] += weight
+        label[node] = max(pull, key=lambda c: pull[c] * int(total) - size[node] * volume[c])
+        volume[label[node]] += size[node]
+        for other, _, _ in ties[node] if label[node] != own else ():
+            if other in label and other not in waiting:
+                waiting.add(other)
+                queue.append(other)
+    moved = np.int64([pair for pair in label.items() if pair[1] != start[pair[0]]]).reshape(-1, 2)
+    yield pa.record_batch([moved[:, 0], moved[:, 1]], names=["node", "label"])
+
+
 def follow_removals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The users and items that are sure to drop out, given how many pairs each has to ``spare``."""
     if not (pairs := gather(batches)):

@@ -34,13 +34,35 @@ def test_cliques_in_a_ring_are_the_communities(table):
     assert_same_rows(find_communities(table(edges, SCHEMA)), [(n, n - n % 6, 6) for n in range(36)])
 
 
-def test_moving_users_keeps_communities_connected(table):
-    edges = graph_with_hubs()
-    merged, moved = (rows_of(find_communities(table(edges, SCHEMA), goal)) for goal in (0.0, 1.0))
-    before, after = (dict(row[:2] for row in rows) for rows in (merged, moved))
-    inner = [(a, b) for a, b, _ in edges if after[a] == after[b]]
-    assert_same_rows(moved, brute_force.components(after, inner))
-    assert brute_force.modularity(edges, after) > brute_force.modularity(edges, before)
+def planted_graph(n_users, n_groups, share_across):
+    rng, edges = Random(1), set()
+    for user in range(n_users):
+        for _ in range(5):
+            shift = rng.randrange(1, n_groups) if rng.random() < share_across else 0
+            edges.add((user, rng.randrange((user + shift) % n_groups, n_users, n_groups), 1.0))
+    return sorted(edge for edge in edges if edge[0] != edge[1])
+
+
+def connected_communities(edges, found):
+    rows = rows_of(found)
+    community = dict(row[:2] for row in rows)
+    inner = [(a, b) for a, b, _ in edges if community[a] == community[b]]
+    assert_same_rows(rows, brute_force.components(community, inner))
+    return community
+
+
+def test_communities_are_as_tight_as_faint_planted_ones(table):
+    edges = planted_graph(3_000, 30, 0.34)
+    planted = brute_force.modularity(edges, {user: user % 30 for user in range(3_000)})
+    community = connected_communities(edges, find_communities(table(edges, SCHEMA)))
+    assert 0.61 < planted < 0.63 and brute_force.modularity(edges, community) > planted - 0.005
+
+
+def test_nodes_that_move_in_several_tasks_still_find_their_communities(table):
+    edges = planted_graph(60, 3, 0.05)
+    planted = brute_force.modularity(edges, {user: user % 3 for user in range(60)})
+    community = connected_communities(edges, find_communities(table(edges, SCHEMA), 150))
+    assert brute_force.modularity(edges, community) > planted - 0.005
 
 
 def test_page_rank_with_dead_ends_and_split_hubs(table):

@@ -26,6 +26,8 @@ from kindred.kernels.scoring import BATCH_CELLS, RESULT, rule_out
 
 # Ratings whose equations are set up at a time.
 BATCH_RATINGS = 1 << 15
+# Under Huber's loss, users are fitted this often, each time weighted by the errors of the last.
+REWEIGHTINGS = 2
 
 
 class Objective(NamedTuple):
@@ -33,27 +35,29 @@ class Objective(NamedTuple):
 
     Explicit: the squared error of the ratings. Implicit (Hu, Koren and Volinsky, 2008): that of a
     preference of 1 for rated and 0 for all other pairs, the rated ones weighing 1 plus the rating.
-    Either way a vector's squared length costs ``penalty`` times its number of ratings.
+    Either way a vector's squared length costs ``penalty`` times its number of ratings. Beyond
+    ``usual_error`` the cost of an explicit rating grows only linearly (Huber's loss).
     """
 
     rank: int
     penalty: float
     implicit: bool
+    usual_error: float | None = None
 
 
 def fit_users(ratings: pa.Table, items: pa.Table, goal: Objective) -> pa.Table:
     """``user_id, factors``: the best factors of a shard's users, given those of the items."""
-    users, _, factors = _solve_users(unbundle(ratings), items, goal)
+    users, _, factors, _ = _solve_users(unbundle(ratings), items, goal)
     return pa.table({"user_id": users, "factors": rows_as_lists(factors)})
 
 
 def item_equations(ratings: pa.Table, items: pa.Table, goal: Objective) -> pa.Table:
     """``item_id, values``: a shard's part of each item's equations, after fitting its users."""
     rows = unbundle(ratings)
-    _, user, factors = _solve_users(rows, items, goal)
+    _, user, factors, trust = _solve_users(rows, items, goal)
     ids, item = np.unique(rows["item_id"], return_inverse=True)
     equations = np.zeros((len(ids) + 1, goal.rank, goal.rank + 1))
-    for owners, part in _equations(item, user, rows["rating"], factors, goal):
+    for owners, part in _equations(item, user, rows["rating"], trust, factors, goal):
         equations[owners] = part
     equations[-1, :, :-1] = factors.T @ factors * goal.implicit
     return _with_common_row(ids, rows_as_lists(equations.reshape(len(equations), -1)))
@@ -94,18 +98,31 @@ def best_items(users: Columns, items: Columns, k: int) -> pa.Table:
 
 
 def _solve_users(rows: Columns, items: pa.Table, goal: Objective) -> tuple[np.ndarray, ...]:
-    """The shard's user ids, each rating's place among them, and their factors."""
+    """The shard's user ids, each rating's place among them, their factors, each rating's weight."""
     items, common = _split_common(items)
     item = np.searchsorted(items["item_id"].to_numpy(), rows["item_id"])
     ids, user = np.unique(rows["user_id"], return_inverse=True)
-    factors = np.zeros((len(ids), goal.rank))
-    for owners, part in _equations(user, item, rows["rating"], matrix_of(items["values"]), goal):
-        factors[owners] = _solve(part + common.reshape(goal.rank, -1))
-    return ids, user, factors
+    factors, known = np.zeros((len(ids), goal.rank)), matrix_of(items["values"])
+
+    def trust() -> np.ndarray:
+        if goal.usual_error is None:
+            return np.ones(len(user))
+        errors = np.abs(rows["rating"] - np.einsum("ij,ij->i", factors[user], known[item]))
+        return goal.usual_error / np.maximum(errors, goal.usual_error)
+
+    for _ in range(1 if goal.usual_error is None else REWEIGHTINGS):
+        for owners, part in _equations(user, item, rows["rating"], trust(), known, goal):
+            factors[owners] = _solve(part + common.reshape(goal.rank, -1))
+    return ids, user, factors, trust()
 
 
 def _equations(
-    owner: np.ndarray, other: np.ndarray, rating: np.ndarray, factors: np.ndarray, goal: Objective
+    owner: np.ndarray,
+    other: np.ndarray,
+    rating: np.ndarray,
+    trust: np.ndarray,
+    factors: np.ndarray,
+    goal: Objective,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield owners with equally many ratings and their equations, the right side as last column."""
     by_owner, counts = stable_order(owner), np.bincount(owner)
@@ -116,7 +133,7 @@ def _equations(
             entries = by_owner[starts[owners, None] + np.arange(length)]
             known, given = factors[other[entries]], rating[entries, None]
             sides = [known * given, 1 + given] if goal.implicit else [known, given]
-            part = known.transpose(0, 2, 1) @ np.concatenate(sides, axis=2)
+            part = (known * trust[entries, None]).transpose(0, 2, 1) @ np.concatenate(sides, axis=2)
             yield owners, part + goal.penalty * length * np.eye(goal.rank, goal.rank + 1)
 
 

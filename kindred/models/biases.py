@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.operators.fixed_point import fixed_point
 from kindred.operators.ratings import PAIR
+from kindred.operators.skew import lookup_join
 from kindred.storage.scratch import broadcast_if_small, stage
 
 # The weight of the squared biases: a bias counts as if it had this many neutral ratings.
@@ -29,8 +32,9 @@ def fit_biases(ratings: DataFrame, penalty: float = BIAS_PENALTY) -> DataFrame:
     weight = F.col("n") + penalty
 
     def user_biases(item_biases: DataFrame) -> DataFrame:
-        item_biases = item_biases.select(F.col("id").alias("item_id"), "value")
-        rests = centred.join(item_biases, "item_id").groupBy("user_id")
+        lookup = replace(items, rows=item_biases.select(F.col("id").alias("item_id"), "value"))
+        counts = items.rows.select("item_id", "n")
+        rests = lookup_join(centred, lookup, "item_id", counts=counts).groupBy("user_id")
         rest = F.sum(F.col("rating") - F.col("value"))
         return rests.agg(F.count("*").alias("n"), (rest / (F.count("*") + penalty)).alias("value"))
 

@@ -1,58 +1,66 @@
-"""Item vectors learned from the order in which users take up items (item2vec)."""
+"""Item vectors learned from the order in which users take up items.
+
+Items that are taken up within a few steps of each other are counted as pairs, and the table of
+pairs is factorised in shards like any table of ratings. No machine ever holds the whole model.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Normalizer, Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.functions.vectors import mean_vector
-from kindred.models.factors import Factors
+from kindred.functions.vectors import dot, mean_vector
+from kindred.kernels.factors import Objective
+from kindred.models.factors import Factors, fit_factors
+from kindred.operators.cooccurrence import both_directions
 from kindred.operators.ranking import LIST_LENGTH
-from kindred.operators.ratings import liked
+from kindred.operators.ratings import PAIR, liked
 from kindred.operators.sequences import first_likes, histories
-from kindred.session import task_count
+from kindred.operators.skew import lookup_join, salted_join
+from kindred.operators.tiles import TILE_SIZE
 from kindred.storage.scratch import materialize, stage
 
-# A longer history is cut into consecutive sequences of this length; nothing is dropped.
-SEQUENCE_LENGTH = 200
-WORDS_PER_TASK = 20_000_000
-LEAST_WORDS_PER_TASK = 25_000
-# Word2Vec broadcasts its whole model, so the number of weights is checked first.
-MAX_WEIGHTS = 100_000_000
+# How much more than an unseen pair two items weigh that always come together.
+CONFIDENCE = 100.0
+PENALTY = 1.0
 
 
 def learn_embeddings(
-    events: DataFrame, size: int = 32, window: int = 5, epochs: int = 5
+    events: DataFrame,
+    size: int = 32,
+    window: int = 5,
+    sweeps: int = 5,
+    pairs_per_shard: int = TILE_SIZE,
 ) -> DataFrame:
     """``item_id, n_users, embedding`` for each item that someone rated above zero at a known time.
 
     A user's history lists their items by first such rating. Embeddings have length 1, so their dot
     product is a cosine; items that are taken up in the same company lie close together.
     """
-    firsts = stage(first_likes(events))
-    items = stage(firsts.rows.groupBy("item_id").agg(F.count("*").alias("n_users")))
-    if not items.n_rows:
-        return items.rows.withColumn("embedding", F.array().cast("array<double>"))
-    if items.n_rows * size > MAX_WEIGHTS:
-        raise ValueError(f"{items.n_rows} items need a smaller size than {size}")
+    firsts = materialize(first_likes(events))
+    items = stage(firsts.groupBy("item_id").agg(F.count("*").alias("n_users")))
+    # Every item is its own company too, so one that only ever comes alone still gets a vector.
+    pairs = context_pairs(firsts, window).union(items.rows.select("item_id", "item_id", "n_users"))
+    for end in ("item_id", "context"):
+        pairs = lookup_join(pairs, items.renamed(end, f"n_{end}"), end)
+    closeness = F.col("count") / F.sqrt("n_item_id") / F.sqrt("n_context")
+    weighted = pairs.select("item_id", "context", CONFIDENCE * closeness)
+
+    goal = Objective(size, PENALTY, implicit=True)
+    model = fit_factors(weighted.toDF(*PAIR, "rating"), goal, sweeps, pairs_per_shard)
+    vectors = model.users.withColumn("length", F.sqrt(dot("factors", "factors", size)))
+    unit = F.transform("factors", lambda value: value / F.col("length"))
+    return items.rows.join(vectors.select("user_id", unit).toDF("item_id", "embedding"), "item_id")
 
-    n_tasks = task_count(events.sparkSession, firsts.n_rows, WORDS_PER_TASK, LEAST_WORDS_PER_TASK)
-    model = Word2Vec(
-        inputCol="words",
-        vectorSize=size,
-        windowSize=window,
-        maxIter=epochs,
-        minCount=1,
-        numPartitions=n_tasks,
-        maxSentenceLength=SEQUENCE_LENGTH,
-        stepSize=0.05,
-        seed=1,
-    ).fit(materialize(_sequences(firsts.rows)))
-    vectors = Normalizer(inputCol="vector", outputCol="unit").transform(model.getVectors())
-    vectors = vectors.select(F.col("word").cast("long"), vector_to_array("unit"))
-    return items.rows.join(vectors.toDF("item_id", "embedding"), "item_id")
+
+def context_pairs(firsts: DataFrame, window: int) -> DataFrame:
+    """``item_id, context, count``: the histories in which two items are within ``window`` steps."""
+    placed = histories(firsts).total_before("place", F.lit(1)).rows
+    placed = materialize(placed.select("user_id", "place", "item_id"))
+    ahead = F.explode(F.sequence(F.col("place") + 1, F.col("place") + window)).alias("place")
+    earlier = placed.select("user_id", ahead, F.col("item_id").alias("context"))
+    pairs = placed.join(earlier, ["user_id", "place"]).select("item_id", "context")
+    return both_directions(pairs, "item_id", "context").groupBy("item_id", "context").count()
 
 
 def from_embeddings(embeddings: DataFrame, totals: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -64,16 +72,6 @@ def from_embeddings(embeddings: DataFrame, totals: DataFrame, k: int = LIST_LENG
     totals = materialize(totals)
     items = stage(embeddings, width=F.max(F.size("embedding")))
     centre = mean_vector("embedding", items.figures["width"] or 1).alias("factors")
-    users = liked(totals).join(items.rows, "item_id").groupBy("user_id").agg(centre)
+    users = salted_join(liked(totals), items.rows, "item_id").groupBy("user_id").agg(centre)
     trusted = F.transform("embedding", lambda value: value * F.log1p("n_users")).alias("factors")
     return Factors(users, items.rows.select("item_id", trusted)).recommend(totals, k)
-
-
-def _sequences(firsts: DataFrame) -> DataFrame:
-    placed = histories(firsts).total_before("place", F.lit(1)).rows
-    in_order = F.sort_array(F.collect_list(F.struct("place", "item_id")))
-    return (
-        placed.groupBy("user_id", F.floor(F.col("place") / SEQUENCE_LENGTH))
-        .agg(in_order["item_id"].cast("array<string>").alias("words"))
-        .select("words")
-    )

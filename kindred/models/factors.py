@@ -30,7 +30,7 @@ PREFERENCE = Objective(rank=16, penalty=3.0, implicit=True)
 # How much more than an unrated pair a rated one weighs, per unit of log(1 + rating).
 CONFIDENCE = 15.0
 LEAST_RATINGS_PER_SHARD = 10_000
-EQUATIONS_PER_BLOCK = 100_000
+EQUATIONS_PER_BLOCK = 25_000
 # An item's factors or equations. Sums that are common to all items have a null id.
 VALUES_SCHEMA = "item_id bigint, values array<double>"
 

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from kindred.kernels.factors import Objective
 from kindred.models.factors import Factors, fit_factors
 from kindred.operators.ratings import PAIR
+from kindred.operators.skew import lookup_join, salted_join
 from kindred.storage.outputs import Output
-from kindred.storage.scratch import broadcast_if_small, stage
+from kindred.storage.scratch import materialize, stage
 
 TASTE = Objective(rank=8, penalty=0.15, implicit=False)
 # A bias counts as if it had this many neutral ratings.
 BIAS_PENALTY = 2.0
-# For fitting, this share of the ratings at either end is clipped, or bulk orders would dominate.
-CLIPPED_SHARE = 0.02
 
 
 @dataclass(frozen=True)
@@ -29,19 +28,23 @@ class RatingModel:
 
     @classmethod
     def fit(cls, ratings: DataFrame, sweeps: int = 5) -> RatingModel:
-        """Fit ``user_id, item_id, rating``: item biases, user biases, then factors for the rest."""
+        """Fit ``user_id, item_id, rating``: item biases, user biases, then factors for the rest.
+
+        Every step uses Huber's loss, under which a bulk order counts but doesn't dominate.
+        """
         staged = stage(ratings, mean=F.avg("rating"))
         mean = staged.figures["mean"] or 0.0
-        shares = [CLIPPED_SHARE, 0.5, 1 - CLIPPED_SHARE]
-        low, usual, high = staged.rows.approxQuantile("rating", shares, 0.001) or [0.0] * 3
-        clipped = F.least(F.greatest("rating", F.lit(low)), F.lit(high))
-        rest, biases = staged.rows.withColumn("rating", clipped - usual), {}
+        [usual] = staged.rows.approxQuantile("rating", [0.5], 0.001) or [0.0]
+        rest, biases = staged.rows.withColumn("rating", F.col("rating") - usual), {}
+        deviations = rest.where(F.col("rating") != 0).select(F.abs("rating").alias("size"))
+        [usual_error] = deviations.approxQuantile("size", [0.5], 0.001) or [1.0]
+        trust = usual_error / F.greatest(F.abs("rating"), F.lit(usual_error))
         for key in ("item_id", "user_id"):
-            bias = F.sum("rating") / (F.count("*") + BIAS_PENALTY)
+            bias = F.sum(trust * F.col("rating")) / (F.sum(trust) + BIAS_PENALTY)
             biases[key] = stage(rest.groupBy(key).agg(bias.alias("bias")))
-            rest = rest.join(broadcast_if_small(biases[key]), key)
+            rest = lookup_join(rest, biases[key], key)
             rest = rest.select(*PAIR, (F.col("rating") - F.col("bias")).alias("rating"))
-        factors = fit_factors(rest, TASTE, sweeps)
+        factors = fit_factors(rest, TASTE._replace(usual_error=usual_error), sweeps)
         users = factors.users.join(biases["user_id"].rows, "user_id")
         items = factors.items.join(biases["item_id"].rows, "item_id")
         return cls(mean, Factors(users, items.withColumn("bias", F.col("bias") + (usual - mean))))
@@ -57,10 +60,11 @@ class RatingModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``known`` and ``predicted``, which is the mean if the user or the item is new."""
-        joined = pairs
+        joined = pairs = materialize(pairs)
         for kind, table in (("user", self.factors.users), ("item", self.factors.items)):
             side = table.select(f"{kind}_id", F.struct("bias", "factors").alias(kind))
-            joined = joined.join(side, f"{kind}_id", "left")
+            counts = pairs.groupBy(f"{kind}_id").count()
+            joined = salted_join(joined, side, f"{kind}_id", "left", counts)
         products = F.zip_with("user.factors", "item.factors", lambda one, other: one * other)
         start = self.mean + F.col("user.bias") + F.col("item.bias")
         rating = F.aggregate(products, start, lambda total, product: total + product)

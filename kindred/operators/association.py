@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kindred.kernels.pair_totals import count
 from kindred.operators.cooccurrence import pair_totals
+from kindred.operators.skew import salted_join
 from kindred.storage.scratch import broadcast_if_small, materialize, stage
 
 
@@ -38,7 +39,7 @@ def association_rules(
     )
     singles = items.rows.select(F.array("item_id").alias("items"), "count")
     doubles = pairs.select(F.array("low", "high").alias("items"), "count")
-    triples = _count_triples(contents, pairs).where(is_frequent)
+    triples = _count_triples(contents, pairs, items.rows).where(is_frequent)
 
     confidence = F.col("count") / F.col("n_antecedent")
     return (
@@ -58,17 +59,16 @@ def association_rules(
     )
 
 
-def _count_triples(contents: DataFrame, pairs: DataFrame) -> DataFrame:
+def _count_triples(contents: DataFrame, pairs: DataFrame, n_baskets: DataFrame) -> DataFrame:
     """Count the triples whose three pairs are all frequent; no other triple is ever formed."""
     partners = materialize(pairs.groupBy("low").agg(F.collect_list("high").alias("partners")))
     # Equal baskets are taken apart once, and count as often as they occur.
     items = F.sort_array(F.collect_list("item_id")).alias("rest")
     baskets = contents.groupBy("basket_id").agg(items).groupBy("rest").count()
     for place, needed in (("first", 3), ("second", 2)):
+        baskets = baskets.where(F.size("rest") >= needed).withColumn(place, F.explode_outer("rest"))
         baskets = (
-            baskets.where(F.size("rest") >= needed)
-            .withColumn(place, F.explode_outer("rest"))
-            .join(partners.toDF(place, "partners"), place)
+            salted_join(baskets, partners.toDF(place, "partners"), place, counts=n_baskets)
             .withColumn("rest", F.array_intersect("partners", "rest"))
             .drop("partners")
         )

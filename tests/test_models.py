@@ -8,8 +8,11 @@ import numpy as np
 from kindred.functions.times import utc_midnight
 from kindred.kernels.factors import Objective
 from kindred.models import factors
+from kindred.models.embeddings import context_pairs, learn_embeddings
 from kindred.models.factors import fit_factors
 from kindred.models.ranker import describe_impressions
+from kindred.models.rating_model import RatingModel
+from kindred.plans.common import read_events
 from kindred.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, rows_of
 
@@ -47,3 +50,23 @@ def test_an_impression_is_described_only_by_ratings_that_had_arrived(table):
     )
     counts = described.select("pair_n", "pair_recent", "user_n", "user_recent", "item_n")
     assert_same_rows(counts, [(1, 0, 2, 1, 1)])
+
+
+def test_embeddings_are_the_same_from_one_shard_and_from_many(spark, datasets):
+    events = read_events(spark, datasets["sf0.001"])
+    whole, sharded = (learn_embeddings(events, 8, 2, 2, per_shard) for per_shard in (10**6, 250))
+    assert_same_rows(sharded, whole, error=1e-4)
+
+
+def test_a_long_history_gives_every_context_pair(spark):
+    firsts = spark.range(500).selectExpr("1 AS user_id", "id AS item_id", "id AS since")
+    wanted = [(a, b, 1) for a in range(500) for b in range(500) if 0 < abs(a - b) <= 3]
+    assert_same_rows(context_pairs(firsts, window=3), wanted)
+
+
+def test_rare_ratings_are_learned_and_a_bulk_order_does_not_dominate(table):
+    rows = [(user, item, 1.0 if item else 5.0) for user in range(30) for item in range(60)]
+    rows[1] = (0, 1, 1e6)
+    model = RatingModel.fit(table(rows, "user_id bigint, item_id bigint, rating double"), sweeps=2)
+    pairs = table([(7, 0), (7, 1)], "user_id bigint, item_id bigint")
+    assert_same_rows(model.predict(pairs).select("item_id", "predicted"), [(0, 5), (1, 1)], 0.2)

@@ -116,7 +116,7 @@ def diversified_recommendations(spark: SparkSession, data_dir: str) -> DataFrame
     """Recommend what a user's neighbours like, with at most two items of any product class."""
     edges, totals = read_edges(spark, data_dir), read_totals(spark, data_dir)
     catalog = read_table(spark, data_dir, "item_catalog")
-    return serving.diversify(user_based.neighbour_scores(edges, totals), catalog)
+    return user_based.varied_from_neighbours(edges, totals, catalog)
 
 
 DIVERSIFIED_LISTS_SQL = f"""

@@ -3,12 +3,20 @@
 from collections import defaultdict
 from random import Random
 
+import pytest
+
 from kindred.operators.ranking import list_heads
-from kindred.operators.user_based import from_neighbours
+from kindred.operators.skew import FanOut
+from kindred.operators.user_based import from_neighbours, varied_from_neighbours
+from kindred.streaming.neighbours import NeighbourCandidates
 from tests.support import assert_same_rows, ranked
 
+EDGES = "user_1 bigint, user_2 bigint, sim double"
+
 
-def test_sparing_the_votes_of_hubs_changes_no_list(table):
+@pytest.fixture(scope="module")
+def shop(table):
+    """Edges, summed ratings, and the votes for each user and item."""
     rng, hubs = Random(6), (0, 1)
     totals = {
         (user, item): rng.choice([-1.0, 0.0, 1.0, 1.0, 2.0, 3.0])
@@ -24,13 +32,20 @@ def test_sparing_the_votes_of_hubs_changes_no_list(table):
                 votes[user, item].append(sim * rating)
 
     rows = [(*pair, rating) for pair, rating in totals.items()]
-    lists = from_neighbours(
-        table(edges, "user_1 bigint, user_2 bigint, sim double"),
-        table(rows, "user_id bigint, item_id bigint, rating double"),
-        k=3,
-        hub_votes=200,
-        usual_items=5,
-    )
+    return table(edges, EDGES), table(rows, "user_id bigint, item_id bigint, rating double"), votes
+
+
+@pytest.fixture
+def joined_rows(monkeypatch):
+    """The sizes of the many-to-many joins made during a test."""
+    join, sizes = FanOut.join, []
+    monkeypatch.setattr(FanOut, "join", lambda self: sizes.append(self.n_rows) or join(self))
+    return sizes
+
+
+def test_sparing_the_votes_of_hubs_changes_no_list(shop):
+    edges, totals, votes = shop
+    lists = from_neighbours(edges, totals, k=3, hub_votes=200, usual_items=5)
     wanted = ranked([(*pair, len(cast), sum(cast)) for pair, cast in votes.items()], 3)
     assert_same_rows(lists.select("user_id", "item_id", "n_supporters", "score", "rank"), wanted)
 
@@ -40,3 +55,24 @@ def test_a_head_keeps_entries_that_could_tie_after_weighting(table):
     lists = table(entries, "owner bigint, other bigint, value double")
     assert_same_rows(list_heads(lists, 2, least_weight=1.0), entries[1:3])
     assert_same_rows(list_heads(lists, 2, least_weight=0.001), entries[1:4])
+
+
+def test_varied_lists_need_only_the_heads_of_a_hubs_classes(shop, table, joined_rows):
+    edges, totals, votes = shop
+    catalog = table([(n, n % 7 or None) for n in range(55)], "item_id bigint, class_id bigint")
+    lists = varied_from_neighbours(edges, totals, catalog, 3, 1, hub_votes=200, usual_items=5)
+    shelves = [((u, i % 7 if i % 7 and i < 55 else -i), i, sum(v)) for (u, i), v in votes.items()]
+    wanted = ranked([(user, item, score) for (user, _), item, score, _ in ranked(shelves, 1)], 3)
+    assert_same_rows(lists.drop("class_id"), wanted)
+    assert sum(joined_rows) < sum(map(len, votes.values()))
+
+
+def test_a_hubs_likings_do_not_fan_out_in_a_live_table(spark, table, tmp_path, joined_rows):
+    edges = [(user, other, 0.5) for user in range(1, 501) for other in (0, -user)]
+    by_hub = [(item, 0, item, 2.0) for item in range(400)]
+    by_others = [(1_000 + user, -user, user, 1.0) for user in range(1, 501)] + [(2_000, 7, 7, 0.0)]
+    schema = "event_id bigint, user_id bigint, item_id bigint, rating double"
+    batches = {0: table(by_hub[::2] + by_others, schema), 1: table(by_hub[1::2], schema)}
+    found = NeighbourCandidates(spark, str(tmp_path), table(edges, EDGES)).backfill(batches)
+    assert_same_rows(found, [(user, user, 1.5, 2) for user in range(1, 400) if user != 7])
+    assert sum(joined_rows) < 2_000

@@ -17,7 +17,7 @@ BLOCK_BYTES = 4096
 
 
 class CompressedSizes:
-    """Gives each lower-cased text a list with its encoded size under each raw-content dictionary."""
+    """Gives each lower-cased text a list with its encoded size under each raw dictionary."""
 
     def __init__(self, contents: Sequence[bytes]):
         self._compressors = []

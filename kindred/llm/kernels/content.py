@@ -28,7 +28,7 @@ class ContentFeatures:
     """Gives each text a list of floats. A null text counts as empty."""
 
     def __init__(self):
-        self._kinds = np.array([[byte in kind for kind in BYTE_KINDS] for byte in range(256)], float)
+        self._kinds = np.array([[b in kind for kind in BYTE_KINDS] for b in range(256)], float)
         self._compressor = zstandard.ZstdCompressor(level=1)
 
     def __call__(self, texts: pa.Array) -> pa.Array:

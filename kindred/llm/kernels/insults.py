@@ -21,7 +21,7 @@ PASSES = 3
 # So many of the clean terms with the highest margins join the training set in each pass.
 HARD_TERMS = 1500
 COST = 10.0
-# The toxic landmarks are also learned in this many spellings with characters inserted.
+# The witnesses are also learned in this many spellings with characters inserted.
 MISSPELLINGS = 1500
 MISSPELLING_COST = 0.5
 # A text is described by the margins of its worst few terms, none of which counts below the floor.
@@ -76,7 +76,9 @@ class TextScorer:
         return margins[place]
 
 
-def fit_sentences(clean: pa.Array, toxic: pa.Array, cues: pa.Array, n_landmarks: int) -> TermMachine:
+def fit_sentences(
+    clean: pa.Array, toxic: pa.Array, cues: pa.Array, n_landmarks: int
+) -> TermMachine:
     """Fit on clean and toxic sentences. ``cues`` is a first guess at each toxic one's witness."""
     clean_terms, toxic_terms, cue_terms = map(split_terms, (clean, toxic, cues))
     uses = np.bincount(clean_terms.word, minlength=len(clean_terms.vocabulary))
@@ -116,7 +118,8 @@ def _fit_terms(
     whitening = axes[:, strengths > 1e-4] / np.sqrt(strengths[strengths > 1e-4])
 
     alphabet = sorted(set("".join(landmarks)))
-    misspelt = [_misspelt(term, alphabet, random) for term in random.choice(witnesses, MISSPELLINGS)]
+    originals = random.choice(witnesses, MISSPELLINGS)
+    misspelt = [_misspelt(term, alphabet, random) for term in originals]
     examples = np.concatenate([toxic, misspelt, clean])
     costs = [COST * np.sqrt(uses), [MISSPELLING_COST] * MISSPELLINGS, COST * np.sqrt(clean_uses)]
     labels = np.arange(len(examples)) < len(toxic) + MISSPELLINGS

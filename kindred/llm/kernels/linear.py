@@ -1,4 +1,4 @@
-"""Linear classifiers on a bounded sample, fitted by Newton's method. The last weight is the bias."""
+"""Linear classifiers on a bounded sample, by Newton's method. The last weight is the bias."""
 
 from __future__ import annotations
 

@@ -51,8 +51,8 @@ def identify_language(
     """Add ``encoded_sizes, closest_language, margin, confidence, language``, without a shuffle.
 
     The sizes are in the order of the languages' names. ``margin`` is the share of the runner-up's
-    bytes that the closest language saves. ``language`` is the closest one, or 'und' if the margin is
-    below ``min_margin``. ``confidence`` lies between 0 and 1 and rises with the lead over all others.
+    bytes that the closest language saves. ``language`` is the closest one, or 'und' if the margin
+    is below ``min_margin``. ``confidence``, from 0 to 1, rises with the lead over all others.
 
     Texts of any length are encoded whole. A tie goes to the first name, with a margin of 0. A text
     that is null or has no letter is 'und' with a confidence of 0, as is every text if there are no

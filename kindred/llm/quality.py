@@ -34,7 +34,7 @@ EXCHANGES = 3
 # In one exchange a view hands over at most this many documents, each with at least this certainty.
 PICKS = 1_000
 CERTAINTY = 0.9
-# Every so-manieth labelled document is kept back for calibration.
+# One in this many labelled documents is kept back for calibration.
 CALIBRATION_STEP = 4
 PENALTY = 3.0
 # The values of each metadata column are hashed into this many indicators.

@@ -18,8 +18,8 @@ MAX_LABELS = 1_000
 def agreed_labels(labels: DataFrame) -> DataFrame:
     """``doc_id, label`` once per id, without nulls and without ids whose labels disagree."""
     known = labels.select("doc_id", "label").dropna()
-    by_id = known.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("other"))
-    return by_id.where(F.col("label") == F.col("other")).drop("other")
+    by_id = known.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("last"))
+    return by_id.where(F.col("label") == F.col("last")).drop("last")
 
 
 def draw(*columns: str) -> Column:

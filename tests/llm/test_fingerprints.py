@@ -26,7 +26,8 @@ def test_signatures_agree_just_when_their_terms_do(numbered, table, monkeypatch,
     counts = Counter(term for own in terms for term in own)
     lexicon = build_lexicon(numbered(texts), idf_band=(0.5, 3.0), shares=(1, 0.7, 0.7, 0.3))
 
-    spelled = table([(term,) for term in counts], "word string").withColumn("term", F.xxhash64("word"))
+    spelled = table([(term,) for term in counts], "word string")
+    spelled = spelled.withColumn("term", F.xxhash64("word"))
     codes = dict(spelled.join(lexicon.terms.rows, "term").select("word", "code").collect())
     assert set(codes) == {t for t, n in counts.items() if 0.5 <= math.log(80 / n) <= 3}
     subsets = [{term for term, code in codes.items() if code >> bit & 1} for bit in range(4)]

@@ -87,7 +87,7 @@ def test_a_tie_links_and_a_large_family_takes_linear_work(numbered, monkeypatch)
 
 def test_a_prefix_grows_only_while_that_lowers_its_cost(table):
     counts = {1: [50] * 400, 2: [2] * 81 + [10_000] * 319, 3: [50] * 10}
-    rows = [(node, len(own), n, count) for node, own in counts.items() for n, count in enumerate(own)]
+    rows = [(node, len(own), *entry) for node, own in counts.items() for entry in enumerate(own)]
     shared = table(rows, "node bigint, size bigint, shingle bigint, count bigint")
     prefixes = prefix_join.adaptive_prefixes(shared, 80).groupBy("node", "matches").count()
     assert_same_rows(prefixes, [(1, 8, 88), (2, 1, 81), (3, 1, 3)])

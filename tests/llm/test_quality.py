@@ -15,7 +15,8 @@ def test_the_page_view_teaches_the_content_view_an_unlabelled_kind_of_junk(table
         junk = {0: "!! ".join(words).upper(), 1: " | ".join(words)}
         return junk.get(n % 5, prose(n, 60 + n % 50))
 
-    views = materialize(describe_documents(table([(n, text(n), "xx", "a") for n in range(500)], DOCS)))
+    docs = table([(n, text(n), "xx", "a") for n in range(500)], DOCS)
+    views = materialize(describe_documents(docs))
     labels = table([(n, int(n % 5 > 1)) for n in range(100) if n % 5 != 1], LABELS)
 
     def accuracy(model, column):

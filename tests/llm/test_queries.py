@@ -95,7 +95,8 @@ def test_document_languages(outcome):
 @after(queries.licence_findings, "sf0.01")
 def test_licence_findings(outcome):
     notices = outcome.sql("SELECT doc_id FROM documents WHERE text ~ '(?is).*(licens|reserved).*'")
-    assert notices and {(r["doc_id"],) for r in records(outcome) if r["licence_ids"]} == set(notices)
+    found = {(row["doc_id"],) for row in records(outcome) if row["licence_ids"]}
+    assert notices and found == set(notices)
 
 
 @after(corpus_pipeline.run, "sf0.01")

@@ -55,7 +55,7 @@ def test_another_shard_is_a_new_version_that_moves_few_rows(spark, numbered, tmp
     assert sorted(assign_shards(docs.repartition(7), store.load(1)).collect()) == sorted(before)
 
 
-@given(st.lists(st.integers(0, 100), min_size=12, max_size=80), st.integers(1, 6), st.integers(1, 6))
+@given(st.lists(st.integers(0, 100), min_size=12), st.integers(1, 6), st.integers(1, 6))
 def test_rebalancing_leaves_no_shard_more_than_a_slot_above_the_mean(sizes, n_before, n_after):
     owners = rebalance(rebalance([None] * len(sizes), sizes, n_before), sizes, n_after)
     assert set(owners) <= set(range(n_after))

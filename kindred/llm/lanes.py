@@ -1,7 +1,9 @@
-"""Running totals over groups of any size, in the order of a 64-bit hash named ``lot``.
+"""Running totals over groups of any size, in the order of a 64-bit number named ``lot``.
+
+Lots are spread evenly, as hashes are, so their leading bits cut each group into lanes of about
+equal size. A window runs within a lane, and what precedes the lane comes from one total per lane,
+so a hot group fills many tasks.
 
-The leading bits of the hash cut each group into lanes of about equal size. A window runs within a
-lane, and what precedes the lane comes from one total per lane, so a hot group fills many tasks.
 The number of lanes follows the session's shuffle partitions and doesn't affect the result.
 """
 

@@ -42,17 +42,16 @@ def mix_sources(
 
     Null is a source like any other. A source without a schedule and a text without words (null or
     empty) aren't taken. Null and repeated ids and repeated rows are separate documents. Ties in
-    position go by a hash of the id, so reruns agree. No rows in give no rows out.
+    position go by a hash of the row, so reruns agree. No rows in give no rows out.
     """
     size = word_count() if size is None else F.coalesce(size.cast("bigint"), F.lit(0))
-    tie = F.xxhash64("text") if "text" in docs.columns else F.col("doc_id")
-    rows = packed(docs, source_key=_source_key(), size=size, tie=tie)
-    rows = with_lanes(rows.withColumn("lot", F.xxhash64(F.lit(seed), "row.doc_id", "size")))
+    lot = F.xxhash64(F.lit(seed), "doc_id", "text" if "text" in docs.columns else size)
+    rows = with_lanes(packed(docs, source_key=_source_key(), size=size, lot=lot))
 
     lanes = materialize(lane_totals(rows, "source_key", F.col("size")))
     sizes = lanes.groupBy("source_key").agg(F.sum("lane_total").alias("source_size"))
     lanes = lanes.join(_targets(sizes, schedules, budget, max_epochs), "source_key")
-    laid_out = with_offsets(rows, lanes, "source_key", F.col("size"), "tie")
+    laid_out = with_offsets(rows, lanes, "source_key", F.col("size"))
 
     # A use counts if its middle lies within the source's target.
     middle = F.col("offset") + F.col("size") / 2

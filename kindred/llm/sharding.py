@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +64,11 @@ class SlotMapStore:
 
 
 def shard_documents(
-    docs: DataFrame, n_shards: int, map_folder: str, n_slots: int = SLOTS
+    docs: DataFrame,
+    n_shards: int,
+    map_folder: str,
+    n_slots: int = SLOTS,
+    position: Column | None = None,
 ) -> DataFrame:
     """Rebalance the map stored in ``map_folder``, or make a first one, and apply it.
 
@@ -74,7 +79,7 @@ def shard_documents(
     slot_map = balance_slots(docs, n_shards, n_slots, previous)
     if slot_map != previous:
         store.save(slot_map)
-    return assign_shards(docs, slot_map)
+    return assign_shards(docs, slot_map, position)
 
 
 def balance_slots(
@@ -131,28 +136,51 @@ def rebalance(owners: Sequence[int | None], sizes: Sequence[int], n_shards: int)
     return owners
 
 
-def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
+def assign_shards(docs: DataFrame, slot_map: SlotMap, position: Column | None = None) -> DataFrame:
     """Add ``size, virtual_slot, shard, place, map_version`` to every row.
 
-    ``place`` numbers the rows of a shard from 0 without gaps, in a repeatable shuffled order. Equal
-    texts share a shard unless they would overflow it. A null text counts as empty, a null id is
-    hashed like any other, repeated rows get consecutive places, and no record is cut, however long.
-    No rows in give no rows out.
+    ``place`` numbers the rows of a shard from 0 without gaps. It follows ``position``, a number
+    from 0 to 1 such as that of a curriculum, with null as 0. Without one, and in ties, the order is
+    a repeatable shuffle. Equal texts share a shard unless they would overflow it.
+
+    A null text counts as empty, a null id is hashed like any other, repeated rows each get a place,
+    and no record is cut, however long. No rows in give no rows out.
     """
     n_slots = len(slot_map.shard_of_slot)
     shards = small_table(
         docs.sparkSession, list(enumerate(slot_map.shard_of_slot)), "virtual_slot int, shard int"
     )
+    lot = row_key()
+    if position is not None:
+        share = F.least(F.greatest(position, F.lit(0.0)), F.lit(1 - 2.0**-53))
+        lot = ((share - 0.5) * 2.0**64).cast("bigint")
     records = with_lanes(
-        packed(docs, **_record_columns())
+        packed(docs, **_record_columns(), lot=lot)
         .withColumn("virtual_slot", _slot(n_slots, slot_map.split_texts))
         .join(F.broadcast(shards), "virtual_slot")
     )
-    placed = with_offsets(records, lane_totals(records, "shard", F.lit(1)), "shard", F.lit(1))
+    totals = lane_totals(records, "shard", F.lit(1))
+    placed = with_offsets(records, totals, "shard", F.lit(1), "key")
     placed = placed.withColumns({"place": F.col("offset"), "map_version": F.lit(slot_map.version)})
     return unpacked(placed, "size", "virtual_slot", "shard", "place", "map_version")
 
 
+def stored_position(docs: DataFrame) -> Column | None:
+    """Where each row stands, from 0 to 1, in a sorted Parquet table that Spark wrote.
+
+    None if the rows aren't read straight from Parquet files.
+    """
+    try:
+        stored = docs.metadataColumn("_metadata")
+        number = F.regexp_extract(stored["file_name"], r"^part-(\d+)", 1).try_cast("bigint")
+        file, row = F.coalesce(number, F.lit(0)), stored["row_index"]
+        extent = docs.agg(F.max(file) + 1, F.max(row) + 1)
+    except AnalysisException:
+        return None
+    n_files, most_rows = extent.first()
+    return (file + row / (most_rows or 1)) / (n_files or 1)
+
+
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write a new folder with a subfolder per shard, whose files by name hold its rows in order."""
     ordered = sharded.repartitionByRange("shard", "place").sortWithinPartitions("shard", "place")
@@ -163,10 +191,10 @@ def _record_columns() -> dict[str, Column]:
     return {
         "size": F.octet_length(text_or_empty()).cast("bigint") + RECORD_OVERHEAD_BYTES,
         "text_hash": F.xxhash64(text_or_empty()),
-        "lot": row_key(),
+        "key": row_key(),
     }
 
 
 def _slot(n_slots: int, split_texts: list[int]) -> Column:
-    key = F.when(F.col("text_hash").isin(split_texts), F.col("lot")).otherwise(F.col("text_hash"))
+    key = F.when(F.col("text_hash").isin(split_texts), F.col("key")).otherwise(F.col("text_hash"))
     return F.pmod(key, F.lit(n_slots)).cast("int")

@@ -12,6 +12,7 @@ from kindred.llm.sharding import (
     assign_shards,
     rebalance,
     shard_documents,
+    stored_position,
     write_shards,
 )
 from tests.llm.corpus import assert_keeps_clashing_columns, odd_documents, prose
@@ -79,6 +80,18 @@ def test_odd_rows_are_placed_and_written_in_order(odd_docs, tmp_path):
         assert places == list(range(n_rows))
 
 
+def test_each_shard_keeps_the_order_of_a_sorted_table(spark, numbered, tmp_path):
+    docs = numbered([prose(n, 5) for n in range(300)])
+    assert stored_position(docs) is None
+    path = f"{tmp_path}/sorted"
+    docs.repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id").write.parquet(path)
+    docs = spark.read.parquet(path)
+    rows = shard_documents(docs, 4, str(tmp_path), position=stored_position(docs)).collect()
+    assert_gapless(rows)
+    by_place = sorted(rows, key=lambda row: (row.shard, row.place))
+    assert by_place == sorted(rows, key=lambda row: (row.shard, row.doc_id))
+
+
 def test_no_rows_and_no_shards(no_docs, tmp_path):
     assert shard_documents(no_docs, 4, str(tmp_path)).collect() == []
     with pytest.raises(ValueError, match="number of shards"):

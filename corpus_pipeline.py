@@ -18,7 +18,7 @@ from kindred.llm.decontamination import drop_contaminated
 from kindred.llm.mixing import cyclic_schedules, mix_sources
 from kindred.llm.near_duplicates import drop_near_duplicates
 from kindred.llm.queries import CURRICULUM, MIX_BUDGET, MIX_EPOCHS, N_SHARDS, toxicity_model
-from kindred.llm.sharding import shard_documents
+from kindred.llm.sharding import shard_documents, stored_position
 from kindred.llm.tables import read_corpus_table
 from kindred.llm.toxicity import drop_toxic
 from kindred.storage.scratch import new_work_folder, stage_result
@@ -46,8 +46,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its shard and its place there."""
-    return shard_documents(docs, N_SHARDS, new_work_folder(spark, "slot-maps"))
+    """Give every row its shard and its place there. Each shard keeps the order of the mix."""
+    maps = new_work_folder(spark, "slot-maps")
+    return shard_documents(docs, N_SHARDS, maps, position=stored_position(docs))
 
 
 STAGES = [

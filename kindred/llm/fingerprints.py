@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kindred.llm.columns import packed, text_or_empty, unpacked
+from kindred.llm.columns import packed, text_or_empty
 from kindred.operators.skew import lookup_join
 from kindred.storage.scratch import Staged, stage
 
@@ -27,6 +27,7 @@ IDF_BAND = (3.0, 9.0)
 SUBSET_SHARES = (1.0, *[2 / 3] * 3, *[1 / 4] * 4, *[1 / 16] * 4, *[1 / 64] * 6, *[1 / 256] * 6)
 MAX_SUBSETS = 32
 SEPARATOR = ":"
+REPLACED = ("text", "n_terms", "fingerprint")
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,7 @@ def fingerprint_documents(
         .where(F.col("code").isNotNull() | F.col("header").isNotNull())
         .groupBy(*groups)
         .agg(F.collect_list("header").alias("headers"), F.collect_list("code").alias("codes"))
-        .select("headers", F.sort_array(F.array_distinct("codes")).alias("codes"))
+        .select(*groups, "headers", F.sort_array(F.array_distinct("codes")).alias("codes"))
     )
     subsets = F.array(*[_within(F.col("codes"), subset) for subset in range(lexicon.n_subsets)])
     signatures = F.transform(
@@ -99,10 +100,12 @@ def fingerprint_documents(
     )
     lone_signature = F.concat(F.hex("all_terms"), F.lit(SEPARATOR * (lexicon.n_subsets - 1)))
     fingerprint = F.when(F.size("codes") > 0, F.array_join(signatures, SEPARATOR))
-    rows = gathered.select(F.inline("headers"), "codes").withColumns(
-        {"n_terms": F.size("codes"), "fingerprint": fingerprint.otherwise(lone_signature)}
-    )
-    return unpacked(rows, "n_terms", "fingerprint")
+    # Taking the keys from the groups lets Spark see that their partitioning still holds.
+    columns = {name: F.col("row")[name] for name in docs.columns if name.lower() not in REPLACED}
+    columns |= {key: F.col(f"key_{number}") for number, key in enumerate(keys)}
+    columns |= {"n_terms": F.size("codes"), "fingerprint": fingerprint.otherwise(lone_signature)}
+    rows = gathered.select(*groups, F.inline("headers"), "codes")
+    return rows.select([column.alias(name) for name, column in columns.items()])
 
 
 def likeness(first: Column, second: Column) -> Column:

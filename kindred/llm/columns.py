@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kindred.llm.kernels.memory import release_memory
 from kindred.llm.kernels.texts import chunks
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -47,5 +48,7 @@ def of_texts(prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type:
         for texts in filter(len, batches):
             function = function or prepare()
             yield pa.concat_arrays([function(texts[chunk]) for chunk in chunks(texts)])
+        function = texts = None
+        release_memory()
 
     return F.arrow_udf(apply, result_type)("text")

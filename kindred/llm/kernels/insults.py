@@ -7,6 +7,7 @@ the other. The kernel is approximated through a few hundred landmark terms (Nyst
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,9 @@ import pyarrow.compute as pc
 
 from kindred.kernels.arrays import run_starts
 from kindred.llm.kernels.linear import fit_svm, sigmoid
+from kindred.llm.kernels.memory import release_memory
 from kindred.llm.kernels.subsequences import LandmarkKernel, as_strings, split_terms
+from kindred.llm.kernels.texts import chunks
 
 PASSES = 3
 # So many of the clean terms with the highest margins join the training set in each pass.
@@ -80,9 +83,9 @@ def fit_sentences(
     clean: pa.Array, toxic: pa.Array, cues: pa.Array, n_landmarks: int
 ) -> TermMachine:
     """Fit on clean and toxic sentences. ``cues`` is a first guess at each toxic one's witness."""
-    clean_terms, toxic_terms, cue_terms = map(split_terms, (clean, toxic, cues))
-    uses = np.bincount(clean_terms.word, minlength=len(clean_terms.vocabulary))
-    harmless, uses = as_strings(clean_terms.vocabulary)[uses > 0], uses[uses > 0]
+    harmless, uses = _count_terms(clean)
+    toxic_terms, cue_terms = split_terms(toxic), split_terms(cues)
+    release_memory()
     witnesses = as_strings(cue_terms.vocabulary)[cue_terms.word]
     if not len(witnesses) or not len(harmless):
         return TermMachine(np.array(["_"]), np.zeros(1), FLOOR)
@@ -102,6 +105,15 @@ def fit_sentences(
     return machine
 
 
+def _count_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    counts = Counter()
+    for terms in (split_terms(texts[chunk]) for chunk in chunks(texts)):
+        used, uses = np.unique(terms.word, return_counts=True)
+        spellings = terms.vocabulary.take(used).to_pylist()
+        counts.update(dict(zip(spellings, uses.tolist(), strict=True)))
+    return np.array(list(counts), str), np.array(list(counts.values()))
+
+
 def _fit_terms(
     witnesses: np.ndarray,
     clean: np.ndarray,

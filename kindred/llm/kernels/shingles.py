@@ -17,6 +17,7 @@ import xxhash
 from pyspark import TaskContext
 
 from kindred.kernels.arrays import lists_of, rows_as_lists, run_starts, stable_order
+from kindred.llm.kernels.memory import releasing
 from kindred.llm.kernels.texts import chunks, split_words
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -62,6 +63,7 @@ def describe_sets(texts: pa.Array, width: int) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["shingles", "digest", "bitmap"])
 
 
+@releasing
 def deal_shingles(
     batches: Iterator[pa.RecordBatch], width: int, n_buckets: int
 ) -> Iterator[pa.RecordBatch]:
@@ -94,6 +96,7 @@ def deal_shingles(
         )
 
 
+@releasing
 def find_private(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Answer the bundles of one bucket with the holders of the keys that nobody else sent."""
     if not (batches := [batch for batch in batches if len(batch)]):

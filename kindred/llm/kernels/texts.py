@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from kindred.kernels.arrays import run_starts
 
 # Texts are worked on this many bytes at a time, whatever the size of a batch.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 # Every row counts this much more, so that the rows of a chunk can be numbered in 15 bits.
 ROW_BYTES = 128
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from kindred.llm.columns import of_texts
 from kindred.llm.kernels.insults import WORST_TERMS, TermMachine, TextScorer, fit_sentences
 from kindred.llm.kernels.linear import calibrate
+from kindred.llm.kernels.memory import release_memory
 from kindred.llm.kernels.subsequences import LETTERS
 from kindred.llm.kernels.texts import chunks
 from kindred.llm.sampling import labelled_sample
@@ -66,18 +67,9 @@ def fit_toxicity(
     copies count once. Without examples of both classes the model gives every text the score 0.5.
     """
     labels = labels.select("doc_id", F.col("label").cast("boolean").alias("label"))
-    sample = labelled_sample(docs, labels, sample_rows, sample_bytes)
-    clean, toxic = (_distinct_documents([t for y, t in sample if y == side]) for side in (0, 1))
-    cued = _cued_sentences(clean, toxic)
-    sentences = ([sentence for doc in clean for sentence in doc], list(cued), list(cued.values()))
-    machine = fit_sentences(*(pa.array(texts, pa.string()) for texts in sentences), n_landmarks)
-    if not clean or not cued:
-        return ToxicityModel(machine, np.zeros(len(MARGIN_SCALES) + 1))
-
-    scorer, texts = TextScorer(machine), pa.array(["\n".join(doc) for doc in clean + toxic])
-    margins = np.concatenate([scorer.describe(texts[chunk]) for chunk in chunks(texts)])
-    weights = calibrate(margins * MARGIN_SCALES, np.arange(len(texts)) >= len(clean))
-    return ToxicityModel(machine, weights * np.append(MARGIN_SCALES, 1))
+    model = _fit_sample(labelled_sample(docs, labels, sample_rows, sample_bytes), n_landmarks)
+    release_memory()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -99,6 +91,20 @@ def _toxicity(model: ToxicityModel) -> Column:
     return of_texts(partial(TextScorer, model.machine, model.calibration), "double")
 
 
+def _fit_sample(sample: list[tuple[bool, str]], n_landmarks: int) -> ToxicityModel:
+    clean, toxic = (_distinct_documents([t for y, t in sample if y == side]) for side in (0, 1))
+    cued = _cued_sentences(clean, toxic)
+    sentences = ([sentence for doc in clean for sentence in doc], list(cued), list(cued.values()))
+    machine = fit_sentences(*(pa.array(texts, pa.string()) for texts in sentences), n_landmarks)
+    if not clean or not cued:
+        return ToxicityModel(machine, np.zeros(len(MARGIN_SCALES) + 1))
+
+    scorer, texts = TextScorer(machine), pa.array(["\n".join(doc) for doc in clean + toxic])
+    margins = np.concatenate([scorer.describe(texts[chunk]) for chunk in chunks(texts)])
+    weights = calibrate(margins * MARGIN_SCALES, np.arange(len(texts)) >= len(clean))
+    return ToxicityModel(machine, weights * np.append(MARGIN_SCALES, 1))
+
+
 def _distinct_documents(texts: Sequence[str]) -> list[list[str]]:
     """Each text's sentences that no earlier one had; a text that is mostly old is left out."""
     seen, documents = {""}, []

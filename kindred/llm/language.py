@@ -72,13 +72,13 @@ def identify_language(
     rivals = F.aggregate(
         "encoded_sizes", F.lit(0.0), lambda odds, n: odds + F.exp(2 * (least - n) / F.sqrt(least))
     )
-    verdicts = {
+    decisions = {
         "closest_language": F.coalesce(closest, F.lit(UNDETERMINED)),
         "margin": margin,
         "confidence": F.coalesce(1 / rivals, F.lit(0.0)),
         "language": F.coalesce(F.when(margin >= min_margin, closest), F.lit(UNDETERMINED)),
     }
-    return docs.withColumn("encoded_sizes", sizes).withColumns(verdicts)
+    return docs.withColumn("encoded_sizes", sizes).withColumns(decisions)
 
 
 def _dictionary(texts: Sequence[str], n_bytes: int) -> bytes:

@@ -63,16 +63,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each of the ``near_duplicate_groups``, one with its least id, unchanged."""
     groups = stage_result(lambda: _groups(docs, shingle_words, percent))
-    verdicts = (
+    decisions = (
         groups.rows.where(F.col("n_rows") > 1)
         .groupBy("row_id", (F.col("row_id") == F.col("head")).alias("stays"))
         .count()
         .where(~F.col("stays") | (F.col("count") > 1))
     )
-    verdicts = stage(verdicts.drop("count"), n_repeated=F.count_if("stays"))
-    rows = lookup_join(packed(docs, row_id=_row_id()), verdicts, "row_id", "left")
+    decisions = stage(decisions.drop("count"), n_repeated=F.count_if("stays"))
+    rows = lookup_join(packed(docs, row_id=_row_id()), decisions, "row_id", "left")
     kept = rows.where(F.col("stays").isNull())
-    if verdicts.figures["n_repeated"]:
+    if decisions.figures["n_repeated"]:
         kept = kept.union(rows.where("stays").dropDuplicates(["row_id"]))
     return unpacked(kept)
 

@@ -8,6 +8,7 @@ aren't taken into the mix, and no rows in give no rows out.
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,12 @@ from kindred.llm.decontamination import drop_contaminated
 from kindred.llm.mixing import cyclic_schedules, mix_sources
 from kindred.llm.near_duplicates import drop_near_duplicates
 from kindred.llm.queries import CURRICULUM, MIX_BUDGET, MIX_EPOCHS, N_SHARDS, toxicity_model
-from kindred.llm.sharding import shard_documents, stored_position
+from kindred.llm.sharding import shard_documents, stored_position, write_shards
 from kindred.llm.tables import read_corpus_table
 from kindred.llm.toxicity import drop_toxic
-from kindred.storage.scratch import new_work_folder, stage_result
+from kindred.session import session_builder
+from kindred.storage.outputs import Output
+from kindred.storage.scratch import new_work_folder, scratch_scope, stage_result
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +72,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.drop()
         docs, previous = written.rows, written
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline and publish a subfolder per shard under ``OUTPUT/current``."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables")
+    parser.add_argument("output")
+    options = parser.parse_args(arguments)
+    builder = session_builder("corpus pipeline")
+    # Texts vary so much in length that a number of rows doesn't bound a batch.
+    spark = builder.config("spark.sql.execution.arrow.maxBytesPerBatch", "16m").getOrCreate()
+    with scratch_scope():
+        sharded = run(spark, options.tables)
+        Output(spark, options.output).publish_files(partial(write_shards, sharded))
+
+
+if __name__ == "__main__":
+    main()

@@ -3,11 +3,14 @@
 from itertools import combinations
 from random import Random
 
+import pytest
+
 from kindred.graph.communities import find_communities
 from kindred.graph.components import component_labels
 from kindred.graph.dense_core import dense_core
 from kindred.graph.influence import page_rank
 from kindred.graph.second_hop import second_hop
+from kindred.sources.tables import small_table
 from tests import brute_force
 from tests.support import assert_same_rows, ranked, rows_of
 
@@ -43,26 +46,25 @@ def planted_graph(n_users, n_groups, share_across):
     return sorted(edge for edge in edges if edge[0] != edge[1])
 
 
-def connected_communities(edges, found):
-    rows = rows_of(found)
-    community = dict(row[:2] for row in rows)
-    inner = [(a, b) for a, b, _ in edges if community[a] == community[b]]
-    assert_same_rows(rows, brute_force.components(community, inner))
-    return community
+def communities_of(edges, *options):
+    return (lambda spark, _: find_communities(small_table(spark, edges, SCHEMA), *options), "empty")
 
 
-def test_communities_are_as_tight_as_faint_planted_ones(table):
-    edges = planted_graph(3_000, 30, 0.34)
-    planted = brute_force.modularity(edges, {user: user % 30 for user in range(3_000)})
-    community = connected_communities(edges, find_communities(table(edges, SCHEMA)))
-    assert 0.61 < planted < 0.63 and brute_force.modularity(edges, community) > planted - 0.005
+FAINT, SMALL = planted_graph(3_000, 30, 0.34), planted_graph(60, 3, 0.05)
 
 
-def test_nodes_that_move_in_several_tasks_still_find_their_communities(table):
-    edges = planted_graph(60, 3, 0.05)
-    planted = brute_force.modularity(edges, {user: user % 3 for user in range(60)})
-    community = connected_communities(edges, find_communities(table(edges, SCHEMA), 150))
-    assert brute_force.modularity(edges, community) > planted - 0.005
+@pytest.mark.parametrize(
+    ("outcome", "edges", "n_groups"),
+    [(communities_of(FAINT), FAINT, 30), (communities_of(SMALL, 150), SMALL, 3)],
+    ids=["faint groups", "several tasks"],
+    indirect=["outcome"],
+)
+def test_communities_are_connected_and_as_tight_as_planted_ones(outcome, edges, n_groups):
+    community = dict(row[:2] for row in outcome.rows)
+    inner = [(a, b) for a, b, _ in edges if community[a] == community[b]]
+    assert_same_rows(outcome.rows, brute_force.components(community, inner))
+    planted = brute_force.modularity(edges, {user: user % n_groups for user in community})
+    assert brute_force.modularity(edges, community) > max(planted - 0.005, 0.6)
 
 
 def test_page_rank_with_dead_ends_and_split_hubs(table):

@@ -35,7 +35,7 @@ def least_overlap(size: Column, percent: int) -> Column:
 
 
 def similar_set_labels(sets: DataFrame, percent: int) -> Staged:
-    """``node, label`` for the linked ones among the different sets ``node, size, shingles, bitmap``.
+    """``node, label`` for the linked ones among different sets ``node, size, shingles, bitmap``.
 
     Two sets have the same label if a chain of similar sets leads from one to the other.
     """
@@ -87,7 +87,7 @@ def adaptive_prefixes(shared: DataFrame, percent: int) -> DataFrame:
 def _first_tries(postings: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
     """Candidates of each set among the most typical holders of its prefix shingles."""
     pivots = postings.groupBy("shingle").agg(F.max(F.struct("typicality", *POSTING)).alias("best"))
-    pivots = _as_other(pivots.select("shingle", "best.*"))
+    pivots = _as_other(materialize(pivots.select("shingle", "best.*")))
     candidates = _candidates(salted_join(postings, pivots, "shingle", counts=counts), percent)
     by_promise = Window.partitionBy("node").orderBy(F.desc("n_met"), "other_node")
     ranked = candidates.withColumn("rank", F.row_number().over(by_promise))
@@ -98,7 +98,7 @@ def _unconnected_candidates(
     postings: DataFrame, counts: DataFrame, sets: DataFrame, percent: int
 ) -> DataFrame:
     """All candidates with different labels. A shingle's largest group never meets itself."""
-    contested = (
+    contested = materialize(
         postings.groupBy("shingle", "label")
         .count()
         .groupBy("shingle")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kindred.graph.components import component_labels, relabel
 from kindred.llm.kernels.shingles import BITMAP_WORDS
-from kindred.operators.skew import fan_out_join, salted_join
+from kindred.operators.skew import FanOut, salted_join
 from kindred.storage.scratch import Staged, broadcast_if_small, materialize, stage
 
 MAX_MATCHES = 8
@@ -111,10 +111,11 @@ def _unconnected_candidates(
         .withColumn("is_main", F.col("label") == F.col("main"))
         .select("shingle", *POSTING, "label", "is_main", "bitmap")
     )
-    met = fan_out_join(postings.where(~F.col("is_main")), _as_other(postings), "shingle")
+    outsiders = postings.where(~F.col("is_main"))
+    left, right, cell = FanOut.measure(outsiders, _as_other(postings), "shingle").dealt()
     # Bitmaps differ in no more bits than their sets differ in shingles.
     flips = " + ".join(f"bit_count(bitmap[{i}] ^ other_bitmap[{i}])" for i in range(BITMAP_WORDS))
-    met = met.where(
+    met = left.join(right, cell).where(
         (F.col("label") != F.col("other_label"))
         & (F.col("other_is_main") | (F.col("node") < F.col("other_node")))
         & (F.expr(flips) <= F.col("size") + F.col("other_size") - 2 * _pair_overlap(percent))

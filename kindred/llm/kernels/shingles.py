@@ -1,8 +1,8 @@
 """Sets of word shingles as 64-bit hashes, and a census of those that only one text has.
 
 The census travels in bundles: a chunk of texts sends one row to each bucket of shingles, and each
-bucket answers with one row per chunk. A shingle costs six bytes in a bundle, and a chunk lists it
-once however many of its texts hold it.
+bucket answers with one row per chunk. A shingle costs six bytes in a bundle, and once a task has
+seen it in several texts of a chunk, it doesn't send it again.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 
-from kindred.kernels.arrays import lists_of, rows_as_lists, run_starts, stable_order
+from kindred.kernels.arrays import find, lists_of, rows_as_lists, run_starts, stable_order
 from kindred.llm.kernels.memory import releasing
 from kindred.llm.kernels.texts import chunks, split_words
 
@@ -24,6 +24,8 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 BITMAP_WORDS = 8
 # Stands for the holder of a shingle that several texts of a chunk have.
 SEVERAL = -1
+# A task remembers up to about this many of those shingles.
+REMEMBERED_SHINGLES = 1_000_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,6 +72,7 @@ def deal_shingles(
     """Bundle ``row_id, text`` by bucket. One bundle of each chunk carries its ``roll`` of texts."""
     # All rolls of a task take one way, so a retry that cuts other chunks loses or doubles none.
     home = TaskContext.get().partitionId() % n_buckets
+    announced = np.zeros(0, np.uint64)
     for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
         holder, hashes = shingle_sets(rows["text"], width)
         sizes = np.bincount(holder, minlength=len(rows))
@@ -81,7 +84,14 @@ def deal_shingles(
         keys = keys[order]
         first = run_starts(keys)
         holder = np.where(np.diff(first, append=len(keys)) > 1, SEVERAL, holder[order[first]])
-        bucket, keys = (keys[first] >> 32).astype(np.int32), keys[first].astype(np.int32)
+        keys = keys[first]
+        if len(announced):
+            _, is_known = find(announced, keys)
+            keys, holder = keys[~is_known], holder[~is_known]
+        if len(announced) < REMEMBERED_SHINGLES:
+            announced = np.sort(np.append(announced, keys[holder == SEVERAL]))
+
+        bucket, keys = (keys >> 32).astype(np.int32), keys.astype(np.int32)
         buckets = np.union1d(bucket[run_starts(bucket)], np.int32([home]))
         bounds = np.append(np.searchsorted(bucket, buckets), len(bucket))
         roll_bounds = np.append(0, (buckets >= home) * len(rows))

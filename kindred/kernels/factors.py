@@ -70,7 +70,8 @@ def fit_items(parts: pa.Table, goal: Objective) -> pa.Table:
         return own.select(["item_id", "values"])
     ids, item = np.unique(own["item_id"].to_numpy(), return_inverse=True)
     equations = np.tile(common, (len(ids), 1))
-    np.add.at(equations, item, matrix_of(own["values"]))
+    for place, values in zip(item, matrix_of(own["values"]), strict=True):
+        equations[place] += values
     factors = _solve(equations.reshape(len(ids), goal.rank, -1))
     squares = np.pad(factors.T @ factors * goal.implicit, ((0, 0), (0, 1))).reshape(1, -1)
     return _with_common_row(ids, pa.concat_arrays([rows_as_lists(factors), rows_as_lists(squares)]))

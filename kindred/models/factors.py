@@ -29,7 +29,8 @@ from kindred.storage.scratch import materialize, stage, stage_all
 PREFERENCE = Objective(rank=16, penalty=3.0, implicit=True)
 # How much more than an unrated pair a rated one weighs, per unit of log(1 + rating).
 CONFIDENCE = 15.0
-LEAST_RATINGS_PER_SHARD = 10_000
+# A shard sends rank² values for each of its items, so it pays from this many times rank² ratings.
+LEAST_SHARD_SIZE = 200
 EQUATIONS_PER_BLOCK = 25_000
 # An item's factors or equations. Sums that are common to all items have a null id.
 VALUES_SCHEMA = "item_id bigint, values array<double>"
@@ -80,7 +81,7 @@ def fit_factors(
     """Fit factors to ``user_id, item_id, rating``, which has one row per pair."""
     spark = ratings.sparkSession
     staged = stage(ratings.select(*PAIR, "rating"))
-    n_shards = task_count(spark, staged.n_rows, ratings_per_shard, LEAST_RATINGS_PER_SHARD)
+    n_shards = task_count(spark, staged.n_rows, ratings_per_shard, LEAST_SHARD_SIZE * goal.rank**2)
     shard = slice_of(n_shards, "user_id").alias("tile")
     routes = stage(staged.rows.select("item_id", shard).distinct())
     n_blocks = task_count(spark, routes.n_rows, EQUATIONS_PER_BLOCK)

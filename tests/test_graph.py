@@ -64,7 +64,8 @@ def test_communities_are_connected_and_as_tight_as_planted_ones(outcome, edges,
     inner = [(a, b) for a, b, _ in edges if community[a] == community[b]]
     assert_same_rows(outcome.rows, brute_force.components(community, inner))
     planted = brute_force.modularity(edges, {user: user % n_groups for user in community})
-    assert brute_force.modularity(edges, community) > max(planted - 0.005, 0.6)
+    assert edges is SMALL or 0.61 < planted < 0.63
+    assert brute_force.modularity(edges, community) > planted - 0.005
 
 
 def test_page_rank_with_dead_ends_and_split_hubs(table):

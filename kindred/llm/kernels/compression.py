@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +11,21 @@ import zstandard
 
 from kindred.kernels.arrays import rows_as_lists
 
-LEVEL = 4
+LEVEL = 7
 # A long text would soon serve as its own dictionary, so it is encoded in blocks of this size.
 BLOCK_BYTES = 4096
+# For UTF-8 bytes: turns digits, punctuation and the rest of ASCII but its letters into spaces.
+LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else ord(" ") for b in range(256))
+
+
+def plain_words(texts: pa.Array) -> Iterator[list[bytes]]:
+    """Each text's lower-cased words, without the marks that all languages have in common."""
+    encoded = pc.utf8_lower(texts.fill_null("")).cast(pa.large_binary()).to_pylist()
+    return (text.translate(LETTERS_ONLY).split() for text in encoded)
 
 
 class CompressedSizes:
-    """Gives each lower-cased text a list with its encoded size under each raw dictionary."""
+    """Gives each text the encoded size of its plain words under each raw-content dictionary."""
 
     def __init__(self, contents: Sequence[bytes]):
         self._compressors = []
@@ -27,7 +35,7 @@ class CompressedSizes:
             self._compressors.append(zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        encoded = pc.utf8_lower(texts.fill_null("")).cast(pa.large_binary()).to_pylist()
+        encoded = [b" ".join([b"", *words, b""]) for words in plain_words(texts)]
         sizes = np.zeros((len(encoded), len(self._compressors)), np.int64)
         for column, compressor in enumerate(self._compressors):
             sizes[:, column] = [

@@ -11,11 +11,12 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import batched, chain, zip_longest
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.llm.columns import of_texts, text_or_empty
-from kindred.llm.kernels.compression import CompressedSizes
+from kindred.llm.kernels.compression import CompressedSizes, plain_words
 from kindred.llm.sampling import labelled_sample
 
 UNDETERMINED = "und"
@@ -83,7 +84,7 @@ def identify_language(
 
 def _dictionary(texts: Sequence[str], n_bytes: int) -> bytes:
     """Distinct phrases from all texts in turn. Those that repeat a few words are junk."""
-    turns = zip_longest(*(batched(text.lower().split(), PHRASE_WORDS) for text in texts))
+    turns = zip_longest(*(batched(words, PHRASE_WORDS) for words in plain_words(pa.array(texts))))
     phrases = dict.fromkeys(filter(None, chain.from_iterable(turns)))
     varied = [phrase for phrase in phrases if 2 * len(set(phrase)) > len(phrase)] or phrases
-    return (" " + " ".join(chain.from_iterable(varied))).encode()[:n_bytes]
+    return b" ".join([b"", *chain.from_iterable(varied), b""])[:n_bytes]

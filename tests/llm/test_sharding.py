@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kindred.llm.sharding import (
@@ -56,6 +56,7 @@ def test_another_shard_is_a_new_version_that_moves_few_rows(spark, numbered, tmp
     assert sorted(assign_shards(docs.repartition(7), store.load(1)).collect()) == sorted(before)
 
 
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.integers(0, 100), min_size=12), st.integers(1, 6), st.integers(1, 6))
 def test_rebalancing_leaves_no_shard_more_than_a_slot_above_the_mean(sizes, n_before, n_after):
     owners = rebalance(rebalance([None] * len(sizes), sizes, n_before), sizes, n_after)

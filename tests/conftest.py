@@ -58,17 +58,21 @@ def datasets(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     }
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def running_queries(
     request: pytest.FixtureRequest, spark: SparkSession, datasets: dict[str, str]
 ) -> Iterator[dict[tuple, Future]]:
-    """Runs the queries of the selected tests several at once; a tiny one can't fill the cores."""
+    """Runs the queries of a module's tests several at once; a tiny one can't fill the cores.
+
+    They all end with the module, so what other modules patch doesn't reach them.
+    """
 
     def run(query: Callable, dataset: str) -> Outcome:
         with scratch_scope():
             return Outcome(query(spark, datasets[dataset]).toArrow(), datasets[dataset])
 
-    calls = [test.callspec.params for test in request.session.items if hasattr(test, "callspec")]
+    tests = [test for test in request.session.items if test.module is request.module]
+    calls = [test.callspec.params for test in tests if hasattr(test, "callspec")]
     cases = dict.fromkeys(call["outcome"] for call in calls if "outcome" in call)
     pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
     yield {case: pool.submit(run, *case) for case in cases}

@@ -13,7 +13,7 @@ from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kindred.jobs import feeds, loading, recall, similarity, till
+from kindred.jobs import feeds, loading, recall, similarity, till, tuning
 from kindred.plans.catalog import named_queries
 from kindred.session import session_builder
 from kindred.storage.outputs import Output
@@ -48,6 +48,8 @@ JOBS = (
     loading.list_features,
     till.derive_ratings,
     till.derive_features,
+    till.till_recall,
+    tuning.tune_merge_weight,
     feeds.catch_up,
     query,
 )

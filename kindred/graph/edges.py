@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kindred.functions.numeric import is_finite, jaccard
-from kindred.operators.blending import EDGE
+from kindred.operators.blending import EDGE, blend
+from kindred.operators.ranking import LIST_LENGTH, most_similar
 
 # The two ways in which neighbours are found.
 SOURCES = ("rating", "feature")
@@ -32,6 +33,16 @@ def source_edges(stored: DataFrame, source: str) -> DataFrame:
     return strongest(stored.where(is_proper_edge() & (F.col("sim_source") == source)))
 
 
+def merged_sources(stored: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """``user_1, user_2, rating_score, feature_score, sim`` for each source's k best per user.
+
+    The scores are on one scale, or null where a source lacks the pair. ``sim`` is their mean.
+    """
+    lists = {source: most_similar(source_edges(stored, source), k) for source in SOURCES}
+    scores = [F.col(f"{source}_scaled").alias(f"{source}_score") for source in SOURCES]
+    return blend(lists, EDGE, "sim").select(*EDGE, *scores, "sim")
+
+
 def undirected(edges: DataFrame) -> DataFrame:
     """``low, high, up, down``: each linked pair once, with the sim in each direction or null."""
     is_up = F.col("user_1") < F.col("user_2")

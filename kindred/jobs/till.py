@@ -1,23 +1,67 @@
-"""Making the text inputs of the recall jobs from till lines."""
+"""Jobs that start from till lines: the text inputs of the recall jobs, or whole lists."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kindred.jobs.exports import export_blocks, export_ratings
+from kindred.jobs.exports import export_blocks, export_lists, export_ratings
 from kindred.operators import till
+from kindred.operators.blending import EDGE, blend
+from kindred.operators.nearest import MAX_DISTANCE, nearest_users
+from kindred.operators.ranking import LIST_LENGTH
+from kindred.operators.ratings import HOT_ITEMS, item_sets
+from kindred.operators.set_similarity import JACCARD_THRESHOLD, similar_sets
+from kindred.operators.user_based import from_neighbours
 from kindred.session import concurrently
-from kindred.sources.tables import SCHEMAS
+from kindred.sources.tables import Table, as_table
+from kindred.storage.outputs import Output, content_digest
+
+
+def till_recall(
+    spark: SparkSession,
+    basket_lines: Table,
+    output: str,
+    k: int = LIST_LENGTH,
+    hot_n: int = HOT_ITEMS,
+    threshold: float = JACCARD_THRESHOLD,
+    max_distance: float = MAX_DISTANCE,
+) -> DataFrame:
+    """From till lines alone, write what each user's neighbours buy as ``user_id|item_id|score``.
+
+    Net quantities serve as ratings. Neighbours by shared items and by shopping profile are found
+    exactly and merged, and a user who has only items or only a profile takes part on that side.
+
+    The text is in ``output/current``. The tables ``ratings``, ``vectors`` and ``neighbours`` are
+    stored under ``_stages``; a run skips those that were finished for the same lines and settings.
+    """
+    lines = as_table(spark, basket_lines, "basket_lines")
+    source = content_digest(lines)
 
+    def stored(name: str, build: Callable[[], DataFrame], **settings: float) -> DataFrame:
+        folder = Output(spark, f"{output}/_stages/{name}")
+        return folder.publish_once(build, source=source, **settings)
 
-def derive_ratings(spark: SparkSession, basket_lines: str, output: str) -> DataFrame:
+    ratings, vectors = concurrently(
+        spark,
+        lambda: stored("ratings", lambda: till.implicit_ratings(lines).drop("n_baskets")),
+        lambda: stored("vectors", lambda: till.profile_vectors(lines)),
+    )
+    settings = {"k": k, "hot_n": hot_n, "threshold": threshold, "max_distance": max_distance}
+    neighbours = stored("neighbours", lambda: _neighbours(ratings, vectors, **settings), **settings)
+    return export_lists(from_neighbours(neighbours, ratings, k).drop("n_supporters"), output)
+
+
+def derive_ratings(spark: SparkSession, basket_lines: Table, output: str) -> DataFrame:
     """Write the net quantities of a Parquet table of till lines as a ratings folder."""
-    return export_ratings(till.implicit_ratings(_read(spark, basket_lines)), output)
+    lines = as_table(spark, basket_lines, "basket_lines")
+    return export_ratings(till.implicit_ratings(lines), output)
 
 
-def derive_features(spark: SparkSession, basket_lines: str, output: str) -> DataFrame:
+def derive_features(spark: SparkSession, basket_lines: Table, output: str) -> DataFrame:
     """Write the eight feature folders from a Parquet table of till lines."""
-    lines = _read(spark, basket_lines)
+    lines = as_table(spark, basket_lines, "basket_lines")
     statistics, ranks, shares = concurrently(
         spark,
         lambda: export_blocks(till.statistic_blocks(lines), output, till.STATISTIC_BLOCKS),
@@ -27,5 +71,18 @@ def derive_features(spark: SparkSession, basket_lines: str, output: str) -> Data
     return statistics.join(ranks, "user_id").join(shares, "user_id")
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS["basket_lines"]).parquet(path)
+def _neighbours(
+    ratings: DataFrame,
+    vectors: DataFrame,
+    k: int,
+    hot_n: int,
+    threshold: float,
+    max_distance: float,
+) -> DataFrame:
+    by_ratings, by_features = concurrently(
+        ratings.sparkSession,
+        lambda: similar_sets(item_sets(ratings, hot_n), threshold).neighbours(k),
+        lambda: nearest_users(vectors, k, max_distance),
+    )
+    merged = blend({"rating": by_ratings, "feature": by_features}, EDGE, "sim")
+    return merged.select(*EDGE, "sim", "origin")

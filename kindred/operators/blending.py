@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kindred.session import concurrently
@@ -61,6 +61,16 @@ def blend(
     return merged.withColumn("origin", F.when(F.col("n_sources") > 1, "both").otherwise(only))
 
 
+def weighted_mean(first: Column, second: Column, weight: float) -> Column:
+    """The mean of two scores, of which the first has ``weight`` and the second the rest of 1.
+
+    A score that is null or has no weight is left out, so a lone one stays as it is.
+    """
+    if weight in (0, 1):
+        return first if weight else second
+    return F.coalesce(weight * first + (1 - weight) * second, first, second)
+
+
 def merge_saved_edges(sources: Sequence[DataFrame]) -> DataFrame:
     """``user_1, user_2, sim, n_sources``: the mean over the sources of a pair's summed sims."""
     tagged = [rows.select(*EDGE, "sim", F.lit(n).alias("source")) for n, rows in enumerate(sources)]

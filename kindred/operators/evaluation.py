@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import accumulate
 
@@ -125,6 +125,28 @@ def ranking_metrics(
     return methods.join(totals, "method", "left").select("method", n_users.alias("n_users"), *means)
 
 
+def reach_and_recall(lists: DataFrame, methods: Sequence[str], targets: DataFrame) -> DataFrame:
+    """``method, n_served, n_hits, recall`` from the lists ``method, user_id, item_id``.
+
+    Recall is a mean over all users with a target, served or not, and null if there is none.
+    """
+    targets = materialize(targets)
+    users = stage(targets.groupBy("user_id").agg(F.count("*").alias("n_targets")))
+    shares = targets.join(users.rows, "user_id").withColumn("share", 1 / F.col("n_targets"))
+    totals = (
+        lists.join(shares, PAIR, "left")
+        .groupBy("method")
+        .agg(
+            F.count_distinct("user_id").alias("n_served"),
+            F.count("share").alias("n_hits"),
+            F.sum("share").alias("found"),
+        )
+    )
+    names = small_table(lists.sparkSession, [(name,) for name in methods], "method string")
+    filled = names.join(totals, "method", "left").fillna(0)
+    return filled.withColumn("recall", F.try_divide("found", F.lit(users.n_rows))).drop("found")
+
+
 def catalog_coverage(lists: DataFrame, hot: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per product class, how many items and users the lists reach and how much of that is hot."""
     classed = catalog.select("item_id", "class_id").dropna()

@@ -13,6 +13,7 @@ from kindred.operators.ratings import PAIR
 from kindred.operators.skew import lookup_join
 from kindred.operators.windows import OrderedGroups
 from kindred.session import concurrently
+from kindred.sources.blocks import ACTIVE_BLOCKS
 from kindred.storage.scratch import Staged, broadcast_if_small, stage
 
 # The basket values at which the second, third and fourth value band begin.
@@ -75,6 +76,18 @@ def buy_again(lines: DataFrame, k: int = LIST_LENGTH, half_life: int = HALF_LIFE
     return best_items(items.where(F.col("n_days") > 1), k)
 
 
+def profile_vectors(lines: DataFrame) -> DataFrame:
+    """``user_id, features``: the active blocks in order, unscaled, for each user who has bought."""
+    builders = (statistic_blocks, rank_blocks, share_blocks)
+    statistics, ranks, shares = concurrently(
+        lines.sparkSession, *[partial(build, lines) for build in builders]
+    )
+    columns = STATISTIC_BLOCKS | RANK_BLOCKS | SHARE_BLOCKS
+    features = F.array(*[name for block in ACTIVE_BLOCKS for name in columns[block.name]])
+    users = statistics.join(ranks, "user_id").join(shares, "user_id")
+    return users.select("user_id", features.alias("features"))
+
+
 def statistic_blocks(lines: DataFrame) -> DataFrame:
     """Each user's least, mean and greatest quantity per item, price per line and basket size."""
     parts = (

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kindred.jobs.exports import export_lists
 from kindred.jobs.recall import neighbour_recall, saved_neighbour_recall
+from kindred.jobs.till import till_recall
+from kindred.jobs.tuning import tune_merge_weight
 from kindred.operators import (
     activity,
     evaluation,
@@ -40,8 +42,14 @@ from kindred.plans.common import (
     rescaled_sql,
     triples_sql,
 )
-from kindred.plans.features import PURCHASES
-from kindred.plans.similarity import ITEM_LISTS
+from kindred.plans.features import (
+    PURCHASES,
+    RANK_BLOCKS_SQL,
+    SHARE_BLOCKS_SQL,
+    STATISTIC_BLOCKS_SQL,
+)
+from kindred.plans.ratings import IMPLICIT_RATINGS_SQL
+from kindred.plans.similarity import ITEM_LISTS, RESCALED_MERGED_EDGES_SQL
 from kindred.plans.slope_one import LISTS_FROM_FEED_SQL, PRUNED_LISTS_SQL, slope_one_pruned_top10
 from kindred.session import concurrently
 from kindred.sources.tables import read_table
@@ -52,6 +60,12 @@ TOP_TEN_UNRATED = f"""
 SELECT *, {ITEM_RANK} AS rank FROM scores ANTI JOIN totals USING (user_id, item_id)
 QUALIFY rank <= 10"""
 
+TARGETS = """
+targets AS (
+    SELECT user_id, item_id FROM holdout_ratings
+    WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND isfinite(rating) AND rating > 0
+    EXCEPT SELECT user_id, item_id FROM rating_events WHERE isfinite(rating))"""
+
 
 def _votes_sql(edges: str) -> str:
     return f"""
@@ -100,6 +114,71 @@ saved AS (
 """
 
 
+def till_recall_job(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """From till lines alone to ratings, profiles, merged neighbours and a folder of lists."""
+    output = output or new_work_folder(spark, "neighbour-lists")
+    return till_recall(spark, read_table(spark, data_dir, "basket_lines"), output)
+
+
+TILL_RECALL_SQL = f"""
+WITH totals AS ({IMPLICIT_RATINGS_SQL}), {SETS}, {SIMILAR},
+vectors AS (
+    SELECT user_id,
+           [count_min, count_mean, count_max, sessions_rank, price_min, price_mean, price_max,
+            money_rank, size_min, size_mean, size_max, money_1, money_2, money_3, money_4,
+            order_days_ratio, hour_1, hour_2, hour_3, hour_4] AS features
+    FROM ({STATISTIC_BLOCKS_SQL}) JOIN ({RANK_BLOCKS_SQL}) USING (user_id)
+    JOIN ({SHARE_BLOCKS_SQL}) USING (user_id)),
+{NEAR},
+sides AS (
+    SELECT 'rating' AS side, user_1, user_2, sim FROM rating_lists
+    UNION ALL SELECT 'feature', user_1, user_2, sim FROM near QUALIFY {DISTANCE_RANK} <= 10),
+merged AS (
+    SELECT user_1, user_2, avg(scaled) AS sim
+    FROM (SELECT *, {rescaled_sql("sim", "PARTITION BY side")} AS scaled FROM sides)
+    GROUP BY user_1, user_2),
+{_votes_sql("merged")}
+SELECT * EXCLUDE (n_supporters) FROM ({TOP_TEN_UNRATED})
+"""
+
+
+def merge_weight_tuning_job(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Try five weights of rating against feature neighbours on later ratings; write the best."""
+    output = output or new_work_folder(spark, "neighbours")
+    names = ("similarity_edges", "rating_events", "holdout_ratings")
+    return tune_merge_weight(spark, *[read_table(spark, data_dir, name) for name in names], output)
+
+
+MERGE_WEIGHT_TRIALS_SQL = f"""
+WITH {TOTALS}, {TARGETS},
+weights(rating_pct) AS (VALUES (0), (25), (50), (75), (100)),
+sides AS (
+    SELECT rating_pct, user_1, user_2, unnest([rating_score, feature_score]) AS score,
+           unnest([rating_pct, 100 - rating_pct]) AS weight
+    FROM ({RESCALED_MERGED_EDGES_SQL}), weights),
+edges AS (
+    SELECT rating_pct, user_1, user_2, sum(weight * score) / sum(weight) AS sim
+    FROM sides WHERE score IS NOT NULL AND weight > 0 GROUP BY ALL),
+scores AS (
+    SELECT rating_pct, user_1 AS user_id, item_id, sum(sim * rating) AS score
+    FROM edges JOIN totals ON totals.user_id = user_2 WHERE rating > 0
+    GROUP BY rating_pct, user_1, item_id),
+lists AS (
+    SELECT * FROM scores ANTI JOIN totals USING (user_id, item_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY rating_pct, user_id ORDER BY round(score, 9) DESC, item_id) <= 10),
+shares AS (SELECT *, 1 / count(*) OVER (PARTITION BY user_id) AS part FROM targets)
+SELECT rating_pct, count(DISTINCT user_id) AS n_served, count(part) AS n_hits,
+       coalesce(sum(part), 0) / (SELECT nullif(count(DISTINCT user_id), 0) FROM targets)
+           AS recall_at_10,
+       row_number() OVER (ORDER BY n_hits DESC, abs(rating_pct - 50), rating_pct) = 1 AS chosen
+FROM weights LEFT JOIN lists USING (rating_pct) LEFT JOIN shares USING (user_id, item_id)
+GROUP BY rating_pct
+"""
+
+
 def user_cf_recommendations(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
@@ -310,10 +389,7 @@ WITH lists AS (
     UNION ALL SELECT 'user_cf', user_id, item_id, rank FROM ({USER_CF_SQL})
     UNION ALL SELECT 'item_cf', user_id, item_id, rank FROM ({ITEM_CF_SQL})
     UNION ALL SELECT 'popular', user_id, item_id, rank FROM ({POPULAR_SQL})),
-targets AS (
-    SELECT user_id, item_id FROM holdout_ratings
-    WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND isfinite(rating) AND rating > 0
-    EXCEPT SELECT user_id, item_id FROM rating_events WHERE isfinite(rating)),
+{TARGETS},
 users AS (
     SELECT user_id, n_targets,
            list_sum(list_transform(range(least(n_targets, 10)), lambda r: 1 / log2(r + 2))) AS best

@@ -34,6 +34,9 @@ SCHEMAS = {
     "projection_axes": "table_no bigint, axis array<double>",
 }
 
+# The path of a Parquet table, or its rows.
+Table = str | DataFrame
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: one Parquet file, or a folder of them."""
@@ -42,7 +45,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return as_table(spark, table_path(data_dir, name), name)
+
+
+def as_table(spark: SparkSession, table: Table, name: str) -> DataFrame:
+    """The rows of a job's input. A path is read with the schema of the named input table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table) if isinstance(table, str) else table
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

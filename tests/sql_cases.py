@@ -32,6 +32,8 @@ STATED_IN_SQL = {
     slope_one.slope_one_holdout_error: slope_one.HOLDOUT_ERROR_SQL,
     recall.neighbour_recall_job: recall.NEIGHBOUR_RECALL_SQL,
     recall.saved_similarity_recall_job: recall.SAVED_NEIGHBOUR_RECALL_SQL,
+    recall.till_recall_job: recall.TILL_RECALL_SQL,
+    recall.merge_weight_tuning_job: recall.MERGE_WEIGHT_TRIALS_SQL,
     recall.user_cf_recommendations: recall.USER_CF_SQL,
     recall.diversified_recommendations: recall.DIVERSIFIED_LISTS_SQL,
     recall.cold_start_recommendations: recall.COLD_START_SQL,

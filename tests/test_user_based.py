@@ -4,12 +4,17 @@ from collections import defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from kindred.operators.ranking import list_heads
 from kindred.operators.skew import FanOut
-from kindred.operators.user_based import from_neighbours, varied_from_neighbours
+from kindred.operators.user_based import (
+    from_each_similarity,
+    from_neighbours,
+    varied_from_neighbours,
+)
 from kindred.streaming.neighbours import NeighbourCandidates
-from tests.support import assert_same_rows, ranked
+from tests.support import assert_same_rows, ranked, rows_of
 
 EDGES = "user_1 bigint, user_2 bigint, sim double"
 
@@ -50,6 +55,23 @@ def test_sparing_the_votes_of_hubs_changes_no_list(shop):
     assert_same_rows(lists.select("user_id", "item_id", "n_supporters", "score", "rank"), wanted)
 
 
+def test_several_similarities_share_their_votes_and_keep_their_own_lists(shop):
+    edges, totals, _ = shop
+    sims = {
+        "plain": F.col("sim"),
+        "thinned": F.when((F.col("user_1") + F.col("user_2")) % 3 > 0, 2 - F.col("sim")),
+    }
+    wanted = [
+        (name, user, item, score, rank)
+        for name, sim in sims.items()
+        for user, item, score, _, rank in rows_of(
+            from_neighbours(edges.withColumn("sim", sim).dropna(), totals, k=3)
+        )
+    ]
+    lists = from_each_similarity(edges, sims, totals, k=3, hub_votes=200, usual_items=5)
+    assert_same_rows(lists, wanted)
+
+
 def test_a_head_keeps_entries_that_could_tie_after_weighting(table):
     entries = [(1, 9, 2.0), (1, 8, 2.0), (1, 7, 2.0), (1, 3, 2.0 - 1e-7), (1, 1, 1.0)]
     lists = table(entries, "owner bigint, other bigint, value double")

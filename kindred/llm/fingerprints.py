@@ -5,6 +5,9 @@ about a text, and the rarest ones are mostly noise. A signature is the hash of a
 distinct terms within one random subset of the lexicon. An edit changes only the signatures whose
 subsets hold an edited term, so the share of equal signatures falls as texts drift apart.
 
+A few large subsets, drawn independently, find near copies. Many small ones, called slices, grade
+texts that only overlap. Slices are disjoint, so one pass over the sorted terms serves them all.
+
 After Chowdhury et al. (2002), and Kolcz, Chowdhury and Alspector (2004).
 """
 
@@ -22,42 +25,57 @@ from kindred.storage.scratch import Staged, stage
 
 # Bounds of ln(documents / documents with the term): from one in 20 to one in 8,000.
 IDF_BAND = (3.0, 9.0)
-# The share of the lexicon in each subset. The whole lexicon gives the classic signature, the large
-# subsets outlast a few edited words, and the small ones still agree on texts that only overlap.
-SUBSET_SHARES = (1.0, *[2 / 3] * 3, *[1 / 4] * 4, *[1 / 16] * 4, *[1 / 64] * 6, *[1 / 256] * 6)
-MAX_SUBSETS = 32
+# The share of the lexicon in each large subset. The whole lexicon gives the classic signature, and
+# the others outlast a few edited words.
+SUBSET_SHARES = (1.0, *[2 / 3] * 3, *[1 / 4] * 4)
+# Each slice takes this share of the terms that those before it have left. They shrink steadily, so
+# short and long texts alike meet a dozen or more in which they have just one or two terms.
+SLICE_SHARE = 0.08
+SLICES = 64
+# In a term's code, the number of its slice starts at this bit.
+SLICE_SHIFT = 56
+MAX_SUBSETS = 16
+MAX_SLICES = 127
 SEPARATOR = ":"
 REPLACED = ("text", "n_terms", "fingerprint")
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """``term, code``: a term's hash, and the same with one low bit per subset that holds it."""
+    """``term, code``: a term's hash, and the same with its slice on top and subset bits below."""
 
     terms: Staged
     n_subsets: int
+    n_slices: int
 
 
 def build_lexicon(
     docs: DataFrame,
     idf_band: tuple[float, float] = IDF_BAND,
     shares: Sequence[float] = SUBSET_SHARES,
+    n_slices: int = SLICES,
     seed: int = 0,
 ) -> Lexicon:
-    """Count the terms of all documents, keep those in the band, and draw the subsets.
+    """Count the terms of all documents, keep those in the band, and draw the subsets and slices.
 
     A term is a lower-cased run of letters and digits. Every row counts as a document.
     """
-    if not 1 <= len(shares) <= MAX_SUBSETS:
-        raise ValueError(f"give between 1 and {MAX_SUBSETS} subsets")
+    if not (1 <= len(shares) <= MAX_SUBSETS and 0 <= n_slices <= MAX_SLICES):
+        raise ValueError(f"give 1 to {MAX_SUBSETS} subsets and at most {MAX_SLICES} slices")
+
+    def draw(number: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), F.lit(number), "term"), F.lit(1 << 32)) / (1 << 32)
+
     counts = docs.select(F.explode(_terms()).alias("term")).groupBy(_term_hash()).count()
     idf = F.log(F.lit(float(docs.count())) / F.col("count"))
-    code = F.shiftleft(F.shiftright("term", len(shares)), len(shares))
+    # Terms that no slice takes get the number after the last.
+    slice_no = F.least(F.floor(F.log(1 - SLICE_SHARE, 1 - draw(-1))), F.lit(n_slices))
+    hash_bits = F.col("term").bitwiseAND((1 << SLICE_SHIFT) - (1 << len(shares)))
+    code = F.shiftleft(slice_no, SLICE_SHIFT).bitwiseOR(hash_bits)
     for subset, share in enumerate(shares):
-        draw = F.pmod(F.xxhash64(F.lit(seed), F.lit(subset), "term"), F.lit(1 << 32)) / (1 << 32)
-        code = code.bitwiseOR(F.shiftleft((draw < share).cast("bigint"), subset))
+        code = code.bitwiseOR(F.shiftleft((draw(subset) < share).cast("bigint"), subset))
     terms = counts.where(idf.between(*idf_band)).select("term", code.alias("code"))
-    return Lexicon(stage(terms), len(shares))
+    return Lexicon(stage(terms), len(shares), n_slices)
 
 
 def fingerprint_documents(
@@ -65,9 +83,9 @@ def fingerprint_documents(
 ) -> DataFrame:
     """Replace ``text`` by ``n_terms`` (those in the lexicon) and ``fingerprint`` in every row.
 
-    A fingerprint lists one hexadecimal signature per subset, which is blank if the text has no term
-    of the subset. Terms are gathered by ``keys``; if the input is partitioned by one of them, they
-    aren't shuffled.
+    A fingerprint lists one hexadecimal signature per subset and slice, which is blank if the text
+    has no term of it. Terms are gathered by ``keys``; if the input is partitioned by one of them,
+    they aren't shuffled.
 
     Equal texts have equal fingerprints, and a text of any length is read whole. A text with no term
     in the lexicon has a single signature, of all its terms, so that such texts don't all match. A
@@ -93,19 +111,22 @@ def fingerprint_documents(
         .groupBy(*groups)
         .agg(F.collect_list("header").alias("headers"), F.collect_list("code").alias("codes"))
         .select(*groups, "headers", F.sort_array(F.array_distinct("codes")).alias("codes"))
+        .withColumn("starts", _slice_starts(F.col("codes")))
     )
     subsets = F.array(*[_within(F.col("codes"), subset) for subset in range(lexicon.n_subsets)])
     signatures = F.transform(
         subsets, lambda codes: F.when(F.size(codes) > 0, F.hex(F.xxhash64(codes))).otherwise("")
     )
-    lone_signature = F.concat(F.hex("all_terms"), F.lit(SEPARATOR * (lexicon.n_subsets - 1)))
-    fingerprint = F.when(F.size("codes") > 0, F.array_join(signatures, SEPARATOR))
+    slices = _slice_signatures(F.col("codes"), F.col("starts"), lexicon.n_slices)
+    blanks = SEPARATOR * (lexicon.n_subsets + lexicon.n_slices - 1)
+    lone_signature = F.concat(F.hex("all_terms"), F.lit(blanks))
+    fingerprint = F.when(F.size("codes") > 0, F.concat(F.array_join(signatures, SEPARATOR), slices))
     # Taking the keys from the groups lets Spark see that their partitioning still holds.
     columns = {name: F.col("row")[name] for name in docs.columns if name.lower() not in REPLACED}
     columns |= {key: F.col(f"key_{number}") for number, key in enumerate(keys)}
-    columns |= {"n_terms": F.size("codes"), "fingerprint": fingerprint.otherwise(lone_signature)}
-    rows = gathered.select(*groups, F.inline("headers"), "codes")
-    return rows.select([column.alias(name) for name, column in columns.items()])
+    added = {"n_terms": F.size("codes"), "fingerprint": fingerprint.otherwise(lone_signature)}
+    rows = gathered.select(*groups, F.inline("headers"), "codes", "starts").withColumns(added)
+    return rows.select(*[column.alias(name) for name, column in columns.items()], *added)
 
 
 def likeness(first: Column, second: Column) -> Column:
@@ -133,5 +154,30 @@ def _unordered_hash(terms: str) -> Column:
     return F.aggregate(terms, F.lit(0).cast("bigint"), lambda h, t: h.bitwiseXOR(F.xxhash64(t)))
 
 
+def _slice_at(codes: Column, place: Column) -> Column:
+    """The slice of the code at a place from 0; before the first code, -1."""
+    return F.coalesce(F.shiftright(F.get(codes, place), SLICE_SHIFT).cast("int"), F.lit(-1))
+
+
+def _slice_starts(codes: Column) -> Column:
+    """The places at which sorted codes pass into another slice."""
+    places = F.transform(codes, lambda _, place: place)
+    return F.filter(places, lambda place: _slice_at(codes, place) != _slice_at(codes, place - 1))
+
+
+def _slice_signatures(codes: Column, starts: Column, n_slices: int) -> Column:
+    """For each slice a separator and, if it has codes, 32 bits of their hash."""
+
+    def signed(start: Column, run: Column) -> Column:
+        end = F.coalesce(F.get(starts, run + 1), F.size(codes))
+        own, previous = _slice_at(codes, start), _slice_at(codes, start - 1)
+        signature = F.shiftrightunsigned(F.xxhash64(F.slice(codes, start + 1, end - start)), 32)
+        separators = F.repeat(F.lit(SEPARATOR), F.least(own, F.lit(n_slices - 1)) - previous)
+        return F.concat(separators, F.when(own < n_slices, F.hex(signature)).otherwise(""))
+
+    unreached = F.repeat(F.lit(SEPARATOR), n_slices - 1 - _slice_at(codes, F.size(codes) - 1))
+    return F.concat(F.array_join(F.transform(starts, signed), ""), unreached)
+
+
 def _within(codes: Column, subset: int) -> Column:
     return F.filter(codes, lambda code: code.bitwiseAND(1 << subset) != 0)

@@ -9,7 +9,13 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from kindred.llm.fingerprints import build_lexicon, fingerprint_documents, likeness
+from kindred.llm.fingerprints import (
+    SLICE_SHIFT,
+    SLICES,
+    build_lexicon,
+    fingerprint_documents,
+    likeness,
+)
 from kindred.operators import skew
 from kindred.storage import scratch
 from tests.llm.corpus import assert_keeps_clashing_columns, assert_no_python, odd_documents, prose
@@ -32,6 +38,7 @@ def test_signatures_agree_just_when_their_terms_do(numbered, table, monkeypatch,
     assert set(codes) == {t for t, n in counts.items() if 0.5 <= math.log(80 / n) <= 3}
     subsets = [{term for term, code in codes.items() if code >> bit & 1} for bit in range(4)]
     assert subsets[0] == set(middling) and subsets[1] != subsets[2]
+    subsets += [{t for t, code in codes.items() if code >> SLICE_SHIFT == n} for n in range(SLICES)]
 
     prints = fingerprint_documents(numbered(texts), lexicon)
     assert_no_python(prints)
@@ -52,6 +59,23 @@ def test_likeness_falls_as_texts_drift_apart(numbered):
     assert 1 == reordered > trimmed > spliced > unrelated == 0
 
 
+@pytest.mark.parametrize("n_words", [20, 200, 1_000])
+def test_texts_that_share_half_their_words_are_alike_at_any_length(numbered, n_words):
+    step = n_words // 2
+    texts = [" ".join(f"w{n * step + word}" for word in range(n_words)) for n in range(101)]
+    prints = fingerprint_documents(numbered(texts), build_lexicon(numbered(texts)))
+    following = prints.selectExpr("doc_id - 1 AS doc_id", "fingerprint AS following")
+    alike = likeness(F.col("fingerprint"), F.col("following"))
+    assert prints.join(following, "doc_id").where((alike > 0) & (alike < 0.5)).count() >= 90
+
+
+@pytest.mark.parametrize("n_slices", [0, 1, 5])
+def test_terms_beyond_the_last_slice_add_no_signature(numbered, n_slices):
+    docs = numbered([prose(n, n) for n in range(60)])
+    prints = fingerprint_documents(docs, build_lexicon(docs, shares=(1, 0.5), n_slices=n_slices))
+    assert {len(row.fingerprint.split(":")) for row in prints.collect()} == {2 + n_slices}
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = fingerprint_documents(odd_docs, build_lexicon(odd_docs, idf_band=(0.5, 2))).collect()
     assert Counter(row.doc_id for row in rows) == Counter(row[0] for row in odd_documents())

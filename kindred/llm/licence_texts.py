@@ -124,6 +124,39 @@ TEXTS = {
     "MPL-2.0": (MPL_HEADER, []),
 }
 
+# Long licences are known by the ``digest`` that ``scan_licences`` gives their published text. A
+# second digest is that of the text cut after "END OF TERMS AND CONDITIONS", as it is often shipped.
+DIGESTS = {
+    "Apache-2.0": [
+        "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
+        "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa",
+    ],
+    "Artistic-1.0-Perl": ["e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"],
+    "CC0-1.0": ["adb25dc8d6e34f9bcaa2b17100b978782d6f5df74fee9c6f0c335bb8d43c4fdf"],
+    "GFDL-1.2-only": ["a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9"],
+    "GFDL-1.3-only": ["45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103"],
+    "GPL-1.0-only": ["841e66f7614bf678ee540fc193654edc5fe67379e7645340d6e08b56e246b926"],
+    "GPL-2.0-only": [
+        "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae",
+        "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017",
+    ],
+    "GPL-3.0-only": [
+        "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e",
+        "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903",
+    ],
+    "LGPL-2.0-only": [
+        "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4",
+        "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674",
+    ],
+    "LGPL-2.1-only": [
+        "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+        "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
+    ],
+    "LGPL-3.0-only": ["a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"],
+    "MPL-1.1": ["cd0828ca197df301a180b07166d24f5f1589f29b3cdcbb064547da36b3897141"],
+    "MPL-2.0": ["8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d"],
+}
+
 # What one-line notices call each licence.
 NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.llm.columns import text_or_empty
-from kindred.llm.licence_texts import EQUIVALENT_SPELLINGS, RESERVATION, known_texts
+from kindred.llm.licence_texts import DIGESTS, EQUIVALENT_SPELLINGS, RESERVATION, known_texts
 from kindred.operators.skew import lookup_join
 from kindred.sources.tables import small_table
 from kindred.storage.scratch import stage
@@ -30,8 +30,10 @@ PUNCTUATION = r"[^a-z\n\p{L}\p{N}]++"
 
 
 def builtin_licences(spark: SparkSession) -> DataFrame:
-    """``licence_id, text``: common short licences, standard headers and one-line notices."""
-    return small_table(spark, list(known_texts()), "licence_id string, text string")
+    """``licence_id, text, digest``: short licences, headers and notices; long ones by digest."""
+    worded = [(licence_id, text, None) for licence_id, text in known_texts()]
+    digested = [(licence_id, None, digest) for licence_id, own in DIGESTS.items() for digest in own]
+    return small_table(spark, worded + digested, "licence_id string, text string, digest string")
 
 
 def read_licences(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +46,8 @@ def read_licences(spark: SparkSession, folder: str) -> DataFrame:
 def scan_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
     """``doc_id, digest, licence_id, licence_ids`` for every row.
 
-    ``licences`` has ``licence_id`` and ``text``, with any number of wordings per id. In the result,
+    ``licences`` has ``licence_id`` and ``text``, with any number of wordings per id. A row without
+    a text may instead give, as ``digest``, what this function returns for that text. In the result,
     ``licence_id`` is the licence that the entire text is, or null, and ``licence_ids`` lists those
     that the text, a paragraph or a line is. Only these findings are shuffled, never the texts.
 
@@ -53,12 +56,7 @@ def scan_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
     null or repeated ids each keep their row, further columns are ignored, and an empty table of
     licences matches nothing.
     """
-    known = stage(
-        licences.select("licence_id", _entire(canonical_lines(text_or_empty())).alias("form"))
-        .where((F.col("form") != "") & F.col("licence_id").isNotNull())
-        .groupBy(F.sha2("form", 256).alias("digest"))
-        .agg(F.min("licence_id").alias("licence_id"))
-    )
+    known = stage(_known_digests(licences))
     lines = F.col("lines")
     paragraphs = F.when(lines.contains("\n\n"), F.transform(F.split(lines, r"\n\n+"), _entire))
     forms = F.concat(F.array(_entire(lines)), paragraphs.otherwise(F.array()), F.split(lines, "\n"))
@@ -98,6 +96,16 @@ def canonical_lines(text: Column) -> Column:
     return form
 
 
+def _known_digests(licences: DataFrame) -> DataFrame:
+    """``digest, licence_id``, once per digest."""
+    form = _entire(canonical_lines(F.col("text")))
+    digest = F.when(form != "", F.sha2(form, 256))
+    if "digest" in licences.columns:
+        digest = digest.when(F.col("text").isNull(), F.col("digest"))
+    named = licences.select(digest.alias("digest"), "licence_id").dropna()
+    return named.groupBy("digest").agg(F.min("licence_id").alias("licence_id"))
+
+
 def _entire(lines: Column) -> Column:
     """Canonical lines as one string. Next to other text, a reservation of rights is dropped."""
     joined = F.replace(lines, F.lit("\n"), F.lit(""))

@@ -3,6 +3,9 @@
 import hashlib
 import textwrap
 from collections import Counter
+from pathlib import Path
+
+import pytest
 
 from kindred.llm import licence_texts as texts
 from kindred.llm.licences import builtin_licences, read_licences, scan_licences
@@ -17,6 +20,10 @@ COMMENTED_MIT = textwrap.indent("© Example Ltd\n" + textwrap.fill(texts.MIT.upp
 RETYPED_MIT = texts.MIT.replace('"', "”").replace("\n", "\r\n").replace("sublicense", "sub-licence")
 MPL = texts.MPL_HEADER.replace("https", "http")
 
+# Where Debian and its relatives keep the published texts, and some of the licences there.
+PUBLISHED = Path("/usr/share/common-licenses")
+LONG_LICENCES = {"Apache-2.0": "Apache-2.0", "GPL-3": "GPL-3.0-only", "LGPL-2.1": "LGPL-2.1-only"}
+
 # Each text, the licence that it is as a whole, and the others that it holds.
 CASES = [
     (f"MIT Licence\n\nCopyright (c) 2021 Jo Example\n{texts.MIT}", "MIT", []),
@@ -48,6 +55,27 @@ def test_licences_from_a_folder_and_ties_between_them(spark, numbered, tmp_path)
     assert (row.digest, row.licence_id) == (hashlib.sha256(b"useitasyoulike").hexdigest(), "A-1.0")
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="needs the system's licence texts")
+def test_long_licences_are_known_whole_or_without_their_appendix(spark, numbered):
+    cases = []
+    for name, licence_id in LONG_LICENCES.items():
+        text = (PUBLISHED / name).read_text()
+        cases += [
+            ("Copyright 2021 Jo Example\n" + text.replace("License", "Licence"), licence_id),
+            ("".join(text.partition("END OF TERMS AND CONDITIONS")[:2]), licence_id),
+            (text.replace("must", "may", 1), None),
+        ]
+    found = scan_licences(numbered([text for text, _ in cases]), builtin_licences(spark))
+    assert [row.licence_id for row in sorted(found.collect())] == [wanted for _, wanted in cases]
+
+
+def test_a_digest_stands_in_for_a_text(spark, numbered):
+    scanned = scan_licences(numbered(["Use it as you like."]), builtin_licences(spark))
+    licences = scanned.selectExpr("'Own' AS licence_id", "string(NULL) AS text", "digest")
+    found = scan_licences(numbered(["USE IT, as you like", "Use it."]), licences)
+    assert [row.licence_id for row in sorted(found.collect())] == ["Own", None]
+
+
 def test_odd_rows(odd_docs, no_docs, table):
     schema = "licence_id string, text string"
     licences = table([("blank", "?"), ("null", None), (None, "x"), ("twin", prose(1, 40))], schema)

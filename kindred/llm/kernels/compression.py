@@ -14,6 +14,9 @@ from kindred.kernels.arrays import rows_as_lists
 LEVEL = 7
 # A long text would soon serve as its own dictionary, so it is encoded in blocks of this size.
 BLOCK_BYTES = 4096
+# zstandard stores a block as it is unless encoding saves several bytes, so a few words would tie
+# under all dictionaries. This filler, which costs the same under each, makes encoding always pay.
+FILLER = bytes(64)
 # For UTF-8 bytes: turns digits, punctuation and the rest of ASCII but its letters into spaces.
 LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else ord(" ") for b in range(256))
 
@@ -40,7 +43,7 @@ class CompressedSizes:
         for column, compressor in enumerate(self._compressors):
             sizes[:, column] = [
                 sum(
-                    len(compressor.compress(text[start : start + BLOCK_BYTES]))
+                    len(compressor.compress(text[start : start + BLOCK_BYTES] + FILLER))
                     for start in range(0, len(text), BLOCK_BYTES)
                 )
                 for text in encoded

@@ -38,6 +38,16 @@ def test_unseen_texts_of_any_length_and_case(dictionaries, table):
         assert (0.9 if len(row.text) > 500 else 0.5) < row.confidence <= 1
 
 
+def test_texts_of_a_few_words_do_not_tie(dictionaries, table):
+    rows = [
+        (n, prose(1_000 + n, 4, syllables), lang, "a")
+        for lang, syllables in SYLLABLES.items()
+        for n in range(40)
+    ]
+    found = identify_language(table(rows, DOCS), dictionaries).collect()
+    assert sum(row.language == row.lang for row in found) >= 0.85 * len(rows)
+
+
 def test_narrow_margins_and_ties_are_rejected(dictionaries, numbered):
     greek = numbered([prose(1, 200, "θα το λο γι κη ψυ χη")])
     assert identify_language(greek, dictionaries).first().language == "und"

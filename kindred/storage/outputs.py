@@ -174,7 +174,9 @@ class Output:
 
 def content_digest(rows: DataFrame) -> str:
     """A checksum of a table that ignores the order of its rows, for the notes of a version."""
-    n_rows, total = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(28,0)"))).first()
+    # The hash skips nulls, so by itself it can't tell in which column a value stands.
+    row_hash = F.xxhash64("*", *map(F.isnull, rows.columns))
+    n_rows, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first()
     return f"{n_rows}:{total}"
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kindred.storage import scratch, tables
 from kindred.storage.files import Folder
-from kindred.storage.outputs import Output
+from kindred.storage.outputs import Output, content_digest
 from kindred.storage.scratch import scratch_scope, shared_folder, stage
 from kindred.storage.tables import BatchTable, EventLog, MergedTable, UpsertTable
 from tests.support import assert_same_rows, rows_made
@@ -139,3 +139,8 @@ def test_the_event_log_admits_each_event_once(spark, table, tmp_path):
     assert_same_rows(log.admit(0, table([(1, 0), (1, 0), (5, 0)], SCHEMA)), [(1, 0), (5, 0)])
     assert_same_rows(log.admit(1, table([], SCHEMA)), [])
     assert_same_rows(log.admit(2, table([(1, 0), (3, 0)], SCHEMA)), [(3, 0)])
+
+
+def test_a_digest_tells_which_column_is_null(table):
+    schema = "user_id bigint, item_id bigint"
+    assert content_digest(table([(7, None)], schema)) != content_digest(table([(None, 7)], schema))

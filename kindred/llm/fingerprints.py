@@ -8,13 +8,17 @@ subsets hold an edited term, so the share of equal signatures falls as texts dri
 A few large subsets, drawn independently, find near copies. Many small ones, called slices, grade
 texts that only overlap. Slices are disjoint, so one pass over the sorted terms serves them all.
 
+A large family of copies makes its own terms frequent, so frequent terms are counted again without
+the texts that hold little else. A text made of terms that are common even then is signed with them.
+
 After Chowdhury et al. (2002), and Kolcz, Chowdhury and Alspector (2004).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +29,8 @@ from kindred.storage.scratch import Staged, stage
 
 # Bounds of ln(documents / documents with the term): from one in 20 to one in 8,000.
 IDF_BAND = (3.0, 9.0)
+# A text is made of frequent terms if it has more than this many of them for each other term.
+FREQUENT_PER_OTHER = 4
 # The share of the lexicon in each large subset. The whole lexicon gives the classic signature, and
 # the others outlast a few edited words.
 SUBSET_SHARES = (1.0, *[2 / 3] * 3, *[1 / 4] * 4)
@@ -42,9 +48,13 @@ REPLACED = ("text", "n_terms", "fingerprint")
 
 @dataclass(frozen=True)
 class Lexicon:
-    """``term, code``: a term's hash, and the same with its slice on top and subset bits below."""
+    """``term, code``: a term's hash, and the same with its slice on top and subset bits below.
+
+    ``common`` is the secondary lexicon: the terms that are too frequent, with their ``count``.
+    """
 
     terms: Staged
+    common: Staged
     n_subsets: int
     n_slices: int
 
@@ -58,7 +68,8 @@ def build_lexicon(
 ) -> Lexicon:
     """Count the terms of all documents, keep those in the band, and draw the subsets and slices.
 
-    A term is a lower-cased run of letters and digits. Every row counts as a document.
+    A term is a lower-cased run of letters and digits. Every row counts as a document, but a term
+    that is too frequent only because of large families of copies or near copies is kept.
     """
     if not (1 <= len(shares) <= MAX_SUBSETS and 0 <= n_slices <= MAX_SLICES):
         raise ValueError(f"give 1 to {MAX_SUBSETS} subsets and at most {MAX_SLICES} slices")
@@ -68,14 +79,19 @@ def build_lexicon(
 
     counts = docs.select(F.explode(_terms()).alias("term")).groupBy(_term_hash()).count()
     idf = F.log(F.lit(float(docs.count())) / F.col("count"))
+    counts = stage(counts.where(idf <= idf_band[1])).rows
+    frequent = counts.where(idf < idf_band[0])
+    frequent = stage(_recounted(docs, frequent, math.exp(-idf_band[0]))).rows
     # Terms that no slice takes get the number after the last.
     slice_no = F.least(F.floor(F.log(1 - SLICE_SHARE, 1 - draw(-1))), F.lit(n_slices))
     hash_bits = F.col("term").bitwiseAND((1 << SLICE_SHIFT) - (1 << len(shares)))
     code = F.shiftleft(slice_no, SLICE_SHIFT).bitwiseOR(hash_bits)
     for subset, share in enumerate(shares):
         code = code.bitwiseOR(F.shiftleft((draw(subset) < share).cast("bigint"), subset))
-    terms = counts.where(idf.between(*idf_band)).select("term", code.alias("code"))
-    return Lexicon(stage(terms), len(shares), n_slices)
+    terms = counts.where(idf >= idf_band[0]).select("term")
+    terms = terms.union(frequent.where(~F.col("is_common")).select("term")).withColumn("code", code)
+    common = frequent.where("is_common").select("term", code.alias("code"), "count")
+    return Lexicon(stage(terms), stage(common), len(shares), n_slices)
 
 
 def fingerprint_documents(
@@ -87,17 +103,22 @@ def fingerprint_documents(
     has no term of it. Terms are gathered by ``keys``; if the input is partitioned by one of them,
     they aren't shuffled.
 
-    Equal texts have equal fingerprints, and a text of any length is read whole. A text with no term
-    in the lexicon has a single signature, of all its terms, so that such texts don't all match. A
-    null text counts as empty. Null and repeated keys and repeated rows each keep their row. No rows
-    in give no rows out.
+    A text made of common terms is also signed with the rarest of them. It takes fewer with each
+    other term that it has, so no single edit switches it from one lexicon to the other.
+
+    Equal texts have equal fingerprints, and a text of any length is read whole. If a text has no
+    term in the lexicon, its first signature is of all its terms, so that such texts don't all
+    match. A null text counts as empty. Null and repeated keys and repeated rows each keep their
+    row. No rows in give no rows out.
     """
     groups = {f"key_{number}": F.col(key) for number, key in enumerate(keys)}
     groups["text_hash"] = F.xxhash64("text")
     texts = packed(docs, **groups, terms=_terms())
     # The other columns travel with a text's first term only.
     header = F.struct(
-        F.col("row").dropFields("text").alias("row"), _unordered_hash("terms").alias("all_terms")
+        F.col("row").dropFields("text").alias("row"),
+        _unordered_hash("terms").alias("all_terms"),
+        F.size("terms").alias("n_all"),
     )
     terms = (
         texts.select(*groups, header.alias("header"), "terms")
@@ -105,27 +126,46 @@ def fingerprint_documents(
         .withColumn("is_first", F.coalesce(F.col("place") == 0, F.lit(True)))
         .select(*groups, F.when(F.col("is_first"), F.col("header")).alias("header"), _term_hash())
     )
+    both = replace(
+        lexicon.terms,
+        rows=lexicon.terms.rows.unionByName(lexicon.common.rows, allowMissingColumns=True),
+        n_rows=lexicon.terms.n_rows + lexicon.common.n_rows,
+    )
+    is_common = F.col("count").isNotNull()
+    n_spare = F.greatest(_surplus(F.size("common"), F.col("headers")[0]["n_all"]), F.lit(0))
+    spare = F.when(n_spare > 0, F.slice(F.sort_array("common")["code"], 1, n_spare))
     gathered = (
-        lookup_join(terms, lexicon.terms, "term", "left")
+        lookup_join(terms, both, "term", "left")
         .where(F.col("code").isNotNull() | F.col("header").isNotNull())
         .groupBy(*groups)
-        .agg(F.collect_list("header").alias("headers"), F.collect_list("code").alias("codes"))
-        .select(*groups, "headers", F.sort_array(F.array_distinct("codes")).alias("codes"))
+        .agg(
+            F.collect_list("header").alias("headers"),
+            F.array_distinct(F.collect_list(F.when(~is_common, F.col("code")))).alias("codes"),
+            F.collect_set(F.when(is_common, F.struct("count", "code"))).alias("common"),
+        )
+        .select(
+            *groups,
+            "headers",
+            F.size("codes").alias("n_in_band"),
+            F.sort_array(F.concat("codes", spare.otherwise(F.array()))).alias("codes"),
+        )
         .withColumn("starts", _slice_starts(F.col("codes")))
     )
+
+    def signed(codes: Column, subset: Column) -> Column:
+        of_codes = F.when(F.size(codes) > 0, F.hex(F.xxhash64(codes))).otherwise("")
+        is_of_all = (subset == 0) & (F.col("n_in_band") == 0)
+        return F.when(is_of_all, F.hex("all_terms")).otherwise(of_codes)
+
     subsets = F.array(*[_within(F.col("codes"), subset) for subset in range(lexicon.n_subsets)])
-    signatures = F.transform(
-        subsets, lambda codes: F.when(F.size(codes) > 0, F.hex(F.xxhash64(codes))).otherwise("")
-    )
     slices = _slice_signatures(F.col("codes"), F.col("starts"), lexicon.n_slices)
-    blanks = SEPARATOR * (lexicon.n_subsets + lexicon.n_slices - 1)
-    lone_signature = F.concat(F.hex("all_terms"), F.lit(blanks))
-    fingerprint = F.when(F.size("codes") > 0, F.concat(F.array_join(signatures, SEPARATOR), slices))
+    fingerprint = F.concat(F.array_join(F.transform(subsets, signed), SEPARATOR), slices)
     # Taking the keys from the groups lets Spark see that their partitioning still holds.
     columns = {name: F.col("row")[name] for name in docs.columns if name.lower() not in REPLACED}
     columns |= {key: F.col(f"key_{number}") for number, key in enumerate(keys)}
-    added = {"n_terms": F.size("codes"), "fingerprint": fingerprint.otherwise(lone_signature)}
-    rows = gathered.select(*groups, F.inline("headers"), "codes", "starts").withColumns(added)
+    added = {"n_terms": F.col("n_in_band"), "fingerprint": fingerprint}
+    rows = gathered.select(*groups, F.inline("headers"), "n_in_band", "codes", "starts")
+    rows = rows.withColumns(added)
     return rows.select(*[column.alias(name) for name, column in columns.items()], *added)
 
 
@@ -141,6 +181,32 @@ def likeness(first: Column, second: Column) -> Column:
     return F.try_divide(F.size(F.array_remove(agreements, False)), F.size(agreements))
 
 
+def _recounted(docs: DataFrame, frequent: DataFrame, most_share: float) -> DataFrame:
+    """Add ``is_common``: whether a term stays frequent without the texts made of frequent terms."""
+    # The list is at most 1 / most_share times as long as that of an average text's terms.
+    listed = F.broadcast(frequent.agg(F.collect_list("term").alias("frequent")))
+    held = F.array_intersect("frequent", "terms")
+    is_other = _surplus(F.size(held), F.size("terms")) <= 0
+    # A null term in each of the other texts counts those texts.
+    counted = F.when(is_other, F.concat(held, F.array(F.lit(None))))
+    others = (
+        docs.select(F.transform(_terms(), lambda term: F.xxhash64(term)).alias("terms"))
+        .crossJoin(listed)
+        .select(F.explode(counted).alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("in_others"))
+    )
+    others = stage(others, n_texts=F.max("in_others"))
+    most = most_share * (others.figures["n_texts"] or 0)
+    is_common = (F.coalesce("in_others", F.lit(0)) > most).alias("is_common")
+    return frequent.join(others.rows, "term", "left").select("term", "count", is_common)
+
+
+def _surplus(n_frequent: Column, n_all: Column) -> Column:
+    """How many frequent terms a text has beyond those that its other terms make up for."""
+    return n_frequent - FREQUENT_PER_OTHER * (n_all - n_frequent)
+
+
 def _terms() -> Column:
     pieces = F.split(F.lower(text_or_empty()), r"[^\p{L}\p{N}]+")
     return F.array_remove(F.array_distinct(pieces), "")

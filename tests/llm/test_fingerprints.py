@@ -69,6 +69,33 @@ def test_texts_that_share_half_their_words_are_alike_at_any_length(numbered, n_w
     assert prints.join(following, "doc_id").where((alike > 0) & (alike < 0.5)).count() >= 90
 
 
+def likeness_to_the_first(docs):
+    prints = fingerprint_documents(docs, build_lexicon(docs))
+    first = F.lit(prints.where("doc_id = 0").first().fingerprint)
+    alike = prints.select("doc_id", likeness(F.col("fingerprint"), first))
+    return [value for _, value in sorted(alike.collect())]
+
+
+def near_copies(words):
+    # Made up for the test: each copy has another word replaced.
+    return [" ".join([*words[:n], f"edit{n}", *words[n + 1 :]]) for n in range(len(words))]
+
+
+def test_near_copies_that_are_a_third_of_the_rows_stay_alike(numbered):
+    words, others = prose(0, 100).split(), [prose(n, 100) for n in range(1, 201)]
+    spliced = " ".join(words[:50] + others[0].split()[:50])
+    texts = [" ".join(words), spliced, *near_copies(words), *others]
+    _, half, *rest = likeness_to_the_first(numbered(texts))
+    assert min(rest[:100]) > 0.6 > half > max(rest[100:])
+
+
+def test_near_copies_made_only_of_common_terms_stay_alike(numbered):
+    words = [f"common{n}" for n in range(100)]
+    others = [" ".join([*words[n % 2 :: 2], prose(n, 100)]) for n in range(200)]
+    _, *rest = likeness_to_the_first(numbered([" ".join(words), *near_copies(words), *others]))
+    assert all(0.5 < value < 1 for value in rest[:100]) and max(rest[100:]) == 0
+
+
 @pytest.mark.parametrize("n_slices", [0, 1, 5])
 def test_terms_beyond_the_last_slice_add_no_signature(numbered, n_slices):
     docs = numbered([prose(n, n) for n in range(60)])

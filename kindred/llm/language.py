@@ -6,6 +6,7 @@ The language whose dictionary gives the fewest bytes wins, unless the runner-up
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -84,7 +85,12 @@ def identify_language(
 
 def _dictionary(texts: Sequence[str], n_bytes: int) -> bytes:
     """Distinct phrases from all texts in turn. Those that repeat a few words are junk."""
-    turns = zip_longest(*(batched(words, PHRASE_WORDS) for words in plain_words(pa.array(texts))))
+    turns = zip_longest(*map(_shuffled_phrases, plain_words(pa.array(texts))))
     phrases = dict.fromkeys(filter(None, chain.from_iterable(turns)))
     varied = [phrase for phrase in phrases if 2 * len(set(phrase)) > len(phrase)] or phrases
     return b" ".join([b"", *chain.from_iterable(varied), b""])[:n_bytes]
+
+
+def _shuffled_phrases(words: Sequence[bytes]) -> list[tuple[bytes, ...]]:
+    """A text's phrases in the order of their hashes, so that the first come from all its parts."""
+    return sorted(batched(words, PHRASE_WORDS), key=lambda phrase: zlib.crc32(b" ".join(phrase)))

@@ -48,6 +48,14 @@ def test_texts_of_a_few_words_do_not_tie(dictionaries, table):
     assert sum(row.language == row.lang for row in found) >= 0.85 * len(rows)
 
 
+def test_a_dictionary_draws_on_all_parts_of_its_texts(table):
+    parts = [" ".join(letter + vowel for vowel in "aeiou") for letter in "bmz"]
+    rows = [(n, " ".join(prose(n, 48, part) for part in parts), "xx", "a") for n in range(100)]
+    words = fit_dictionaries(table(rows, DOCS), 8_000)["xx"].split()
+    for letter in b"bmz":
+        assert sum(word[0] == letter for word in words) > 0.2 * len(words)
+
+
 def test_narrow_margins_and_ties_are_rejected(dictionaries, numbered):
     greek = numbered([prose(1, 200, "θα το λο γι κη ψυ χη")])
     assert identify_language(greek, dictionaries).first().language == "und"

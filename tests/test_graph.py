@@ -5,12 +5,14 @@ from random import Random
 
 import pytest
 
+from kindred.graph import communities
 from kindred.graph.communities import find_communities
 from kindred.graph.components import component_labels
 from kindred.graph.dense_core import dense_core
 from kindred.graph.influence import page_rank
 from kindred.graph.second_hop import second_hop
 from kindred.sources.tables import small_table
+from kindred.storage import scratch
 from tests import brute_force
 from tests.support import assert_same_rows, ranked, rows_of
 
@@ -68,6 +70,36 @@ def test_communities_are_connected_and_as_tight_as_planted_ones(outcome, edges,
     assert brute_force.modularity(edges, community) > planted - 0.005
 
 
+def test_the_search_for_communities_broadcasts_nothing(table, monkeypatch, capsys):
+    write = scratch.write_parquet
+
+    def explain_and_write(rows, path, **figures):
+        rows.explain()
+        return write(rows, path, **figures)
+
+    monkeypatch.setattr(scratch, "write_parquet", explain_and_write)
+    edges = [(a, b, 1.0) for a, b in combinations(range(6), 2) if a // 3 == b // 3 or b - a == 5]
+    found = find_communities(table(edges, SCHEMA))
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+    assert_same_rows(found, [(n, n - n % 3, 3) for n in range(6)])
+
+
+def test_splitting_hubs_and_large_communities_changes_no_move(table, monkeypatch):
+    links = {(min(a, b), max(a, b)): int(4 * sim) for a, b, sim in graph_with_hubs()}
+    rows = [(*ends, weight) for ends, weight in links.items()]
+    graph = communities._Graph.of(table(rows, "low bigint, high bigint, weight bigint"))
+    nodes = scratch.stage(graph.volumes.rows.selectExpr("node", "node % 5 AS label", "volume"))
+
+    def moves():
+        return rows_of(communities._moves(graph, graph.divided(nodes), 2, 3, sweep=0))
+
+    assert (wanted := moves())
+    for module in ("graph.communities", "operators.skew"):
+        monkeypatch.setattr(f"kindred.{module}.ROWS_PER_CELL", 8)
+    assert_same_rows(moves(), wanted)
+
+
 def test_page_rank_with_dead_ends_and_split_hubs(table):
     edges = graph_with_hubs()
     ranks = page_rank(table(edges, SCHEMA), edges_per_bundle=7)

@@ -2,18 +2,10 @@
 
 from __future__ import annotations
 
-import ctypes
 from collections.abc import Callable, Iterator
 from functools import wraps
 
-import pyarrow as pa
-
-
-def release_memory() -> None:
-    """Return to the system what Arrow's allocator and, where it is glibc's, malloc hold unused."""
-    pa.default_memory_pool().release_unused()
-    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
-        trim(0)
+from kindred.kernels.memory import release_memory
 
 
 def releasing(kernel: Callable[..., Iterator]) -> Callable[..., Iterator]:

@@ -37,3 +37,12 @@ def test_a_shard_reaches_its_kernel_in_pieces_with_whole_keys(spark, monkeypatch
     n_left, n_keys, n_right = zip(*rows_of(calls), strict=True)
     assert max(n_left) < 300_000
     assert (sum(n_left), sum(n_keys), set(n_right)) == (1_000_000, 50_000, {7})
+
+
+def test_bundles_are_short_and_keep_every_row():
+    values = np.arange(100_000)
+    rows = pa.record_batch({"slice": values % 2, "value": values})
+    bundles = rows_of(pa.Table.from_batches(arrays.bundle(iter([rows]))))
+    assert max(len(inside) for _, inside in bundles) <= 256
+    found = [(own, value) for own, inside in bundles for value in inside]
+    assert sorted(found) == sorted(rows_of(pa.table(rows)))

@@ -46,3 +46,13 @@ def test_bundles_are_short_and_keep_every_row():
     assert max(len(inside) for _, inside in bundles) <= 256
     found = [(own, value) for own, inside in bundles for value in inside]
     assert sorted(found) == sorted(rows_of(pa.table(rows)))
+
+
+def test_a_row_with_millions_of_products_is_summed_in_steps():
+    row, column = np.full(30_000, 3), np.arange(100)
+    first, last = np.zeros_like(row), np.full_like(row, 100)
+    with within_megabytes(20):
+        products = arrays.sparse_product(row, first, last, column, 100, lambda _, to: [to / 1])
+        ((cells, (sums,)),) = products
+    assert cells.tolist() == (300 + column).tolist()
+    assert sums.tolist() == (30_000 * column).tolist()

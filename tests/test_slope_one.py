@@ -62,6 +62,17 @@ def test_a_large_user_and_many_tiles_change_nothing(table, monkeypatch):
     assert_same_rows(slope_one.audiences(ratings, model, k=3), ranked(by_item, 3))
 
 
+def test_scoring_users_in_pieces_changes_nothing(table, monkeypatch):
+    monkeypatch.setattr("kindred.operators.tiles.PIECE_SIZE", 20)
+    rng = Random(2)
+    rows = [(u, i, rng.randint(-2, 10) / 2) for u in range(40) for i in rng.sample(range(15), 4)]
+    ratings, scores = table(rows, SCHEMA), brute_force.slope_one_scores(rows, drop_zero=True)
+    model = slope_one.train(ratings)
+    assert_same_rows(slope_one.recommend(ratings, model, k=3), ranked(scores, 3))
+    by_item = [(item, user, score) for user, item, score in scores]
+    assert_same_rows(slope_one.audiences(ratings, model, k=3), ranked(by_item, 3))
+
+
 def test_predictions_come_with_their_evidence(table):
     ratings = table(EXAMPLE, SCHEMA)
     requests = table([(1, 3), (2, 3), (1, 9), (8, 1)], "user_id bigint, item_id bigint")

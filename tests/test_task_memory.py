@@ -56,3 +56,19 @@ def test_a_row_with_millions_of_products_is_summed_in_steps():
         ((cells, (sums,)),) = products
     assert cells.tolist() == (300 + column).tolist()
     assert sums.tolist() == (30_000 * column).tolist()
+
+
+def count_pairs_of_a_large_shard(fresh, megabytes):
+    """Each of 500,000 groups has member 0 and three others; ``fresh`` marks these four places."""
+    group, place = np.divmod(np.arange(2_000_000), 4)
+    member = np.where(place, 100 * place + group % 100, 0)
+    rows = {"slice": 0 * group, "group_id": group, "member": member, "fresh": np.take(fresh, place)}
+    bundles = arrays.bundle(iter(pa.table(rows).to_batches(10_000)))
+    tiles = [batch.append_column("tile", batch["slice"]) for batch in bundles]
+    with within_megabytes(megabytes):
+        totals = pa.Table.from_batches(total_pairs(iter(tiles), {"n": count}, 1))
+    return len(totals), set(totals["n"].to_pylist())
+
+
+def test_a_large_shard_is_paired_in_turns():
+    assert count_pairs_of_a_large_shard([True] * 4, megabytes=120) == (600, {5_000})

@@ -72,3 +72,8 @@ def count_pairs_of_a_large_shard(fresh, megabytes):
 
 def test_a_large_shard_is_paired_in_turns():
     assert count_pairs_of_a_large_shard([True] * 4, megabytes=120) == (600, {5_000})
+
+
+def test_the_fresh_entries_of_a_large_shard_are_paired_in_turns():
+    fresh = [False, False, True, False]
+    assert count_pairs_of_a_large_shard(fresh, megabytes=120) == (300, {5_000})

@@ -19,12 +19,13 @@ from kindred.kernels.arrays import (
     matrix_of,
     rows_as_lists,
     stable_order,
+    stretches,
     unbundle,
 )
 from kindred.kernels.leaders import Leaders
 from kindred.kernels.scoring import BATCH_CELLS, RESULT, rule_out
 
-# Ratings whose equations are set up at a time.
+# Ratings whose equations are set up at a time. An owner's equations count as rank more ratings.
 BATCH_RATINGS = 1 << 15
 # Under Huber's loss, users are fitted this often, each time weighted by the errors of the last.
 REWEIGHTINGS = 2
@@ -108,7 +109,9 @@ def _solve_users(rows: Columns, items: pa.Table, goal: Objective) -> tuple[np.nd
     def trust() -> np.ndarray:
         if goal.usual_error is None:
             return np.ones(len(user))
-        errors = np.abs(rows["rating"] - np.einsum("ij,ij->i", factors[user], known[item]))
+        sides = ((factors[user[part]], known[item[part]]) for part in stretches(len(user)))
+        fitted = np.concatenate([np.einsum("ij,ij->i", *both) for both in sides])
+        errors = np.abs(rows["rating"] - fitted)
         return goal.usual_error / np.maximum(errors, goal.usual_error)
 
     for _ in range(1 if goal.usual_error is None else REWEIGHTINGS):
@@ -128,13 +131,17 @@ def _equations(
     """Yield owners with equally many ratings and their equations, the right side as last column."""
     by_owner, counts = stable_order(owner), np.bincount(owner)
     starts = np.cumsum(counts) - counts
+
+    def sums(entries: np.ndarray) -> np.ndarray:
+        known, given = factors[other[entries]], rating[entries, None]
+        sides = [known * given, 1 + given] if goal.implicit else [known, given]
+        return (known * trust[entries, None]).transpose(0, 2, 1) @ np.concatenate(sides, axis=2)
+
     for length, alike in groups_of(counts):
-        n_batches = min(len(alike), 1 + len(alike) * length // BATCH_RATINGS)
+        n_batches = min(len(alike), 1 + len(alike) * (length + goal.rank) // BATCH_RATINGS)
+        steps = np.array_split(np.arange(length), 1 + length // BATCH_RATINGS)
         for owners in np.array_split(alike, n_batches):
-            entries = by_owner[starts[owners, None] + np.arange(length)]
-            known, given = factors[other[entries]], rating[entries, None]
-            sides = [known * given, 1 + given] if goal.implicit else [known, given]
-            part = (known * trust[entries, None]).transpose(0, 2, 1) @ np.concatenate(sides, axis=2)
+            part = sum(sums(by_owner[starts[owners, None] + step]) for step in steps)
             yield owners, part + goal.penalty * length * np.eye(goal.rank, goal.rank + 1)
 
 

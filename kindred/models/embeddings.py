@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from kindred.functions.vectors import dot, mean_vector
 from kindred.kernels.factors import Objective
-from kindred.models.factors import Factors, fit_factors
+from kindred.models.factors import RATINGS_PER_SHARD, Factors, fit_factors
 from kindred.operators.cooccurrence import both_directions
 from kindred.operators.ranking import LIST_LENGTH
 from kindred.operators.ratings import PAIR, liked
 from kindred.operators.sequences import first_likes, histories
 from kindred.operators.skew import lookup_join, salted_join
-from kindred.operators.tiles import TILE_SIZE
 from kindred.storage.scratch import materialize, stage
 
 # How much more than an unseen pair two items weigh that always come together.
@@ -30,7 +29,7 @@ def learn_embeddings(
     size: int = 32,
     window: int = 5,
     sweeps: int = 5,
-    pairs_per_shard: int = TILE_SIZE,
+    pairs_per_shard: int = RATINGS_PER_SHARD,
 ) -> DataFrame:
     """``item_id, n_users, embedding`` for each item that someone rated above zero at a known time.
 

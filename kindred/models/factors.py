@@ -21,7 +21,7 @@ from kindred.kernels.factors import Objective
 from kindred.operators.products import CELL_SCHEMA
 from kindred.operators.ranking import LIST_LENGTH, top_k
 from kindred.operators.ratings import PAIR, liked
-from kindred.operators.tiles import TILE_SIZE, Grid, map_tiles
+from kindred.operators.tiles import Grid, map_tiles
 from kindred.session import task_count
 from kindred.storage.outputs import Output
 from kindred.storage.scratch import materialize, stage, stage_all
@@ -31,6 +31,8 @@ PREFERENCE = Objective(rank=16, penalty=3.0, implicit=True)
 CONFIDENCE = 15.0
 # A shard sends rank² values for each of its items, so it pays from this many times rank² ratings.
 LEAST_SHARD_SIZE = 200
+# A task holds its whole shard, and with it the factors of the shard's users.
+RATINGS_PER_SHARD = 1_000_000
 EQUATIONS_PER_BLOCK = 25_000
 # An item's factors or equations. Sums that are common to all items have a null id.
 VALUES_SCHEMA = "item_id bigint, values array<double>"
@@ -76,7 +78,7 @@ def fit_preferences(totals: DataFrame, sweeps: int = 5) -> Factors:
 
 
 def fit_factors(
-    ratings: DataFrame, goal: Objective, sweeps: int, ratings_per_shard: int = TILE_SIZE
+    ratings: DataFrame, goal: Objective, sweeps: int, ratings_per_shard: int = RATINGS_PER_SHARD
 ) -> Factors:
     """Fit factors to ``user_id, item_id, rating``, which has one row per pair."""
     spark = ratings.sparkSession

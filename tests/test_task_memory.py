@@ -77,3 +77,16 @@ def test_a_large_shard_is_paired_in_turns():
 def test_the_fresh_entries_of_a_large_shard_are_paired_in_turns():
     fresh = [False, False, True, False]
     assert count_pairs_of_a_large_shard(fresh, megabytes=120) == (300, {5_000})
+
+
+def test_the_equations_of_many_users_and_one_hot_item_are_set_up_in_batches():
+    n_users, goal = 100_000, factors.Objective(rank=16, penalty=1.0, implicit=False)
+    ones = np.ones(n_users, np.int64)
+    ratings = pa.table({"user_id": [np.arange(n_users)], "item_id": [ones], "rating": [ones / 1]})
+    items = pa.table({"item_id": [1, None], "values": [np.eye(16)[0], np.zeros(16 * 17)]})
+    with within_megabytes(50):
+        found = factors.item_equations(ratings, items, goal)
+    # Every user's factors are half of the item's.
+    wanted = np.eye(16, 17)
+    wanted[0, [0, 16]] += 0.25, 0.5
+    np.testing.assert_allclose(found["values"][0].as_py(), n_users * wanted.ravel())

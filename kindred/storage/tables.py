@@ -128,6 +128,10 @@ class MergedTable(BatchTable):
             rows = self._matching(parts, stage(matching), matching.columns)
         return self._fold(rows) if len(parts) > 1 else rows
 
+    def read_unfolded(self, before: int) -> DataFrame:
+        """The rows of earlier batches as they are stored, so maybe several for a key."""
+        return super().read(before)
+
     def read_touched(self, batch_id: int) -> DataFrame:
         """The rows of the keys that a batch has, as they stood after that batch."""
         batch, earlier = self.read_batch(batch_id), self._parts(batch_id)

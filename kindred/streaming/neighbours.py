@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.operators.blending import EDGE
 from kindred.operators.ratings import PAIR, is_usable_rating
-from kindred.operators.skew import fan_out_join, lookup_join
-from kindred.storage.scratch import materialize, scratch_scope, stage
+from kindred.operators.skew import fan_out_join, lookup_join, salted
+from kindred.session import task_count
+from kindred.storage.scratch import is_small, materialize, scratch_scope, stage
 from kindred.storage.tables import BatchTable, EventLog, MergedTable, UpsertTable
 from kindred.streaming.live_table import LiveTable
 
 # An item is offered once this many of a user's neighbours like it.
 MIN_SUPPORTERS = 2
+# Few enough for a task to total them in memory.
+VOTES_PER_TASK = 1_000_000
 
 ROUTE_KEY = ["rater", "user_id"]
 VOTE_KEY = ["hub", "item_id", "user_id", "hub_sim"]
@@ -102,10 +105,11 @@ class NeighbourCandidates(LiveTable):
         arrived = materialize(self.gains.read_batch(batch_id).select(*PAIR))
         self.votes.merge(batch_id, self._new_votes(batch_id, arrived))
 
-        seconded = self.votes.read(matching=arrived.toDF("hub", "item_id"))
-        changed = self.votes.read_touched(batch_id).unionByName(seconded)
-        changed = materialize(changed.dropDuplicates(VOTE_KEY))
-        supported = self._with_hub_votes(changed).where(F.col("n_supporters") >= MIN_SUPPORTERS)
+        if is_small(stage(arrived)) and is_small(stage(self.votes.read_batch(batch_id))):
+            changed = self._totals_by_lookup(batch_id, arrived)
+        else:
+            changed = self._totals_in_one_pass(batch_id)
+        supported = changed.where(F.col("n_supporters") >= MIN_SUPPORTERS)
         self.result.upsert(batch_id, supported, delete_if=F.col("n_own") > 0)
 
     def _new_votes(self, batch_id: int, arrived: DataFrame) -> DataFrame:
@@ -124,16 +128,54 @@ class NeighbourCandidates(LiveTable):
             is_own.cast("int").alias("n_own"),
         )
 
-    def _with_hub_votes(self, votes: DataFrame) -> DataFrame:
+    def _totals_by_lookup(self, batch_id: int, arrived: DataFrame) -> DataFrame:
+        """The totals that a small batch changes. Its keys are broadcast to the stored votes."""
+        seconded = self.votes.read(matching=arrived.toDF("hub", "item_id"))
+        votes = self.votes.read_touched(batch_id).unionByName(seconded)
+        votes = materialize(votes.dropDuplicates(VOTE_KEY))
         asked = votes.select(F.col("hub").alias("user_id"), "item_id").distinct()
         liked = self.gains.read(matching=asked).where(F.col("gain") > 0)
         liked = stage(liked.select(F.struct(*PAIR).alias("pair"), "gain"))
         votes = votes.withColumn("pair", F.struct(F.col("hub").alias("user_id"), "item_id"))
-        with_hub = {
-            "score": F.col("score") + F.coalesce(F.col("hub_sim") * F.col("gain"), F.lit(0.0)),
-            "n_supporters": F.col("n_supporters") + F.col("gain").isNotNull().cast("int"),
-        }
-        return lookup_join(votes, liked, "pair", "left").withColumns(with_hub)
+        return lookup_join(votes, liked, "pair", "left").withColumns(_with_hub_vote())
+
+    def _totals_in_one_pass(self, batch_id: int) -> DataFrame:
+        """The totals that a large batch changes.
+
+        Each lookup of its keys would shuffle all stored votes. One shuffle by hub and item serves
+        to fold them, to tell which have changed, and to add the hub's vote.
+        """
+        votes, n_votes = _rows_until(self.votes, batch_id)
+        gains, n_gains = _rows_until(self.gains, batch_id)
+        liked = gains.where(F.col("gain") > 0).withColumnRenamed("user_id", "hub")
+        followers = self.routes.read().where(F.isnull("sim")).groupBy("hub").count()
+        votes, liked, hub = salted(votes, liked, "hub", followers, by=["user_id"])
+        cell, n_tasks = [*hub, "item_id"], task_count(self.spark, n_votes + n_gains, VOTES_PER_TASK)
+        votes, liked = (side.repartition(n_tasks, *cell) for side in (votes, liked))
+        votes = votes.groupBy(*cell, "user_id", "hub_sim").agg(
+            *[F.sum(name).alias(name) for name in self.votes.values],
+            F.bool_or("is_new").alias("has_new_vote"),
+        )
+        liked = liked.groupBy(*cell).agg(
+            F.sum("gain").alias("gain"), F.bool_or("is_new").alias("has_new_gain")
+        )
+        totals = votes.join(liked.hint("shuffle_hash"), cell, "left").withColumns(_with_hub_vote())
+        return totals.where(F.col("has_new_vote") | F.col("has_new_gain"))
+
+
+def _rows_until(table: MergedTable, batch_id: int) -> tuple[DataFrame, int]:
+    """The unfolded rows up to a batch, with ``is_new`` for its own, and their number."""
+    new, earlier = stage(table.read_batch(batch_id)), stage(table.read_unfolded(batch_id))
+    marked = [part.rows.withColumn("is_new", F.lit(part is new)) for part in (new, earlier)]
+    return marked[0].unionByName(marked[1]), new.n_rows + earlier.n_rows
+
+
+def _with_hub_vote() -> dict[str, Column]:
+    """A total's columns with the hub's ``gain`` added, which is null unless it likes the item."""
+    return {
+        "score": F.col("score") + F.coalesce(F.col("hub_sim") * F.col("gain"), F.lit(0.0)),
+        "n_supporters": F.col("n_supporters") + F.col("gain").isNotNull().cast("int"),
+    }
 
 
 def _routes(edges: DataFrame) -> DataFrame:

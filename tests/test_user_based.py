@@ -14,7 +14,7 @@ from kindred.operators.user_based import (
     varied_from_neighbours,
 )
 from kindred.streaming.neighbours import NeighbourCandidates
-from tests.support import assert_same_rows, ranked, rows_of
+from tests.support import assert_same_rows, ranked, rows_made, rows_of
 
 EDGES = "user_1 bigint, user_2 bigint, sim double"
 
@@ -98,3 +98,20 @@ def test_a_hubs_likings_do_not_fan_out_in_a_live_table(spark, table, tmp_path, j
     found = NeighbourCandidates(spark, str(tmp_path), table(edges, EDGES)).backfill(batches)
     assert_same_rows(found, [(user, user, 1.5, 2) for user in range(1, 400) if user != 7])
     assert sum(joined_rows) < 2_000
+
+
+def test_a_large_batch_takes_one_pass_over_the_stored_votes(spark, table, tmp_path, monkeypatch):
+    edges = [(user, other, 0.5) for user in range(1, 9) for other in (0, -user, -user - 10)]
+    candidates = NeighbourCandidates(spark, str(tmp_path), table(edges, EDGES))
+    monkeypatch.setattr("kindred.storage.scratch.MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("kindred.operators.skew.ROWS_PER_CELL", 3)
+    monkeypatch.setattr(candidates.votes, "_matching", lambda *_: pytest.fail("another shuffle"))
+    # Support comes from the hub later, from it earlier, from two others, and twice from one rater.
+    # User 5 then rates the item, and for user 6 the hub doesn't like it.
+    early = [(-1, 1, 2.0), (0, 2, 2.0), (-3, 3, 2.0), (-4, 4, 2.0), (-5, 5, 2.0), (0, 5, 2.0)]
+    late = [(0, 1, 4.0), (-2, 2, 1.0), (-13, 3, 6.0), (-4, 4, 2.0), (5, 5, 0.0), (0, 2, 1.0)]
+    late += [(0, 6, -1.0), (-6, 6, 2.0)]
+    events = [(serial, *event) for serial, event in enumerate(early + late)]
+    schema = "event_id bigint, user_id bigint, item_id bigint, rating double"
+    found = candidates.backfill({0: table(events[:6], schema), 1: table(events[6:], schema)})
+    assert_same_rows(found, [(1, 1, 3.0, 2), (2, 2, 2.0, 2), (3, 3, 4.0, 2)])

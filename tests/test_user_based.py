@@ -115,3 +115,14 @@ def test_a_large_batch_takes_one_pass_over_the_stored_votes(spark, table, tmp_pa
     schema = "event_id bigint, user_id bigint, item_id bigint, rating double"
     found = candidates.backfill({0: table(events[:6], schema), 1: table(events[6:], schema)})
     assert_same_rows(found, [(1, 1, 3.0, 2), (2, 2, 2.0, 2), (3, 3, 4.0, 2)])
+
+
+def test_only_scores_that_can_make_a_list_are_ranked(table):
+    # Item 0 ties with item 198 to nine decimals and wins by its id. The user has rated item 200.
+    ratings = [(2, item, item / 1) for item in range(1, 201)] + [(2, 0, 198 - 1e-11), (1, 200, 0.0)]
+    totals = table(ratings, "user_id bigint, item_id bigint, rating double")
+    sims = {"plain": F.col("sim"), "absent": F.lit(None).cast("double")}
+    lists = from_each_similarity(table([(1, 2, 1.0)], EDGES), sims, totals, k=2)
+    found = map(tuple, lists.collect())
+    assert_same_rows(found, [("plain", 1, 199, 199.0, 1), ("plain", 1, 0, 198.0, 2)])
+    assert rows_made(lists, "Filter")[:2] == [2, 3]

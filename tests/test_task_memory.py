@@ -8,6 +8,8 @@ import pyarrow as pa
 
 from kindred.kernels import arrays, factors
 from kindred.kernels.pair_totals import count, total_pairs
+from kindred.kernels.scoring import Block
+from kindred.operators.products import Matrix, best_products
 from kindred.operators.tiles import Grid
 from tests.support import rows_of
 
@@ -90,3 +92,25 @@ def test_the_equations_of_many_users_and_one_hot_item_are_set_up_in_batches():
     wanted = np.eye(16, 17)
     wanted[0, [0, 16]] += 0.25, 0.5
     np.testing.assert_allclose(found["values"][0].as_py(), n_users * wanted.ravel())
+
+
+def test_a_large_block_is_loaded_piece_by_piece(spark, table, monkeypatch):
+    def traced(batches, prepare, kernel):
+        def load(bundles):
+            received = list(bundles)
+            tracemalloc.start()
+            try:
+                block = prepare(received)
+                assert tracemalloc.get_traced_memory()[1] / 1e6 < 60
+            finally:
+                tracemalloc.stop()
+            return block
+
+        return arrays.piece_by_piece(batches, load, kernel)
+
+    monkeypatch.setattr("kindred.operators.tiles.task_count", lambda *_: 1)
+    monkeypatch.setattr("kindred.operators.tiles.piece_by_piece", traced)
+    left = table([(1, via, 2.0) for via in range(2_000)], "owner int, via int, weight double")
+    right = spark.range(2_000_000).selectExpr("id DIV 1000", "id % 5000", "1", "id % 5000 AS more")
+    found = best_products(Matrix(left, 2_000), Matrix(right, 2_000_000), k=2)
+    assert sorted(rows_of(found)) == [(1, 4998, 5000, 2), (1, 4999, 5001, 1)]

@@ -5,10 +5,12 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from kindred.kernels import arrays, factors
 from kindred.kernels.pair_totals import count, total_pairs
 from kindred.kernels.scoring import Block
+from kindred.operators import slope_one
 from kindred.operators.products import Matrix, best_products
 from kindred.operators.tiles import Grid
 from tests.support import rows_of
@@ -114,3 +116,45 @@ def test_a_large_block_is_loaded_piece_by_piece(spark, table, monkeypatch):
     right = spark.range(2_000_000).selectExpr("id DIV 1000", "id % 5000", "1", "id % 5000 AS more")
     found = best_products(Matrix(left, 2_000), Matrix(right, 2_000_000), k=2)
     assert sorted(rows_of(found)) == [(1, 4998, 5000, 2), (1, 4999, 5001, 1)]
+
+
+@pytest.fixture
+def many_ratings(spark):
+    """Each of 200,000 users rates one of ten shelves of ten items, with 1 to 10 by place."""
+    columns = "id DIV 10 AS user_id", "id % 100 AS item_id", "double(id % 10 + 1) AS rating"
+    return spark.range(2_000_000).selectExpr(*columns)
+
+
+@pytest.fixture
+def limit_pairing(monkeypatch):
+    """Has all entries paired in one task, which fails if its arrays exceed the given size."""
+
+    def limit(megabytes):
+        def traced(bundles, **settings):
+            received = list(bundles)
+            tracemalloc.start()
+            try:
+                yield from total_pairs(iter(received), **settings)
+                assert tracemalloc.get_traced_memory()[1] / 1e6 < megabytes
+            finally:
+                tracemalloc.stop()
+
+        monkeypatch.setattr("kindred.operators.cooccurrence.task_count", lambda *_: 1)
+        monkeypatch.setattr("kindred.operators.cooccurrence.total_pairs", traced)
+
+    return limit
+
+
+def test_training_unpacks_a_few_whole_users_at_a_time(many_ratings, monkeypatch):
+    def sizes(bundles, **_):
+        def measure(pieces):
+            return [(len(p["group_id"]), len(np.unique(p["group_id"])), 1.0, 1.0) for p in pieces]
+
+        found = zip(*arrays.from_pieces(bundles, measure), strict=True)
+        yield pa.record_batch(list(map(list, found)), names=["low", "high", "freq", "sum_diff"])
+
+    monkeypatch.setattr("kindred.operators.cooccurrence.task_count", lambda *_: 1)
+    monkeypatch.setattr("kindred.operators.cooccurrence.total_pairs", sizes)
+    n_ratings, n_users, *_ = zip(*rows_of(slope_one.train(many_ratings)), strict=True)
+    assert max(n_ratings) < 300_000
+    assert (sum(n_ratings), sum(n_users)) == (2_000_000, 200_000)

@@ -9,7 +9,7 @@ import pytest
 
 from kindred.kernels import arrays, factors
 from kindred.kernels.pair_totals import count, total_pairs
-from kindred.kernels.scoring import Block
+from kindred.kernels.scoring import Block, best_cells
 from kindred.operators import slope_one
 from kindred.operators.products import Matrix, best_products
 from kindred.operators.tiles import Grid
@@ -158,3 +158,14 @@ def test_training_unpacks_a_few_whole_users_at_a_time(many_ratings, monkeypatch)
     n_ratings, n_users, *_ = zip(*rows_of(slope_one.train(many_ratings)), strict=True)
     assert max(n_ratings) < 300_000
     assert (sum(n_ratings), sum(n_users)) == (2_000_000, 200_000)
+
+
+def test_a_full_block_is_not_laid_out_again_for_each_piece_of_owners():
+    via, target = np.divmod(np.arange(2_000_000), 1_000)
+    right = {"via": via, "target": target, "strength": np.ones(len(via)), "offset": via + target}
+    block = Block({name: right[name][via % 8 == piece] for name in right} for piece in range(8))
+    owners = np.arange(1_000, 2_000)
+    left = {"owner": owners, "via": owners, "weight": np.full(1_000, 0.5)}
+    with within_megabytes(15):
+        found = best_cells(left, block, k=1, per_target=False, skip_own=True)
+    assert rows_of(found) == [(owner, 999, owner + 999.5) for owner in owners]

@@ -11,6 +11,7 @@ from kindred.kernels import arrays, factors
 from kindred.kernels.pair_totals import count, total_pairs
 from kindred.kernels.scoring import Block, best_cells
 from kindred.operators import slope_one
+from kindred.operators.cosine import item_cosines
 from kindred.operators.products import Matrix, best_products
 from kindred.operators.tiles import Grid
 from tests.support import rows_of
@@ -169,3 +170,13 @@ def test_a_full_block_is_not_laid_out_again_for_each_piece_of_owners():
     with within_megabytes(15):
         found = best_cells(left, block, k=1, per_target=False, skip_own=True)
     assert rows_of(found) == [(owner, 999, owner + 999.5) for owner in owners]
+
+
+def shelf_pairs():
+    """The pairs of items that share users in ``many_ratings``, lower id first."""
+    return [(i, j) for i in range(100) for j in range(i + 1, i // 10 * 10 + 10)]
+
+
+def test_item_cosines_need_little_memory_beside_their_shard(many_ratings, limit_pairing):
+    limit_pairing(megabytes=55)
+    assert sorted(rows_of(item_cosines(many_ratings))) == [(*pair, 1) for pair in shelf_pairs()]

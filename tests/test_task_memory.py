@@ -180,3 +180,15 @@ def shelf_pairs():
 def test_item_cosines_need_little_memory_beside_their_shard(many_ratings, limit_pairing):
     limit_pairing(megabytes=55)
     assert sorted(rows_of(item_cosines(many_ratings))) == [(*pair, 1) for pair in shelf_pairs()]
+
+
+def test_the_lists_of_many_owners_with_one_entry_are_filled_a_few_at_a_time():
+    owners, (via, place) = np.arange(200_000), np.divmod(np.arange(1_200), 12)
+    left = {"owner": owners, "via": owners % 100, "weight": np.ones(len(owners))}
+    right = {"via": via, "target": 100 + 12 * via + place, "strength": place + 1.0}
+    with within_megabytes(100):
+        found = best_cells(left, right, k=10, per_target=False, skip_own=True)
+    owner, target, score = arrays.columns_of(found).values()
+    assert np.array_equal(target, 99 + 12 * (owner % 100) + score)
+    assert np.bincount(owner).tolist() == [10] * len(owners)
+    assert set(np.bincount(owner, score)) == {sum(range(3, 13))}

@@ -192,3 +192,9 @@ def test_the_lists_of_many_owners_with_one_entry_are_filled_a_few_at_a_time():
     assert np.array_equal(target, 99 + 12 * (owner % 100) + score)
     assert np.bincount(owner).tolist() == [10] * len(owners)
     assert set(np.bincount(owner, score)) == {sum(range(3, 13))}
+
+
+def test_a_model_trained_from_many_pieces_counts_every_user(many_ratings, limit_pairing):
+    limit_pairing(megabytes=55)
+    wanted = [(i, j, 20_000, 20_000 * (i - j)) for i, j in shelf_pairs()]
+    assert sorted(rows_of(slope_one.train(many_ratings))) == wanted

@@ -198,3 +198,11 @@ def test_a_model_trained_from_many_pieces_counts_every_user(many_ratings, limit_
     limit_pairing(megabytes=55)
     wanted = [(i, j, 20_000, 20_000 * (i - j)) for i, j in shelf_pairs()]
     assert sorted(rows_of(slope_one.train(many_ratings))) == wanted
+
+
+def test_changed_ratings_are_paired_without_a_copy_of_the_shard(many_ratings, limit_pairing):
+    limit_pairing(megabytes=75)
+    ratings = many_ratings.selectExpr("*", "rating - int(item_id % 10 = 4) AS old_rating")
+    changed = [(i, j) for i, j in shelf_pairs() if 4 in (i % 10, j % 10)]
+    wanted = [(i, j, 0, 20_000 if i % 10 == 4 else -20_000) for i, j in changed]
+    assert sorted(rows_of(slope_one.model_changes(ratings))) == wanted

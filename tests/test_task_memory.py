@@ -206,3 +206,10 @@ def test_changed_ratings_are_paired_without_a_copy_of_the_shard(many_ratings, li
     changed = [(i, j) for i, j in shelf_pairs() if 4 in (i % 10, j % 10)]
     wanted = [(i, j, 0, 20_000 if i % 10 == 4 else -20_000) for i, j in changed]
     assert sorted(rows_of(slope_one.model_changes(ratings))) == wanted
+
+
+def test_a_batch_of_mostly_new_ratings_is_paired_in_little_memory(many_ratings, limit_pairing):
+    limit_pairing(megabytes=80)
+    ratings = many_ratings.selectExpr("*", "if(item_id % 10 < 3, rating, NULL) AS old_rating")
+    wanted = [(i, j, 20_000, 20_000 * (i - j)) for i, j in shelf_pairs() if j % 10 >= 3]
+    assert sorted(rows_of(slope_one.model_changes(ratings))) == wanted

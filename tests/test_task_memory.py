@@ -12,6 +12,7 @@ from kindred.kernels.pair_totals import count, total_pairs
 from kindred.kernels.scoring import Block, best_cells
 from kindred.operators import slope_one
 from kindred.operators.cosine import item_cosines
+from kindred.operators.item_based import similar_items
 from kindred.operators.products import Matrix, best_products
 from kindred.operators.tiles import Grid
 from tests.support import rows_of
@@ -213,3 +214,9 @@ def test_a_batch_of_mostly_new_ratings_is_paired_in_little_memory(many_ratings,
     ratings = many_ratings.selectExpr("*", "if(item_id % 10 < 3, rating, NULL) AS old_rating")
     wanted = [(i, j, 20_000, 20_000 * (i - j)) for i, j in shelf_pairs() if j % 10 >= 3]
     assert sorted(rows_of(slope_one.model_changes(ratings))) == wanted
+
+
+def test_similar_items_count_large_audiences_in_little_memory(many_ratings, limit_pairing):
+    limit_pairing(megabytes=40)
+    wanted = [(i, i // 10 * 10 + (i % 10 == 0), 20_000, 1, 1) for i in range(100)]
+    assert sorted(rows_of(similar_items(many_ratings, k=1))) == wanted

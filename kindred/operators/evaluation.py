@@ -62,8 +62,18 @@ def slope_one_errors(ratings: DataFrame, holdout: DataFrame) -> DataFrame:
 
 
 def hits_by_method(lists: Mapping[str, DataFrame], targets: DataFrame) -> DataFrame:
-    """``method, user_id, rank`` for each listed item that is a target of its user."""
-    return _stacked(lists).join(targets, PAIR, "semi").drop("item_id")
+    """``method, user_id, rank`` for each listed item that is a target of its user.
+
+    Ranking leaves lists partitioned by user, so a join on the user alone moves only the targets.
+    The assortment bounds a user's set of them.
+    """
+    by_user = targets.groupBy(F.col("user_id").alias("target_user"))
+    wanted = by_user.agg(F.collect_set("item_id").alias("target_items"))
+    is_wanted = F.array_contains("target_items", F.col("item_id"))
+    is_hit = (F.col("user_id") == F.col("target_user")) & is_wanted
+    # Moving the few hits gives each method tasks of its own; else one task may rank for them all.
+    hits = {n: rows.join(wanted, is_hit, "semi").repartition(*PAIR) for n, rows in lists.items()}
+    return _stacked(hits).drop("item_id")
 
 
 def list_overlap(lists: Mapping[str, DataFrame]) -> DataFrame:

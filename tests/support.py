@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from typing import NamedTuple
 
@@ -56,17 +56,27 @@ def rows_of(table: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
 
 def rows_made(rows: DataFrame, operator: str) -> list[int]:
     """How many rows came out of each operator of that name, in a query that has been collected."""
-    counts, nodes = [], [rows._jdf.queryExecution().executedPlan()]
+    nodes = [node for node in _plan_nodes(rows) if operator in node.nodeName()]
+    return [node.metrics().apply("numOutputRows").value() for node in nodes]
+
+
+def rows_shuffled(rows: DataFrame) -> list[int]:
+    """How many rows each shuffle wrote, in a query that has been collected."""
+    nodes = [node for node in _plan_nodes(rows) if node.nodeName() == "Exchange"]
+    return [node.metrics().apply("shuffleRecordsWritten").value() for node in nodes]
+
+
+def _plan_nodes(rows: DataFrame) -> Iterator:
+    nodes = [rows._jdf.queryExecution().executedPlan()]
     while nodes:
         node = nodes.pop()
         if node.nodeName() == "AdaptiveSparkPlan":
             nodes.append(node.executedPlan())
         elif node.nodeName().endswith("QueryStage"):
             nodes.append(node.plan())
-        elif operator in node.nodeName():
-            counts.append(node.metrics().apply("numOutputRows").value())
+        else:
+            yield node
         nodes += [node.children().apply(n) for n in range(node.children().size())]
-    return counts
 
 
 def ranked(cells: Iterable[tuple], k: int, lowest_first: bool = False) -> list[tuple]:

@@ -14,7 +14,7 @@ from kindred.operators.user_based import (
     varied_from_neighbours,
 )
 from kindred.streaming.neighbours import NeighbourCandidates
-from tests.support import assert_same_rows, ranked, rows_made, rows_of
+from tests.support import assert_same_rows, ranked, rows_made, rows_of, rows_shuffled
 
 EDGES = "user_1 bigint, user_2 bigint, sim double"
 
@@ -55,6 +55,34 @@ def test_sparing_the_votes_of_hubs_changes_no_list(shop):
     assert_same_rows(lists.select("user_id", "item_id", "n_supporters", "score", "rank"), wanted)
 
 
+def test_votes_are_totalled_and_ranked_after_a_single_shuffle(shop):
+    edges, totals, _ = shop
+    lists = from_neighbours(edges, totals, k=3, by_user=True)
+    lists.collect()
+    *inputs, _votes = sorted(rows_shuffled(lists))
+    assert inputs == sorted([edges.count(), totals.where("rating > 0").count()])
+
+
+@pytest.mark.parametrize("hub_votes", [200, 10_000])
+def test_a_user_with_many_neighbours_is_totalled_in_slices(shop, monkeypatch, hub_votes):
+    edges, totals, votes = shop
+    monkeypatch.setattr("kindred.operators.skew.ROWS_PER_CELL", 15)
+    lists = from_neighbours(edges, totals, k=3, hub_votes=hub_votes, usual_items=5, by_user=True)
+    wanted = ranked([(*pair, len(cast), sum(cast)) for pair, cast in votes.items()], 3)
+    assert_same_rows(lists.select("user_id", "item_id", "n_supporters", "score", "rank"), wanted)
+    assert "_slice#" in lists._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("by_user", [False, True])
+def test_null_and_repeated_rows_vote_as_they_come(table, by_user):
+    schema = "user_id bigint, item_id bigint, rating double"
+    totals = table([(2, 7, 2.0), (2, None, 1.0), (2, 8, 5.0), (1, 8, None), (None, 9, 1.0)], schema)
+    edges = table([(1, 2, 0.5), (1, 2, 0.5), (None, 2, 1.0), (3, None, 1.0), (4, 2, None)], EDGES)
+    wanted = [(1, 7, 2.0, 2, 1), (1, None, 1.0, 2, 2), (None, 8, 5.0, 1, 1), (None, 7, 2.0, 1, 2)]
+    assert_same_rows(from_neighbours(edges, totals, k=2, by_user=by_user), wanted)
+    assert_same_rows(from_neighbours(table([], EDGES), totals, by_user=by_user), [])
+
+
 def test_several_similarities_share_their_votes_and_keep_their_own_lists(shop):
     edges, totals, _ = shop
     sims = {

till_recall_job: shuffle till lines and votes once

Symptom: The job shuffled 618 MB for 14 MB of till lines.
Evidence: The ratings and each of the three profile steps removed repeated lines in a shuffle of their own, which scattered every basket before it was totalled (228 MB with those totals). Votes were shuffled once to add them and again to rank them (232 MB).
Fix: Remove copies once, in ranges of user, basket and line so that a large user spans several tasks, and share those lines. Total items and baskets separately instead of in wide grouping sets, and total and rank the votes by user. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1276 -> 1060 s, shuffle 6.92 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 2.11 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 470 -> 218 MB; at 6 GB of input CPU 5668 -> 4483 s, shuffle 45.39 -> 23.61 GB, spill 3.67 -> 0.00 GB, read 12.88 -> 14.38 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 1208 -> 638 MB; with hot keys, at 1 GB of input CPU 1171 -> 1014 s, shuffle 6.63 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 2.08 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 470 -> 206 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,14 +44,14 @@ def till_recall(
         folder = Output(spark, f"{output}/_stages/{name}")
         return folder.publish_once(build, source=source, **settings)
 
-    ratings, vectors = concurrently(
-        spark,
-        lambda: stored("ratings", lambda: till.implicit_ratings(lines).drop("n_baskets")),
-        lambda: stored("vectors", lambda: till.profile_vectors(lines)),
-    )
+    # Copies are removed once for both tables, and not at all if both are finished.
+    cleaned = cache(lambda: till.without_copies(lines))
+    ratings = stored("ratings", lambda: till.implicit_ratings(*cleaned()).drop("n_baskets"))
+    vectors = stored("vectors", lambda: till.profile_vectors(*cleaned()))
     settings = {"k": k, "hot_n": hot_n, "threshold": threshold, "max_distance": max_distance}
     neighbours = stored("neighbours", lambda: _neighbours(ratings, vectors, **settings), **settings)
-    return export_lists(from_neighbours(neighbours, ratings, k).drop("n_supporters"), output)
+    lists = from_neighbours(neighbours, ratings, k, by_user=True)
+    return export_lists(lists.drop("n_supporters"), output)
 
 
 def derive_ratings(spark: SparkSession, basket_lines: Table, output: str) -> DataFrame:

@@ -1,10 +1,14 @@
-"""Implicit ratings, feature blocks and buy-again lists, computed from till lines."""
+"""Implicit ratings, feature blocks and buy-again lists, computed from till lines.
+
+A line that was delivered twice counts once. ``unique=True`` says that no line repeats, as
+``without_copies`` finds out, and spares a step the shuffle in which it would look for copies.
+"""
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kindred.functions.times import utc_date, utc_hour
@@ -14,7 +18,7 @@ from kindred.operators.skew import lookup_join
 from kindred.operators.windows import OrderedGroups
 from kindred.session import concurrently
 from kindred.sources.blocks import ACTIVE_BLOCKS
-from kindred.storage.scratch import Staged, broadcast_if_small, stage
+from kindred.storage.scratch import Staged, broadcast_if_small, materialize, stage
 
 # The basket values at which the second, third and fourth value band begin.
 VALUE_BANDS = (50, 100, 200)
@@ -48,9 +52,30 @@ CLASS_BLOCKS = {
 }
 
 
-def implicit_ratings(lines: DataFrame) -> DataFrame:
+def without_copies(lines: DataFrame) -> tuple[DataFrame, bool]:
+    """Store the lines that have a user, an item and a quantity, each once, for several steps.
+
+    They are sorted by user and basket, so totals are mostly complete before their shuffle. A large
+    user or basket spans several tasks. The flag is the steps' ``unique``: it is false if a basket
+    has different lines under one id, which each step then compares by the columns that it reads.
+    """
+    key, content = ["user_id", "basket_id", "line_id"], ["item_id", "quantity", "unit_price"]
+    line = Window.partitionBy(*key).orderBy(*content, "bought_at")
+    once = (
+        lines.select(*key, *content, "bought_at")
+        .dropna(subset=[*PAIR, "quantity"])
+        .repartitionByRange(*key)
+        .withColumns({"variant": F.rank().over(line), "place": F.row_number().over(line)})
+        .where(F.col("place") == F.col("variant"))
+    )
+    staged = stage(once.drop("place"), n_variants=F.count_if(F.col("variant") > 1))
+    return staged.rows.drop("variant"), not staged.figures["n_variants"]
+
+
+def implicit_ratings(lines: DataFrame, unique: bool = False) -> DataFrame:
     """``user_id, item_id, rating, n_baskets``: the quantity bought net of returns, if positive."""
-    once = lines.select("line_id", "basket_id", *PAIR, "quantity").dropna().distinct()
+    known = lines.select("line_id", "basket_id", *PAIR, "quantity").dropna()
+    once = known if unique else known.distinct()
     bought_in = F.when(F.col("quantity") > 0, F.col("basket_id"))
     return (
         once.groupBy(*PAIR)
@@ -76,11 +101,11 @@ def buy_again(lines: DataFrame, k: int = LIST_LENGTH, half_life: int = HALF_LIFE
     return best_items(items.where(F.col("n_days") > 1), k)
 
 
-def profile_vectors(lines: DataFrame) -> DataFrame:
+def profile_vectors(lines: DataFrame, unique: bool = False) -> DataFrame:
     """``user_id, features``: the active blocks in order, unscaled, for each user who has bought."""
     builders = (statistic_blocks, rank_blocks, share_blocks)
     statistics, ranks, shares = concurrently(
-        lines.sparkSession, *[partial(build, lines) for build in builders]
+        lines.sparkSession, *[partial(build, lines, unique) for build in builders]
     )
     columns = STATISTIC_BLOCKS | RANK_BLOCKS | SHARE_BLOCKS
     features = F.array(*[name for block in ACTIVE_BLOCKS for name in columns[block.name]])
@@ -88,39 +113,31 @@ def profile_vectors(lines: DataFrame) -> DataFrame:
     return users.select("user_id", features.alias("features"))
 
 
-def statistic_blocks(lines: DataFrame) -> DataFrame:
+def statistic_blocks(lines: DataFrame, unique: bool = False) -> DataFrame:
     """Each user's least, mean and greatest quantity per item, price per line and basket size."""
-    parts = (
-        _purchases(lines, "item_id")
-        .groupingSets([PAIR, ["user_id", "basket_id"]], *PAIR, "basket_id")
-        .agg(
-            F.sum("quantity").alias("quantity"),
-            F.count("*").alias("n_lines"),
-            F.min("unit_price").alias("cheapest"),
-            F.max("unit_price").alias("dearest"),
-            F.sum("unit_price").alias("prices"),
-        )
+    purchases = _purchases(lines, "item_id", unique=unique)
+    items = purchases.groupBy(*PAIR).agg(F.sum("quantity").alias("count"))
+    baskets = purchases.groupBy("user_id", "basket_id").agg(
+        F.count("*").alias("size"),
+        F.min("unit_price").alias("cheapest"),
+        F.max("unit_price").alias("dearest"),
+        F.sum("unit_price").alias("prices"),
+    )
+    of_baskets = baskets.groupBy("user_id").agg(
+        F.min("cheapest").alias("price_min"),
+        (F.sum("prices").cast("double") / F.sum("size")).alias("price_mean"),
+        F.max("dearest").alias("price_max"),
+        *_spread("size"),
     )
-    is_basket = F.col("item_id").isNull()
-    quantity, size = F.when(~is_basket, F.col("quantity")), F.when(is_basket, F.col("n_lines"))
-    figures = {
-        "count_min": F.min(quantity),
-        "count_mean": F.avg(quantity),
-        "count_max": F.max(quantity),
-        "price_min": F.min("cheapest"),
-        "price_mean": F.sum(F.when(is_basket, F.col("prices"))).cast("double") / F.sum(size),
-        "price_max": F.max("dearest"),
-        "size_min": F.min(size),
-        "size_mean": F.avg(size),
-        "size_max": F.max(size),
-    }
-    return parts.groupBy("user_id").agg(*[f.cast("double").alias(n) for n, f in figures.items()])
-
-
-def rank_blocks(lines: DataFrame) -> DataFrame:
+    users = items.groupBy("user_id").agg(*_spread("count")).join(of_baskets, "user_id")
+    figures = [F.col(name).cast("double") for block in STATISTIC_BLOCKS.values() for name in block]
+    return materialize(users.select("user_id", *figures))
+
+
+def rank_blocks(lines: DataFrame, unique: bool = False) -> DataFrame:
     """Each user's visits and spending, and their exact percent rank by each among all users."""
     users = stage(
-        _purchases(lines)
+        _purchases(lines, unique=unique)
         .groupBy("user_id")
         .agg(
             F.count_distinct("basket_id").alias("n_sessions"),
@@ -136,9 +153,9 @@ def rank_blocks(lines: DataFrame) -> DataFrame:
     return ranked.select(*users.rows.columns, "sessions_rank", "money_rank")
 
 
-def share_blocks(lines: DataFrame) -> DataFrame:
+def share_blocks(lines: DataFrame, unique: bool = False) -> DataFrame:
     """Each user's shares of baskets by value band and by time of day, and of days with a basket."""
-    baskets = _baskets(lines).withColumn("day", F.unix_date(utc_date("time")))
+    baskets = _baskets(lines, unique).withColumn("day", F.unix_date(utc_date("time")))
     band = sum((F.col("value") >= start).cast("int") for start in VALUE_BANDS)
     slot = F.floor(utc_hour("time") / HOURS_PER_SLOT)
     shares = [
@@ -206,15 +223,16 @@ def _is_purchase() -> Column:
     return is_known & (F.col("quantity") > 0)
 
 
-def _purchases(lines: DataFrame, *more_columns: str) -> DataFrame:
+def _purchases(lines: DataFrame, *more_columns: str, unique: bool = False) -> DataFrame:
     """The lines that are purchases, each once."""
     columns = ["line_id", "basket_id", "user_id", "quantity", "unit_price", *more_columns]
-    return lines.where(_is_purchase()).select(columns).distinct()
+    purchases = lines.where(_is_purchase()).select(columns)
+    return purchases if unique else purchases.distinct()
 
 
-def _baskets(lines: DataFrame) -> DataFrame:
+def _baskets(lines: DataFrame, unique: bool = False) -> DataFrame:
     """``user_id, basket_id, value, time``; a basket dates from its earliest line."""
-    baskets = _purchases(lines, "bought_at").groupBy("user_id", "basket_id")
+    baskets = _purchases(lines, "bought_at", unique=unique).groupBy("user_id", "basket_id")
     return baskets.agg(_total_value().alias("value"), F.min("bought_at").alias("time"))
 
 
@@ -222,6 +240,11 @@ def _total_value() -> Column:
     return F.sum(F.col("quantity") * F.col("unit_price"))
 
 
+def _spread(name: str) -> list[Column]:
+    figures = {"min": F.min, "mean": F.avg, "max": F.max}
+    return [figure(name).alias(f"{name}_{suffix}") for suffix, figure in figures.items()]
+
+
 def _share(condition: Column) -> Column:
     return F.avg(condition.cast("double"))
 

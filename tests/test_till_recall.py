@@ -6,9 +6,10 @@ from decimal import Decimal
 import pytest
 
 from kindred.jobs import till
+from kindred.operators.till import implicit_ratings, profile_vectors, without_copies
 from kindred.sources.tables import SCHEMAS
 from kindred.storage.outputs import Output
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, rows_shuffled
 
 # Users 1 and 2 share items at prices far apart, and users 3 and 4 only shop alike. User 5 has no
 # known price and so no profile. Each is a user, an item, a quantity and a price.
@@ -55,6 +56,33 @@ def test_both_kinds_of_neighbours_vote_and_every_stage_is_stored(spark, till_lin
     assert_same_rows(neighbours, pairs + [(b, a, *rest) for a, b, *rest in pairs])
 
 
+def test_lines_without_copies_are_totalled_before_their_only_shuffle(till_lines):
+    ratings = implicit_ratings(*without_copies(till_lines(PURCHASES * 20))).drop("n_baskets")
+    assert (2, 12, 40.0) in map(tuple, ratings.collect())
+    assert rows_shuffled(ratings) == [8]
+
+
+@pytest.mark.parametrize("reuses_ids", [False, True])
+def test_removing_copies_once_changes_no_rating_or_profile(table, reuses_ids):
+    noon, night = (datetime(2025, 1, 6, hour, tzinfo=UTC) for hour in (12, 23))
+    whole = (1, 1, 1, 10, 2, Decimal(3), noon)
+    rows = [whole, (2, 2, 2, 10, 1, Decimal(60), night), (3, 3, 1, 10, -1, Decimal(3), night)]
+    for n in range(7):
+        line = (10 + n, *whole[1:])
+        rows.append((*line[:n], None, *line[n + 1 :]))
+    if reuses_ids:
+        rows += [(*whole[:5], Decimal(4), noon), (*whole[:6], night), (1, 1, 1, 11, *whole[4:])]
+    lines = table(rows * 2, SCHEMAS["basket_lines"])
+    once, unique = without_copies(lines)
+    assert unique != reuses_ids
+    for step in (implicit_ratings, profile_vectors):
+        assert_same_rows(step(once, unique), rows_of(step(lines)), error=0)
+
+
+def test_lines_of_guests_alone_give_no_lists(spark, till_lines, tmp_path):
+    assert_same_rows(till.till_recall(spark, till_lines([(None, 10, 1, 1)]), str(tmp_path)), [])
+
+
 def test_a_stopped_run_keeps_the_old_lists_and_is_resumed(spark, till_lines, tmp_path, monkeypatch):
     def stop(*arguments, **settings):
         raise InterruptedError

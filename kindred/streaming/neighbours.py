@@ -11,7 +11,7 @@ from kindred.operators.blending import EDGE
 from kindred.operators.ratings import PAIR, is_usable_rating
 from kindred.operators.skew import fan_out_join, lookup_join, salted
 from kindred.session import task_count
-from kindred.storage.scratch import is_small, materialize, scratch_scope, stage
+from kindred.storage.scratch import Staged, as_staged, is_small, materialize, scratch_scope, stage
 from kindred.storage.tables import BatchTable, EventLog, MergedTable, UpsertTable
 from kindred.streaming.live_table import LiveTable
 
@@ -19,6 +19,8 @@ from kindred.streaming.live_table import LiveTable
 MIN_SUPPORTERS = 2
 # Few enough for a task to total them in memory.
 VOTES_PER_TASK = 1_000_000
+# A lookup reads its keys this often: to name them, to find their range, and to join them.
+PASSES_PER_LOOKUP = 3
 
 ROUTE_KEY = ["rater", "user_id"]
 VOTE_KEY = ["hub", "item_id", "user_id", "hub_sim"]
@@ -102,22 +104,24 @@ class NeighbourCandidates(LiveTable):
     def update(self, batch_id: int, batch: DataFrame) -> None:
         events = self.events.admit(batch_id, batch)
         self.gains.merge(batch_id, events.withColumn("gain", F.greatest("rating", F.lit(0.0))))
-        arrived = materialize(self.gains.read_batch(batch_id).select(*PAIR))
+        arrived = stage(self.gains.read_batch(batch_id))
         self.votes.merge(batch_id, self._new_votes(batch_id, arrived))
 
-        if is_small(stage(arrived)) and is_small(stage(self.votes.read_batch(batch_id))):
+        new = stage(self.votes.read_batch(batch_id))
+        n_earlier = stage(self.votes.read_unfolded(batch_id)).n_rows
+        if is_small(arrived) and is_small(new) and new.n_rows < n_earlier:
             changed = self._totals_by_lookup(batch_id, arrived)
         else:
             changed = self._totals_in_one_pass(batch_id)
         supported = changed.where(F.col("n_supporters") >= MIN_SUPPORTERS)
         self.result.upsert(batch_id, supported, delete_if=F.col("n_own") > 0)
 
-    def _new_votes(self, batch_id: int, arrived: DataFrame) -> DataFrame:
+    def _new_votes(self, batch_id: int, arrived: Staged) -> DataFrame:
         """What the batch adds. A rater counts as a supporter only with their first liking."""
-        earlier = self.gains.read(before=batch_id, matching=arrived).where(F.col("gain") > 0)
-        gains = self.gains.read_batch(batch_id).join(earlier.toDF(*PAIR, "earlier"), PAIR, "left")
-        gains = materialize(gains.withColumnRenamed("user_id", "rater"))
-        routes = self.routes.read(matching=gains.select("rater").distinct())
+        gains = self._with_earlier_gain(batch_id, arrived).withColumnRenamed("user_id", "rater")
+        routes = self.routes.read()
+        if _lookup_pays(arrived, stage(routes)):
+            routes = self.routes.read(matching=gains.select("rater").distinct())
         is_own, is_liked = F.col("sim").isNull(), F.col("gain") > 0
         is_new_supporter = is_liked & ~is_own & F.col("earlier").isNull()
         votes = fan_out_join(routes, gains, "rater").where(is_own | is_liked)
@@ -128,9 +132,18 @@ class NeighbourCandidates(LiveTable):
             is_own.cast("int").alias("n_own"),
         )
 
-    def _totals_by_lookup(self, batch_id: int, arrived: DataFrame) -> DataFrame:
+    def _with_earlier_gain(self, batch_id: int, arrived: Staged) -> DataFrame:
+        """The batch's gains with ``earlier``, which is null unless the item was liked before."""
+        stored = stage(self.gains.read_unfolded(batch_id))
+        if not stored.n_rows:
+            return arrived.rows.withColumn("earlier", F.lit(None).cast("double"))
+        keys = _keys(arrived, "user_id") if _lookup_pays(arrived, stored) else None
+        earlier = self.gains.read(before=batch_id, matching=keys).where(F.col("gain") > 0)
+        return materialize(arrived.rows.join(earlier.toDF(*PAIR, "earlier"), PAIR, "left"))
+
+    def _totals_by_lookup(self, batch_id: int, arrived: Staged) -> DataFrame:
         """The totals that a small batch changes. Its keys are broadcast to the stored votes."""
-        seconded = self.votes.read(matching=arrived.toDF("hub", "item_id"))
+        seconded = self.votes.read(matching=_keys(arrived, "hub"))
         votes = self.votes.read_touched(batch_id).unionByName(seconded)
         votes = materialize(votes.dropDuplicates(VOTE_KEY))
         asked = votes.select(F.col("hub").alias("user_id"), "item_id").distinct()
@@ -140,7 +153,7 @@ class NeighbourCandidates(LiveTable):
         return lookup_join(votes, liked, "pair", "left").withColumns(_with_hub_vote())
 
     def _totals_in_one_pass(self, batch_id: int) -> DataFrame:
-        """The totals that a large batch changes.
+        """The totals that a batch changes if it is large, or no smaller than all before it.
 
         Each lookup of its keys would shuffle all stored votes. One shuffle by hub and item serves
         to fold them, to tell which have changed, and to add the hub's vote.
@@ -163,6 +176,16 @@ class NeighbourCandidates(LiveTable):
         return totals.where(F.col("has_new_vote") | F.col("has_new_gain"))
 
 
+def _lookup_pays(batch: Staged, stored: Staged) -> bool:
+    """Whether narrowing a table to a batch's keys could skip more rows than it has to read."""
+    return stored.n_rows > PASSES_PER_LOOKUP * batch.n_rows
+
+
+def _keys(gains: Staged, user: str) -> DataFrame:
+    """The pairs of a stored batch, read in place, with the given name for the user."""
+    return as_staged(gains.rows.select(F.col("user_id").alias(user), "item_id"), gains.n_rows)
+
+
 def _rows_until(table: MergedTable, batch_id: int) -> tuple[DataFrame, int]:
     """The unfolded rows up to a batch, with ``is_new`` for its own, and their number."""
     new, earlier = stage(table.read_batch(batch_id)), stage(table.read_unfolded(batch_id))

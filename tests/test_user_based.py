@@ -13,6 +13,7 @@ from kindred.operators.user_based import (
     from_neighbours,
     varied_from_neighbours,
 )
+from kindred.storage.tables import MergedTable
 from kindred.streaming.neighbours import NeighbourCandidates
 from tests.support import assert_same_rows, ranked, rows_made, rows_of, rows_shuffled
 
@@ -145,6 +146,27 @@ def test_a_large_batch_takes_one_pass_over_the_stored_votes(spark, table, tmp_pa
     assert_same_rows(found, [(1, 1, 3.0, 2), (2, 2, 2.0, 2), (3, 3, 4.0, 2)])
 
 
+def test_only_a_batch_far_smaller_than_the_tables_is_looked_up(spark, table, tmp_path, monkeypatch):
+    matching, looked_up = MergedTable._matching, set()
+    monkeypatch.setattr(
+        MergedTable, "_matching", lambda self, *rest: looked_up.add(self) or matching(self, *rest)
+    )
+    edges = [(user, other, 0.5) for user in range(1, 9) for other in (0, -user)]
+    live = NeighbourCandidates(spark, str(tmp_path), table(edges, EDGES))
+    schema = "event_id bigint, user_id bigint, item_id bigint, rating double"
+    unusable = [(50, None, 1, 1.0), (51, 1, None, 1.0), (52, 1, 1, None), (53, 2, 2, float("nan"))]
+    first = [(user, -user, user, 2.0) for user in range(1, 9)]
+    second = [(10 + item, 0, item, 4.0) for item in range(1, 9)] + [(20, -1, 1, 2.0), first[1]]
+
+    assert_same_rows(live.backfill({0: table(first * 2 + unusable, schema)}), [])
+    assert not looked_up
+    wanted = [(1, 1, 4.0, 2)] + [(user, user, 3.0, 2) for user in range(2, 9)]
+    assert_same_rows(live.backfill({1: table(second, schema)}), wanted)
+    assert live.routes not in looked_up
+    assert_same_rows(live.backfill({2: table([(30, 8, 8, 0.0)], schema)}), wanted[:-1])
+    assert {live.routes, live.gains, live.votes} <= looked_up
+
+
 def test_only_scores_that_can_make_a_list_are_ranked(table):
     # Item 0 ties with item 198 to nine decimals and wins by its id. The user has rated item 200.
     ratings = [(2, item, item / 1) for item in range(1, 201)] + [(2, 0, 198 - 1e-11), (1, 200, 0.0)]
